@@ -1,0 +1,51 @@
+"""Ratings with compact indexes in place of their ids, which is the form that factorisation needs."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.operators.indexing import encode_values, id_dictionary
+from tastegrid.operators.matrix import SIDES, one_side
+from tastegrid.operators.sizing import broadcast_if_small
+
+
+@dataclass(frozen=True)
+class Shape:
+    """The size of a ratings matrix. ``busiest`` is the most ratings that any one user or movie has."""
+
+    n_ratings: int
+    n_users: int
+    n_movies: int
+    busiest: int
+
+
+@dataclass(frozen=True)
+class IndexedRatings:
+    """``rows`` with ``user_idx`` and ``movie_idx``, and for each side its dictionary of id, ``idx`` and ``n_rows``."""
+
+    rows: DataFrame
+    dictionaries: dict[str, DataFrame]
+    shape: Shape
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> IndexedRatings:
+        """Index valid ratings. Further columns are kept."""
+        ids = id_dictionary(ratings)
+        is_user = F.col("side") == "user"
+        sizes = ids.agg(F.sum(F.when(is_user, F.col("n_rows"))), F.count_if(is_user), F.count_if(~is_user), F.max("n_rows"))
+        shape = Shape(*(size or 0 for size in sizes.first()))
+        dictionaries = {
+            side: broadcast_if_small(one_side(ids, side, "idx", "n_rows"), n_ids, row_bytes=40)
+            for side, n_ids in zip(SIDES, (shape.n_users, shape.n_movies), strict=True)
+        }
+        for side, dictionary in dictionaries.items():
+            ratings = encode_values(ratings, dictionary, f"{side}_id", f"{side}_idx")
+        return cls(ratings, dictionaries, shape)
+
+    def with_ids(self, side: str, vectors: DataFrame) -> DataFrame:
+        """Turn one side's ``(idx, features)`` into ``(user_id or movie_id, n_ratings, features)``."""
+        named = vectors.toDF("idx", "features").join(self.dictionaries[side], "idx")
+        return named.select(f"{side}_id", F.col("n_rows").alias("n_ratings"), "features")
