@@ -37,7 +37,7 @@ def fill_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILL_UNSCORED_SQL = f"""
     SELECT user_id, movie_id, rating, coalesce(served, {sql.MEAN_RATING}) AS prediction, served IS NULL AS was_filled
-    FROM (SELECT *, nullif(prediction::DOUBLE, 'NaN') AS served FROM scored_ratings)
+    FROM (SELECT *, {sql.nan_to_null("prediction::DOUBLE")} AS served FROM scored_ratings)
 """
 
 
@@ -48,7 +48,7 @@ def cold_start_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLD_START_POLICIES_SQL = f"""
     WITH rated AS (
-        SELECT rating, nullif(prediction::DOUBLE, 'NaN') AS served, coalesce(served, {sql.MEAN_RATING}) AS filled
+        SELECT rating, {sql.nan_to_null("prediction::DOUBLE")} AS served, coalesce(served, {sql.MEAN_RATING}) AS filled
         FROM scored_ratings WHERE NOT isnan(rating)
     )
     SELECT policy, n, (SELECT count(*) - count(served) FROM rated) AS n_unscored, rmse
@@ -81,7 +81,7 @@ def error_by_history_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ERROR_BY_HISTORY_SIZE_SQL = f"""
     WITH {sql.VALID}, histories AS (SELECT user_id, count(DISTINCT movie_id) AS n FROM valid GROUP BY user_id),
-    rated AS (SELECT *, nullif(prediction::DOUBLE, 'NaN') AS served FROM scored_ratings WHERE NOT isnan(rating))
+    rated AS (SELECT *, {sql.nan_to_null("prediction::DOUBLE")} AS served FROM scored_ratings WHERE NOT isnan(rating))
     SELECT CASE WHEN n >= 100 THEN 100 WHEN n >= 20 THEN 20 WHEN n >= 5 THEN 5 WHEN n >= 1 THEN 1 ELSE 0 END::BIGINT
                AS min_history,
            count(DISTINCT user_id) AS n_users, count(*) AS n_rows, count(served) AS n_scored,
@@ -96,8 +96,8 @@ def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.attach_titles(readable, read_table(spark, data_dir, "movies"))
 
 
-ATTACH_TITLES_SQL = """
-    SELECT user_id, movie_id, nullif(rating, 'NaN') AS rating, nullif(prediction, 'NaN') AS prediction, title, genres
+ATTACH_TITLES_SQL = f"""
+    SELECT user_id, movie_id, {sql.nan_to_null("rating")} AS rating, {sql.nan_to_null("prediction")} AS prediction, title, genres
     FROM scored_ratings JOIN movies USING (movie_id)
 """
 

@@ -31,6 +31,11 @@ def sides(source: str) -> str:
     )
 
 
+def nan_to_null(value: str) -> str:
+    """The value, or null where it is NaN."""
+    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+
+
 def rmse(prediction: str = "prediction") -> str:
     """The aggregate for the root mean squared error."""
     return f"sqrt(avg(pow(rating - ({prediction})::DOUBLE, 2)))"

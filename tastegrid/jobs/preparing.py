@@ -235,11 +235,11 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
 COLD_START_REPORT_SQL = f"""
     WITH {sql.VALID}, training AS (SELECT * FROM valid WHERE {sql.draw()} < 0.8),
     test AS (
-        SELECT *, user_id IN (SELECT user_id FROM training) AS old_user,
-               movie_id IN (SELECT movie_id FROM training) AS old_movie,
-               CASE WHEN old_user AND old_movie THEN 'none' WHEN old_movie THEN 'user'
-                    WHEN old_user THEN 'movie' ELSE 'both' END AS cause
-        FROM valid WHERE {sql.draw()} >= 0.8
+        SELECT *, CASE WHEN old_user AND old_movie THEN 'none' WHEN old_movie THEN 'user'
+                       WHEN old_user THEN 'movie' ELSE 'both' END AS cause
+        FROM (SELECT *, user_id IN (SELECT user_id FROM training) AS old_user,
+                     movie_id IN (SELECT movie_id FROM training) AS old_movie
+              FROM valid WHERE {sql.draw()} >= 0.8)
     )
     SELECT cause, count(rating) AS n_rows, count(DISTINCT user_id) AS n_users,
            count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating

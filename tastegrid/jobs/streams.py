@@ -87,8 +87,8 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
 STREAM_ERROR_MONITOR_SQL = f"""
     SELECT score_day, count(*) AS n_rows, count(*) - count(served) AS n_unscored, count(rating - served) AS n_evaluated,
            {sql.rmse("served")} AS rmse, avg(abs(rating - served)) AS mae
-    FROM (SELECT {sql.utc_date("scored_at")} AS score_day, nullif(rating, 'NaN') AS rating,
-                 nullif(prediction::DOUBLE, 'NaN') AS served
+    FROM (SELECT {sql.utc_date("scored_at")} AS score_day, {sql.nan_to_null("rating")} AS rating,
+                 {sql.nan_to_null("prediction::DOUBLE")} AS served
           FROM scored_ratings)
     GROUP BY score_day
 """

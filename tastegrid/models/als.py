@@ -8,12 +8,14 @@ the same loss by :mod:`tastegrid.models.least_squares`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from itertools import batched
+from statistics import median_low
+from typing import ClassVar
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arithmetic import dot
@@ -21,9 +23,9 @@ from tastegrid.models.factors import FactorModel
 from tastegrid.models.indexed import IndexedRatings, Shape
 from tastegrid.models.least_squares import alternate
 from tastegrid.models.settings import AlsSettings
-from tastegrid.models.trials import Trials
+from tastegrid.models.trials import Trials, for_each_penalty
 from tastegrid.operators.matrix import STANDARD_COLUMNS, RatingColumns
-from tastegrid.operators.quality import check_ratings
+from tastegrid.operators.quality import standard_ratings
 from tastegrid.operators.sizing import broadcast_if_small, union_all
 from tastegrid.operators.tiles import blocks_for
 from tastegrid.workspace import checkpoint, shared_folder
@@ -33,7 +35,7 @@ STACKED_ROWS = 100_000_000
 
 # Small matrices get up to this many blocks of at least this many rows, to keep several cores busy.
 _SMALL_BLOCKS = 8
-_SMALL_BLOCK_ROWS = 100_000
+_SMALL_BLOCK_ROWS = 125_000
 
 _INDEXES = ("user_idx", "movie_idx")
 
@@ -43,67 +45,91 @@ def _index_trials(trials: Trials) -> tuple[DataFrame, Shape]:
     return checkpoint(indexed.rows), indexed.shape
 
 
+def _place_in(values: Iterable[float], name: str) -> Column:
+    return F.array_position(F.lit(list(values)), F.col(name)) - 1
+
+
 @dataclass(frozen=True)
 class Als(AlsSettings):
     """The factor model's predictor. See :class:`AlsSettings` for its parameters."""
 
+    penalty_name: ClassVar[str] = "reg_param"
+
     def fit(self, ratings: DataFrame, columns: RatingColumns = STANDARD_COLUMNS) -> FactorModel:
-        """Check the ratings and fit a model to the valid ones. Ids may be any 64-bit integers."""
-        checked = check_ratings(ratings, columns)
-        indexed = IndexedRatings.of(checked.rows)
+        """Fit a model to the valid ratings and log how many rows are left out. Ids may be any 64-bit integers."""
+        indexed = IndexedRatings.of(standard_ratings(ratings, columns))
         users, movies = self._factorise(indexed.rows, indexed.shape)
         return FactorModel(
             indexed.with_ids("user", users),
             indexed.with_ids("movie", movies),
             settings=self,
-            n_ratings=checked.n_rows,
+            n_ratings=indexed.shape.n_ratings,
             n_movies=indexed.shape.n_movies,
-            mean_rating=checked.mean_rating,
-            left_out=checked.left_out,
+            mean_rating=indexed.mean_rating,
+            left_out=indexed.left_out,
         )
 
     def load(self, spark: SparkSession, path: str) -> FactorModel:
         """Read the newest model saved at ``path``."""
         return FactorModel.load(spark, path)
 
-    def predict_trials(self, trials: Trials) -> DataFrame:
-        """``(trial, rating, prediction)`` for the test rows that their own trial's model can score.
+    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
+        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``.
 
-        Each row keeps its further columns and has the ``squared_lengths`` of its two vectors together.
+        Each row also has the ``squared_lengths`` of its two vectors together, from which the loss follows.
         """
         rows, shape = trials.prepared(_index_trials)
-        # The implicit loss covers unrated cells too, so it would tie the matrices of different trials together.
-        width = 1 if self.implicit else max(1, STACKED_ROWS // max(shape.n_ratings, 1))
         trainable = [number for number, n_train in enumerate(trials.n_train) if n_train]
         if not trainable:
             raise ValueError("there are no valid ratings to train on in any trial")
-        return union_all(self._predict_together(trials, rows, shape, numbers) for numbers in batched(trainable, width))
+        # The implicit loss covers unrated cells too, so it would tie the matrices of different models together.
+        room = 1 if self.implicit else max(1, min(STACKED_ROWS // shape.n_ratings, 2**31 // shape.index_limit))
+        return union_all(
+            self._predict_together(trials, rows, shape, numbers, some_penalties)
+            for some_penalties in batched(penalties or [self.reg_param], room)
+            for numbers in batched(trainable, room // len(some_penalties))
+        )
 
-    def _predict_together(self, trials: Trials, rows: DataFrame, shape: Shape, numbers: Sequence[int]) -> DataFrame:
-        """Fit several trials as one block-diagonal matrix.
+    def _predict_together(
+        self, trials: Trials, rows: DataFrame, shape: Shape, numbers: Sequence[int], penalties: Sequence[float]
+    ) -> DataFrame:
+        """Fit one model per trial and penalty, all as one block-diagonal matrix.
 
-        Every trial has its own copy of each user and movie. No vector is shared, so the models are as independent
-        as if they had been fitted one after the other.
+        Every model has its own copy of each user and movie. No vector is shared, so the models are as independent
+        as if they had been fitted one after the other. They can differ in their penalty because multiplying the
+        ratings by c, and dividing the predictions by c, minimises the same loss as dividing the penalty by c.
         """
-        copy = F.array_position(F.lit(list(numbers)), F.col("trial")) - 1
-        own_copies = {name: F.col(name) * len(numbers) + copy for name in _INDEXES}
-        users, movies = self._factorise(trials.training(rows, numbers).withColumns(own_copies), shape, len(numbers))
-        users = broadcast_if_small(users.toDF("user_idx", "u"), shape.n_users * len(numbers), self.vector_bytes)
-        movies = broadcast_if_small(movies.toDF("movie_idx", "m"), shape.n_movies * len(numbers), self.vector_bytes)
-        tests = trials.test(rows, numbers).withColumns(own_copies).join(users, "user_idx").join(movies, "movie_idx")
-        lengths = dot("u", "u", self.rank) + dot("m", "m", self.rank)
-        return tests.withColumns({"prediction": dot("u", "m", self.rank), "squared_lengths": lengths}).drop(*_INDEXES, "u", "m")
+        common = replace(self, reg_param=median_low(penalties))
+        copies, scale = len(numbers) * len(penalties), common.reg_param / F.col("penalty")
+
+        def as_copies(df: DataFrame) -> DataFrame:
+            copy = _place_in(numbers, "trial") * len(penalties) + _place_in(map(float, penalties), "penalty")
+            return for_each_penalty(df, penalties).withColumns({name: F.col(name) * copies + copy for name in _INDEXES})
+
+        training = as_copies(trials.training(rows, numbers)).withColumn("rating", F.col("rating") * scale)
+        users, movies = common._factorise(training, shape, copies)
+        users = broadcast_if_small(users.toDF("user_idx", "u"), shape.n_users * copies, self.vector_bytes)
+        movies = broadcast_if_small(movies.toDF("movie_idx", "m"), shape.n_movies * copies, self.vector_bytes)
+        return (
+            as_copies(trials.test(rows, numbers))
+            .join(users, "user_idx")
+            .join(movies, "movie_idx")
+            .withColumn("prediction", dot("u", "m", self.rank) / scale)
+            .withColumn("squared_lengths", (dot("u", "u", self.rank) + dot("m", "m", self.rank)) / scale)
+            .drop(*_INDEXES, "u", "m")
+        )
 
     def _factorise(self, rows: DataFrame, shape: Shape, copies: int = 1) -> tuple[DataFrame, DataFrame]:
         """User and movie tables of ``(idx, features)`` for ``copies`` interleaved matrices of at most this shape."""
         spark, rows = rows.sparkSession, rows.select(*_INDEXES, "rating")
         n_ratings = shape.n_ratings * copies
         n_blocks = max(blocks_for(n_ratings, self.block_rows), min(_SMALL_BLOCKS, blocks_for(n_ratings, _SMALL_BLOCK_ROWS)))
-        if shape.busiest > self.block_rows or max(shape.n_users, shape.n_movies) * copies >= 2**31:
+        if shape.busiest > self.block_rows or shape.index_limit * copies > 2**31:
             return alternate(rows, shape.n_movies * copies, max(n_blocks, spark.sparkContext.defaultParallelism), self)
 
-        # MLlib deals indexes to blocks in turn. With a multiple of the copies, no vector leaves its own copy's blocks.
-        n_blocks = blocks_for(n_blocks, copies) * copies
+        if 2 * n_blocks > copies:
+            # MLlib deals indexes to blocks in turn, so with a multiple of the copies each block serves just one.
+            n_blocks = blocks_for(n_blocks, copies) * copies
         shared_folder(spark)
         model = ALS(
             userCol="user_idx",
@@ -118,7 +144,7 @@ class Als(AlsSettings):
             nonnegative=self.nonnegative,
             numUserBlocks=self.user_blocks or n_blocks,
             numItemBlocks=self.movie_blocks or n_blocks,
-            checkpointInterval=self.checkpoint_interval,
+            checkpointInterval=self.checkpoint_interval if self.iterations > self.checkpoint_interval else -1,
             intermediateStorageLevel=self.storage_level,
             finalStorageLevel=self.storage_level,
         ).fit(rows)

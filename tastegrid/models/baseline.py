@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.models.least_squares import pair_totals
 from tastegrid.models.storage import SavedModel, save_model
-from tastegrid.models.trials import Trials
-from tastegrid.operators.matrix import PAIR, SIDES, both_sides, by_side, one_side, valid_ratings
+from tastegrid.models.trials import Trials, for_each_penalty
+from tastegrid.operators.matrix import PAIR, SIDES, both_sides, by_side, one_side, rating_totals, valid_ratings
 from tastegrid.operators.quality import require_rating_columns
 from tastegrid.operators.sizing import broadcast_if_small
 from tastegrid.sources.views import cached
@@ -21,12 +22,8 @@ DAMPING = 5
 _KIND = "offsets"
 
 
-def _offset(mean: Column, damping: float) -> Column:
-    return (F.col("total") - F.col("n") * mean) / (F.col("n") + damping)
-
-
-def _total_trials(trials: Trials) -> DataFrame:
-    return checkpoint(pair_totals(by_side(trials.training(trials.rows), "trial", "rating"), "trial", "side", "id"))
+def _offset(totals: Column, mean: Column, damping: Column | float) -> Column:
+    return (totals["total"] - totals["n"] * mean) / (totals["n"] + damping)
 
 
 @dataclass(frozen=True)
@@ -56,6 +53,8 @@ class BaselineModel:
 class Baseline:
     """An offset is the summed deviation from the mean over ``n + damping``, so few ratings move it little."""
 
+    penalty_name: ClassVar[str] = "damping"
+
     damping: float = DAMPING
 
     def __post_init__(self) -> None:
@@ -65,10 +64,10 @@ class Baseline:
     def fit(self, ratings: DataFrame) -> BaselineModel:
         """Learn the mean and the offsets from the valid rows of ``ratings``, in one pass."""
         require_rating_columns(ratings)
-        totals = checkpoint(pair_totals(by_side(valid_ratings(ratings), "rating"), "side", "id"))
+        totals = checkpoint(rating_totals(by_side(valid_ratings(ratings), "rating"), "side", "id"))
         overall = totals.where(F.col("side") == "movie").agg(F.sum("n"), F.try_divide(F.sum("total"), F.sum("n")))
         n_ratings, mean = overall.first()
-        offsets = totals.select("side", "id", _offset(F.lit(mean), self.damping).alias("offset"))
+        offsets = totals.select("side", "id", _offset(F.struct("n", "total"), F.lit(mean), self.damping).alias("offset"))
         return BaselineModel(offsets, self.damping, n_ratings or 0, mean)
 
     def load(self, spark: SparkSession, path: str) -> BaselineModel:
@@ -77,14 +76,15 @@ class Baseline:
         description = saved.description(_KIND)
         return BaselineModel(saved.table("offsets").read(), **description)
 
-    def predict_trials(self, trials: Trials) -> DataFrame:
-        """``(trial, rating, prediction)`` for the test rows that their own trial's model can score."""
-        totals, tests = trials.prepared(_total_trials), trials.test(trials.rows)
+    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
+        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``."""
+        totals = checkpoint(rating_totals(by_side(trials.training(trials.rows), "trial", "rating"), "trial", "side", "id"))
+        tests = trials.test(trials.rows)
         for side in SIDES:
-            offset = _offset(trials.train_mean(), self.damping).alias(f"{side}_offset")
-            tests = tests.join(one_side(totals, side, "trial", offset), [f"{side}_id", "trial"])
-        prediction = trials.train_mean() + F.col("user_offset") + F.col("movie_offset")
-        return tests.select("trial", "rating", prediction.alias("prediction"))
+            tests = tests.join(one_side(totals, side, "trial", F.struct("n", "total").alias(side)), [f"{side}_id", "trial"])
+        mean, damping = trials.train_mean(), F.col("penalty")
+        prediction = mean + _offset(F.col("user"), mean, damping) + _offset(F.col("movie"), mean, damping)
+        return for_each_penalty(tests, penalties or [self.damping]).withColumn("prediction", prediction)
 
 
 def alternating_offsets(ratings: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
@@ -95,7 +95,7 @@ def alternating_offsets(ratings: DataFrame, iterations: int = 10, damping: float
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    totals = checkpoint(pair_totals(valid_ratings(ratings), *PAIR))
+    totals = checkpoint(rating_totals(valid_ratings(ratings), *PAIR))
     mean = F.lit(totals.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]).cast("double")
 
     def solve(rows: DataFrame, key: str) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arithmetic import dot
-from tastegrid.models.least_squares import pair_totals, solve_vectors
+from tastegrid.models.least_squares import solve_vectors
 from tastegrid.models.settings import AlsSettings
 from tastegrid.models.storage import SavedModel, save_model
-from tastegrid.operators.matrix import PAIR, both_sides, valid_ratings
+from tastegrid.operators.matrix import PAIR, both_sides, rating_totals, valid_ratings
 from tastegrid.operators.sizing import broadcast_if_small
 from tastegrid.workspace import checkpoint
 
@@ -59,7 +59,7 @@ class FactorModel:
 
     def fit_users(self, ratings: DataFrame) -> DataFrame:
         """``(user_id, n_ratings, features)``: the users' best vectors while the movie vectors stay fixed."""
-        return solve_vectors(pair_totals(valid_ratings(ratings), *PAIR), self._movie_lookup(), "user_id", self.settings)
+        return solve_vectors(rating_totals(valid_ratings(ratings), *PAIR), self._movie_lookup(), "user_id", self.settings)
 
     def save(self, path: str, label: str | None = None) -> FactorModel:
         """Store the model as the newest one at ``path`` and return it as read back from there."""

@@ -1,51 +1,98 @@
-"""Ratings with compact indexes in place of their ids, which is the form that factorisation needs."""
+"""Ratings with small integer indexes in place of their ids, which is the form that factorisation needs."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.operators.indexing import encode_values, id_dictionary
-from tastegrid.operators.matrix import SIDES, one_side
+from tastegrid.functions.hashing import hash_bucket
+from tastegrid.functions.ratings import verdict
+from tastegrid.operators.indexing import encode_values
+from tastegrid.operators.matrix import by_side, one_side, valid_ratings
+from tastegrid.operators.quality import report_left_out
 from tastegrid.operators.sizing import broadcast_if_small
+from tastegrid.workspace import checkpoint
+
+# Ids are hashed into this many buckets and numbered within each. Unlike numbering in id order, that needs no
+# global sort, and it still gives the same indexes on any cluster. A prime spreads them evenly over any blocks.
+_INDEX_BUCKETS = 65_521
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a ratings matrix. ``busiest`` is the most ratings that any one user or movie has."""
+    """The size of a ratings matrix.
+
+    Attributes:
+        busiest: The most ratings that any one user or movie has.
+        index_limit: A number above all indexes.
+    """
 
     n_ratings: int
     n_users: int
     n_movies: int
     busiest: int
+    index_limit: int
 
 
 @dataclass(frozen=True)
 class IndexedRatings:
-    """``rows`` with ``user_idx`` and ``movie_idx``, and for each side its dictionary of id, ``idx`` and ``n_rows``."""
+    """The valid rows of a ratings table, ready to be factorised.
+
+    Attributes:
+        rows: The rows, with ``user_idx`` and ``movie_idx`` in place of the ids.
+        dictionaries: For each side, its ids with their ``idx`` and ``n_ratings``.
+        left_out: The number of rows that are not valid, by verdict.
+    """
 
     rows: DataFrame
     dictionaries: dict[str, DataFrame]
     shape: Shape
+    mean_rating: float
+    left_out: dict[str, int]
 
     @classmethod
     def of(cls, ratings: DataFrame) -> IndexedRatings:
-        """Index valid ratings. Further columns are kept."""
-        ids = id_dictionary(ratings)
-        is_user = F.col("side") == "user"
-        sizes = ids.agg(F.sum(F.when(is_user, F.col("n_rows"))), F.count_if(is_user), F.count_if(~is_user), F.max("n_rows"))
-        shape = Shape(*(size or 0 for size in sizes.first()))
-        dictionaries = {
-            side: broadcast_if_small(one_side(ids, side, "idx", "n_rows"), n_ids, row_bytes=40)
-            for side, n_ids in zip(SIDES, (shape.n_users, shape.n_movies), strict=True)
-        }
-        for side, dictionary in dictionaries.items():
-            ratings = encode_values(ratings, dictionary, f"{side}_id", f"{side}_idx")
-        return cls(ratings, dictionaries, shape)
+        """Check, count and index the ratings in one scan. Raises ``ValueError`` if none is valid."""
+        is_valid, bucket = F.col("verdict") == "valid", hash_bucket("id", _INDEX_BUCKETS)
+        depth = F.row_number().over(Window.partitionBy("side", "verdict", bucket).orderBy("id")).cast("long") - 1
+        tally = checkpoint(
+            by_side(ratings.withColumn("verdict", verdict()), "verdict", "rating")
+            .groupBy("side", "verdict", F.when(is_valid, F.col("id")).alias("id"))
+            .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
+            .withColumn("idx", depth * _INDEX_BUCKETS + bucket)
+        )
+        groups = (
+            tally.groupBy("side", "verdict")
+            .agg(
+                F.count("*").alias("n_ids"),
+                F.sum("n_ratings").alias("n_ratings"),
+                F.sum("total").alias("total"),
+                F.max("n_ratings").alias("busiest"),
+                F.max("idx").alias("last_idx"),
+            )
+            .collect()
+        )
+        left_out = report_left_out({group.verdict: group.n_ratings for group in groups})
+        sides = {group.side: group for group in groups if group.verdict == "valid"}
+        users, movies = sides["user"], sides["movie"]
+        shape = Shape(
+            n_ratings=users.n_ratings,
+            n_users=users.n_ids,
+            n_movies=movies.n_ids,
+            busiest=max(users.busiest, movies.busiest),
+            index_limit=max(users.last_idx, movies.last_idx) + 1,
+        )
+
+        rows, dictionaries = valid_ratings(ratings), {}
+        for side, n_ids in (("user", shape.n_users), ("movie", shape.n_movies)):
+            entries = one_side(tally.where(is_valid), side, "idx", "n_ratings")
+            dictionaries[side] = broadcast_if_small(entries, n_ids, row_bytes=40)
+            rows = encode_values(rows, dictionaries[side], f"{side}_id", f"{side}_idx")
+        return cls(rows, dictionaries, shape, users.total / users.n_ratings, left_out)
 
     def with_ids(self, side: str, vectors: DataFrame) -> DataFrame:
         """Turn one side's ``(idx, features)`` into ``(user_id or movie_id, n_ratings, features)``."""
         named = vectors.toDF("idx", "features").join(self.dictionaries[side], "idx")
-        return named.select(f"{side}_id", F.col("n_rows").alias("n_ratings"), "features")
+        return named.select(f"{side}_id", "n_ratings", "features")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.models.settings import AlsSettings
 from tastegrid.operators.batches import as_matrix
+from tastegrid.operators.matrix import rating_totals
 from tastegrid.operators.sizing import broadcast_if_small
 from tastegrid.sources.views import cached
 from tastegrid.workspace import checkpoint
@@ -71,11 +72,6 @@ def solve_vectors(ratings: DataFrame, fixed: DataFrame, key: str, settings: AlsS
     return sums.select(key, "n_ratings", solve("outer", "pull", "n_ratings").alias("features"))
 
 
-def pair_totals(ratings: DataFrame, *keys: str) -> DataFrame:
-    """Ratings in the form that :func:`solve_vectors` takes, with the repeats of a pair as one row."""
-    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-
-
 def alternate(ratings: DataFrame, n_movies: int, n_tasks: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
     """Factorise ``(user_idx, movie_idx, rating)`` into user and movie tables of ``(idx, features)``.
 
@@ -86,7 +82,7 @@ def alternate(ratings: DataFrame, n_movies: int, n_tasks: int, settings: AlsSett
         F.sequence(F.lit(1), F.lit(settings.rank)),
         lambda place: (F.xxhash64("user_idx", place, F.lit(settings.seed)) / 2.0**64 + 0.5).cast("float"),
     )
-    by_user = checkpoint(pair_totals(ratings, "user_idx", "movie_idx")).repartition(n_tasks, "user_idx")
+    by_user = checkpoint(rating_totals(ratings, "user_idx", "movie_idx")).repartition(n_tasks, "user_idx")
     with cached(by_user) as pairs:
         users = pairs.select("user_idx").distinct().withColumn("features", start)
         for _ in range(settings.iterations):

@@ -22,7 +22,7 @@ class AlsSettings:
         user_blocks: MLlib's partitions of users. By default they follow from the size of the data alone, so the
             same ratings and seed give the same model on any cluster.
         movie_blocks: The same for movies.
-        checkpoint_interval: The number of iterations between MLlib's checkpoints.
+        checkpoint_interval: The number of iterations between MLlib's checkpoints. A shorter fit takes none.
         storage_level: How MLlib caches its blocks and vectors.
         block_rows: The ratings that one block should hold. MLlib cannot split a user or a movie, so a matrix in
             which one has more is solved by partial aggregation instead.

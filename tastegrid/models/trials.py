@@ -10,7 +10,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol, Self
+from typing import Any, ClassVar, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +72,11 @@ class Trials:
         return rows.withColumn("trial", F.explode(memberships)).where(F.col("trial").isNotNull())
 
 
+def for_each_penalty(df: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """Each row once per ``penalty``."""
+    return df.withColumn("penalty", F.explode(F.lit([float(penalty) for penalty in penalties])))
+
+
 class Model(Protocol):
     """A fitted predictor."""
 
@@ -86,7 +91,12 @@ class Model(Protocol):
 
 
 class Predictor(Protocol):
-    """A way to predict ratings, given as a frozen dataclass of its parameters."""
+    """A way to predict ratings, given as a frozen dataclass of its parameters.
+
+    ``penalty_name`` names the parameter that holds overfitting in check. Several values of it can share one fit.
+    """
+
+    penalty_name: ClassVar[str]
 
     def fit(self, ratings: DataFrame) -> Model:
         """Learn from the valid rows of ``ratings``."""
@@ -94,5 +104,8 @@ class Predictor(Protocol):
     def load(self, spark: SparkSession, path: str) -> Model:
         """Read the newest model saved at ``path``."""
 
-    def predict_trials(self, trials: Trials) -> DataFrame:
-        """``(trial, rating, prediction)`` for the test rows that their own trial's model can score."""
+    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
+        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``.
+
+        Without ``penalties``, the predictor's own is used.
+        """

@@ -63,6 +63,11 @@ def rater_counts(ratings: DataFrame) -> DataFrame:
     return rated_pairs(ratings).groupBy("movie_id").agg(F.count("*").alias("n_raters"))
 
 
+def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, n, total)``: the number and the sum of the ratings of each group."""
+    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+
+
 def by_side(ratings: DataFrame, *carried: str) -> DataFrame:
     """Each row twice, as ``(*carried, side, id)``, so that one pass aggregates both users and movies."""
     ids = [F.col(f"{side}_id").alias(side) for side in SIDES]

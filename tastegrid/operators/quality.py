@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,30 +33,29 @@ def require_rating_columns(ratings: DataFrame, columns: RatingColumns = STANDARD
         raise TypeError(f"{columns.rating} must hold numbers, not {found.simpleString()}")
 
 
-@dataclass(frozen=True)
-class CheckedRatings:
-    """The valid ``(user_id, movie_id, rating)`` rows of a table, and how many rows failed each check."""
-
-    rows: DataFrame
-    n_rows: int
-    mean_rating: float
-    left_out: dict[str, int]
+def standard_ratings(ratings: DataFrame, columns: RatingColumns = STANDARD_COLUMNS) -> DataFrame:
+    """Check the three columns and return them as ``(user_id BIGINT, movie_id BIGINT, rating DOUBLE)``."""
+    require_rating_columns(ratings, columns)
+    return columns.select(ratings).selectExpr(
+        "bigint(user_id) AS user_id", "bigint(movie_id) AS movie_id", "double(rating) AS rating"
+    )
 
 
-def check_ratings(ratings: DataFrame, columns: RatingColumns = STANDARD_COLUMNS) -> CheckedRatings:
-    """Keep the rows a model can learn from, log those left out, and fail if none remain."""
-    require_rating_columns(ratings, columns)
-    types = {"user_id": "long", "movie_id": "long", "rating": "double"}
-    rows = columns.select(ratings).withColumns({name: F.col(name).cast(type_) for name, type_ in types.items()})
-    tally = rows.groupBy(verdict().alias("verdict")).agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
-    found = {row.verdict: row for row in tally.collect()}
-    valid = found.pop("valid", None)
-    left_out = {name: row.n for name, row in sorted(found.items())}
-    if valid is None:
+def report_left_out(counts: Mapping[str, int]) -> dict[str, int]:
+    """Given row counts by verdict, log and return those of the rows that are not valid; fail if no row is."""
+    left_out = {name: n for name, n in sorted(counts.items()) if name != "valid"}
+    if not counts.get("valid"):
         raise ValueError(f"there are no valid ratings to train on; rows left out: {left_out}")
     if left_out:
-        log.warning("using %d valid ratings; rows left out: %s", valid.n, left_out)
-    return CheckedRatings(valid_ratings(rows), valid.n, valid.mean, left_out)
+        log.warning("using %d valid ratings; rows left out: %s", counts["valid"], left_out)
+    return left_out
+
+
+def checked_ratings(ratings: DataFrame, columns: RatingColumns = STANDARD_COLUMNS) -> DataFrame:
+    """The valid :func:`standard_ratings`, after :func:`report_left_out` has seen all of them."""
+    rows = standard_ratings(ratings, columns)
+    report_left_out(dict(rows.groupBy(verdict()).count().collect()))
+    return valid_ratings(rows)
 
 
 def rejected_ratings(ratings: DataFrame) -> DataFrame:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from tastegrid.concurrency import run_concurrently
 from tastegrid.functions.hashing import DEFAULT_SEED, pair_draw
 from tastegrid.functions.metrics import mae, metric_named, mse, rmse
+from tastegrid.functions.ratings import is_valid_rating
 from tastegrid.models.als import DEFAULT_ALS, Als
 from tastegrid.models.factors import with_cold_flag
-from tastegrid.models.trials import Predictor, Trial, Trials
+from tastegrid.models.trials import Model, Predictor, Trial, Trials
 from tastegrid.operators.cold_start import policy_errors
-from tastegrid.operators.matrix import STANDARD_COLUMNS, RatingColumns
-from tastegrid.operators.quality import check_ratings
+from tastegrid.operators.matrix import STANDARD_COLUMNS, RatingColumns, valid_ratings
+from tastegrid.operators.profiling import mean_rating
+from tastegrid.operators.quality import checked_ratings, standard_ratings
 from tastegrid.operators.ranking import user_ranked_movies
 from tastegrid.operators.sizing import union_all
-from tastegrid.operators.splits import HOLDOUT_WEIGHTS, fold_number, require_several, split_by_weights, split_number
+from tastegrid.operators.splits import HOLDOUT_WEIGHTS, fold_number, require_several, split_number
 from tastegrid.sources.store import publish
 from tastegrid.sources.views import local_table
 
@@ -29,9 +31,9 @@ def training_error(ratings: DataFrame, output_dir: str, predictor: Predictor = D
 
     This flatters the model, which has seen every answer. ``baseline_rmse`` is the error of predicting the mean.
     """
-    valid = check_ratings(ratings).rows
-    model = predictor.fit(valid)
-    return publish(model.score(valid), f"{output_dir}/scored").agg(
+    model = predictor.fit(ratings)
+    scored = publish(model.score(valid_ratings(standard_ratings(ratings))), f"{output_dir}/scored")
+    return scored.agg(
         F.count("prediction").alias("n_scored"),
         rmse(F.lit(model.mean_rating)).alias("baseline_rmse"),
         rmse(F.col("prediction")).alias("rmse"),
@@ -39,11 +41,11 @@ def training_error(ratings: DataFrame, output_dir: str, predictor: Predictor = D
     )
 
 
-def _score_holdout(
-    ratings: DataFrame, output_dir: str, predictor: Predictor, weights: Sequence[float], seed: int
-) -> DataFrame:
-    training, test = split_by_weights(check_ratings(ratings).rows, weights, seed)
-    return predictor.fit(training).save(f"{output_dir}/model").score(test)
+def _fit_holdout(ratings: DataFrame, predictor: Predictor, weights: Sequence[float], seed: int) -> tuple[Model, DataFrame]:
+    """A model of the training share, and the valid held-out rows. The predictor sees and reports all invalid rows."""
+    rows = standard_ratings(ratings)
+    held_out = is_valid_rating() & (split_number(weights, seed) > 0)
+    return predictor.fit(rows.where(~held_out.eqNullSafe(True))), rows.where(held_out)
 
 
 def holdout_predictions(
@@ -54,7 +56,8 @@ def holdout_predictions(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Save a ``model`` of the training share, and write the held-out rows with its predictions to ``scored``."""
-    return publish(with_cold_flag(_score_holdout(ratings, output_dir, predictor, weights, seed)), f"{output_dir}/scored")
+    model, test = _fit_holdout(ratings, predictor, weights, seed)
+    return publish(with_cold_flag(model.save(f"{output_dir}/model").score(test)), f"{output_dir}/scored")
 
 
 def holdout_user_list(
@@ -67,7 +70,8 @@ def holdout_user_list(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Save a ``model`` of the training share, and list one user's held-out movies in the order it predicts."""
-    scored = _score_holdout(ratings, output_dir, predictor, weights, seed)
+    model, test = _fit_holdout(ratings, predictor, weights, seed)
+    scored = model.save(f"{output_dir}/model").score(test)
     return user_ranked_movies(scored, movies, user_id, scored_view="held_out_scores")
 
 
@@ -82,10 +86,9 @@ def holdout_evaluation(
 
     They are filled with ``fill_value``, by default the mean of all valid ratings.
     """
-    checked = check_ratings(ratings)
-    training, test = split_by_weights(checked.rows, weights, seed)
-    model = predictor.fit(training)
-    fill_value = checked.mean_rating if fill_value is None else fill_value
+    model, test = _fit_holdout(ratings, predictor, weights, seed)
+    if fill_value is None:
+        fill_value = mean_rating(valid_ratings(ratings)).first().mean_rating
     mean_where_scored = F.when(F.col("prediction").isNotNull(), model.mean_rating)
     errors = policy_errors(
         model.score(test), fill_value, F.count("*").alias("n_test"), rmse(mean_where_scored).alias("baseline_rmse")
@@ -101,28 +104,33 @@ def holdout_evaluation(
     )
 
 
+def trial_errors(trials: Trials, predictor: Predictor, metric: str, penalties: Sequence[float] = ()) -> DataFrame:
+    """Per ``trial`` and ``penalty`` that scored any test row: ``n_scored``, and the metric of mean and model."""
+    measure = metric_named(metric)
+    return (
+        predictor.predict_trials(trials, penalties)
+        .groupBy("trial", "penalty")
+        .agg(
+            F.count("*").alias("n_scored"),
+            measure.of(trials.train_mean()).alias(f"baseline_{measure.name}"),
+            measure.of(F.col("prediction")).alias(measure.name),
+        )
+    )
+
+
 def evaluate_trials(trials: Trials, predictor: Predictor, metric: str = "rmse") -> DataFrame:
     """One row per trial: its labels, ``n_train``, ``n_scored``, and the metric of the training mean and the model.
 
     Test rows that the trial's model cannot score are dropped; without any others the metrics are null.
     """
-    measure = metric_named(metric)
     names = list(trials.trials[0].labels)
     described = local_table(
         trials.rows.sparkSession,
         [(number, *trial.labels.values(), trials.n_train[number]) for number, trial in enumerate(trials.trials)],
         ", ".join(["trial INT", *(f"{name} BIGINT" for name in [*names, "n_train"])]),
     )
-    errors = (
-        predictor.predict_trials(trials)
-        .groupBy("trial")
-        .agg(
-            F.count("*").alias("n_scored"),
-            measure.of(trials.train_mean()).alias(f"baseline_{measure.name}"),
-            measure.of(F.col("prediction")).alias(measure.name),
-        )
-    )
-    return described.join(errors, "trial", "left").fillna(0, ["n_scored"]).drop("trial")
+    errors = described.join(trial_errors(trials, predictor, metric), "trial", "left")
+    return errors.fillna(0, ["n_scored"]).drop("trial", "penalty")
 
 
 def _with_mean(errors: DataFrame, metric: str) -> DataFrame:
@@ -147,7 +155,7 @@ def kfold_evaluation(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Cross-validate with ``k`` folds, or with each of several ``k``: every rating is held out once per ``k``."""
-    trials = fold_trials(check_ratings(ratings, columns).rows, [k] if isinstance(k, int) else k, seed)
+    trials = fold_trials(checked_ratings(ratings, columns), [k] if isinstance(k, int) else k, seed)
     return _with_mean(evaluate_trials(trials, predictor, metric), metric)
 
 
@@ -162,7 +170,7 @@ def repeated_holdout(
     """Test on ``k`` independent splits that each hold out one part in ``k``. Run i is split with ``seed + i``."""
     require_several(k)
     runs = range(1, k + 1)
-    rows = check_ratings(ratings, columns).rows.withColumns(
+    rows = checked_ratings(ratings, columns).withColumns(
         {f"held_out_{run}": split_number([k - 1, 1], seed + run) == 1 for run in runs}
     )
     held_out = {run: F.col(f"held_out_{run}") for run in runs}
@@ -180,7 +188,7 @@ def learning_curve(
     """Error and coverage for nested training sets. What the largest one leaves over is the test set of all."""
     if not train_percents or not all(0 < percent < 100 for percent in train_percents):
         raise ValueError(f"training shares must lie strictly between 0 and 100 percent, got {train_percents}")
-    rows = check_ratings(ratings).rows.withColumn("draw", pair_draw(seed))
+    rows = checked_ratings(ratings).withColumn("draw", pair_draw(seed))
     tests = F.col("draw") >= max(train_percents) / 100
     steps = [Trial({"train_pct": percent}, F.col("draw") < percent / 100, tests) for percent in train_percents]
     return evaluate_trials(Trials(rows, steps), predictor, metric)
@@ -197,7 +205,7 @@ def convergence(
 
     MLlib cannot resume a fit, so each stop is a fit of its own. They share the seed and hence one trajectory.
     """
-    rows = check_ratings(ratings).rows.withColumn("is_training", split_number(weights, seed) == 0)
+    rows = checked_ratings(ratings).withColumn("is_training", split_number(weights, seed) == 0)
     trains = F.col("is_training")
     trials = Trials(rows, [Trial({}, trains, tests=F.lit(True))])
 

@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the join partition of a blockbuster or a shared account even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Training shuffles millions of small arrays, which Kryo encodes much faster than Java serialization.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Events count however late they are, so state is never dropped and must be free to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Hadoop's local file system keeps checksums itself, and starts a shell command for every default-style rename.
+_SINGLE_MACHINE = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -25,22 +38,31 @@ class LiveTable:
         return self.read()
 
 
+@contextmanager
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open while a query starts; the query keeps its own copy."""
+    defaults, context = dict(_STATE_ON_DISK), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults |= _SINGLE_MACHINE | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a query with its checkpoint in ``output_dir``, so that the same folder resumes where it stopped.
 
     With an ``interval`` such as "1 minute" it runs until it is stopped; without, it works off what has arrived
-    and ends. Events count however late they are, so state is never dropped. It is therefore kept on disk in
-    RocksDB, unless the session has chosen a state store itself.
+    and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _streaming_defaults(spark):
+        return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
 
 
 def on_changes(

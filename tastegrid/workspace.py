@@ -39,6 +39,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that Spark plans with the true size and not with an estimate.
+
+    Loops that join a table with itself need this: their estimates multiply until planning takes minutes.
+    """
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """Return the folder the caller chose or, failing that, a new one inside the shared folder."""
     return chosen or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"

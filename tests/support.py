@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
+from collections import defaultdict
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tastegrid.jobs.fragments import IS_VALID
 from tastegrid.sources.tables import SCHEMAS, table_path
 
 
@@ -46,3 +52,40 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert left.column_names == right.column_names
     assert left.num_rows == right.num_rows
     pd.testing.assert_frame_equal(_comparable(left), _comparable(right), rtol=1e-9, atol=1e-9)
+
+
+def rows(df: DataFrame) -> list[tuple]:
+    """The rows as tuples, in the order delivered."""
+    return [tuple(row) for row in df.collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; after an action on ``df``, the one that adaptive execution ended up with."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+def draw(seed: int, *keys: int | None) -> float:
+    """The number that places a row in a split, computed without Spark."""
+    text = ":".join("" if part is None else str(part) for part in (seed, *keys))
+    return int(hashlib.md5(text.encode()).hexdigest()[:8], 16) / 2**32
+
+
+def valid_rows(folder: str) -> list[tuple[int, int, float]]:
+    """The valid ratings of a data folder as (user, movie, rating)."""
+    table = query(folder, f"SELECT user_id, movie_id, rating FROM ratings WHERE {IS_VALID}")
+    return list(zip(*table.to_pydict().values(), strict=True))
+
+
+def histories(folder: str) -> dict[int, dict[int, float]]:
+    """Each user's validly rated movies, with their highest rating."""
+    found = defaultdict(dict)
+    for user, movie, rating in sorted(valid_rows(folder)):
+        found[user][movie] = rating
+    return dict(found)
+
+
+def vectors(df: DataFrame) -> dict[int, np.ndarray]:
+    """The ``features`` of a table by the id in its first column."""
+    return {row[0]: np.array(row.features, dtype=float) for row in df.collect()}
