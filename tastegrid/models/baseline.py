@@ -13,7 +13,7 @@ from tastegrid.models.storage import SavedModel, save_model
 from tastegrid.models.trials import Trials, for_each_penalty
 from tastegrid.operators.matrix import PAIR, SIDES, both_sides, by_side, one_side, rating_totals, valid_ratings
 from tastegrid.operators.quality import require_rating_columns
-from tastegrid.operators.sizing import broadcast_if_small
+from tastegrid.operators.sizing import broadcast_if_small, shuffle_partitions
 from tastegrid.sources.views import cached
 from tastegrid.workspace import checkpoint
 
@@ -102,8 +102,7 @@ def alternating_offsets(ratings: DataFrame, iterations: int = 10, damping: float
         residual = F.sum(F.col("total") - F.col("n") * (mean + F.col("offset")))
         return rows.groupBy(key).agg(F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("offset"))
 
-    n_tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with cached(totals.repartition(n_tasks, "user_id")) as pairs:
+    with cached(totals.repartition(shuffle_partitions(totals), "user_id")) as pairs:
         movies = checkpoint(solve(pairs.withColumn("offset", F.lit(0.0)), "movie_id"))
         n_movies = movies.count()
         for iteration in range(1, iterations + 1):

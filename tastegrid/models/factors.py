@@ -13,6 +13,7 @@ from tastegrid.models.settings import AlsSettings
 from tastegrid.models.storage import SavedModel, save_model
 from tastegrid.operators.matrix import PAIR, both_sides, rating_totals, valid_ratings
 from tastegrid.operators.sizing import broadcast_if_small
+from tastegrid.operators.skew import look_up
 from tastegrid.workspace import checkpoint
 
 _KIND = "factors"
@@ -43,14 +44,16 @@ class FactorModel:
     def _movie_lookup(self) -> DataFrame:
         return broadcast_if_small(self.movies.select("movie_id", "features"), self.n_movies, self.settings.vector_bytes)
 
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """Add an unclipped ``prediction`` to a table or stream of pairs; null if the user or movie is unknown."""
+    def score(self, pairs: DataFrame, spare_hot_users: bool = False) -> DataFrame:
+        """Add an unclipped ``prediction`` to each row; null if the user or the movie is unknown.
+
+        Set ``spare_hot_users`` where adaptive execution is off. It costs a pass over ``pairs`` to find them.
+        """
         kept = [name for name in pairs.columns if name != "prediction"]
-        return (
-            pairs.join(self.users.select("user_id", F.col("features").alias("user_vector")), "user_id", "left")
-            .join(self._movie_lookup().toDF("movie_id", "movie_vector"), "movie_id", "left")
-            .select(*kept, dot("user_vector", "movie_vector", self.settings.rank).alias("prediction"))
-        )
+        users = self.users.select("user_id", F.col("features").alias("user_vector"))
+        with_users = look_up(pairs, users, "user_id") if spare_hot_users else pairs.join(users, "user_id", "left")
+        with_both = with_users.join(self._movie_lookup().toDF("movie_id", "movie_vector"), "movie_id", "left")
+        return with_both.select(*kept, dot("user_vector", "movie_vector", self.settings.rank).alias("prediction"))
 
     def ratings_of_new_users(self, ratings: DataFrame) -> DataFrame:
         """The valid ratings that users without a vector gave to movies with one."""

@@ -7,6 +7,8 @@ the small systems of equations, one per vector, are solved in NumPy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,35 +42,41 @@ def _descend(matrices: np.ndarray, targets: np.ndarray, start: np.ndarray) -> np
     return solutions
 
 
+def _solver(rank: int, reg_param: float, nonnegative: bool, unrated: np.ndarray) -> Callable[..., Column]:
+    """A function from a vector's sums to the vector. ``unrated`` is added to every sum of outer products."""
+
+    @F.arrow_udf("array<float>")
+    def solve(outer: pa.Array, pull: pa.Array, n_ratings: pa.Array) -> pa.Array:
+        row, column = np.triu_indices(rank)
+        matrices, targets = np.empty((len(outer), rank, rank)), as_matrix(pull)
+        matrices[:, row, column] = matrices[:, column, row] = as_matrix(outer) + unrated
+        matrices += reg_param * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
+        solutions = np.linalg.solve(matrices, targets[..., None])[..., 0]
+        if nonnegative:
+            solutions = _descend(matrices, targets, solutions)
+        return pa.FixedSizeListArray.from_arrays(solutions.ravel(), rank).cast(pa.list_(pa.float32()))
+
+    return solve
+
+
 def solve_vectors(ratings: DataFrame, fixed: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
     """``(key, n_ratings, features)``: the best vector for each value of ``key``, given the other side's vectors.
 
     ``fixed`` holds the other side's id and ``features``. ``ratings`` has both ids, and each of its rows stands
     for ``n`` ratings that add up to ``total``. Rows without a fixed vector are left out.
     """
-    rank = settings.rank
+    rank, other_key = settings.rank, fixed.columns[0]
     weight, target, unrated = "double(n)", "total", np.zeros(1)
     if settings.implicit:
         weight, target = f"{settings.alpha}D * total", f"(n + {settings.alpha}D * total)"
         unrated = np.array(fixed.agg(_outer_sums("1D", rank)).first()[0])
-
-    @F.arrow_udf("array<float>")
-    def solve(outer: pa.Array, pull: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        row, column = np.triu_indices(rank)
-        matrices, targets = np.empty((len(outer), rank, rank)), as_matrix(pull)
-        matrices[:, row, column] = matrices[:, column, row] = as_matrix(outer) + unrated
-        matrices += settings.reg_param * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(matrices, targets[..., None])[..., 0]
-        if settings.nonnegative:
-            solutions = _descend(matrices, targets, solutions)
-        return pa.FixedSizeListArray.from_arrays(solutions.astype(np.float32).ravel(), rank).cast(pa.list_(pa.float32()))
-
-    pulls = ", ".join(f"sum({target} * features[{i}])" for i in range(rank))
+    pull = F.array(*(F.expr(f"sum({target} * features[{i}])") for i in range(rank)))
     sums = (
-        ratings.join(fixed.select(fixed.columns[0], "features"), fixed.columns[0])
+        ratings.join(fixed.select(other_key, "features"), other_key)
         .groupBy(key)
-        .agg(F.sum("n").alias("n_ratings"), _outer_sums(weight, rank).alias("outer"), F.expr(f"array({pulls})").alias("pull"))
+        .agg(F.sum("n").alias("n_ratings"), _outer_sums(weight, rank).alias("outer"), pull.alias("pull"))
     )
+    solve = _solver(rank, settings.reg_param, settings.nonnegative, unrated)
     return sums.select(key, "n_ratings", solve("outer", "pull", "n_ratings").alias("features"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.csv import is_well_formed, matches_whole, split_fields
+from tastegrid.operators.sizing import broadcast_if_small
 from tastegrid.workspace import checkpoint
 
 # Each type holds every value of the types before it.
@@ -39,11 +40,14 @@ def infer_schemas(lines: DataFrame, file_keys: Sequence[str] = ("file_name",)) -
         .where((header != "") & is_well_formed(header))
         .withColumn("names", split_fields(header))
     )
+    n_files, mean_bytes = headers.agg(F.count("*"), F.avg(F.octet_length(F.concat_ws("", *keys, header)))).first()
+    widths = headers.select(*keys, header, F.size("names").alias("width"))
+    values = F.when(F.size("values") == F.col("width"), F.col("values"))
     observed = (
-        lines.join(headers.select(*keys, header, F.size("names").alias("width")), keys)
+        lines.join(broadcast_if_small(widths, n_files, row_bytes=64 + int(mean_bytes or 0)), keys)
         .where((line != header) & is_well_formed(line))
         .select(*keys, "width", split_fields(line).alias("values"))
-        .select(*keys, F.posexplode(F.when(F.size("values") == F.col("width"), F.col("values"))).alias("place", "value"))
+        .select(*keys, F.posexplode(values).alias("place", "value"))
         .groupBy(*keys, "place")
         .agg(
             F.max(_narrowest_type(F.col("value"))).alias("type"),

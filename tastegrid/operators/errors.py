@@ -12,7 +12,6 @@ from tastegrid.functions.metrics import METRICS, mae, rmse
 from tastegrid.functions.ratings import is_number, nan_to_null
 from tastegrid.operators.cold_start import drop_unscored
 from tastegrid.operators.users import history_sizes
-from tastegrid.workspace import checkpoint
 
 
 def regression_metrics(scored: DataFrame) -> DataFrame:
@@ -24,18 +23,26 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
 def error_by_history_size(scored: DataFrame, ratings: DataFrame, bands: Sequence[int] = (1, 5, 20, 100)) -> DataFrame:
     """Coverage and error by how many movies the user had rated. ``bands`` are lower ends; 0 is always one."""
     band = F.greatest(F.lit(0), *(F.when(F.col("n_movies") >= lowest, lowest) for lowest in bands))
-    histories = checkpoint(history_sizes(ratings).select("user_id", "n_movies"))
-    prediction = nan_to_null("prediction")
-    return (
+    error = F.col("rating") - nan_to_null("prediction").cast("double")
+    per_user = (
         scored.where(is_number("rating"))
-        .join(histories, "user_id", "left")
-        .groupBy(band.cast("long").alias("min_history"))
+        .groupBy("user_id")
         .agg(
-            F.count_distinct("user_id").alias("n_users"),
             F.count("*").alias("n_rows"),
-            F.count(prediction).alias("n_scored"),
-            rmse(prediction).alias("rmse"),
-            mae(prediction).alias("mae"),
+            F.count(error).alias("n_scored"),
+            F.sum(error * error).alias("squared"),
+            F.sum(F.abs(error)).alias("absolute"),
+        )
+    )
+    return (
+        per_user.join(history_sizes(ratings), "user_id", "left")
+        .groupBy(band.cast("long").alias("min_history"))
+        .agg(
+            F.count("*").alias("n_users"),
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_scored").alias("n_scored"),
+            F.sqrt(F.try_divide(F.sum("squared"), F.sum("n_scored"))).alias("rmse"),
+            F.try_divide(F.sum("absolute"), F.sum("n_scored")).alias("mae"),
         )
     )
 

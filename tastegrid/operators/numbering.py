@@ -8,14 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegrid.operators.skew import HOT_GROUP_ROWS, hot_group_filter
 from tastegrid.sources.views import local_table
 from tastegrid.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
-# One task sorts a group of this size faster than the group can be spread over several.
-HOT_GROUP_ROWS = 100_000
-
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str = "position") -> DataFrame:
     """The first ``n`` rows of every group, numbered from 1.
@@ -57,18 +55,6 @@ def number_rows(
     return ranges.join(F.broadcast(lookup), same_piece).select(*(ranges[column] for column in df.columns), number)
 
 
-def _in_hot_group(df: DataFrame, keys: Sequence[str], hot_rows: int) -> Column | None:
-    """A condition that selects the rows of the largest groups, or None if no group has over ``hot_rows`` rows.
-
-    As many groups as there are shuffle partitions suffice: any other is smaller than an average partition.
-    """
-    group = F.xxhash64(*keys)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = df.groupBy(group.alias("group")).count().where(F.col("count") > hot_rows)
-    largest = [row["group"] for row in sizes.orderBy(F.desc("count")).limit(partitions).collect()]
-    return group.isin(largest) if largest else None
-
-
 def number_within_groups(
     df: DataFrame, keys: Sequence[str], orders: Mapping[str, Order], hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
@@ -76,7 +62,7 @@ def number_within_groups(
 
     Ordinary groups share one shuffle for all numberings. Hot groups are spread over many tasks.
     """
-    is_hot = _in_hot_group(df, keys, hot_rows)
+    is_hot = hot_group_filter(df, keys, hot_rows)
     ordinary = df if is_hot is None else df.where(~is_hot)
     for name, order in orders.items():
         window = Window.partitionBy(*keys).orderBy(*order)

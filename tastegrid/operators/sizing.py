@@ -23,6 +23,11 @@ def row_counts(*tables: DataFrame) -> list[int]:
     return [counts.get(place, 0) for place in range(len(tables))]
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int, row_bytes: int) -> DataFrame:
     """Mark a lookup table of known size for broadcast if it is small.
 

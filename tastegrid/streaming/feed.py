@@ -12,10 +12,10 @@ from tastegrid.operators.matrix import PAIR
 from tastegrid.operators.numbering import top_per_group
 from tastegrid.operators.users import short_histories, with_short_history
 from tastegrid.sources.store import KeyedTable, StoredTable
-from tastegrid.sources.views import cached
-from tastegrid.streaming.runner import LiveTable, on_changes
+from tastegrid.streaming.runner import LiveTable, computed_once, on_changes
 
 _CHART = "event_day DATE, position BIGINT, movie_id BIGINT, title STRING, n_ratings BIGINT"
+_NEW_MOVIES = "user_id BIGINT, movie_id BIGINT, n_before BIGINT, first_rated_at TIMESTAMP"
 _ELIGIBLE = "user_id BIGINT, n_before BIGINT, n_new BIGINT, eligible_at TIMESTAMP"
 
 
@@ -65,8 +65,7 @@ def daily_top_movies(
     chart = KeyedTable(spark, f"{output_dir}/chart", _CHART, ["event_day", "position"])
 
     def revise(changed: DataFrame) -> None:
-        with cached(changed):
-            changed.count()
+        with computed_once(changed):
             risen = changed.join(movies.select("movie_id", "title"), "movie_id")
             standing = (
                 chart.read()
@@ -91,25 +90,21 @@ def user_eligibility(
 ) -> LiveTable:
     """Keep the table ``eligible_users``: who reached ``min_movies`` rated movies through the feed, and when.
 
-    ``ratings`` is what users had rated before the feed. It is summarised once, at the first start. Events of
-    users who were eligible by then are dropped before they reach the state.
+    ``ratings`` is what users had rated before the feed. It is summarised once, at the first start. Events are
+    reduced to one row per pair before they meet that summary, so a very busy account cannot overload a task.
     """
     spark = events.sparkSession
     histories = StoredTable(spark, f"{output_dir}/histories").replace_once(
         f"below{min_movies}", lambda: short_histories(ratings, min_movies)
     )
-    firsts = (
-        with_short_history(events.where(is_rate_event()), histories)
-        .where(~F.array_contains("seen", F.col("movie_id")))
-        .groupBy(*PAIR, F.size("seen").cast("long").alias("n_before"))
-        .agg(F.min("event_time").alias("first_rated_at"))
-    )
-    new_movies = KeyedTable(spark, f"{output_dir}/new_movies", firsts.schema, PAIR)
+    firsts = events.where(is_rate_event()).groupBy(PAIR).agg(F.min("event_time").alias("first_rated_at"))
+    new_movies = KeyedTable(spark, f"{output_dir}/new_movies", _NEW_MOVIES, PAIR)
     eligible = KeyedTable(spark, f"{output_dir}/eligible_users", _ELIGIBLE, ["user_id"])
 
     def revise(changed: DataFrame) -> None:
-        with cached(changed):
-            new_movies.upsert(changed)
+        with computed_once(changed):
+            unseen = with_short_history(changed, histories).where(~F.array_contains("seen", F.col("movie_id")))
+            new_movies.upsert(unseen.withColumn("n_before", F.size("seen").cast("long")))
             active = new_movies.read().join(changed.select("user_id").distinct(), "user_id", "left_semi")
             eligible.upsert(_newly_eligible(active, min_movies))
 

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastegrid.sources.views import cached
+
 # Events count however late they are, so state is never dropped and must be free to outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -65,6 +67,17 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interv
         return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Compute a stateful batch in full and keep it for the block.
+
+    Each evaluation of such a batch commits its state, so it must be neither repeated nor cut short.
+    """
+    with cached(batch):
+        batch.count()
+        yield
+
+
 def on_changes(
     aggregate: DataFrame, apply: Callable[[DataFrame], None], output_dir: str, interval: str | None
 ) -> StreamingQuery:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastegrid.models.factors import FactorModel, with_cold_flag
 from tastegrid.models.storage import SavedModel
@@ -11,8 +11,10 @@ from tastegrid.operators.changes import distinct_rate_events
 from tastegrid.operators.errors import daily_errors
 from tastegrid.operators.matrix import PAIR
 from tastegrid.sources import filesystem
-from tastegrid.sources.store import KeyedTable
-from tastegrid.streaming.runner import LiveTable, on_changes, start
+from tastegrid.sources.store import KeyedTable, StoredTable
+from tastegrid.streaming.runner import LiveTable, computed_once, on_changes, start
+
+_SCORED_EVENTS = "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, is_cold BOOLEAN, prediction DOUBLE"
 
 
 def _pinned_model(spark: SparkSession, model_path: str, output_dir: str) -> FactorModel:
@@ -28,12 +30,17 @@ def score_events(events: DataFrame, model_path: str, output_dir: str, interval:
 
     A restart keeps to the same version of the model, even if a newer one has been saved since.
     """
-    spark, path = events.sparkSession, f"{output_dir}/scored_events"
+    spark = events.sparkSession
     model = _pinned_model(spark, model_path, output_dir)
-    scored = with_cold_flag(model.score(distinct_rate_events(events).select("event_id", *PAIR, "rating")))
-    filled = scored.withColumn("prediction", F.coalesce("prediction", F.lit(model.mean_rating)))
-    query = start(spark, filled.writeStream.format("parquet").option("path", path), output_dir, interval)
-    return LiveTable(query, lambda: spark.read.schema(filled.schema).parquet(path))
+    table = StoredTable(spark, f"{output_dir}/scored_events", StructType.fromDDL(_SCORED_EVENTS))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch):
+            scored = with_cold_flag(model.score(batch, spare_hot_users=True)).fillna(model.mean_rating, ["prediction"])
+            table.append(scored, label=f"batch{batch_id}")
+
+    writer = distinct_rate_events(events).select("event_id", *PAIR, "rating").writeStream.foreachBatch(store)
+    return LiveTable(start(spark, writer, output_dir, interval), table.read)
 
 
 def error_monitor(scored: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:

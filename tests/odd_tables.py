@@ -27,7 +27,7 @@ _ARROW_TYPES = {
 
 def taste(user: int, movie: int) -> float:
     """A rating from a matrix of low rank, which a factor model can learn."""
-    return (6 + (user % 5 - 2) * (movie % 3 - 1) + (user % 3 - 1) + 2 * (movie % 2)) / 2
+    return (5 + (user % 5 - 2) * (movie % 3 - 1) + (user % 3 - 1) + 2 * (movie % 2)) / 2
 
 
 def ratings() -> list[tuple]:

@@ -6,16 +6,20 @@ import hashlib
 import io
 import os
 from collections import defaultdict
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tastegrid.jobs.fragments import IS_VALID
+from tastegrid.sources.store import StoredTable
 from tastegrid.sources.tables import SCHEMAS, table_path
 
 
@@ -89,3 +93,22 @@ def histories(folder: str) -> dict[int, dict[int, float]]:
 def vectors(df: DataFrame) -> dict[int, np.ndarray]:
     """The ``features`` of a table by the id in its first column."""
     return {row[0]: np.array(row.features, dtype=float) for row in df.collect()}
+
+
+def stored(spark: SparkSession, folder: str | Path, name: str) -> DataFrame:
+    """A table that a job wrote to its output folder."""
+    return StoredTable(spark, f"{folder}/{name}").read()
+
+
+@contextmanager
+def stop_before_writing(table: str) -> Iterator[None]:
+    """Expect the block to fail at the moment it begins to write to a folder of this name."""
+    write = DataFrameWriter.parquet
+
+    def interrupted(writer: DataFrameWriter, path: str) -> None:
+        if f"/{table}/" in path:
+            raise InterruptedError("stopped by the test")
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
