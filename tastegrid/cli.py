@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,19 +23,22 @@ from tastegrid.jobs import (
 )
 from tastegrid.session import build_session, local_session
 
-_MODULES = (files, exploring, profiling, preparing, evaluating, training, baselines, recommending, streams)
 
-
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    return jobs_in(files, exploring, profiling, preparing, evaluating, training, baselines, recommending, streams)
+
+
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
 

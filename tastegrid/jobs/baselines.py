@@ -28,7 +28,8 @@ BASELINE_PREDICTIONS_SQL = f"WITH {sql.VALID} SELECT user_id, movie_id, rating,
 
 def training_error_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the baseline's error on its own training ratings."""
-    return validation.training_error(read_table(spark, data_dir, "ratings"), output_folder(spark, output_dir), Baseline())
+    ratings = read_table(spark, data_dir, "ratings")
+    return validation.training_error(ratings, output_folder(spark, output_dir), Baseline())
 
 
 TRAINING_ERROR_BASELINE_SQL = f"""

@@ -97,7 +97,8 @@ def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ATTACH_TITLES_SQL = f"""
-    SELECT user_id, movie_id, {sql.nan_to_null("rating")} AS rating, {sql.nan_to_null("prediction")} AS prediction, title, genres
+    SELECT user_id, movie_id, {sql.nan_to_null("rating")} AS rating,
+           {sql.nan_to_null("prediction")} AS prediction, title, genres
     FROM scored_ratings JOIN movies USING (movie_id)
 """
 

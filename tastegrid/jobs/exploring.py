@@ -10,12 +10,22 @@ from tastegrid.operators import matrix, profiling
 from tastegrid.plans.study import EXAMPLE_USER
 from tastegrid.sources import views
 from tastegrid.sources.csv_files import RATINGS_CSV
+from tastegrid.sources.store import publish
 from tastegrid.sources.tables import read_table
+from tastegrid.workspace import output_folder
 
 
-def cache_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ratings in the cluster's memory for repeated queries. Call ``unpersist()`` on them when done."""
-    return read_table(spark, data_dir, "ratings").persist()
+def cache_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cache the ratings to write their ``overview``, ``columns`` and ``movie_counts`` from a single load.
+
+    Returns the unchanged ratings, after the cache has been released.
+    """
+    folder = output_folder(spark, output_dir)
+    with views.cached(read_table(spark, data_dir, "ratings")) as ratings:
+        publish(profiling.overview(ratings), f"{folder}/overview")
+        publish(profiling.describe_columns(ratings), f"{folder}/columns")
+        publish(profiling.movie_rating_counts(ratings), f"{folder}/movie_counts")
+    return ratings
 
 
 CACHE_TABLE_SQL = "SELECT * FROM ratings"

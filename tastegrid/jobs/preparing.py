@@ -140,7 +140,8 @@ def index_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Number users and movies from 0; write ``user_dictionary``, ``movie_dictionary`` and ``indexed_ratings``."""
     ratings, folder = read_table(spark, data_dir, "ratings"), output_folder(spark, output_dir)
     ids = indexing.id_dictionary(ratings)
-    dictionary = both_sides(*(publish(one_side(ids, side, "idx", "n_rows"), f"{folder}/{side}_dictionary") for side in SIDES))
+    written = [publish(one_side(ids, side, "idx", "n_rows"), f"{folder}/{side}_dictionary") for side in SIDES]
+    dictionary = both_sides(*written)
     publish(indexing.encode_ids(ratings, dictionary), f"{folder}/indexed_ratings")
     return dictionary
 

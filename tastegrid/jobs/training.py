@@ -9,7 +9,7 @@ from tastegrid.models.als import Als
 from tastegrid.models.factors import FactorModel, with_cold_flag
 from tastegrid.operators.changes import distinct_rate_events
 from tastegrid.operators.matrix import PAIR, highest_ratings
-from tastegrid.plans import study, tuning, validation
+from tastegrid.plans import backtest, study, tuning, validation
 from tastegrid.plans.serving import ensure_model
 from tastegrid.sources.store import publish
 from tastegrid.sources.tables import read_table
@@ -77,6 +77,16 @@ def als_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.convergence(read_table(spark, data_dir, "ratings"))
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the model on each of the last three years after training it only on the years before."""
+    return backtest.yearly_backtest(read_table(spark, data_dir, "ratings"))
+
+
+def catalogue_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often a top ten from the whole catalogue holds a held-out liked movie, explicit against implicit."""
+    return backtest.catalogue_hit_rates(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+
+
 def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate nine pairs of rank and penalty, report them all, and save the refitted winner."""
     return tuning.tune(read_table(spark, data_dir, "ratings"), output_folder(spark, output_dir))

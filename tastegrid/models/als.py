@@ -26,8 +26,7 @@ from tastegrid.models.settings import AlsSettings
 from tastegrid.models.trials import Trials, for_each_penalty
 from tastegrid.operators.matrix import STANDARD_COLUMNS, RatingColumns
 from tastegrid.operators.quality import standard_ratings
-from tastegrid.operators.sizing import broadcast_if_small, union_all
-from tastegrid.operators.tiles import blocks_for
+from tastegrid.operators.sizing import blocks_for, broadcast_if_small, tasks_for, union_all
 from tastegrid.workspace import checkpoint, shared_folder
 
 # Trials are fitted side by side while their training sets together stay below this many rows.
@@ -123,10 +122,11 @@ class Als(AlsSettings):
         """User and movie tables of ``(idx, features)`` for ``copies`` interleaved matrices of at most this shape."""
         spark, rows = rows.sparkSession, rows.select(*_INDEXES, "rating")
         n_ratings = shape.n_ratings * copies
-        n_blocks = max(blocks_for(n_ratings, self.block_rows), min(_SMALL_BLOCKS, blocks_for(n_ratings, _SMALL_BLOCK_ROWS)))
         if shape.busiest > self.block_rows or shape.index_limit * copies > 2**31:
-            return alternate(rows, shape.n_movies * copies, max(n_blocks, spark.sparkContext.defaultParallelism), self)
+            return alternate(rows, shape.n_movies * copies, tasks_for(spark, n_ratings), self)
 
+        n_small_blocks = min(_SMALL_BLOCKS, blocks_for(n_ratings, _SMALL_BLOCK_ROWS))
+        n_blocks = max(n_small_blocks, blocks_for(n_ratings, self.block_rows))
         if 2 * n_blocks > copies:
             # MLlib deals indexes to blocks in turn, so with a multiple of the copies each block serves just one.
             n_blocks = blocks_for(n_blocks, copies) * copies

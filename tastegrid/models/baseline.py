@@ -13,7 +13,7 @@ from tastegrid.models.storage import SavedModel, save_model
 from tastegrid.models.trials import Trials, for_each_penalty
 from tastegrid.operators.matrix import PAIR, SIDES, both_sides, by_side, one_side, rating_totals, valid_ratings
 from tastegrid.operators.quality import require_rating_columns
-from tastegrid.operators.sizing import broadcast_if_small, shuffle_partitions
+from tastegrid.operators.sizing import broadcast_if_small, tasks_for
 from tastegrid.sources.views import cached
 from tastegrid.workspace import checkpoint
 
@@ -39,7 +39,8 @@ class BaselineModel:
         """Add an unclipped ``prediction`` to each row; null if the user or the movie is unknown."""
         kept = [name for name in pairs.columns if name != "prediction"]
         for side in SIDES:
-            pairs = pairs.join(one_side(self.offsets, side, F.col("offset").alias(f"{side}_offset")), f"{side}_id", "left")
+            offsets = one_side(self.offsets, side, F.col("offset").alias(f"{side}_offset"))
+            pairs = pairs.join(offsets, f"{side}_id", "left")
         prediction = F.lit(self.mean_rating) + F.col("user_offset") + F.col("movie_offset")
         return pairs.select(*kept, prediction.alias("prediction"))
 
@@ -67,7 +68,8 @@ class Baseline:
         totals = checkpoint(rating_totals(by_side(valid_ratings(ratings), "rating"), "side", "id"))
         overall = totals.where(F.col("side") == "movie").agg(F.sum("n"), F.try_divide(F.sum("total"), F.sum("n")))
         n_ratings, mean = overall.first()
-        offsets = totals.select("side", "id", _offset(F.struct("n", "total"), F.lit(mean), self.damping).alias("offset"))
+        offset = _offset(F.struct("n", "total"), F.lit(mean), self.damping)
+        offsets = totals.select("side", "id", offset.alias("offset"))
         return BaselineModel(offsets, self.damping, n_ratings or 0, mean)
 
     def load(self, spark: SparkSession, path: str) -> BaselineModel:
@@ -78,10 +80,12 @@ class Baseline:
 
     def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
         """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``."""
-        totals = checkpoint(rating_totals(by_side(trials.training(trials.rows), "trial", "rating"), "trial", "side", "id"))
+        training = by_side(trials.training(trials.rows), "trial", "rating")
+        totals = checkpoint(rating_totals(training, "trial", "side", "id"))
         tests = trials.test(trials.rows)
         for side in SIDES:
-            tests = tests.join(one_side(totals, side, "trial", F.struct("n", "total").alias(side)), [f"{side}_id", "trial"])
+            own_totals = one_side(totals, side, "trial", F.struct("n", "total").alias(side))
+            tests = tests.join(own_totals, [f"{side}_id", "trial"])
         mean, damping = trials.train_mean(), F.col("penalty")
         prediction = mean + _offset(F.col("user"), mean, damping) + _offset(F.col("movie"), mean, damping)
         return for_each_penalty(tests, penalties or [self.damping]).withColumn("prediction", prediction)
@@ -96,13 +100,14 @@ def alternating_offsets(ratings: DataFrame, iterations: int = 10, damping: float
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
     totals = checkpoint(rating_totals(valid_ratings(ratings), *PAIR))
-    mean = F.lit(totals.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0]).cast("double")
+    n_pairs, mean_rating = totals.agg(F.count("*"), F.try_divide(F.sum("total"), F.sum("n"))).first()
+    mean = F.lit(mean_rating).cast("double")
 
     def solve(rows: DataFrame, key: str) -> DataFrame:
         residual = F.sum(F.col("total") - F.col("n") * (mean + F.col("offset")))
         return rows.groupBy(key).agg(F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("offset"))
 
-    with cached(totals.repartition(shuffle_partitions(totals), "user_id")) as pairs:
+    with cached(totals.repartition(tasks_for(totals.sparkSession, n_pairs), "user_id")) as pairs:
         movies = checkpoint(solve(pairs.withColumn("offset", F.lit(0.0)), "movie_id"))
         n_movies = movies.count()
         for iteration in range(1, iterations + 1):

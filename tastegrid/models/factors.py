@@ -62,7 +62,19 @@ class FactorModel:
 
     def fit_users(self, ratings: DataFrame) -> DataFrame:
         """``(user_id, n_ratings, features)``: the users' best vectors while the movie vectors stay fixed."""
-        return solve_vectors(rating_totals(valid_ratings(ratings), *PAIR), self._movie_lookup(), "user_id", self.settings)
+        pairs = rating_totals(valid_ratings(ratings), *PAIR)
+        return solve_vectors(pairs, self._movie_lookup(), "user_id", self.settings)
+
+    def with_refitted_users(self, ratings: DataFrame) -> FactorModel:
+        """The same movie vectors, with a fresh vector for every user in ``ratings``.
+
+        Users who rated none of the model's movies get the average of the others' vectors.
+        """
+        fitted = checkpoint(self.fit_users(ratings))
+        average = fitted.agg(*(F.avg(F.col("features")[i]) for i in range(self.settings.rank))).fillna(0).first()
+        everyone = valid_ratings(ratings).select("user_id").distinct().join(fitted, "user_id", "left")
+        features = F.coalesce("features", F.lit(list(average)).cast("array<float>"))
+        return replace(self, users=everyone.fillna(0, ["n_ratings"]).withColumn("features", features))
 
     def save(self, path: str, label: str | None = None) -> FactorModel:
         """Store the model as the newest one at ``path`` and return it as read back from there."""

@@ -83,8 +83,8 @@ def solve_vectors(ratings: DataFrame, fixed: DataFrame, key: str, settings: AlsS
 def alternate(ratings: DataFrame, n_movies: int, n_tasks: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
     """Factorise ``(user_idx, movie_idx, rating)`` into user and movie tables of ``(idx, features)``.
 
-    The ratings are partitioned by user once. While the movie vectors are small enough to broadcast, an
-    iteration then shuffles nothing but each task's sums per movie.
+    The ratings are partitioned by user once. While the movie vectors are small enough to broadcast, the ratings
+    then stay where they are: an iteration shuffles only the user vectors and each task's sums per movie.
     """
     start = F.transform(
         F.sequence(F.lit(1), F.lit(settings.rank)),
@@ -95,5 +95,6 @@ def alternate(ratings: DataFrame, n_movies: int, n_tasks: int, settings: AlsSett
         users = pairs.select("user_idx").distinct().withColumn("features", start)
         for _ in range(settings.iterations):
             movies = checkpoint(solve_vectors(pairs, users.hint("shuffle_hash"), "movie_idx", settings))
-            users = solve_vectors(pairs, broadcast_if_small(movies, n_movies, settings.vector_bytes), "user_idx", settings)
+            lookup = broadcast_if_small(movies, n_movies, settings.vector_bytes)
+            users = solve_vectors(pairs, lookup, "user_idx", settings)
         return checkpoint(users.drop("n_ratings")), movies.drop("n_ratings")

@@ -19,7 +19,7 @@ def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 
 
-def places_in(values: pa.ChunkedArray, ids: np.ndarray) -> np.ndarray:
+def places_in(values: pa.ChunkedArray, ids: np.ndarray | pa.Array) -> np.ndarray:
     """The place of each value in ``ids``, or -1 where it is not among them."""
     return pc.index_in(values, value_set=pa.array(ids)).fill_null(-1).to_numpy().astype(np.int64)
 
@@ -35,6 +35,11 @@ def matching_ranges(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.nda
     return starts, np.searchsorted(sorted_keys, wanted, side="right") - starts
 
 
+def span(sorted_keys: np.ndarray, low: int, high: int) -> slice:
+    """The slice of the keys from ``low`` up to but not including ``high``."""
+    return slice(*np.searchsorted(sorted_keys, [low, high]))
+
+
 def runs(sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each distinct key with the slice that it occupies."""
     keys, starts, lengths = np.unique(sorted_keys, return_index=True, return_counts=True)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import DEFAULT_SEED, hash_bucket
 from tastegrid.operators.batches import columns
-from tastegrid.operators.tiles import blocks_for, map_tiles
+from tastegrid.operators.sizing import blocks_for, tasks_for
+from tastegrid.operators.tiles import map_tiles
 from tastegrid.workspace import checkpoint
 
 STRATUM_USERS = 2_000
@@ -48,11 +49,10 @@ def mean_interval(
     ).first()
 
     n_strata = blocks_for(n_users, stratum_users)
-    cores = per_user.sparkSession.sparkContext.defaultParallelism
     totals = map_tiles(
         partial(_resample_stratum, n_resamples=n_resamples, seed=seed),
         "resample BIGINT, total DOUBLE",
-        max(min(n_strata, cores), blocks_for(n_strata, _STRATA_PER_TASK)),
+        min(n_strata, tasks_for(users.sparkSession, n_strata, _STRATA_PER_TASK)),
         users=users.withColumn("tile", hash_bucket("user_id", n_strata)),
     )
     means = totals.groupBy("resample").agg(F.when(F.lit(n_users >= 2), F.sum("total") / n_users).alias("mean"))

@@ -17,82 +17,96 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arithmetic import TIE_DECIMALS, best_first
 from tastegrid.functions.ratings import genre_list, is_liked
-from tastegrid.operators.batches import columns, concatenated_ranges, first_per_group, places_in
+from tastegrid.operators.batches import columns, concatenated_ranges, first_per_group, places_in, span
 from tastegrid.operators.matrix import PAIR, highest_ratings
-from tastegrid.operators.numbering import top_per_group
+from tastegrid.operators.numbering import require_list_length, top_per_group
 from tastegrid.operators.sizing import row_counts
 from tastegrid.operators.tiles import DEFAULT_TILE, Grid, TileSize, map_tiles
 from tastegrid.workspace import checkpoint
 
 # Users are scored in steps of about this many user-shelf cells.
-_STEP_CELLS = 1_000_000
+_STEP_CELLS = 500_000
+
+
+class _Shelves:
+    """The movies of a tile, grouped by their set of genres, with the most rated movie of each shelf in front."""
+
+    def __init__(self, movies: pa.Table) -> None:
+        movies = movies.sort_by([("genres", "ascending"), ("n_raters", "descending"), ("movie_id", "ascending")])
+        self.movie_ids, self.n_raters = columns(movies, "movie_id", "n_raters")
+        shelves = movies["genres"].combine_chunks().dictionary_encode()
+        self.shelf_of = shelves.indices.to_numpy()
+        _, self.starts, self.sizes = np.unique(self.shelf_of, return_index=True, return_counts=True)
+
+        labels = pc.split_pattern(shelves.dictionary, "|")
+        encoded = pc.list_flatten(labels).dictionary_encode()
+        self.genres = encoded.dictionary
+        # One unit vector per shelf. The spare last row stands for the genres that no shelf of this tile has.
+        self.vectors = np.zeros((len(self.genres) + 1, len(self.sizes)))
+        self.vectors[encoded.indices, pc.list_parent_indices(labels)] = 1
+        self.vectors /= np.linalg.norm(self.vectors, axis=0)
+
+    def best_unseen(
+        self, tastes: np.ndarray, seen_by: np.ndarray, seen: np.ndarray, n: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(user, position, movie, score) for each row of ``tastes``. Users and movies are given by their places."""
+        scores = tastes @ self.vectors
+        n_seen = np.zeros(scores.shape, np.int32)
+        np.add.at(n_seen, (seen_by, self.shelf_of[seen]), 1)
+        scores[n_seen == self.sizes] = 0
+
+        lowest = self._nth_best_score(scores, n_seen, n) - 2 * 10.0**-TIE_DECIMALS
+        user, shelf = np.nonzero(scores > np.maximum(lowest, 0))
+        depth = np.minimum(self.sizes[shelf], n + n_seen[user, shelf])
+        user, movie = np.repeat(user, depth), concatenated_ranges(self.starts[shelf], depth)
+        unseen = ~np.isin(movie * len(tastes) + user, seen * len(tastes) + seen_by)
+        user, movie = user[unseen], movie[unseen]
 
+        score = np.minimum(scores[user, self.shelf_of[movie]], 1)
+        order = [-score.round(TIE_DECIMALS), -self.n_raters[movie], self.movie_ids[movie]]
+        best, position = first_per_group(user, order, n)
+        return user[best], position, movie[best], score[best]
 
-def _shelf_fronts(scores: np.ndarray, n_seen: np.ndarray, sizes: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-    """The (user, shelf, depth) that hold each user's best ``n`` unseen movies, given how many they saw per shelf."""
-    available = np.where(n_seen < sizes, scores, 0)
-    width = min(n, len(sizes))
-    best = np.argpartition(available, -width, axis=1)[:, -width:]
-    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(available, best, 1), axis=1), 1)
-    unseen_so_far = np.cumsum(sizes[best] - np.take_along_axis(n_seen, best, 1), axis=1)
-    last_needed = np.minimum((unseen_so_far < n).sum(axis=1, keepdims=True), width - 1)
-    lowest = np.take_along_axis(available, np.take_along_axis(best, last_needed, 1), 1)
-    user, shelf = np.nonzero(available > np.maximum(lowest - 2 * 10.0**-TIE_DECIMALS, 0))
-    return user, shelf, np.minimum(sizes[shelf], n + n_seen[user, shelf])
+    def _nth_best_score(self, scores: np.ndarray, n_seen: np.ndarray, n: int) -> np.ndarray:
+        """Per user, the score of the shelf at which their best shelves reach ``n`` unseen movies together."""
+        user, width = np.arange(len(scores))[:, None], min(n, len(self.sizes))
+        best = np.argpartition(scores, -width, axis=1)[:, -width:]
+        best = best[user, np.argsort(-scores[user, best], axis=1)]
+        unseen_so_far = np.cumsum(self.sizes[best] - n_seen[user, best], axis=1)
+        last_needed = np.minimum((unseen_so_far < n).sum(axis=1, keepdims=True), width - 1)
+        return scores[user, best[user, last_needed]]
 
 
 def _content_tile(profiles: pa.Table, movies: pa.Table, seen: pa.Table, n: int) -> Iterator[list[np.ndarray]]:
     if not profiles.num_rows or not movies.num_rows:
         return
-    movies = movies.sort_by([("genres", "ascending"), ("n_raters", "descending"), ("movie_id", "ascending")])
-    movie_ids, n_raters = columns(movies, "movie_id", "n_raters")
-    shelves = movies["genres"].combine_chunks().dictionary_encode()
-    shelf_of = shelves.indices.to_numpy()
-    _, starts, sizes = np.unique(shelf_of, return_index=True, return_counts=True)
-    labels = pc.split_pattern(shelves.dictionary, "|")
-    genres = pc.list_flatten(labels).dictionary_encode()
-    # The spare last row stands for the genres that no shelf of this tile has.
-    shelf_vectors = np.zeros((len(genres.dictionary) + 1, len(sizes)))
-    shelf_vectors[genres.indices, pc.list_parent_indices(labels)] = 1
-    shelf_vectors /= np.linalg.norm(shelf_vectors, axis=0)
-
-    profiles = profiles.sort_by("user_id")
+    shelves, profiles = _Shelves(movies), profiles.sort_by("user_id")
     user_ids, owner = np.unique(profiles["user_id"].to_numpy(), return_inverse=True)
-    liked_genre, n_liked = places_in(profiles["genre"], genres.dictionary), profiles["n_liked"].to_numpy().astype(float)
+    genre, n_liked = places_in(profiles["genre"], shelves.genres), profiles["n_liked"].to_numpy().astype(float)
     weight = n_liked / np.sqrt(np.bincount(owner, n_liked**2))[owner]
-    seen_user, seen_movie = places_in(seen["user_id"], user_ids), places_in(seen["movie_id"], movie_ids)
-    seen_cells = np.sort((seen_user * len(movie_ids) + seen_movie)[(seen_user >= 0) & (seen_movie >= 0)])
+    seen = seen.filter(places_in(seen["user_id"], user_ids) >= 0).sort_by("user_id")
+    seen_by, seen_movie = places_in(seen["user_id"], user_ids), places_in(seen["movie_id"], shelves.movie_ids)
 
-    step = max(1, _STEP_CELLS // max(shelf_vectors.shape))
+    step = max(1, _STEP_CELLS // max(shelves.vectors.shape))
     for first in range(0, len(user_ids), step):
-        bounds = np.array([first, min(first + step, len(user_ids))])
-        own = slice(*np.searchsorted(owner, bounds))
-        tastes = np.zeros((bounds[1] - first, len(shelf_vectors)))
-        tastes[owner[own] - first, liked_genre[own]] = weight[own]
-        scores = tastes @ shelf_vectors
-
-        barred = seen_cells[slice(*np.searchsorted(seen_cells, bounds * len(movie_ids)))] - first * len(movie_ids)
-        n_seen = np.zeros(scores.shape, np.int32)
-        np.add.at(n_seen, (barred // len(movie_ids), shelf_of[barred % len(movie_ids)]), 1)
-        user, shelf, depth = _shelf_fronts(scores, n_seen, sizes, n)
-        user, movie = np.repeat(user, depth), concatenated_ranges(starts[shelf], depth)
-        unseen = ~np.isin(user * len(movie_ids) + movie, barred)
-        user, movie = user[unseen], movie[unseen]
-        score = scores[user, shelf_of[movie]]
-        best, position = first_per_group(user, [-score.round(TIE_DECIMALS), -n_raters[movie], movie_ids[movie]], n)
-        yield [user_ids[first + user[best]], position, movie_ids[movie[best]], score[best], n_raters[movie[best]]]
+        liked, rated = span(owner, first, first + step), span(seen_by, first, first + step)
+        tastes = np.zeros((min(step, len(user_ids) - first), len(shelves.vectors)))
+        tastes[owner[liked] - first, genre[liked]] = weight[liked]
+        user, position, movie, score = shelves.best_unseen(tastes, seen_by[rated] - first, seen_movie[rated], n)
+        yield [user_ids[first + user], position, shelves.movie_ids[movie], score, shelves.n_raters[movie]]
 
 
-def genre_recommendations(ratings: DataFrame, movies: DataFrame, n: int = 10, tile: TileSize = DEFAULT_TILE) -> DataFrame:
+def genre_recommendations(
+    ratings: DataFrame, movies: DataFrame, n: int = 10, tile: TileSize = DEFAULT_TILE
+) -> DataFrame:
     """``(user_id, position, movie_id, score, n_raters)``: the unseen movies whose genres suit each user best.
 
     A user's profile counts their liked movies per genre, and the score is its cosine with a movie's genres.
     Equal scores go to the movie with more raters, then to the lower id.
     """
-    if n < 1:
-        raise ValueError(f"the list length must be at least 1, got {n}")
-    pairs = checkpoint(highest_ratings(ratings))
+    require_list_length(n)
     labelled = movies.select("movie_id", genre_list().alias("labels")).where(F.size("labels") > 0)
+    pairs = checkpoint(highest_ratings(ratings).join(labelled, "movie_id", "left_semi"))
     profiles = checkpoint(
         pairs.where(is_liked())
         .join(labelled, "movie_id")
@@ -111,7 +125,7 @@ def genre_recommendations(ratings: DataFrame, movies: DataFrame, n: int = 10, ti
         profiles=grid.by_row(profiles, "user_id"),
         movies=grid.by_column(shelved, "movie_id"),
         seen=grid.by_cell(pairs.select(PAIR), *PAIR),
-    ).withColumn("score", F.least("score", F.lit(1.0)))
+    )
     if grid.columns == 1:
         return found
     return top_per_group(found, ["user_id"], [best_first("score"), F.desc("n_raters"), "movie_id"], n)

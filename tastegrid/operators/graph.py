@@ -15,8 +15,8 @@ from tastegrid.functions.hashing import hash_bucket
 from tastegrid.functions.ratings import MIN_HISTORY
 from tastegrid.operators.batches import columns
 from tastegrid.operators.matrix import SIDES, both_sides, id_counts, one_side, rated_pairs, valid_ratings
-from tastegrid.operators.sizing import broadcast_if_small
-from tastegrid.operators.tiles import blocks_for, map_tiles
+from tastegrid.operators.sizing import blocks_for, broadcast_if_small
+from tastegrid.operators.tiles import map_tiles
 from tastegrid.workspace import checkpoint, scratch_table
 
 TILE_LINKS = 500_000

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastegrid.operators.sizing import shuffle_partitions
 from tastegrid.operators.skew import HOT_GROUP_ROWS, hot_group_filter
 from tastegrid.sources.views import local_table
 from tastegrid.workspace import checkpoint
@@ -15,33 +16,41 @@ from tastegrid.workspace import checkpoint
 Order = Sequence[Column | str]
 
 
+def require_list_length(n: int) -> None:
+    """Raise ``ValueError`` unless a list of ``n`` entries holds anything."""
+    if n < 1:
+        raise ValueError(f"the list length must be at least 1, got {n}")
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str = "position") -> DataFrame:
     """The first ``n`` rows of every group, numbered from 1.
 
     Spark applies the limit in every input partition before it shuffles, so a hot group is harmless.
     """
-    if n < 1:
-        raise ValueError(f"the list length must be at least 1, got {n}")
+    require_list_length(n)
     numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("long"))
 
 
 def number_rows(
-    df: DataFrame, order: Order, name: str = "position", within: Sequence[str] = (), start: int = 1
+    df: DataFrame,
+    order: Order,
+    name: str = "position",
+    within: Sequence[str] = (),
+    start: int = 1,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Number the rows of a table, or of each of a few large groups, and deliver them in that order.
 
-    The rows are sorted into ranges, one per task. Each task numbers its own range, and only the sizes of the
-    ranges are brought together to learn where each one starts: one row per range and group boundary.
+    The rows are sorted into ``n_ranges`` ranges, by default as many as Spark sees fit. Each task numbers its own
+    range, and only the sizes are brought together to learn where each starts: one row per range and group.
     """
     keys = [*within, *order]
-    ranges = checkpoint(
-        # Ties are broken by input partition, so that even identical rows spread over several ranges.
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, "_origin")
-        .sortWithinPartitions(*keys)
-        .select(*df.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial"))
-    )
+    # Ties are broken by input partition, so that even identical rows spread over several ranges.
+    marked, spread = df.withColumn("_origin", F.spark_partition_id()), [*keys, "_origin"]
+    ranged = marked.repartitionByRange(n_ranges, *spread) if n_ranges else marked.repartitionByRange(*spread)
+    place = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = checkpoint(ranged.sortWithinPartitions(*keys).withColumns(place).drop("_origin"))
     pieces = ranges.groupBy("_range", *within).agg(F.min("_serial").alias("_shift"), F.count("*").alias("_size"))
 
     shifts, rows_before = [], Counter()
@@ -72,5 +81,5 @@ def number_within_groups(
 
     hot = df.where(is_hot)
     for name, order in orders.items():
-        hot = number_rows(hot, order, name, within=keys)
+        hot = number_rows(hot, order, name, within=keys, n_ranges=shuffle_partitions(df))
     return ordinary.unionByName(hot)

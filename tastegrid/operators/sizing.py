@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
+TASK_ROWS = 4_000_000
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -23,6 +25,16 @@ def row_counts(*tables: DataFrame) -> list[int]:
     return [counts.get(place, 0) for place in range(len(tables))]
 
 
+def blocks_for(n_rows: float, block_rows: int) -> int:
+    """How many blocks of ``block_rows`` it takes to hold ``n_rows``; at least one."""
+    return max(1, math.ceil(n_rows / block_rows))
+
+
+def tasks_for(spark: SparkSession, n_rows: int, task_rows: int = TASK_ROWS) -> int:
+    """Enough tasks to use every core and to give none more than about ``task_rows`` rows."""
+    return max(spark.sparkContext.defaultParallelism, blocks_for(n_rows, task_rows))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

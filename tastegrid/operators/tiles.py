@@ -7,7 +7,6 @@ in NumPy and returns only sums or best entries. Nothing is broadcast or collecte
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastegrid.functions.hashing import hash_bucket
+from tastegrid.operators.sizing import blocks_for
 
 Kernel = Callable[..., Iterator[Sequence[np.ndarray]]]
 
@@ -40,11 +40,6 @@ class TileSize:
 DEFAULT_TILE = TileSize()
 
 
-def blocks_for(n_rows: float, block_rows: int) -> int:
-    """How many blocks of ``block_rows`` it takes to hold ``n_rows``; at least one."""
-    return max(1, math.ceil(n_rows / block_rows))
-
-
 @dataclass(frozen=True)
 class Grid:
     """Tiles in rows and columns. Its methods give a table the ``tile`` column that :func:`map_tiles` needs."""

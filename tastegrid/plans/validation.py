@@ -41,7 +41,9 @@ def training_error(ratings: DataFrame, output_dir: str, predictor: Predictor = D
     )
 
 
-def _fit_holdout(ratings: DataFrame, predictor: Predictor, weights: Sequence[float], seed: int) -> tuple[Model, DataFrame]:
+def _fit_holdout(
+    ratings: DataFrame, predictor: Predictor, weights: Sequence[float], seed: int
+) -> tuple[Model, DataFrame]:
     """A model of the training share, and the valid held-out rows. The predictor sees and reports all invalid rows."""
     rows = standard_ratings(ratings)
     held_out = is_valid_rating() & (split_number(weights, seed) > 0)

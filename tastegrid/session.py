@@ -14,6 +14,15 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Favour throughput over short pauses, and leave room for the classes that Spark generates for each query.
+_BATCH_JVM = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:InitialRAMPercentage=12",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on whatever cluster ``spark-submit`` chose; ``settings`` override the defaults."""
@@ -26,7 +35,7 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": " ".join(_BATCH_JVM),
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",

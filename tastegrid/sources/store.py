@@ -160,7 +160,8 @@ class KeyedTable:
         parts = [version for version in versions if not version.is_full]
         if not parts:
             return base
-        changes = _scan(self.spark, parts, StructType([*self.schema]).add("_deleted", "boolean").add("_version", "integer"))
+        change_schema = StructType([*self.schema]).add("_deleted", "boolean").add("_version", "integer")
+        changes = _scan(self.spark, parts, change_schema)
         latest = changes
         if len(parts) > 1:
             age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_version")))

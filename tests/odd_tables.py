@@ -47,7 +47,7 @@ def ratings() -> list[tuple]:
 def movies() -> list[tuple]:
     """Awkward titles and genre strings. Movies 26 and 27 are rated but missing; 100 to 119 are unrated."""
     titles = [None, "", 'Say "Hello", Stranger', "back\\slash ", "Été à Lyon", "Twin", "Twin", "long " * 600]
-    genres = ["Drama", "Drama|Comedy", "Comedy|Drama|", "drama", None, "", "Chase|Chase| Chase", "Comedy", "|", "A|B|Drama"]
+    genres = ["Drama", "Drama|Comedy", "Comedy|Drama|", "drama", None, "", "War|War| War", "Comedy", "|", "A|B|Drama"]
     ids = [movie for movie in MOVIES if movie not in (26, 27)] + list(range(100, 120))
     return [(movie, titles[n % len(titles)], genres[n % len(genres)]) for n, movie in enumerate(ids)]
 

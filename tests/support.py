@@ -110,5 +110,8 @@ def stop_before_writing(table: str) -> Iterator[None]:
             raise InterruptedError("stopped by the test")
         write(writer, path)
 
-    with mock.patch.object(DataFrameWriter, "parquet", interrupted), pytest.raises(Exception, match="stopped by the test"):
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", interrupted),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         yield

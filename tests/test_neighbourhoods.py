@@ -46,7 +46,7 @@ def test_genre_matches_equal_scoring_every_movie_when_the_catalogue_is_sharded(r
             if movie not in history and labels & set(profile)
         }
         best = sorted((-round(score, 9), -raters[movie], movie) for movie, score in scores.items())[:10]
-        expected += [(user, position, movie, scores[movie], raters[movie]) for position, (*_, movie) in enumerate(best, 1)]
+        expected += [(user, place, m, scores[m], raters[m]) for place, (*_, m) in enumerate(best, 1)]
     found = genre_recommendations(ratings, movies, tile=TINY_TILES)
     assert_same_rows(found, local_table(ratings.sparkSession, expected, found.schema))
 
@@ -73,12 +73,13 @@ def test_few_users_get_their_true_neighbours_and_the_exact_votes(spark, odd_dir)
     assert sorted(rows(recommending.user_based_recommendations(spark, odd_dir))) == expected
 
 
-def test_small_blocks_are_searched_again_until_the_audit_is_satisfied(spark, caplog):
+@pytest.mark.parametrize(("block_users", "first_passes", "passes_made"), [(16, 1, 2), (70, 4, 4)])
+def test_blocks_are_searched_until_the_audit_is_satisfied(spark, caplog, block_users, first_passes, passes_made):
     folder = data_dir("sf0.001")
-    search = NeighbourSearch(n_neighbours=5, block_users=16, first_passes=1, audit_users=40)
+    search = NeighbourSearch(n_neighbours=5, block_users=block_users, first_passes=first_passes, audit_users=40)
     with caplog.at_level("INFO", logger="tastegrid"):
         found = rows(nearest_users(highest_ratings(read_table(spark, folder, "ratings")), search=search))
-    assert "2 passes" in caplog.text
+    assert f"{passes_made} passes" in caplog.text
     cosines = user_cosines(folder)
     assert [similarity for *_, similarity in found] == pytest.approx([cosines[a][b] for a, b, _ in found])
     assert len({row[:2] for row in found}) == len(found) <= 5 * len(cosines)
@@ -104,7 +105,8 @@ def test_splitting_crowds_and_long_histories_loses_no_overlap(spark, monkeypatch
     monkeypatch.setattr("tastegrid.operators.overlap._COPIES_PER_TASK", 4)
     pick = random.Random(0)
     sets = {user: {1, 2, 3, *pick.sample(range(4, 40), pick.choice([1, 2, 3, 6]))} for user in range(120)}
-    sets |= {1000 + copy: {1, 2, 3, 4, 5, 6} for copy in range(15)} | {2000 + copy: {1, 2, 3, 4, 9} for copy in range(3)}
+    sets |= {1000 + copy: {1, 2, 3, 4, 5, 6} for copy in range(15)}
+    sets |= {2000 + copy: {1, 2, 3, 4, 9} for copy in range(3)}
     records = [(user, movie, 3.0) for user, movies in sets.items() for movie in movies]
     ratings = local_table(spark, records, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     split = rows(overlapping_users(ratings, crowded_bucket=5, segment_movies=10))

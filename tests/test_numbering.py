@@ -44,7 +44,8 @@ def test_hot_groups_get_the_same_numbers_as_from_a_window(skewed, many_partition
     orders = {"first": [F.desc("score"), "serial"], "second": ["score", F.desc("first")]}
     expected = skewed
     for name, order in orders.items():
-        expected = expected.withColumn(name, F.row_number().over(Window.partitionBy("key").orderBy(*order)).cast("long"))
+        window = Window.partitionBy("key").orderBy(*order)
+        expected = expected.withColumn(name, F.row_number().over(window).cast("long"))
     numbered = number_within_groups(skewed, ["key"], orders, hot_rows=50)
     assert_same_rows(numbered, expected)
     assert len({task for key, task in rows(numbered.select("key", F.spark_partition_id())) if key == 1}) >= 3

@@ -28,12 +28,14 @@ def test_monthly_estimates_are_close_to_the_true_running_counts(spark, folder):
         movies.update(row["movie_id"] for row in by_month[month.month_start])
         assert month.n_ratings == users.total()
         assert (month.approx_users, month.approx_movies) == pytest.approx((len(users), len(movies)), rel=0.03)
-        assert month.approx_density_pct == pytest.approx(100 * month.n_ratings / month.approx_users / month.approx_movies)
+        cells = month.approx_users * month.approx_movies
+        assert month.approx_density_pct == pytest.approx(100 * month.n_ratings / cells)
 
 
 def test_activity_percentiles_are_within_half_a_point(spark, folder):
     valid = valid_rows(folder)
-    activity = {side: np.array(list(Counter(row[n] for row in valid).values())) for n, side in enumerate(("user", "movie"))}
+    users, movies = Counter(row[0] for row in valid), Counter(row[1] for row in valid)
+    activity = {"user": np.array(list(users.values())), "movie": np.array(list(movies.values()))}
     report = profiling.approx_activity_quantiles(spark, folder).collect()
     assert {row[:2] for row in report} == {(side, percent) for side in activity for percent in (25, 50, 75, 90, 99)}
     for row in report:

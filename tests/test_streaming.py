@@ -96,7 +96,8 @@ def test_events_are_scored_once_and_by_the_same_model_across_restarts(spark, mod
     users, movies = vectors(model.users), vectors(model.movies)
     for row in scored.collect():
         assert row.is_cold == (row.user_id not in users or row.movie_id not in movies)
-        assert row.prediction == pytest.approx(model.mean_rating if row.is_cold else users[row.user_id] @ movies[row.movie_id])
+        expected = model.mean_rating if row.is_cold else users[row.user_id] @ movies[row.movie_id]
+        assert row.prediction == pytest.approx(expected)
 
 
 def test_arriving_files_are_loaded_exactly_once(spark, tmp_path):

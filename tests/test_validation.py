@@ -26,7 +26,8 @@ def test_training_error_agrees_with_the_written_rows(spark, tmp_path):
     report = training.als_training_error(spark, folder, str(tmp_path)).first()
     errors = np.array([row.rating - row.prediction for row in stored(spark, tmp_path, "scored").collect()])
     spread = np.std([rating for _, _, rating in valid_rows(folder)])
-    assert report == pytest.approx((len(valid_rows(folder)), spread, np.sqrt(np.mean(errors**2)), np.abs(errors).mean()))
+    assert report[:2] == pytest.approx((len(valid_rows(folder)), spread))
+    assert report[2:] == pytest.approx((np.sqrt(np.mean(errors**2)), np.abs(errors).mean()))
     assert report.rmse < 0.75 * spread
 
 
@@ -35,7 +36,7 @@ def test_held_out_ratings_never_influence_a_prediction(ratings, odd_dir, tmp_pat
     tampered = valid_ratings(ratings).withColumn("rating", F.when(held_out, 0.5).otherwise(F.col("rating")))
     honest, other = (validation.holdout_predictions(table, str(tmp_path)) for table in (ratings, tampered))
     assert_same_rows(honest.drop("rating"), other.drop("rating"))
-    cold = f"SELECT user_id, movie_id, rating, prediction IS NULL AS is_cold FROM ({baselines.BASELINE_PREDICTIONS_SQL})"
+    cold = f"SELECT * EXCLUDE prediction, prediction IS NULL AS is_cold FROM ({baselines.BASELINE_PREDICTIONS_SQL})"
     assert_same_rows(honest.drop("prediction"), query(odd_dir, cold))
 
 
@@ -85,7 +86,8 @@ def test_more_training_data_gives_more_coverage_and_less_error(spark):
 def test_the_loss_never_rises(spark, odd_dir):
     steps = sorted(training.als_convergence(spark, odd_dir).collect())
     assert [step[0] for step in steps] == [1, 2, 5, 10, 20]
-    assert {step.n_train for step in steps} == {sum(draw(42, user, movie) < 0.8 for user, movie, _ in valid_rows(odd_dir))}
+    n_train = sum(draw(42, user, movie) < 0.8 for user, movie, _ in valid_rows(odd_dir))
+    assert {step.n_train for step in steps} == {n_train}
     assert (np.diff([step.loss for step in steps]) < 1e-6).all()
     assert steps[-1].train_rmse < steps[-1].test_rmse < steps[0].test_rmse
 

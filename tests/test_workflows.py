@@ -29,7 +29,8 @@ def test_a_study_resumes_after_a_stop_and_starts_afresh_on_other_files(spark, od
     movies.write_text("movieId,title,genres\n" + "".join(f"{m},Take {take},\n" for take in (1, 2) for m in range(100)))
 
     def study():
-        return study_from_csv(spark, str(ratings), str(movies), str(out), GridSearch(QUICK_ALS, {"reg_param": (0.1, 2)}))
+        search = GridSearch(QUICK_ALS, {"reg_param": (0.1, 2)})
+        return study_from_csv(spark, str(ratings), str(movies), str(out), search)
 
     with stop_before_writing("user_ndcg"):
         study()
@@ -48,7 +49,7 @@ def test_a_study_resumes_after_a_stop_and_starts_afresh_on_other_files(spark, od
     assert stored(spark, out, "ratings").count() == 1
 
 
-def test_a_refresh_resumes_after_a_stop_and_promotes_only_a_model_that_is_no_worse(spark, ratings, movies, odd_dir, tmp_path):
+def test_a_refresh_resumes_and_promotes_only_a_model_that_is_no_worse(spark, ratings, movies, odd_dir, tmp_path):
     changes = [read_table(spark, odd_dir, name) for name in ("rating_events", "movie_lines", "user_profiles")]
     deployment = Deployment(spark, str(tmp_path), replace(QUICK_ALS, reg_param=2.0), test_share=0.4)
     deployment.initialise(ratings, movies)
