@@ -42,8 +42,8 @@ def span(sorted_keys: np.ndarray, low: int, high: int) -> slice:
 
 def runs(sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each distinct key with the slice that it occupies."""
-    keys, starts, lengths = np.unique(sorted_keys, return_index=True, return_counts=True)
-    return zip(keys.tolist(), map(slice, starts.tolist(), (starts + lengths).tolist()), strict=True)
+    starts = np.flatnonzero(np.append(len(sorted_keys) > 0, sorted_keys[1:] != sorted_keys[:-1])).tolist()
+    return zip(sorted_keys[starts].tolist(), map(slice, starts, [*starts[1:], len(sorted_keys)]), strict=True)
 
 
 def first_per_group(groups: np.ndarray, order: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tastegrid.functions.hashing import hash_bucket
 from tastegrid.operators.sizing import blocks_for
@@ -75,6 +75,19 @@ class Grid:
         return df.withColumn("tile", row * self.columns + column)
 
 
+def _stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """All rows of tables with different columns, each with the number of its table as its ``role``.
+
+    Arrays that a table lacks are empty, not null: Spark's Arrow writer takes quadratic time over null arrays.
+    """
+    arrays = {f.name: f.dataType for df in tables for f in df.schema if isinstance(f.dataType, ArrayType)}
+    padded = []
+    for role, df in enumerate(tables):
+        empty = {name: F.array().cast(kind) for name, kind in arrays.items() if name not in df.columns}
+        padded.append(df.withColumns({"role": F.lit(role).cast("byte"), **empty}))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), padded)
+
+
 def map_tiles(kernel: Kernel, schema: str, n_tasks: int, **inputs: DataFrame) -> DataFrame:
     """Call ``kernel`` once per tile, with each input's rows for that tile as an Arrow table of the same name.
 
@@ -100,6 +113,4 @@ def map_tiles(kernel: Kernel, schema: str, n_tasks: int, **inputs: DataFrame) ->
         if n_rows:
             yield as_batch(pieces)
 
-    tagged = [df.withColumn("role", F.lit(n).cast("byte")) for n, df in enumerate(inputs.values())]
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    return together.repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(run, schema)
+    return _stack(list(inputs.values())).repartitionById(n_tasks, "tile").groupBy("tile").applyInArrow(run, schema)
