@@ -15,10 +15,13 @@ from tastegrid.sources.tables import read_table
 from tastegrid.workspace import output_folder
 
 
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return STANDARD_COLUMNS.select(valid_ratings(read_table(spark, data_dir, "ratings")))
+
+
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out 20% of the ratings from the mean and damped user and movie offsets."""
-    valid = STANDARD_COLUMNS.select(valid_ratings(read_table(spark, data_dir, "ratings")))
-    training, test = split_by_weights(valid, HOLDOUT_WEIGHTS)
+    training, test = split_by_weights(_valid(spark, data_dir), HOLDOUT_WEIGHTS)
     return Baseline().fit(training).score(test)
 
 
@@ -88,7 +91,7 @@ KFOLD_EVALUATION_BASELINE_SQL = f"""
 
 def baseline_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the baseline's damping by cross-validation on the folds that tune the factor model."""
-    return TuningSplit.of(read_table(spark, data_dir, "ratings")).scores(BASELINE_SEARCH).by_fold()
+    return TuningSplit.of(_valid(spark, data_dir)).scores(BASELINE_SEARCH).by_fold()
 
 
 BASELINE_GRID_SEARCH_SQL = f"WITH {sql.VALID} SELECT * FROM {sql.BASELINE_GRID}"

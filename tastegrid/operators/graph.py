@@ -32,15 +32,20 @@ class Core(NamedTuple):
 def dense_core(ratings: DataFrame, min_pairs: int = MIN_HISTORY) -> Core:
     """The largest part of the matrix in which every user and every movie keeps ``min_pairs`` rated pairs.
 
-    Users and movies below the mark are removed until none is left, however many passes that takes.
+    Users and movies below the mark are removed until none is left, however many passes that takes. A pass only
+    takes the pairs of those just removed off the others' counts; the pairs themselves are written once.
     """
     edges = checkpoint(rated_pairs(ratings))
     degrees = untrimmed = checkpoint(id_counts(edges, "n_core"))
-    while n_weak := (weak := degrees.where(F.col("n_core") < min_pairs)).count():
-        for side in SIDES:
-            edges = edges.join(broadcast_if_small(one_side(weak, side), n_weak, 16), f"{side}_id", "left_anti")
-        edges = checkpoint(edges)
-        degrees = checkpoint(id_counts(edges, "n_core"))
+    is_weak = F.col("n_core") < min_pairs
+    while n_weak := degrees.where(is_weak).count():
+        weak = {side: broadcast_if_small(one_side(degrees.where(is_weak), side), n_weak, 16) for side in SIDES}
+        lost = both_sides(
+            users=edges.join(weak["movie"], "movie_id", "left_semi").select("user_id"),
+            movies=edges.join(weak["user"], "user_id", "left_semi").select("movie_id"),
+        )
+        remaining = degrees.where(~is_weak).join(lost.groupBy("side", "id").count(), ["side", "id"], "left")
+        degrees = checkpoint(remaining.select("side", "id", (F.col("n_core") - F.zeroifnull("count")).alias("n_core")))
 
     inside = valid_ratings(ratings)
     for side in SIDES:

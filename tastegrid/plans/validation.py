@@ -100,7 +100,7 @@ def holdout_evaluation(
         F.lit(model.n_ratings).cast("long").alias("n_train"),
         "n_test",
         F.col("n_unscored").alias("n_cold"),
-        F.lit(float(fill_value)).alias("fill_value"),
+        F.lit(fill_value).cast("double").alias("fill_value"),
         "baseline_rmse",
         "rmse",
     )

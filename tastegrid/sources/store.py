@@ -23,6 +23,7 @@ from tastegrid.sources import filesystem
 from tastegrid.sources.views import local_table
 
 _FOLDER_NAME = re.compile(r"(\d{8,})-(full|part)(?:-([\w.-]+))?")
+_DESCRIPTION = "table.json"
 
 
 class Version(NamedTuple):
@@ -143,10 +144,18 @@ class KeyedTable:
     ) -> None:
         self.spark, self.keys, self.max_parts = spark, list(keys), max_parts
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._stored = StoredTable(spark, path)
+        self._stored, self._description = StoredTable(spark, path), f"{path}/{_DESCRIPTION}"
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """An existing table, with the schema and keys that its first upsert recorded."""
+        description = filesystem.read_json(spark, f"{path}/{_DESCRIPTION}")
+        return cls(spark, path, StructType.fromJson(description["schema"]), description["keys"])
 
     def upsert(self, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Apply at most one change per key. Applying the latest changes again has no effect."""
+        if not filesystem.exists(self.spark, self._description):
+            filesystem.write_json(self.spark, self._description, {"schema": self.schema.jsonValue(), "keys": self.keys})
         deleted = F.lit(False) if delete_where is None else delete_where
         number = F.lit(self._stored.versions.upcoming(is_full=False).number)
         self._stored.append(changes.select(*self.schema.names, deleted.alias("_deleted"), number.alias("_version")))

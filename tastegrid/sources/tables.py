@@ -50,6 +50,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     the schema on the reader instead would turn a missing column into nulls without a word.
     """
     stored, declared = spark.read.parquet(table_path(data_dir, name)), StructType.fromDDL(SCHEMAS[name])
+    if stored.schema == declared:
+        return stored
     if missing := [column for column in declared.names if column not in stored.columns]:
         raise ValueError(f"table {name} lacks the columns {missing}; it has {stored.columns}")
     for field in declared:

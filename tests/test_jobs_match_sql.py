@@ -25,6 +25,7 @@ REPORTS_WITH_FIXED_ROWS = [
     "regression_metrics",
     "ndcg_summary",
     "compare_models",
+    "baseline_grid_search",
 ]
 JOBS_THAT_SIZE_THEIR_INPUT = ["id_gaps", "rating_core", "item_based_predictions", "content_based_recommendations"]
 

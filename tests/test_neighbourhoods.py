@@ -24,7 +24,9 @@ from tests.support import assert_same_rows, data_dir, histories, query, rows
 TINY_TILES = TileSize(vectors=20, entries=80)
 
 
-def test_similar_movies_are_exact_when_users_are_sharded(ratings, odd_dir):
+@pytest.mark.parametrize("most_bands", [4, 16], ids=["users sharded", "many bands"])
+def test_similar_movies_are_exact_however_they_are_tiled(ratings, odd_dir, monkeypatch, most_bands):
+    monkeypatch.setattr("tastegrid.operators.movie_similarity._BANDS_BEFORE_SHARDING", most_bands)
     found = similar_movies(highest_ratings(ratings), tile=TINY_TILES)
     assert_same_rows(found, query(odd_dir, recommending.SIMILAR_MOVIES_SQL))
 

@@ -53,6 +53,7 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert sorted(rows(table.read())) == sorted(expected.items())
     assert list(tmp_path.glob("*-full"))
+    assert sorted(rows(KeyedTable.open(spark, str(tmp_path)).read())) == sorted(expected.items())
 
 
 def test_tables_with_missing_columns_or_wrong_types_are_rejected(spark, ratings, tmp_path):
