@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the join partition of a blockbuster or a shared account even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs repeat more distinct pieces of generated code than the default of 100 can remember.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Favour throughput over short pauses, and leave room for the classes that Spark generates for each query.
@@ -37,6 +39,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": " ".join(_BATCH_JVM),
             "spark.sql.shuffle.partitions": str(cores),
+            # Spread files of a few megabytes over the cores too.
+            "spark.sql.files.openCostInBytes": "512k",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

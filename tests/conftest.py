@@ -15,12 +15,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, to catch results that depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Thousands of tiny jobs run fastest with the quick compiler and small memory pages.
+        # Thousands of tiny jobs run fastest with few threads, the quick compiler and small memory pages.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseSerialGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            "-XX:ActiveProcessorCount=3 -XX:+UseSerialGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = local_session(memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
