@@ -1,4 +1,4 @@
-"""Jobs that judge the scores a recommender served, by the ratings that followed. They train nothing."""
+"""Jobs that assess the scores a recommender served, by the ratings that followed. They train nothing."""
 
 from __future__ import annotations
 

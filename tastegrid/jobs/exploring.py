@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.jobs import fragments as sql
 from tastegrid.operators import matrix, profiling
+from tastegrid.operators.numbering import sort_evenly
 from tastegrid.plans.study import EXAMPLE_USER
 from tastegrid.sources import views
 from tastegrid.sources.csv_files import RATINGS_CSV
@@ -100,8 +101,8 @@ USER_ROWS_SQL = "SELECT * FROM ratings WHERE user_id = 10"
 
 
 def sort_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all ratings by movie. The other columns break ties, which spreads a blockbuster over several tasks."""
-    return read_table(spark, data_dir, "ratings").orderBy("movie_id", "user_id", "rated_epoch", "rating")
+    """Order all ratings by movie."""
+    return sort_evenly(read_table(spark, data_dir, "ratings"), ["movie_id"])
 
 
 SORT_BY_ITEM_SQL = "SELECT * FROM ratings ORDER BY movie_id NULLS FIRST"

@@ -62,7 +62,7 @@ def validate_ratings(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 VALIDATE_RATINGS_SQL = """
-    WITH judged AS (
+    WITH checked AS (
         SELECT *, 1 AS one,
                CASE WHEN user_id IS NULL THEN 'missing_user' WHEN movie_id IS NULL THEN 'missing_movie'
                     WHEN rating IS NULL OR isnan(rating) THEN 'missing_rating'
@@ -75,7 +75,7 @@ VALIDATE_RATINGS_SQL = """
            count(*) FILTER (greatest(user_id, movie_id) > 2147483647 OR least(user_id, movie_id) < -2147483648)
                AS n_wide_ids
     FROM (SELECT unnest(['missing_user', 'missing_movie', 'missing_rating', 'off_scale', 'valid']) AS verdict)
-    LEFT JOIN judged USING (verdict) GROUP BY verdict
+    LEFT JOIN checked USING (verdict) GROUP BY verdict
 """
 
 

@@ -1,4 +1,4 @@
-"""Column names and types of many CSV files at once, each file judged on its own."""
+"""Column names and types of many CSV files at once, each file examined on its own."""
 
 from __future__ import annotations
 

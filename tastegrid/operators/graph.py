@@ -67,7 +67,7 @@ def _merge_within_tile(links: pa.Table) -> Iterator[list[np.ndarray]]:
     yield [nodes, nodes[root]]
 
 
-def _contract(links: DataFrame, labels: DataFrame, tile_links: int) -> DataFrame:
+def _connect(links: DataFrame, labels: DataFrame, tile_links: int) -> DataFrame:
     """Give equal labels to the nodes that ``links (a, b)`` connect. ``labels`` starts with each node as its own.
 
     Each pass deals the links into tiles and draws a random number per node. A node merges into the node with
@@ -105,7 +105,7 @@ def connected_components(ratings: DataFrame, tile_links: int = TILE_LINKS) -> Da
     edges = valid_ratings(ratings)
     anchors = checkpoint(edges.groupBy("user_id").agg(F.min("movie_id").alias("movie_id")))
     links = edges.select("user_id", F.col("movie_id").alias("a")).join(anchors.toDF("user_id", "b"), "user_id")
-    labels = _contract(links, edges.select("movie_id").distinct().withColumn("label", F.col("movie_id")), tile_links)
+    labels = _connect(links, edges.select("movie_id").distinct().withColumn("label", F.col("movie_id")), tile_links)
 
     anchored = anchors.groupBy("movie_id").agg(F.min("user_id").alias("lowest_user"), F.count("*").alias("n"))
     totals = checkpoint(

@@ -32,6 +32,11 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, n: int, name
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("long"))
 
 
+def sort_evenly(df: DataFrame, order: Order) -> DataFrame:
+    """Sort a table. Ties are broken by input partition, so that the rows of a hot key spread over several tasks."""
+    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def number_rows(
     df: DataFrame,
     order: Order,

@@ -28,6 +28,12 @@ REPORTS_WITH_FIXED_ROWS = [
     "baseline_grid_search",
 ]
 JOBS_THAT_SIZE_THEIR_INPUT = ["id_gaps", "rating_core", "item_based_predictions", "content_based_recommendations"]
+SORTED_BY = {
+    "sort_by_item": "movie_id",
+    "movie_rating_counts": "movie_id",
+    "sort_by_prediction": "position",
+    "user_ranked_movies": "position",
+}
 
 
 def check(spark, name, folder):
@@ -48,6 +54,13 @@ def test_on_sample_data(spark, name):
     check(spark, name, data_dir("sf0.001"))
 
 
+@pytest.mark.parametrize(("name", "column"), SORTED_BY.items())
+def test_rows_arrive_in_order(spark, odd_dir, configure, name, column):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    job, text = JOBS[name]
+    assert [row[column] for row in job(spark, odd_dir).collect()] == query(odd_dir, text)[column].to_pylist()
+
+
 @pytest.mark.parametrize("name", REPORTS_WITH_FIXED_ROWS + JOBS_THAT_SIZE_THEIR_INPUT)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
