@@ -63,6 +63,7 @@ class IndexedRatings:
             .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("total"))
             .withColumn("idx", depth * _INDEX_BUCKETS + bucket)
         )
+        # One row per side and verdict. Rows that are not valid have been pooled under a null id.
         groups = (
             tally.groupBy("side", "verdict")
             .agg(

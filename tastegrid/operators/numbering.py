@@ -58,6 +58,7 @@ def number_rows(
     ranges = checkpoint(ranged.sortWithinPartitions(*keys).withColumns(place).drop("_origin"))
     pieces = ranges.groupBy("_range", *within).agg(F.min("_serial").alias("_shift"), F.count("*").alias("_size"))
 
+    # Serials rise from range to range, so this visits the pieces in sort order.
     shifts, rows_before = [], Counter()
     for part, *group, first_serial, size in sorted(pieces.collect(), key=lambda piece: piece["_shift"]):
         shifts.append((part, *group, start + rows_before[tuple(group)] - first_serial))
