@@ -27,7 +27,7 @@ from tastegrid.models.trials import Trials, for_each_penalty
 from tastegrid.operators.matrix import STANDARD_COLUMNS, RatingColumns
 from tastegrid.operators.quality import standard_ratings
 from tastegrid.operators.sizing import blocks_for, broadcast_if_small, tasks_for, union_all
-from tastegrid.workspace import checkpoint, shared_folder
+from tastegrid.workspace import shared_folder
 
 # Trials are fitted side by side while their training sets together stay below this many rows.
 STACKED_ROWS = 100_000_000
@@ -39,11 +39,6 @@ _SMALL_BLOCK_ROWS = 125_000
 _INDEXES = ("user_idx", "movie_idx")
 
 
-def _index_trials(trials: Trials) -> tuple[DataFrame, Shape]:
-    indexed = IndexedRatings.of(trials.rows)
-    return checkpoint(indexed.rows), indexed.shape
-
-
 def _place_in(values: Iterable[float], name: str) -> Column:
     return F.array_position(F.lit(list(values)), F.col(name)) - 1
 
@@ -77,7 +72,8 @@ class Als(AlsSettings):
 
         Each row also has the ``squared_lengths`` of its two vectors together, from which the loss follows.
         """
-        rows, shape = trials.prepared(_index_trials)
+        indexed = trials.prepared(IndexedRatings.of)
+        rows, shape = indexed.rows, indexed.shape
         trainable = [number for number, n_train in enumerate(trials.n_train) if n_train]
         if not trainable:
             raise ValueError("there are no valid ratings to train on in any trial")

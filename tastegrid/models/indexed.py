@@ -54,7 +54,7 @@ class IndexedRatings:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> IndexedRatings:
-        """Check, count and index the ratings in one scan. Raises ``ValueError`` if none is valid."""
+        """Check, count and index the ratings. Raises ``ValueError`` if none is valid."""
         is_valid, bucket = F.col("verdict") == "valid", hash_bucket("id", _INDEX_BUCKETS)
         depth = F.row_number().over(Window.partitionBy("side", "verdict", bucket).orderBy("id")).cast("long") - 1
         tally = checkpoint(
@@ -91,7 +91,8 @@ class IndexedRatings:
             entries = one_side(tally.where(is_valid), side, "idx", "n_ratings")
             dictionaries[side] = broadcast_if_small(entries, n_ids, row_bytes=40)
             rows = encode_values(rows, dictionaries[side], f"{side}_id", f"{side}_idx")
-        return cls(rows, dictionaries, shape, users.total / users.n_ratings, left_out)
+        # MLlib plans its input twice, which would repeat the shuffle of a dictionary too large to broadcast.
+        return cls(checkpoint(rows), dictionaries, shape, users.total / users.n_ratings, left_out)
 
     def with_ids(self, side: str, vectors: DataFrame) -> DataFrame:
         """Turn one side's ``(idx, features)`` into ``(user_id or movie_id, n_ratings, features)``."""

@@ -47,11 +47,11 @@ class Trials:
     def __len__(self) -> int:
         return len(self.trials)
 
-    def prepared[T](self, prepare: Callable[[Trials], T]) -> T:
-        """Return ``prepare(self)``, computed once for all predictors that ask, from whichever thread."""
+    def prepared[T](self, prepare: Callable[[DataFrame], T]) -> T:
+        """Return ``prepare(self.rows)``, computed once for all predictors that ask, from whichever thread."""
         with self._preparing:
             if prepare not in self._prepared:
-                self._prepared[prepare] = prepare(self)
+                self._prepared[prepare] = prepare(self.rows)
             return self._prepared[prepare]
 
     def training(self, rows: DataFrame, numbers: Sequence[int] | None = None) -> DataFrame:
