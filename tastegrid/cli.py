@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -43,12 +43,12 @@ def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name != "spark"]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tastegrid", description="Run a ratings analytics or recommendation job.")
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tastegrid", description="Run one job on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
     parser.add_argument("--save-as", metavar="PATH", help="write the result to a new Parquet folder")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         for parameter in _parameters(job):
@@ -60,13 +60,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of ``jobs``, by default those on ratings, and save its result or show the first rows."""
+    jobs = jobs or all_jobs()
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     spark = local_session(options.local) if options.local else build_session()
-    job = all_jobs()[options.job]
+    job = jobs[options.job]
     result = job(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)})
     if options.save_as:
         result.write.parquet(options.save_as)

@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.hashing import hash_bucket
 from tastegrid.functions.ratings import MIN_HISTORY
-from tastegrid.operators.batches import columns
+from tastegrid.operators.components import TILE_LINKS, label_nodes
 from tastegrid.operators.matrix import SIDES, both_sides, id_counts, one_side, rated_pairs, valid_ratings
-from tastegrid.operators.sizing import blocks_for, broadcast_if_small
-from tastegrid.operators.tiles import map_tiles
-from tastegrid.workspace import checkpoint, scratch_table
-
-TILE_LINKS = 500_000
+from tastegrid.operators.sizing import broadcast_if_small
+from tastegrid.workspace import checkpoint
 
 
 class Core(NamedTuple):
@@ -54,49 +46,6 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_HISTORY) -> Core:
     return Core(members, inside.select(ratings.columns))
 
 
-def _merge_within_tile(links: pa.Table) -> Iterator[list[np.ndarray]]:
-    """Each node of a tile, and the node with the lowest draw that the tile's own links connect it with."""
-    a, b, draw_a, draw_b = columns(links, "a", "b", "draw_a", "draw_b")
-    _, first_seen, ends = np.unique(np.append(draw_a, draw_b), return_index=True, return_inverse=True)
-    nodes, ends = np.append(a, b)[first_seen], ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ((roots := root[ends])[0] != roots[1]).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield [nodes, nodes[root]]
-
-
-def _connect(links: DataFrame, labels: DataFrame, tile_links: int) -> DataFrame:
-    """Give equal labels to the nodes that ``links (a, b)`` connect. ``labels`` starts with each node as its own.
-
-    Each pass deals the links into tiles and draws a random number per node. A node merges into the node with
-    the lowest draw that it reaches within any one tile. Even tiles of one link would remove a constant share
-    of the nodes on average, so a chain of any length takes only logarithmically many passes (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
-    """
-    for seed in map(F.lit, count()):
-        links = checkpoint(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if not (n_links := links.count()):
-            break
-        n_tiles = blocks_for(n_links, tile_links)
-        draws = {f"draw_{end}": F.xxhash64(seed, end) for end in "ab"}
-        dealt = links.withColumns({"tile": hash_bucket(F.struct("a", "b"), n_tiles), **draws})
-        merges = scratch_table(
-            map_tiles(_merge_within_tile, "node BIGINT, into BIGINT", n_tiles, links=dealt)
-            .groupBy("node")
-            .agg(F.min_by("into", F.xxhash64(seed, "into")).alias("into"))
-        )
-        links = _follow(_follow(links, merges, "a"), merges, "b")
-        labels = checkpoint(_follow(labels, merges, "label"))
-    return labels
-
-
-def _follow(df: DataFrame, merges: DataFrame, name: str) -> DataFrame:
-    moved = df.join(merges.withColumnRenamed("node", name), name, "left")
-    return moved.withColumn(name, F.coalesce("into", name)).drop("into")
-
-
 def connected_components(ratings: DataFrame, tile_links: int = TILE_LINKS) -> DataFrame:
     """``(side, id, component, n_users, n_movies)``; a component is named after its lowest user id.
 
@@ -105,7 +54,9 @@ def connected_components(ratings: DataFrame, tile_links: int = TILE_LINKS) -> Da
     edges = valid_ratings(ratings)
     anchors = checkpoint(edges.groupBy("user_id").agg(F.min("movie_id").alias("movie_id")))
     links = edges.select("user_id", F.col("movie_id").alias("a")).join(anchors.toDF("user_id", "b"), "user_id")
-    labels = _connect(links, edges.select("movie_id").distinct().withColumn("label", F.col("movie_id")), tile_links)
+    linked = label_nodes(links, tile_links).toDF("movie_id", "label")
+    rated = edges.select("movie_id").distinct().join(linked, "movie_id", "left")
+    labels = checkpoint(rated.withColumn("label", F.coalesce("label", "movie_id")))
 
     anchored = anchors.groupBy("movie_id").agg(F.min("user_id").alias("lowest_user"), F.count("*").alias("n"))
     totals = checkpoint(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.sizing import shuffle_partitions
 from tastegrid.operators.skew import HOT_GROUP_ROWS, hot_group_filter
-from tastegrid.sources.views import local_table
 from tastegrid.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -56,18 +54,15 @@ def number_rows(
     ranged = marked.repartitionByRange(n_ranges, *spread) if n_ranges else marked.repartitionByRange(*spread)
     place = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranges = checkpoint(ranged.sortWithinPartitions(*keys).withColumns(place).drop("_origin"))
-    pieces = ranges.groupBy("_range", *within).agg(F.min("_serial").alias("_shift"), F.count("*").alias("_size"))
-
-    # Serials rise from range to range, so this visits the pieces in sort order.
-    shifts, rows_before = [], Counter()
-    for part, *group, first_serial, size in sorted(pieces.collect(), key=lambda piece: piece["_shift"]):
-        shifts.append((part, *group, start + rows_before[tuple(group)] - first_serial))
-        rows_before[tuple(group)] += size
-    lookup = local_table(df.sparkSession, shifts, pieces.drop("_size").schema)
-
-    same_piece = [ranges[key].eqNullSafe(lookup[key]) for key in ("_range", *within)]
-    number = (ranges["_serial"] + lookup["_shift"]).alias(name)
-    return ranges.join(F.broadcast(lookup), same_piece).select(*(ranges[column] for column in df.columns), number)
+    piece = F.struct("_range", *within)
+    pieces = ranges.groupBy("_range", *within).agg(F.min("_serial").alias("_first"), F.count("*").alias("_size"))
+
+    # Serials rise from range to range, so this visits the pieces of a group in sort order.
+    so_far = Window.partitionBy(F.struct(F.lit(0), *within)).orderBy("_first")
+    shift = start + F.sum("_size").over(so_far) - F.col("_size") - F.col("_first")
+    shifts = F.broadcast(pieces.select(piece.alias("_piece"), shift.alias("_shift")))
+    number = (F.col("_serial") + F.col("_shift")).alias(name)
+    return ranges.withColumn("_piece", piece).join(shifts, "_piece").select(*df.columns, number)
 
 
 def number_within_groups(

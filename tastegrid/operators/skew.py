@@ -27,8 +27,8 @@ def hot_group_filter(df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GRO
 def look_up(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with one row per ``key``, without shuffling the rows of hot keys.
 
-    Their entries are broadcast: at most one per shuffle partition. This is for micro-batches, in which adaptive
-    execution is off and so cannot split a skewed join.
+    Their entries are broadcast: at most one per shuffle partition. Unlike adaptive execution, this also works in
+    micro-batches and where the join's partitioning is used again.
     """
     is_hot = hot_group_filter(rows, [key], hot_rows)
     if is_hot is None:
