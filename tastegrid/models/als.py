@@ -1,46 +1,42 @@
 """Collaborative filtering by alternating least squares.
 
 The loss is the sum of squared errors plus, for each vector, ``reg_param`` times its number of ratings times its
-squared length (Zhou, Wilkinson, Schreiber and Pan, 2008). MLlib does the fitting whenever it can: it needs
-32-bit indexes and keeps all ratings of a user or movie in one task. Matrices beyond those limits are solved for
-the same loss by :mod:`tastegrid.models.least_squares`.
+squared length (Zhou, Wilkinson, Schreiber and Pan, 2008). :mod:`tastegrid.models.alternation` minimises it at every
+size. MLlib's solver is used only when it is asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from itertools import batched
-from statistics import median_low
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arithmetic import dot
+from tastegrid.functions.ratings import verdict
+from tastegrid.models.alternation import factorise
 from tastegrid.models.factors import FactorModel
-from tastegrid.models.indexed import IndexedRatings, Shape
-from tastegrid.models.least_squares import alternate
 from tastegrid.models.settings import AlsSettings
 from tastegrid.models.trials import Trials, for_each_penalty
-from tastegrid.operators.matrix import STANDARD_COLUMNS, RatingColumns
-from tastegrid.operators.quality import standard_ratings
-from tastegrid.operators.sizing import blocks_for, broadcast_if_small, tasks_for, union_all
-from tastegrid.workspace import shared_folder
-
-# Trials are fitted side by side while their training sets together stay below this many rows.
-STACKED_ROWS = 100_000_000
-
-# Small matrices get up to this many blocks of at least this many rows, to keep several cores busy.
-_SMALL_BLOCKS = 8
-_SMALL_BLOCK_ROWS = 125_000
-
-_INDEXES = ("user_idx", "movie_idx")
-
-
-def _place_in(values: Iterable[float], name: str) -> Column:
-    return F.array_position(F.lit(list(values)), F.col(name)) - 1
+from tastegrid.operators.indexing import encode_ids, id_dictionary
+from tastegrid.operators.matrix import (
+    PAIR,
+    SIDES,
+    STANDARD_COLUMNS,
+    RatingColumns,
+    both_sides,
+    one_side,
+    rating_totals,
+    valid_ratings,
+)
+from tastegrid.operators.quality import report_left_out, standard_ratings
+from tastegrid.operators.sizing import blocks_for, broadcast_if_small, row_counts
+from tastegrid.workspace import checkpoint, scratch_table
+
+_MLLIB_BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -49,88 +45,30 @@ class Als(AlsSettings):
 
     penalty_name: ClassVar[str] = "reg_param"
 
-    def fit(self, ratings: DataFrame, columns: RatingColumns = STANDARD_COLUMNS) -> FactorModel:
-        """Fit a model to the valid ratings and log how many rows are left out. Ids may be any 64-bit integers."""
-        indexed = IndexedRatings.of(standard_ratings(ratings, columns))
-        users, movies = self._factorise(indexed.rows, indexed.shape)
-        return FactorModel(
-            indexed.with_ids("user", users),
-            indexed.with_ids("movie", movies),
-            settings=self,
-            n_ratings=indexed.shape.n_ratings,
-            n_movies=indexed.shape.n_movies,
-            mean_rating=indexed.mean_rating,
-            left_out=indexed.left_out,
-        )
-
-    def load(self, spark: SparkSession, path: str) -> FactorModel:
-        """Read the newest model saved at ``path``."""
-        return FactorModel.load(spark, path)
-
-    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
-        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``.
+    def fit(self, ratings: DataFrame, columns: RatingColumns = STANDARD_COLUMNS, mllib: bool = False) -> FactorModel:
+        """Fit a model to the valid ratings and log how many rows are left out. Ids may be any 64-bit integers.
 
-        Each row also has the ``squared_lengths`` of its two vectors together, from which the loss follows.
+        With ``mllib``, Spark's own solver minimises the same loss from its own start values. It keeps all ratings
+        of a movie in one task and takes at most 2^31 users.
         """
-        indexed = trials.prepared(IndexedRatings.of)
-        rows, shape = indexed.rows, indexed.shape
-        trainable = [number for number, n_train in enumerate(trials.n_train) if n_train]
-        if not trainable:
-            raise ValueError("there are no valid ratings to train on in any trial")
-        # The implicit loss covers unrated cells too, so it would tie the matrices of different models together.
-        room = 1 if self.implicit else max(1, min(STACKED_ROWS // shape.n_ratings, 2**31 // shape.index_limit))
-        return union_all(
-            self._predict_together(trials, rows, shape, numbers, some_penalties)
-            for some_penalties in batched(penalties or [self.reg_param], room)
-            for numbers in batched(trainable, room // len(some_penalties))
-        )
-
-    def _predict_together(
-        self, trials: Trials, rows: DataFrame, shape: Shape, numbers: Sequence[int], penalties: Sequence[float]
-    ) -> DataFrame:
-        """Fit one model per trial and penalty, all as one block-diagonal matrix.
-
-        Every model has its own copy of each user and movie. No vector is shared, so the models are as independent
-        as if they had been fitted one after the other. They can differ in their penalty because multiplying the
-        ratings by c, and dividing the predictions by c, minimises the same loss as dividing the penalty by c.
-        """
-        common = replace(self, reg_param=median_low(penalties))
-        copies, scale = len(numbers) * len(penalties), common.reg_param / F.col("penalty")
-
-        def as_copies(df: DataFrame) -> DataFrame:
-            copy = _place_in(numbers, "trial") * len(penalties) + _place_in(map(float, penalties), "penalty")
-            return for_each_penalty(df, penalties).withColumns({name: F.col(name) * copies + copy for name in _INDEXES})
-
-        training = as_copies(trials.training(rows, numbers)).withColumn("rating", F.col("rating") * scale)
-        users, movies = common._factorise(training, shape, copies)
-        users = broadcast_if_small(users.toDF("user_idx", "u"), shape.n_users * copies, self.vector_bytes)
-        movies = broadcast_if_small(movies.toDF("movie_idx", "m"), shape.n_movies * copies, self.vector_bytes)
-        return (
-            as_copies(trials.test(rows, numbers))
-            .join(users, "user_idx")
-            .join(movies, "movie_idx")
-            .withColumn("prediction", dot("u", "m", self.rank) / scale)
-            .withColumn("squared_lengths", (dot("u", "u", self.rank) + dot("m", "m", self.rank)) / scale)
-            .drop(*_INDEXES, "u", "m")
-        )
-
-    def _factorise(self, rows: DataFrame, shape: Shape, copies: int = 1) -> tuple[DataFrame, DataFrame]:
-        """User and movie tables of ``(idx, features)`` for ``copies`` interleaved matrices of at most this shape."""
-        spark, rows = rows.sparkSession, rows.select(*_INDEXES, "rating")
-        n_ratings = shape.n_ratings * copies
-        if shape.busiest > self.block_rows or shape.index_limit * copies > 2**31:
-            return alternate(rows, shape.n_movies * copies, tasks_for(spark, n_ratings), self)
-
-        n_small_blocks = min(_SMALL_BLOCKS, blocks_for(n_ratings, _SMALL_BLOCK_ROWS))
-        n_blocks = max(n_small_blocks, blocks_for(n_ratings, self.block_rows))
-        if 2 * n_blocks > copies:
-            # MLlib deals indexes to blocks in turn, so with a multiple of the copies each block serves just one.
-            n_blocks = blocks_for(n_blocks, copies) * copies
-        shared_folder(spark)
+        rows = standard_ratings(ratings, columns)
+        tally = {row.verdict: row for row in rating_totals(rows.withColumn("verdict", verdict()), "verdict").collect()}
+        left_out = report_left_out({name: row.n for name, row in tally.items()})
+        _, n_ratings, total = tally["valid"]
+        if mllib:
+            vectors = self._fit_by_mllib(valid_ratings(rows), n_ratings)
+        else:
+            totals = rating_totals(valid_ratings(rows), *PAIR).withColumn("trial", F.lit(0))
+            (vectors,) = factorise(totals, [n_ratings], self, [self.reg_param], [self.iterations]).values()
+        users, movies = (one_side(vectors, side, "n_ratings", "features") for side in SIDES)
+        return FactorModel(users, movies, self, n_ratings, movies.count(), total / n_ratings, left_out)
+
+    def _fit_by_mllib(self, ratings: DataFrame, n_ratings: int) -> DataFrame:
+        dictionary = checkpoint(id_dictionary(ratings).withColumnRenamed("n_rows", "n_ratings"))
+        n_blocks = max(_MLLIB_BLOCKS, blocks_for(n_ratings, self.block_rows))
         model = ALS(
             userCol="user_idx",
             itemCol="movie_idx",
-            ratingCol="rating",
             rank=self.rank,
             maxIter=self.iterations,
             regParam=self.reg_param,
@@ -140,11 +78,44 @@ class Als(AlsSettings):
             nonnegative=self.nonnegative,
             numUserBlocks=self.user_blocks or n_blocks,
             numItemBlocks=self.movie_blocks or n_blocks,
-            checkpointInterval=self.checkpoint_interval if self.iterations > self.checkpoint_interval else -1,
+            checkpointInterval=self.checkpoint_interval,
             intermediateStorageLevel=self.storage_level,
             finalStorageLevel=self.storage_level,
-        ).fit(rows)
-        return model.userFactors, model.itemFactors
+        ).fit(checkpoint(encode_ids(ratings, dictionary)))
+        indexed = both_sides(model.userFactors, model.itemFactors).withColumnRenamed("id", "idx")
+        return scratch_table(indexed.join(dictionary, ["side", "idx"]))
+
+    def load(self, spark: SparkSession, path: str) -> FactorModel:
+        """Read the newest model saved at ``path``."""
+        return FactorModel.load(spark, path)
+
+    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
+        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``.
+
+        Each row also has the ``squared_lengths`` of its two vectors together, from which the loss follows.
+        """
+        return self.predict_on_the_way(trials, [self.iterations], penalties)[self.iterations]
+
+    def predict_on_the_way(
+        self, trials: Trials, stops: Sequence[int], penalties: Sequence[float] = ()
+    ) -> dict[int, DataFrame]:
+        """What :meth:`predict_trials` gives after each number of iterations in ``stops``, all from one run."""
+        if not any(trials.n_train):
+            raise ValueError("there are no valid ratings to train on in any trial")
+        if not stops or min(stops) < 1:
+            raise ValueError(f"every stop must be at least 1, got {list(stops)}")
+        penalties = list(penalties) or [self.reg_param]
+        tests = for_each_penalty(trials.test(), penalties)
+        snapshots = factorise(trials.training_totals(), trials.n_train, self, penalties, stops)
+        return {stop: self._predict(tests, vectors) for stop, vectors in snapshots.items()}
+
+    def _predict(self, tests: DataFrame, vectors: DataFrame) -> DataFrame:
+        sides = [one_side(vectors, side, "trial", "penalty", F.col("features").alias(side[0])) for side in SIDES]
+        for own, n_vectors in zip(sides, row_counts(*sides), strict=True):
+            tests = tests.join(broadcast_if_small(own, n_vectors, self.vector_bytes), own.columns[:3])
+        squared_lengths = dot("u", "u", self.rank) + dot("m", "m", self.rank)
+        scored = tests.withColumns({"prediction": dot("u", "m", self.rank), "squared_lengths": squared_lengths})
+        return scored.drop("u", "m")
 
 
 DEFAULT_ALS = Als()

@@ -80,9 +80,9 @@ class Baseline:
 
     def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
         """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``."""
-        training = by_side(trials.training(trials.rows), "trial", "rating")
-        totals = checkpoint(rating_totals(training, "trial", "side", "id"))
-        tests = trials.test(trials.rows)
+        training = by_side(trials.training_totals(), "trial", "n", "total").groupBy("trial", "side", "id")
+        totals = checkpoint(training.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+        tests = trials.test()
         for side in SIDES:
             own_totals = one_side(totals, side, "trial", F.struct("n", "total").alias(side))
             tests = tests.join(own_totals, [f"{side}_id", "trial"])

@@ -1,13 +1,13 @@
-"""Least-squares vectors from grouped sums.
+"""Least-squares vectors from sums.
 
-All that the best vector of a user or movie depends on is a few sums over its ratings. Spark adds those up in
-every task before it shuffles, so a movie that holds a third of all ratings costs no more than any other. Only
-the small systems of equations, one per vector, are solved in NumPy.
+All that the best vector of a user or movie depends on is a few sums over its ratings: the lower triangle of the
+weighted outer products of the other side's vectors, row by row, and then the weighted vectors themselves. Sums can
+be added up in any number of tasks, so a movie that holds a third of all ratings costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,48 +15,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.models.settings import AlsSettings
-from tastegrid.operators.batches import as_matrix
-from tastegrid.operators.matrix import rating_totals
-from tastegrid.operators.sizing import broadcast_if_small
-from tastegrid.sources.views import cached
-from tastegrid.workspace import checkpoint
-
-_DESCENT_TOLERANCE = 1e-7
-
-
-def _outer_sums(weight: str, rank: int) -> Column:
-    """The upper triangle of the weighted sum of the outer products of ``features``."""
-    terms = (f"sum({weight} * features[{i}] * features[{j}])" for i, j in zip(*np.triu_indices(rank), strict=True))
-    return F.expr(f"array({', '.join(terms)})")
-
-
-def _descend(matrices: np.ndarray, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Solve the systems under the constraint that no component is negative, by coordinate descent."""
-    solutions, moving = np.maximum(start, 0), np.arange(len(start))
-    while len(moving):
-        a, b, x = matrices[moving], targets[moving], solutions[moving]
-        for i in range(x.shape[1]):
-            x[:, i] = np.maximum(x[:, i] + (b[:, i] - np.einsum("nj,nj->n", a[:, i], x)) / a[:, i, i], 0)
-        change = np.abs(x - solutions[moving]).max(axis=1)
-        solutions[moving], moving = x, moving[change > _DESCENT_TOLERANCE]
+from tastegrid.operators.batches import as_matrix, as_vectors
+
+_SIGN_TOLERANCE = 1e-10
+_BOLD_EXCHANGES = 5
+
+
+def sum_layout(rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column of each sum in a system whose last row, after ``rank`` rows of matrix, is the right side."""
+    return np.tril_indices(rank + 1, m=rank)
+
+
+def _cholesky_solve(systems: np.ndarray) -> np.ndarray:
+    """Solve systems of shape ``(rank + 1, rank, n)`` in place, from their lower triangles.
+
+    Each step runs over all ``n`` systems. For short vectors that is several times as fast as one LAPACK call each.
+    """
+    rank = systems.shape[1]
+    for j in range(rank):
+        column = systems[j:, j] - np.einsum("ikn,kn->in", systems[j:, :j], systems[j, :j])
+        systems[j:, j] = column / np.sqrt(column[0])
+    x = systems[rank]
+    for j in reversed(range(rank)):
+        x[j] = (x[j] - np.einsum("kn,kn->n", systems[j + 1 : rank, j], x[j + 1 :])) / systems[j, j]
+    return x
+
+
+def _solve_nonnegative(systems: np.ndarray) -> np.ndarray:
+    """The same with no component below zero, by principal pivoting (Portugal, Júdice and Vicente, 1994).
+
+    Components change between free and zero until all signs are right: at first all wrong ones at once, then only
+    the first of each system, which always ends.
+    """
+    lower, targets = systems[:-1], systems[-1]
+    identity = np.eye(len(targets))[..., None]
+    matrices = lower + lower.transpose(1, 0, 2) * (1 - identity)
+    solutions, free, unsolved = np.zeros_like(targets), np.ones(targets.shape, bool), np.arange(targets.shape[1])
+    for step in count():
+        if not len(unsolved):
+            break
+        a, b, is_free = matrices[..., unsolved], targets[:, unsolved], free[:, unsolved]
+        x = _cholesky_solve(np.concatenate([np.where(is_free & is_free[:, None], a, identity), [b * is_free]]))
+        wrong = np.where(is_free, x, np.einsum("ikn,kn->in", a, x) - b) < -_SIGN_TOLERANCE
+        free[:, unsolved] ^= wrong if step < _BOLD_EXCHANGES else wrong & (wrong.cumsum(axis=0) == 1)
+        solutions[:, unsolved], unsolved = np.maximum(x, 0), unsolved[wrong.any(axis=0)]
     return solutions
 
 
-def _solver(rank: int, reg_param: float, nonnegative: bool, unrated: np.ndarray) -> Callable[..., Column]:
-    """A function from a vector's sums to the vector. ``unrated`` is added to every sum of outer products."""
+def solve_sums(sums: np.ndarray, ridges: np.ndarray, gram: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    """One vector per row of ``sums``, with ``ridges`` as the penalties on their squared lengths.
+
+    ``gram`` is the sum of the outer products of all the other side's vectors, which the implicit loss needs.
+    """
+    rank, diagonal = settings.rank, np.arange(settings.rank)
+    systems = np.zeros((rank + 1, rank, len(sums)))
+    systems[sum_layout(rank)] = sums.T
+    systems[diagonal, diagonal] += ridges
+    if settings.implicit:
+        systems[:rank] += np.tril(gram)[..., None]
+    return (_solve_nonnegative if settings.nonnegative else _cholesky_solve)(systems).T
 
-    @F.arrow_udf("array<float>")
-    def solve(outer: pa.Array, pull: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        row, column = np.triu_indices(rank)
-        matrices, targets = np.empty((len(outer), rank, rank)), as_matrix(pull)
-        matrices[:, row, column] = matrices[:, column, row] = as_matrix(outer) + unrated
-        matrices += reg_param * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(matrices, targets[..., None])[..., 0]
-        if nonnegative:
-            solutions = _descend(matrices, targets, solutions)
-        return pa.FixedSizeListArray.from_arrays(solutions.ravel(), rank).cast(pa.list_(pa.float32()))
 
-    return solve
+def weight_and_target(settings: AlsSettings) -> tuple[Column, Column]:
+    """The factors of the outer product and of the vector, for a row of ``n`` ratings that add up to ``total``."""
+    n, total = F.col("n").cast("double"), F.col("total")
+    weight, target = (settings.alpha * total, n + settings.alpha * total) if settings.implicit else (n, total)
+    return weight.alias("weight"), target.alias("target")
 
 
 def solve_vectors(ratings: DataFrame, fixed: DataFrame, key: str, settings: AlsSettings) -> DataFrame:
@@ -65,36 +89,22 @@ def solve_vectors(ratings: DataFrame, fixed: DataFrame, key: str, settings: AlsS
     ``fixed`` holds the other side's id and ``features``. ``ratings`` has both ids, and each of its rows stands
     for ``n`` ratings that add up to ``total``. Rows without a fixed vector are left out.
     """
-    rank, other_key = settings.rank, fixed.columns[0]
-    weight, target, unrated = "double(n)", "total", np.zeros(1)
+    settings, rank, other_key = settings.bare(), settings.rank, fixed.columns[0]
+    vector = [F.col("features")[place].cast("double") for place in range(rank)]
+    gram = np.zeros((rank, rank))
     if settings.implicit:
-        weight, target = f"{settings.alpha}D * total", f"(n + {settings.alpha}D * total)"
-        unrated = np.array(fixed.agg(_outer_sums("1D", rank)).first()[0])
-    pull = F.array(*(F.expr(f"sum({target} * features[{i}])") for i in range(rank)))
-    sums = (
-        ratings.join(fixed.select(other_key, "features"), other_key)
-        .groupBy(key)
-        .agg(F.sum("n").alias("n_ratings"), _outer_sums(weight, rank).alias("outer"), pull.alias("pull"))
-    )
-    solve = _solver(rank, settings.reg_param, settings.nonnegative, unrated)
-    return sums.select(key, "n_ratings", solve("outer", "pull", "n_ratings").alias("features"))
+        gram.flat = fixed.agg(F.array(*(F.sum(left * right) for left in vector for right in vector))).first()[0]
 
+    @F.arrow_udf("array<float>")
+    def solve(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
+        return as_vectors(solve_sums(as_matrix(sums), settings.reg_param * n_ratings.to_numpy(), gram, settings))
 
-def alternate(ratings: DataFrame, n_movies: int, n_tasks: int, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    """Factorise ``(user_idx, movie_idx, rating)`` into user and movie tables of ``(idx, features)``.
-
-    The ratings are partitioned by user once. While the movie vectors are small enough to broadcast, the ratings
-    then stay where they are: an iteration shuffles only the user vectors and each task's sums per movie.
-    """
-    start = F.transform(
-        F.sequence(F.lit(1), F.lit(settings.rank)),
-        lambda place: (F.xxhash64("user_idx", place, F.lit(settings.seed)) / 2.0**64 + 0.5).cast("float"),
+    weight, target = weight_and_target(settings)
+    rows = [*(weight * component for component in vector), target]
+    sums = F.array(*(F.sum(rows[i] * vector[j]) for i, j in zip(*sum_layout(rank), strict=True)))
+    return (
+        ratings.join(fixed.select(other_key, "features"), other_key)
+        .groupBy(key)
+        .agg(F.sum("n").alias("n_ratings"), sums.alias("sums"))
+        .select(key, "n_ratings", solve("sums", "n_ratings").alias("features"))
     )
-    by_user = checkpoint(rating_totals(ratings, "user_idx", "movie_idx")).repartition(n_tasks, "user_idx")
-    with cached(by_user) as pairs:
-        users = pairs.select("user_idx").distinct().withColumn("features", start)
-        for _ in range(settings.iterations):
-            movies = checkpoint(solve_vectors(pairs, users.hint("shuffle_hash"), "movie_idx", settings))
-            lookup = broadcast_if_small(movies, n_movies, settings.vector_bytes)
-            users = solve_vectors(pairs, lookup, "user_idx", settings)
-        return checkpoint(users.drop("n_ratings")), movies.drop("n_ratings")

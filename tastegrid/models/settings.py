@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from tastegrid.functions.hashing import DEFAULT_SEED
 
@@ -19,13 +19,12 @@ class AlsSettings:
         implicit: Learn whether a pair was rated, with confidence ``1 + alpha * rating``, and not the rating.
         alpha: See ``implicit``.
         nonnegative: Keep every component at or above zero.
-        user_blocks: MLlib's partitions of users. By default they follow from the size of the data alone, so the
-            same ratings and seed give the same model on any cluster.
-        movie_blocks: The same for movies.
-        checkpoint_interval: The number of iterations between MLlib's checkpoints. A shorter fit takes none.
-        storage_level: How MLlib caches its blocks and vectors.
-        block_rows: The ratings that one block should hold. MLlib cannot split a user or a movie, so a matrix in
-            which one has more is solved by partial aggregation instead.
+        user_blocks: The partitions of the users; by default they follow from ``block_rows`` and the number of cores.
+            Like the settings below, they change the model only in its rounding.
+        movie_blocks: The partitions of the movies.
+        checkpoint_interval: The number of iterations after which the movie vectors go to the shared folder.
+        storage_level: How the blocks of ratings are cached.
+        block_rows: The ratings that one block of users should hold. A user has at most one entry per movie.
     """
 
     rank: int = 10
@@ -37,16 +36,22 @@ class AlsSettings:
     nonnegative: bool = False
     user_blocks: int | None = None
     movie_blocks: int | None = None
-    checkpoint_interval: int = 10
+    checkpoint_interval: int = 5
     storage_level: str = "MEMORY_AND_DISK"
-    block_rows: int = 5_000_000
+    block_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.iterations < 1:
             raise ValueError(f"rank and iterations must be at least 1, got {self.rank} and {self.iterations}")
+        if self.checkpoint_interval < 1:
+            raise ValueError(f"checkpoint_interval must be at least 1, got {self.checkpoint_interval}")
         if not self.reg_param > 0:
             raise ValueError(f"reg_param must be positive, or short histories have no solution; got {self.reg_param}")
 
+    def bare(self) -> AlsSettings:
+        """The values alone. Tasks get these, so that a subclass's methods and all they refer to stay behind."""
+        return AlsSettings(**asdict(self))
+
     @property
     def vector_bytes(self) -> int:
         """The approximate size of one row of a vector table."""

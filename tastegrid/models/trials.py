@@ -2,19 +2,19 @@
 
 Cross-validation, repeated holdout and learning curves all fit one fresh model per pair of sets. Instead of
 looping over the pairs, a predictor gets all training sets as one table with a ``trial`` column. The ratings
-are then read, hashed and indexed once, and all models advance together in the same Spark stages.
+are then read and hashed once, and all models advance together in the same Spark stages.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, ClassVar, Protocol, Self
+from typing import ClassVar, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.operators.matrix import PAIR, rating_totals
 from tastegrid.workspace import checkpoint
 
 
@@ -41,35 +41,26 @@ class Trials:
         trained = [F.when(trial.trains, F.col("rating")) for trial in trials]
         totals = self.rows.agg(F.array(*map(F.count, trained)), F.array(*map(F.avg, trained)))
         self.n_train, self.train_means = totals.first()
-        self._prepared: dict[Callable, Any] = {}
-        self._preparing = threading.Lock()
 
     def __len__(self) -> int:
         return len(self.trials)
 
-    def prepared[T](self, prepare: Callable[[DataFrame], T]) -> T:
-        """Return ``prepare(self.rows)``, computed once for all predictors that ask, from whichever thread."""
-        with self._preparing:
-            if prepare not in self._prepared:
-                self._prepared[prepare] = prepare(self.rows)
-            return self._prepared[prepare]
+    def training_totals(self) -> DataFrame:
+        """``(trial, user_id, movie_id, n, total)``: the number and sum of each pair's ratings in each training set."""
+        marked = self.rows.withColumn("trials", self._members([trial.trains for trial in self.trials]))
+        return rating_totals(marked, *PAIR, "trials").select(F.explode("trials").alias("trial"), *PAIR, "n", "total")
 
-    def training(self, rows: DataFrame, numbers: Sequence[int] | None = None) -> DataFrame:
-        """Each row once per ``trial`` that trains on it. ``rows`` is ``self.rows`` or derived from it."""
-        return self._stack(rows, {n: self.trials[n].trains for n in numbers or range(len(self))})
-
-    def test(self, rows: DataFrame, numbers: Sequence[int] | None = None) -> DataFrame:
+    def test(self) -> DataFrame:
         """Each row once per ``trial`` that tests on it."""
-        return self._stack(rows, {n: self.trials[n].tests for n in numbers or range(len(self))})
+        return self.rows.withColumn("trial", F.explode(self._members([trial.tests for trial in self.trials])))
 
     def train_mean(self) -> Column:
         """The mean training rating of the row's ``trial``."""
         return F.array(*(F.lit(mean).cast("double") for mean in self.train_means))[F.col("trial")]
 
     @staticmethod
-    def _stack(rows: DataFrame, conditions: dict[int, Column]) -> DataFrame:
-        memberships = F.array(*(F.when(condition, number) for number, condition in conditions.items()))
-        return rows.withColumn("trial", F.explode(memberships)).where(F.col("trial").isNotNull())
+    def _members(conditions: Sequence[Column]) -> Column:
+        return F.array_compact(F.array(*(F.when(condition, number) for number, condition in enumerate(conditions))))
 
 
 def for_each_penalty(df: DataFrame, penalties: Sequence[float]) -> DataFrame:

@@ -8,12 +8,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The two multipliers of the SplitMix64 generator.
+_FIRST_MIX, _SECOND_MIX = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, as a matrix of doubles with one row each."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays of floats."""
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float32()))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values, mapped one to one so that every bit depends on all others."""
+    values = (values ^ (values >> np.uint64(30))) * _FIRST_MIX
+    values = (values ^ (values >> np.uint64(27))) * _SECOND_MIX
+    return values ^ (values >> np.uint64(31))
+
+
 def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     """The named columns as NumPy arrays."""
     return [table[name].to_numpy() for name in names]
@@ -46,6 +61,15 @@ def runs(sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     return zip(sorted_keys[starts].tolist(), map(slice, starts, [*starts[1:], len(sorted_keys)]), strict=True)
 
 
+def best_per_row(scores: np.ndarray, n: int, decimals: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``n`` highest scores above zero. Ties go to the earlier column."""
+    rounded = scores.round(decimals)
+    lowest = np.partition(rounded, -n, axis=1)[:, -n, None] if scores.shape[1] > n else 0
+    rows, places = np.nonzero((rounded >= lowest) & (scores > 0))
+    best, _ = first_per_group(rows, [-rounded[rows, places]], n)
+    return rows[best], places[best]
+
+
 def first_per_group(groups: np.ndarray, order: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of each group's first ``n`` entries by the ascending keys ``order``, and their positions from 1."""
     ranked = np.lexsort([*order[::-1], groups])

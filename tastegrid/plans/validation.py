@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.concurrency import run_concurrently
 from tastegrid.functions.hashing import DEFAULT_SEED, pair_draw
 from tastegrid.functions.metrics import mae, metric_named, mse, rmse
 from tastegrid.functions.ratings import is_valid_rating
@@ -26,13 +24,16 @@ from tastegrid.sources.store import publish
 from tastegrid.sources.views import local_table
 
 
-def training_error(ratings: DataFrame, output_dir: str, predictor: Predictor = DEFAULT_ALS) -> DataFrame:
+def training_error(
+    ratings: DataFrame, output_dir: str, predictor: Predictor = DEFAULT_ALS, columns: RatingColumns = STANDARD_COLUMNS
+) -> DataFrame:
     """Fit all valid ratings, write them with their predictions to ``scored``, and report the error on them.
 
     This flatters the model, which has seen every answer. ``baseline_rmse`` is the error of predicting the mean.
     """
-    model = predictor.fit(ratings)
-    scored = publish(model.score(valid_ratings(standard_ratings(ratings))), f"{output_dir}/scored")
+    rows = standard_ratings(ratings, columns)
+    model = predictor.fit(rows)
+    scored = publish(model.score(valid_ratings(rows)), f"{output_dir}/scored")
     return scored.agg(
         F.count("prediction").alias("n_scored"),
         rmse(F.lit(model.mean_rating)).alias("baseline_rmse"),
@@ -42,10 +43,10 @@ def training_error(ratings: DataFrame, output_dir: str, predictor: Predictor = D
 
 
 def _fit_holdout(
-    ratings: DataFrame, predictor: Predictor, weights: Sequence[float], seed: int
+    ratings: DataFrame, predictor: Predictor, weights: Sequence[float], seed: int, columns: RatingColumns
 ) -> tuple[Model, DataFrame]:
     """A model of the training share, and the valid held-out rows. The predictor sees and reports all invalid rows."""
-    rows = standard_ratings(ratings)
+    rows = standard_ratings(ratings, columns)
     held_out = is_valid_rating() & (split_number(weights, seed) > 0)
     return predictor.fit(rows.where(~held_out.eqNullSafe(True))), rows.where(held_out)
 
@@ -56,9 +57,10 @@ def holdout_predictions(
     predictor: Predictor = DEFAULT_ALS,
     weights: Sequence[float] = HOLDOUT_WEIGHTS,
     seed: int = DEFAULT_SEED,
+    columns: RatingColumns = STANDARD_COLUMNS,
 ) -> DataFrame:
     """Save a ``model`` of the training share, and write the held-out rows with its predictions to ``scored``."""
-    model, test = _fit_holdout(ratings, predictor, weights, seed)
+    model, test = _fit_holdout(ratings, predictor, weights, seed, columns)
     return publish(with_cold_flag(model.save(f"{output_dir}/model").score(test)), f"{output_dir}/scored")
 
 
@@ -70,9 +72,10 @@ def holdout_user_list(
     predictor: Predictor = DEFAULT_ALS,
     weights: Sequence[float] = HOLDOUT_WEIGHTS,
     seed: int = DEFAULT_SEED,
+    columns: RatingColumns = STANDARD_COLUMNS,
 ) -> DataFrame:
     """Save a ``model`` of the training share, and list one user's held-out movies in the order it predicts."""
-    model, test = _fit_holdout(ratings, predictor, weights, seed)
+    model, test = _fit_holdout(ratings, predictor, weights, seed, columns)
     scored = model.save(f"{output_dir}/model").score(test)
     return user_ranked_movies(scored, movies, user_id, scored_view="held_out_scores")
 
@@ -83,14 +86,15 @@ def holdout_evaluation(
     weights: Sequence[float] = HOLDOUT_WEIGHTS,
     seed: int = DEFAULT_SEED,
     fill_value: float | None = None,
+    columns: RatingColumns = STANDARD_COLUMNS,
 ) -> DataFrame:
     """One model's held-out error when rows it cannot score are kept, filled or dropped.
 
     They are filled with ``fill_value``, by default the mean of all valid ratings.
     """
-    model, test = _fit_holdout(ratings, predictor, weights, seed)
+    model, test = _fit_holdout(ratings, predictor, weights, seed, columns)
     if fill_value is None:
-        fill_value = mean_rating(valid_ratings(ratings)).first().mean_rating
+        fill_value = mean_rating(valid_ratings(standard_ratings(ratings, columns))).first().mean_rating
     mean_where_scored = F.when(F.col("prediction").isNotNull(), model.mean_rating)
     errors = policy_errors(
         model.score(test), fill_value, F.count("*").alias("n_test"), rmse(mean_where_scored).alias("baseline_rmse")
@@ -205,21 +209,19 @@ def convergence(
 ) -> DataFrame:
     """The loss per training row, the training error and the held-out error after each number of iterations.
 
-    MLlib cannot resume a fit, so each stop is a fit of its own. They share the seed and hence one trajectory.
+    The stops are snapshots of one run.
     """
     rows = checked_ratings(ratings).withColumn("is_training", split_number(weights, seed) == 0)
     trains = F.col("is_training")
     trials = Trials(rows, [Trial({}, trains, tests=F.lit(True))])
-
-    def predict(stop: int) -> DataFrame:
-        return replace(als, iterations=stop).predict_trials(trials).withColumn("n_rounds", F.lit(stop).cast("long"))
+    snapshots = als.predict_on_the_way(trials, stops)
 
     def among(condition: Column, name: str) -> Column:
         return F.when(condition, F.col(name))
 
     penalty = als.reg_param * F.avg(among(trains, "squared_lengths"))
     return (
-        union_all(run_concurrently(ratings.sparkSession, predict, sorted(set(stops), reverse=True)))
+        union_all(scored.withColumn("n_rounds", F.lit(stop).cast("long")) for stop, scored in snapshots.items())
         .groupBy("n_rounds")
         .agg(
             F.count_if(trains).alias("n_train"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -16,7 +17,9 @@ from tastegrid.models.trials import Trial, Trials
 from tastegrid.operators.matrix import RatingColumns, valid_ratings
 from tastegrid.operators.splits import HOLDOUT_WEIGHTS, split_number
 from tastegrid.plans import validation
+from tastegrid.plans.study import tuned_validation
 from tastegrid.plans.tuning import BASELINE_SEARCH, GridSearch, tune
+from tastegrid.sources.tables import read_table
 from tastegrid.sources.views import local_table
 from tests.support import assert_same_rows, data_dir, draw, query, rows, stored, valid_rows, vectors
 
@@ -92,10 +95,15 @@ def test_the_loss_never_rises(spark, odd_dir):
     assert steps[-1].train_rmse < steps[-1].test_rmse < steps[0].test_rmse
 
 
-@pytest.mark.parametrize("stacked_rows", [10**6, 100])
-def test_models_fitted_side_by_side_reach_their_own_optimum(spark, monkeypatch, stacked_rows):
+def test_a_fold_scores_the_same_alone_and_among_others(ratings):
+    together = validation.fold_trials(valid_ratings(ratings), [3], seed=1)
+    stacked = validation.trial_errors(together, Als(user_blocks=2), "rmse", penalties=[0.05, 0.1, 0.5])
+    alone = validation.trial_errors(Trials(together.rows, together.trials[2:]), Als(reg_param=0.05), "rmse")
+    assert stacked.where("trial = 2 AND penalty = 0.05").first().rmse == pytest.approx(alone.first().rmse, abs=1e-6)
+
+
+def test_models_fitted_side_by_side_reach_their_own_optimum(spark):
     """If all cells of a matrix hold the rating r, the best model predicts r minus the penalty."""
-    monkeypatch.setattr("tastegrid.models.als.STACKED_ROWS", stacked_rows)
     cells = [(user, movie, rating) for user in range(5) for movie in range(4) for rating in (2.0, 3.0)]
     ratings = local_table(spark, cells, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     trials = Trials(ratings, [Trial({}, F.col("rating") == rating, F.lit(True)) for rating in (2, 4, 3)])
@@ -116,6 +124,26 @@ def test_folds_columns_metric_and_seed_are_arguments(ratings, evaluate):
         evaluate(ratings, k=1)
 
 
+def test_holdouts_and_tuning_take_column_names(ratings, movies, tmp_path):
+    out, search = str(tmp_path), replace(BASELINE_SEARCH, n_folds=2)
+    for evaluate in (
+        partial(validation.training_error, output_dir=out, predictor=Baseline()),
+        partial(validation.holdout_evaluation, predictor=Baseline()),
+        partial(tune, output_dir=out, search=search),
+        partial(tuned_validation, movies=movies, output_dir=out, search=search),
+    ):
+        renamed = evaluate(ratings.toDF("u", "m", "stars", "t"), columns=RatingColumns("u", "m", "stars"))
+        assert_same_rows(renamed.drop("fold_rmse"), evaluate(ratings).drop("fold_rmse"))
+
+
+def test_a_study_can_rank_unscorable_rows_first(spark, movies, tmp_path):
+    folder = data_dir("sf0.001")
+    ratings = read_table(spark, folder, "ratings")
+    report = tuned_validation(ratings, movies, str(tmp_path), BASELINE_SEARCH, unscored="first").first()
+    n_ranked = sum(row.n_items for row in stored(spark, tmp_path, "user_ndcg").collect())
+    assert n_ranked == sum(draw(42, user, movie) >= 0.9 for user, movie, _ in valid_rows(folder)) > report.n_scored
+
+
 def test_the_default_grid_avoids_its_poor_first_cell_despite_cold_rows(spark, tmp_path):
     folder = data_dir("sf0.001")
     cells = sorted(training.grid_search(spark, folder, str(tmp_path)).collect())
