@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -47,20 +48,18 @@ def require_input(spark: SparkSession, pattern: str) -> None:
         raise FileNotFoundError(f"input path does not exist: {pattern}")
 
 
+def list_files(spark: SparkSession, pattern: str, recursive: bool = False) -> DataFrame:
+    """``(path, length, modified)`` of the files that a reader of ``pattern`` would read, and any partition columns."""
+    require_input(spark, pattern)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(pattern)
+    return listed.withColumn("modified", F.unix_millis("modificationTime")).drop("content", "modificationTime")
+
+
 def fingerprint(spark: SparkSession, patterns: Sequence[str], *settings: Any) -> str:
     """A short name for a set of inputs, which changes when a file under the paths or one of the settings does."""
-    files = []
-    for place, pattern in enumerate(patterns):
-        require_input(spark, pattern)
-        system, location = _locate(spark, pattern)
-        pending = list(system.globStatus(location))
-        while pending:
-            entry = pending.pop()
-            if entry.isDirectory():
-                pending.extend(system.listStatus(entry.getPath()))
-            else:
-                files.append((place, entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
-    return hashlib.sha256(repr((sorted(files), settings)).encode()).hexdigest()[:16]
+    digest = F.bit_xor(F.xxhash64("path", "length", "modified"))
+    inputs = [list_files(spark, pattern, recursive=True).agg(digest).first()[0] for pattern in patterns]
+    return hashlib.sha256(repr((inputs, settings)).encode()).hexdigest()[:16]
 
 
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:

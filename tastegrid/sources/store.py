@@ -65,7 +65,7 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return current
 
-    def labelled(self, label: str) -> Version | None:
+    def labelled(self, label: str | None) -> Version | None:
         """The newest complete version with this label, current or not."""
         return next((v for v in self._newest_first() if v.label == label and self._is_complete(v)), None)
 
@@ -110,6 +110,12 @@ class StoredTable:
         versions = self.versions.required() if self.schema is None else self.versions.current()
         return _scan(self.spark, versions, self.schema)
 
+    def read_labelled(self, label: str | None) -> DataFrame:
+        """The rows of the newest write with this label. Raises ``FileNotFoundError`` if there is none."""
+        if (version := self.versions.labelled(label)) is None:
+            raise FileNotFoundError(f"{self.versions.path} has no version with the label {label}")
+        return _scan(self.spark, [version], self.schema)
+
     def replace(self, df: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``df`` the whole table and return the written rows. ``df`` may read the table itself."""
         return _scan(self.spark, [self._write(df, is_full=True, label=label)], df.schema)
