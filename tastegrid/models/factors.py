@@ -44,16 +44,16 @@ class FactorModel:
     def _movie_lookup(self) -> DataFrame:
         return broadcast_if_small(self.movies.select("movie_id", "features"), self.n_movies, self.settings.vector_bytes)
 
-    def score(self, pairs: DataFrame, spare_hot_users: bool = False) -> DataFrame:
+    def score(self, pairs: DataFrame, spare_hot_keys: bool = False) -> DataFrame:
         """Add an unclipped ``prediction`` to each row; null if the user or the movie is unknown.
 
-        Set ``spare_hot_users`` where adaptive execution is off. It costs a pass over ``pairs`` to find them.
+        Set ``spare_hot_keys`` where adaptive execution is off. It costs two passes over ``pairs`` to find them.
         """
         kept = [name for name in pairs.columns if name != "prediction"]
-        users = self.users.select("user_id", F.col("features").alias("user_vector"))
-        with_users = look_up(pairs, users, "user_id") if spare_hot_users else pairs.join(users, "user_id", "left")
-        with_both = with_users.join(self._movie_lookup().toDF("movie_id", "movie_vector"), "movie_id", "left")
-        return with_both.select(*kept, dot("user_vector", "movie_vector", self.settings.rank).alias("prediction"))
+        for side, vectors in (("user", self.users.select("user_id", "features")), ("movie", self._movie_lookup())):
+            named, key = vectors.withColumnRenamed("features", f"{side}_vector"), f"{side}_id"
+            pairs = look_up(pairs, named, key) if spare_hot_keys else pairs.join(named, key, "left")
+        return pairs.select(*kept, dot("user_vector", "movie_vector", self.settings.rank).alias("prediction"))
 
     def ratings_of_new_users(self, ratings: DataFrame) -> DataFrame:
         """The valid ratings that users without a vector gave to movies with one."""
@@ -101,7 +101,7 @@ class FactorModel:
 
     @classmethod
     def fold_in(cls, path: str, ratings: DataFrame) -> DataFrame:
-        """Add vectors for the users it does not know to the saved model, and leave all other vectors untouched.
+        """Save a new version of the model with vectors for the users it did not know, and all others as they were.
 
         Returns ``(user_id, n_ratings, mean_rating, features)`` for the users added, so none if run again.
         """
@@ -109,7 +109,8 @@ class FactorModel:
         model = cls.from_saved(saved)
         fresh = checkpoint(model.ratings_of_new_users(ratings).select(*PAIR, "rating"))
         vectors = checkpoint(model.fit_users(fresh))
-        saved.table("users").append(vectors)
+        if vectors.count():
+            replace(model, users=model.users.unionByName(vectors)).save(path, saved.label)
         means = fresh.groupBy("user_id").agg(F.avg("rating").alias("mean_rating"))
         return vectors.join(means, "user_id").select("user_id", "n_ratings", "mean_rating", "features")
 

@@ -14,15 +14,16 @@ _DESCRIPTION = "model.json"
 
 
 class SavedModel:
-    """One version of a model on storage."""
+    """One version of a model on storage. It never changes once it is complete."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, label: str | None = None) -> None:
+        self.spark, self.folder, self.label = spark, folder, label
 
     @classmethod
     def newest(cls, spark: SparkSession, path: str) -> SavedModel:
         """The model that was saved last at ``path``. A save that did not finish is passed over."""
-        return cls(spark, VersionedFolder(spark, path, _DESCRIPTION).required()[-1].path)
+        version = VersionedFolder(spark, path, _DESCRIPTION).required()[-1]
+        return cls(spark, version.path, version.label)
 
     def description(self, kind: str) -> dict[str, Any]:
         """The parameters and training figures of the model, which must be of this kind."""

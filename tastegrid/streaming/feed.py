@@ -10,7 +10,9 @@ from tastegrid.functions.ratings import MIN_HISTORY, is_liked, is_rate_event
 from tastegrid.operators.changes import distinct_rate_events, last_events
 from tastegrid.operators.matrix import PAIR
 from tastegrid.operators.numbering import top_per_group
+from tastegrid.operators.quality import standard_ratings
 from tastegrid.operators.users import short_histories, with_short_history
+from tastegrid.sources.by_user import BatchUsers, bucketed
 from tastegrid.sources.store import KeyedTable, StoredTable
 from tastegrid.streaming.runner import LiveTable, computed_once, on_changes
 
@@ -95,7 +97,7 @@ def user_eligibility(
     """
     spark = events.sparkSession
     histories = StoredTable(spark, f"{output_dir}/histories").replace_once(
-        f"below{min_movies}", lambda: short_histories(ratings, min_movies)
+        f"below{min_movies}", lambda: bucketed(short_histories(standard_ratings(ratings), min_movies))
     )
     firsts = events.where(is_rate_event()).groupBy(PAIR).agg(F.min("event_time").alias("first_rated_at"))
     new_movies = KeyedTable(spark, f"{output_dir}/new_movies", _NEW_MOVIES, PAIR)
@@ -103,9 +105,10 @@ def user_eligibility(
 
     def revise(changed: DataFrame) -> None:
         with computed_once(changed):
-            unseen = with_short_history(changed, histories).where(~F.array_contains("seen", F.col("movie_id")))
+            users = BatchUsers(changed)
+            with_history = with_short_history(changed, users.rows_in_bucketed(histories))
+            unseen = with_history.where(~F.array_contains("seen", F.col("movie_id")))
             new_movies.upsert(unseen.withColumn("n_before", F.size("seen").cast("long")))
-            active = new_movies.read().join(changed.select("user_id").distinct(), "user_id", "left_semi")
-            eligible.upsert(_newly_eligible(active, min_movies))
+            eligible.upsert(_newly_eligible(users.rows_in(new_movies.read()), min_movies))
 
     return LiveTable(on_changes(firsts, revise, output_dir, interval), eligible.read)

@@ -18,13 +18,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Hadoop's local file system keeps checksums itself, and starts a shell command for every default-style rename.
-_SINGLE_MACHINE = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -43,10 +36,7 @@ class LiveTable:
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open while a query starts; the query keeps its own copy."""
-    defaults, context = dict(_STATE_ON_DISK), spark.sparkContext
-    if context.master.startswith("local"):
-        defaults |= _SINGLE_MACHINE | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tastegrid.models.factors import FactorModel, with_cold_flag
 from tastegrid.models.storage import SavedModel
-from tastegrid.operators.changes import distinct_rate_events
+from tastegrid.operators.changes import first_arrivals
 from tastegrid.operators.errors import daily_errors
 from tastegrid.operators.matrix import PAIR
 from tastegrid.sources import filesystem
+from tastegrid.sources.by_user import BatchUsers, bucketed
 from tastegrid.sources.store import KeyedTable, StoredTable
 from tastegrid.streaming.runner import LiveTable, computed_once, on_changes, start
 
@@ -28,18 +31,20 @@ def _pinned_model(spark: SparkSession, model_path: str, output_dir: str) -> Fact
 def score_events(events: DataFrame, model_path: str, output_dir: str, interval: str | None = None) -> LiveTable:
     """Append each new rating once to ``scored_events``, with the model's prediction or, if cold, its training mean.
 
-    A restart keeps to the same version of the model, even if a newer one has been saved since.
+    A restart keeps to the same version of the model, even if a newer one has been saved since. Each batch reads
+    the vectors of its own users only.
     """
     spark = events.sparkSession
     model = _pinned_model(spark, model_path, output_dir)
     table = StoredTable(spark, f"{output_dir}/scored_events", StructType.fromDDL(_SCORED_EVENTS))
+    users = StoredTable(spark, f"{output_dir}/user_vectors").replace_once("pinned", lambda: bucketed(model.users))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
-            scored = with_cold_flag(model.score(batch, spare_hot_users=True)).fillna(model.mean_rating, ["prediction"])
-            table.append(scored, label=f"batch{batch_id}")
+            scored = replace(model, users=BatchUsers(batch).rows_in_bucketed(users)).score(batch, spare_hot_keys=True)
+            table.append(with_cold_flag(scored).fillna(model.mean_rating, ["prediction"]), label=f"batch{batch_id}")
 
-    writer = distinct_rate_events(events).select("event_id", *PAIR, "rating").writeStream.foreachBatch(store)
+    writer = first_arrivals(events).writeStream.outputMode("update").foreachBatch(store)
     return LiveTable(start(spark, writer, output_dir, interval), table.read)
 
 

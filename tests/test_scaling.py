@@ -8,10 +8,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.models import baseline, least_squares
+from tastegrid.models import alternation, baseline
 from tastegrid.models.als import Als
+from tastegrid.operators.errors import regression_metrics
+from tastegrid.sources.by_user import BatchUsers, bucketed
+from tastegrid.sources.store import publish
 from tastegrid.workspace import checkpoint
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows
 
 
 @pytest.fixture
@@ -51,12 +54,40 @@ def test_alternating_offsets_shuffle_only_sums_per_movie(ratings, monkeypatch, n
     assert "HashAggregate(keys=[movie_id" in sums
 
 
-def test_alternating_vectors_shuffle_only_sums_and_user_vectors(ratings, monkeypatch, no_automatic_broadcasts):
-    als = Als(rank=2, iterations=2, block_rows=10)
-    sums, users = shuffled_in_last_iteration(monkeypatch, least_squares, lambda: als.fit(ratings))
-    assert "HashAggregate(keys=[movie_idx" in sums
-    assert "Project [user_idx" in users
-    assert "movie_idx" not in users
+def test_an_iteration_of_the_factor_model_shuffles_two_sets_of_messages_and_no_ratings(ratings, monkeypatch):
+    plans = []
+    monkeypatch.setattr(alternation, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    Als(rank=2, iterations=2, block_rows=100, checkpoint_interval=1).fit(ratings)
+    lines = plans[-1].splitlines()
+    (cogroup,) = (number for number, line in enumerate(lines) if "CoGroups" in line)
+    assert "InMemoryTableScan" in lines[cogroup + 2]
+    # The plan that once filled the cache is printed further to the right.
+    cache_indent = next(line.index("==") for line in lines if "== Final Plan" in line)
+    assert sum(0 <= line.find("Exchange") < cache_indent for line in lines) == 2
+
+
+def test_a_movie_with_a_third_of_all_ratings_is_learnt_from_even_blocks(spark, monkeypatch):
+    ratings = spark.range(30_000).selectExpr("id DIV 3 AS user_id", "if(id % 3 = 0, 77, id % 50) AS movie_id")
+    ratings = ratings.withColumn("rating", F.expr("(1 + user_id % 2) * (1 + movie_id % 3 / 2)"))
+    sums = alternation._Side.sums
+
+    def checked_sums(side, *arguments):
+        assert side.n_ratings.max() < 1_500 and side.n_ratings.sum() < 4_500
+        return sums(side, *arguments)
+
+    monkeypatch.setattr(alternation._Side, "sums", checked_sums)
+    model = Als(rank=2, iterations=4, reg_param=0.01, block_rows=3_750).fit(ratings)
+    assert model.movies.where("movie_id = 77").first().n_ratings == 10_000
+    assert regression_metrics(model.score(ratings)).first().rmse < 0.05
+
+
+def test_a_small_batch_reads_and_joins_only_its_own_users(spark, tmp_path, no_automatic_broadcasts):
+    users = publish(bucketed(spark.range(5_000).toDF("user_id")), str(tmp_path))
+    found = BatchUsers(spark.range(7, 8).toDF("user_id")).rows_in_bucketed(users)
+    assert "EqualTo(user_bucket" in plan_of(found)
+    assert "SortMergeJoin" not in plan_of(found)
+    assert rows(found) == [(7,)]
+    assert rows(BatchUsers(users.limit(0)).rows_in_bucketed(users)) == []
 
 
 def test_a_model_outlives_the_loss_of_every_cached_block(spark, ratings):

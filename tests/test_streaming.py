@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from tastegrid.jobs import files, streams
+from tastegrid.jobs import files, streams, training
 from tastegrid.jobs.fragments import RATE_EVENTS
 from tastegrid.sources.tables import stream_table
 from tastegrid.streaming import feed
@@ -82,10 +82,11 @@ def test_a_late_rating_does_not_revive_a_withdrawn_pair(spark, tmp_path):
         live.query.stop()
 
 
-def test_events_are_scored_once_and_by_the_same_model_across_restarts(spark, model, odd_dir, tmp_path):
+def test_events_are_scored_once_and_by_the_same_model_across_restarts_and_fold_ins(spark, model, odd_dir, tmp_path):
     arrivals, out = Feed(tmp_path / "data", odd_dir, "rating_events"), tmp_path / "out"
     model.save(f"{out}/model")
     streams.stream_score_events(spark, arrivals.deliver(0), str(out))
+    assert not training.fold_in_new_users(spark, odd_dir, str(out)).isEmpty()
     streams.stream_score_events(spark, arrivals.deliver(1), str(out))
     replace(model, users=model.users.limit(1), mean_rating=1.0).save(f"{out}/model")
     forget_commit(out, batch=1)
