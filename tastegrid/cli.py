@@ -55,8 +55,14 @@ def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:
-                kind = str if parameter.default is None else type(parameter.default)
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default)
+                is_list = isinstance(parameter.default, tuple)
+                example = parameter.default[0] if is_list else parameter.default
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    type=str if example is None else type(example),
+                    nargs="+" if is_list else None,
+                    default=parameter.default,
+                )
     return parser
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.functions.ratings import nan_to_null
@@ -16,9 +19,17 @@ from tastegrid.sources.tables import read_table
 from tastegrid.workspace import checkpoint, output_folder
 
 
-def als_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def als_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rank: int = Als.rank,
+    iterations: int = Als.iterations,
+    reg_param: float = Als.reg_param,
+    seed: int = Als.seed,
+) -> DataFrame:
     """Train on all valid ratings, save the ``model``, and return its user and movie vectors."""
-    model = Als().fit(read_table(spark, data_dir, "ratings"))
+    model = Als(rank, iterations, reg_param, seed).fit(read_table(spark, data_dir, "ratings"))
     return model.save(f"{output_folder(spark, output_dir)}/model").vectors()
 
 
@@ -57,14 +68,18 @@ def holdout_user_list(
     return validation.holdout_user_list(ratings, movies, user_id, output_folder(spark, output_dir))
 
 
-def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Steady the error estimate by averaging over four independent 3:1 splits."""
-    return validation.repeated_holdout(read_table(spark, data_dir, "ratings"))
+def repeated_holdout(
+    spark: SparkSession, data_dir: str, k: int = 4, metric: str = "rmse", rank: int = Als.rank
+) -> DataFrame:
+    """Steady the error estimate by averaging over k independent splits that each hold out one part in k."""
+    return validation.repeated_holdout(read_table(spark, data_dir, "ratings"), k, Als(rank), metric=metric)
 
 
-def kfold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the model with 4 and with 10 folds."""
-    return validation.kfold_evaluation(read_table(spark, data_dir, "ratings"))
+def kfold_evaluation(
+    spark: SparkSession, data_dir: str, k: Sequence[int] = (4, 10), metric: str = "rmse", rank: int = Als.rank
+) -> DataFrame:
+    """Cross-validate the model with each number of folds in k."""
+    return validation.kfold_evaluation(read_table(spark, data_dir, "ratings"), k, Als(rank), metric=metric)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +92,10 @@ def als_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.convergence(read_table(spark, data_dir, "ratings"))
 
 
-def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the model on each of the last three years after training it only on the years before."""
-    return backtest.yearly_backtest(read_table(spark, data_dir, "ratings"))
+def yearly_backtest(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Test the model on each of the last three years up to an ISO date, after training it only on the years before."""
+    last_day = date.fromisoformat(as_of) if as_of else None
+    return backtest.yearly_backtest(read_table(spark, data_dir, "ratings"), as_of=last_day)
 
 
 def catalogue_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,17 +103,30 @@ def catalogue_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.catalogue_hit_rates(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
 
 
-def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate nine pairs of rank and penalty, report them all, and save the refitted winner."""
-    return tuning.tune(read_table(spark, data_dir, "ratings"), output_folder(spark, output_dir))
+def grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ranks: Sequence[int] = tuning.ALS_SEARCH.values["rank"],
+    reg_params: Sequence[float] = tuning.ALS_SEARCH.values["reg_param"],
+    n_folds: int = tuning.ALS_SEARCH.n_folds,
+    metric: str = tuning.ALS_SEARCH.metric,
+) -> DataFrame:
+    """Cross-validate every pair of rank and penalty, report them all, and save the refitted winner."""
+    search = tuning.GridSearch(tuning.ALS_SEARCH.base, {"rank": ranks, "reg_param": reg_params}, n_folds, metric)
+    return tuning.tune(read_table(spark, data_dir, "ratings"), output_folder(spark, output_dir), search)
 
 
 def tuned_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, user_id: int = study.EXAMPLE_USER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    user_id: int = study.EXAMPLE_USER,
+    unscored: str = "drop",
 ) -> DataFrame:
     """Tune on 90% of the ratings, then report rating error and ranking quality on the untouched 10%."""
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return study.tuned_validation(ratings, movies, output_folder(spark, output_dir), user_id=user_id)
+    return study.tuned_validation(ratings, movies, output_folder(spark, output_dir), user_id=user_id, unscored=unscored)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +141,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add vectors for users who first appear in the feed to the saved ``model``, without retraining it.
+    """Add vectors for users who first appear in the feed to a new version of the ``model``, without retraining it.
 
     The model is trained and saved first only if the output folder has none.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +25,27 @@ CONTENDERS = {"explicit": DEFAULT_ALS, "implicit": Als(implicit=True)}
 
 
 def yearly_backtest(
-    ratings: DataFrame, n_years: int = 3, predictor: Predictor = DEFAULT_ALS, metric: str = "rmse"
+    ratings: DataFrame,
+    n_years: int = 3,
+    predictor: Predictor = DEFAULT_ALS,
+    metric: str = "rmse",
+    as_of: date | None = None,
 ) -> DataFrame:
     """For each of the last ``n_years`` UTC years with ratings, train on all earlier years and test on that one.
 
     A random split lets a model learn from ratings that were given after those it is tested on. This one shows the
-    error and the coverage to expect in service. Ratings without a known time take no part.
+    error and the coverage to expect in service. Ratings without a known time take no part, and neither do those
+    dated after ``as_of``, by default today; ``n_after`` counts the latter.
     """
-    dated = valid_ratings(ratings).select(*PAIR, "rating", F.year(epoch_date("rated_epoch")).alias("year")).dropna()
+    day = epoch_date("rated_epoch")
+    is_after = day > F.lit(as_of or datetime.now(UTC).date())
+    n_after = F.lit(valid_ratings(ratings).where(is_after).count()).cast("long")
+    dated = valid_ratings(ratings).where(~is_after).select(*PAIR, "rating", F.year(day).alias("year"))
     latest = dated.groupBy("year").count().orderBy(F.desc("year")).limit(n_years).collect()
     if not latest:
         raise ValueError("there are no valid ratings with a known time")
     years = [Trial({"year": year, "n_test": n}, F.col("year") < year, F.col("year") == year) for year, n in latest]
-    return evaluate_trials(Trials(dated, years), predictor, metric)
+    return evaluate_trials(Trials(dated, years), predictor, metric).withColumn("n_after", n_after)
 
 
 def list_hits(lists: DataFrame, liked: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tastegrid.jobs import fragments as sql
@@ -12,9 +14,15 @@ from tests.support import assert_same_rows, data_dir, query, rows
 
 def test_each_year_is_predicted_from_earlier_years_only(ratings, odd_dir):
     year = "CASE WHEN rated_epoch BETWEEN 0 AND 253402300799 THEN year(make_timestamp(rated_epoch * 1000000)) END"
-    trials = [sql.baseline_trial(f"{year} < {last}", f"{year} = {last}", year=last) for last in (2022, 2023, 9999)]
+    trials = [sql.baseline_trial(f"{year} < {last}", f"{year} = {last}", year=last) for last in (2021, 2022, 2023)]
     expected = query(odd_dir, f"WITH {sql.VALID} {' UNION ALL '.join(trials)}")
-    assert_same_rows(yearly_backtest(ratings, predictor=Baseline()).drop("n_test"), expected)
+    assert_same_rows(yearly_backtest(ratings, predictor=Baseline()).drop("n_test", "n_after"), expected)
+
+
+def test_ratings_after_the_last_day_are_counted_and_left_out(ratings, odd_dir):
+    later = query(odd_dir, f"WITH {sql.VALID} FROM valid WHERE rated_epoch BETWEEN 1577836800 AND 253402300799")
+    report = yearly_backtest(ratings, n_years=1, predictor=Baseline(), as_of=date(2019, 12, 31))
+    assert rows(report.select("year", "n_after")) == [(2019, later.num_rows)]
 
 
 def test_users_without_a_hit_or_a_list_count_against_a_model(spark):

@@ -13,7 +13,7 @@ from tastegrid.plans.refresh import Deployment
 from tastegrid.plans.study import study_from_csv
 from tastegrid.plans.tuning import GridSearch
 from tastegrid.sources.tables import read_table
-from tests.support import assert_same_rows, histories, query, rows, stop_before_writing, stored, valid_rows
+from tests.support import assert_same_rows, draw, histories, query, rows, stop_before_writing, stored, valid_rows
 
 QUICK_ALS = Als(rank=3, iterations=2)
 
@@ -76,6 +76,24 @@ def test_a_refresh_resumes_and_promotes_only_a_model_that_is_no_worse(spark, rat
     assert versions(tmp_path)["lists"] == 2
 
 
+def test_a_refresh_that_stops_after_its_merge_still_tests_under_a_new_id(spark, ratings, movies, odd_dir, tmp_path):
+    changes = [read_table(spark, odd_dir, name) for name in ("rating_events", "movie_lines", "user_profiles")]
+    deployment = Deployment(spark, str(tmp_path), QUICK_ALS, test_share=0.4)
+    replace(deployment, als=replace(QUICK_ALS, reg_param=2.0)).initialise(ratings, movies)
+    with stop_before_writing("candidate"):
+        deployment.refresh("first", *changes)
+    report = deployment.refresh("second", *changes).first()
+    inserted = query(odd_dir, f"FROM ({preparing.MERGE_RATING_EVENTS_SQL}) WHERE origin = 'inserted'").to_pylist()
+    assert report.n_test == sum(draw(42, row["user_id"], row["movie_id"]) < 0.4 for row in inserted) > 0
+    assert report.promoted
+
+
+def test_the_command_line_takes_lists_of_values(spark, configure, odd_dir, tmp_path):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    cli.main(["--save-as", f"{tmp_path}/folds", "kfold_evaluation", odd_dir, *"--k 2 3 --metric mae --rank 1".split()])
+    assert sorted(row.k for row in spark.read.parquet(f"{tmp_path}/folds").collect() if row.mae) == [2, 2, 3, 3, 3]
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, configure, odd_dir, tmp_path):
     configure({"spark.sql.session.timeZone": "UTC"})
     cli.main(["--save-as", f"{tmp_path}/result", "user_rows", odd_dir, "--user-id", "900"])
