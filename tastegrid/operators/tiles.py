@@ -24,7 +24,7 @@ from tastegrid.operators.sizing import blocks_for
 
 Kernel = Callable[..., Iterator[Sequence[np.ndarray]]]
 
-_OUTPUT_BATCH_ROWS = 50_000
+OUTPUT_BATCH_ROWS = 50_000
 # Below this many rows per block, shipping the other side once more costs more than the extra task saves.
 _FEWEST_BLOCK_ROWS = 2_000
 
@@ -107,7 +107,7 @@ def map_tiles(kernel: Kernel, schema: str, n_tasks: int, **inputs: DataFrame) ->
         for piece in kernel(**tables):
             pieces.append(piece)
             n_rows += len(piece[0])
-            if n_rows >= _OUTPUT_BATCH_ROWS:
+            if n_rows >= OUTPUT_BATCH_ROWS:
                 yield as_batch(pieces)
                 pieces, n_rows = [], 0
         if n_rows:

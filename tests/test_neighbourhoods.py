@@ -24,9 +24,10 @@ from tests.support import assert_same_rows, data_dir, histories, query, rows
 TINY_TILES = TileSize(vectors=20, entries=80)
 
 
-@pytest.mark.parametrize("most_bands", [4, 16], ids=["users sharded", "many bands"])
-def test_similar_movies_are_exact_however_they_are_tiled(ratings, odd_dir, monkeypatch, most_bands):
-    monkeypatch.setattr("tastegrid.operators.movie_similarity._BANDS_BEFORE_SHARDING", most_bands)
+@pytest.mark.parametrize(("limit", "value"), [("_TILES_PER_SHARD", 1), ("_BAND_MOVIES", 4)])
+def test_similar_movies_are_exact_however_they_are_tiled(ratings, odd_dir, monkeypatch, configure, limit, value):
+    monkeypatch.setattr(f"tastegrid.operators.movie_similarity.{limit}", value)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     found = similar_movies(highest_ratings(ratings), tile=TINY_TILES)
     assert_same_rows(found, query(odd_dir, recommending.SIMILAR_MOVIES_SQL))
 
@@ -75,19 +76,32 @@ def test_few_users_get_their_true_neighbours_and_the_exact_votes(spark, odd_dir)
     assert sorted(rows(recommending.user_based_recommendations(spark, odd_dir))) == expected
 
 
-@pytest.mark.parametrize(("block_users", "first_passes", "passes_made"), [(16, 1, 2), (70, 4, 4)])
-def test_blocks_are_searched_until_the_audit_is_satisfied(spark, caplog, block_users, first_passes, passes_made):
+@pytest.mark.parametrize(("block_users", "passes", "fewest_rounds"), [(16, 1, 2), (70, 4, 1)])
+def test_blocks_are_searched_until_the_audit_is_satisfied(spark, caplog, block_users, passes, fewest_rounds):
     folder = data_dir("sf0.001")
-    search = NeighbourSearch(n_neighbours=5, block_users=block_users, first_passes=first_passes, audit_users=40)
+    search = NeighbourSearch(n_neighbours=5, block_users=block_users, passes=passes, margin=0.13)
     with caplog.at_level("INFO", logger="tastegrid"):
         found = rows(nearest_users(highest_ratings(read_table(spark, folder, "ratings")), search=search))
-    assert f"{passes_made} passes" in caplog.text
+    assert caplog.text.count("passes found") >= fewest_rounds
     cosines = user_cosines(folder)
     assert [similarity for *_, similarity in found] == pytest.approx([cosines[a][b] for a, b, _ in found])
     assert len({row[:2] for row in found}) == len(found) <= 5 * len(cosines)
     assert sum(row[2] for row in found) >= 0.8 * sum(sum(sorted(own.values())[-5:]) for own in cosines.values())
 
 
+def test_thousands_of_users_get_nearly_their_best_neighbours(spark):
+    draw = np.random.default_rng(0)
+    chances = np.where(np.arange(3_000)[:, None] % 30 == np.arange(600) % 30, 0.5, 0.005)
+    matrix = (draw.random(chances.shape) < chances) * draw.integers(1, 6, chances.shape).astype(float)
+    records = zip(*np.nonzero(matrix), matrix[matrix > 0], strict=True)
+    pairs = local_table(spark, records, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    users, neighbours, similarities = map(np.array, zip(*rows(nearest_users(pairs, min_movies=1)), strict=True))
+    directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    cosines = directions @ directions.T - np.eye(len(matrix))
+    np.testing.assert_allclose(similarities, cosines[users, neighbours])
+    assert similarities.sum() >= 0.85 * np.sort(cosines)[:, -20:].sum()
+
+
 def assert_finds_overlaps(found, sets):
     established = sorted((user, set(movies)) for user, movies in sets.items() if len(movies) >= 5)
     expected = {
