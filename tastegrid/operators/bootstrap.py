@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.hashing import DEFAULT_SEED, hash_bucket
-from tastegrid.operators.batches import columns
+from tastegrid.functions.arithmetic import floor_divide
+from tastegrid.functions.hashing import DEFAULT_SEED
+from tastegrid.operators.numbering import number_rows
 from tastegrid.operators.sizing import blocks_for, tasks_for
 from tastegrid.operators.tiles import map_tiles
 from tastegrid.workspace import checkpoint
@@ -20,11 +21,25 @@ STRATUM_USERS = 2_000
 _STRATA_PER_TASK = 500
 
 
-def _resample_stratum(users: pa.Table, n_resamples: int, seed: int) -> Iterator[list[np.ndarray]]:
-    ids, values = columns(users.sort_by("user_id"), "user_id", "value")
-    random = np.random.default_rng([seed % 2**64, int(ids[0]) % 2**64])
-    totals = [values[random.integers(len(values), size=len(values))].sum() for _ in range(n_resamples)]
-    yield [np.arange(n_resamples), np.array(totals)]
+def _draws_from(stratum: int, stratum_users: int, n_users: int, n_resamples: int, seed: int) -> np.ndarray:
+    """How many of each resample's ``n_users`` draws fall into one stratum.
+
+    The strata are halved again and again, and a binomial seeded by each halving shares out the draws. All strata
+    thus read their counts off one multinomial without hearing from each other.
+    """
+    draws, low, high = np.full(n_resamples, n_users), 0, blocks_for(n_users, stratum_users)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * stratum_users / (min(high * stratum_users, n_users) - low * stratum_users)
+        lower = np.random.default_rng([seed % 2**64, low, high]).binomial(draws, share)
+        draws, low, high = (lower, low, middle) if stratum < middle else (draws - lower, middle, high)
+    return draws
+
+
+def _resample_stratum(users: pa.Table, seed: int, **sizes: int) -> Iterator[list[np.ndarray]]:
+    stratum, values = users["stratum"][0].as_py(), np.sort(users["value"].to_numpy())
+    random, draws = np.random.default_rng([seed % 2**64, stratum]), _draws_from(stratum, seed=seed, **sizes)
+    yield [np.arange(len(draws)), np.array([values[random.integers(len(values), size=n)].sum() for n in draws])]
 
 
 def mean_interval(
@@ -38,8 +53,8 @@ def mean_interval(
     """``(n_users, mean_<name>, std_error, ci_low, ci_high)`` for a measure with one row per ``user_id``.
 
     The interval holds the central share ``confidence`` of the means of users resampled with replacement. Users
-    are hashed into strata that are resampled independently, which spreads the work; because the strata are
-    random, this narrows the interval by only about one part in twice their size. Null values are skipped.
+    are cut into strata to spread the work, and a multinomial shares each resample's draws among them, so this is the
+    plain bootstrap at every size. Null values are skipped.
     """
     if not 0 < confidence < 1 or n_resamples < 2:
         raise ValueError("confidence must lie strictly between 0 and 1, and there must be at least two resamples")
@@ -49,11 +64,12 @@ def mean_interval(
     ).first()
 
     n_strata = blocks_for(n_users, stratum_users)
+    stratum = floor_divide(F.col("position"), stratum_users).cast("int")
     totals = map_tiles(
-        partial(_resample_stratum, n_resamples=n_resamples, seed=seed),
+        partial(_resample_stratum, seed=seed, stratum_users=stratum_users, n_users=n_users, n_resamples=n_resamples),
         "resample BIGINT, total DOUBLE",
         min(n_strata, tasks_for(users.sparkSession, n_strata, _STRATA_PER_TASK)),
-        users=users.withColumn("tile", hash_bucket("user_id", n_strata)),
+        users=number_rows(users, ["user_id"], start=0).withColumns({"tile": stratum, "stratum": stratum}),
     )
     means = totals.groupBy("resample").agg(F.when(F.lit(n_users >= 2), F.sum("total") / n_users).alias("mean"))
     tail = (1 - confidence) / 2

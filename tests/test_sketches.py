@@ -8,6 +8,7 @@ import pytest
 
 from tastegrid.jobs import profiling
 from tastegrid.jobs.fragments import IS_VALID
+from tastegrid.operators.bootstrap import mean_interval
 from tests.support import data_dir, query, valid_rows
 
 
@@ -32,6 +33,14 @@ def test_monthly_estimates_are_close_to_the_true_running_counts(spark, folder):
         assert month.approx_density_pct == pytest.approx(100 * month.n_ratings / cells)
 
 
+@pytest.mark.parametrize("stratum_users", [70, 1_000])
+def test_the_bootstrap_is_as_wide_with_uniform_strata_as_with_one(spark, stratum_users):
+    """Half of the users have 0 and half have 1, so a resampled mean is binomial, whatever the strata hold."""
+    users = spark.range(400).selectExpr("id AS user_id", "double(id >= 200) AS hit")
+    interval = mean_interval(users, "hit", stratum_users=stratum_users).first()
+    assert (interval.ci_low, interval.ci_high) == pytest.approx((0.5 - 1.96 / 40, 0.5 + 1.96 / 40), abs=0.008)
+
+
 def test_activity_percentiles_are_within_half_a_point(spark, folder):
     valid = valid_rows(folder)
     users, movies = Counter(row[0] for row in valid), Counter(row[1] for row in valid)
