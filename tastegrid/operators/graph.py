@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.hashing import hash_bucket
 from tastegrid.functions.ratings import MIN_HISTORY
 from tastegrid.operators.components import TILE_LINKS, label_nodes
-from tastegrid.operators.matrix import SIDES, both_sides, id_counts, one_side, rated_pairs, valid_ratings
-from tastegrid.operators.sizing import broadcast_if_small
-from tastegrid.workspace import checkpoint
+from tastegrid.operators.matrix import PAIR, SIDES, both_sides, id_counts, one_side, rated_pairs, valid_ratings
+from tastegrid.operators.sizing import blocks_for, broadcast_if_small
+from tastegrid.operators.tiles import map_tiles
+from tastegrid.workspace import checkpoint, scratch_table
+
+# Movies with up to this many times the required pairs are followed within a pass. Others fall in a later one.
+_FRAGILE_FACTOR = 10
 
 
 class Core(NamedTuple):
@@ -21,23 +31,49 @@ class Core(NamedTuple):
     ratings: DataFrame
 
 
-def dense_core(ratings: DataFrame, min_pairs: int = MIN_HISTORY) -> Core:
+def _peel_within_tile(pairs: pa.Table, min_pairs: int) -> Iterator[list[np.ndarray]]:
+    """The users and movies that fall below the mark as those already below it take the tile's pairs with them."""
+    left, partners = {}, defaultdict(list)
+    for user, movie, n_user, n_movie in zip(*pairs.select([*PAIR, *SIDES]).to_pydict().values(), strict=True):
+        left["user", user], left["movie", movie] = n_user, n_movie
+        partners["user", user].append(("movie", movie))
+        partners["movie", movie].append(("user", user))
+    fallen = [member for member, n in left.items() if n < min_pairs]
+    for member in fallen:
+        for partner in partners[member]:
+            left[partner] -= 1
+            if left[partner] == min_pairs - 1:
+                fallen.append(partner)
+    if fallen:
+        yield [np.array(column) for column in zip(*fallen, strict=True)]
+
+
+def _fallen(edges: DataFrame, degrees: DataFrame, min_pairs: int, tile_links: int) -> DataFrame:
+    """``(side, id)`` of the weak users and movies, and of those that they drag down through rarely rated movies."""
+    fragile = one_side(degrees, "movie", "n_core").where(F.col("n_core") <= _FRAGILE_FACTOR * min_pairs)
+    n_tiles = blocks_for(fragile.agg(F.sum("n_core")).first()[0] or 0, tile_links)
+    users = one_side(degrees, "user", F.col("n_core").alias("user"))
+    pairs = edges.join(fragile.toDF("movie_id", "movie"), "movie_id").join(users, "user_id")
+    tiles = pairs.withColumn("tile", hash_bucket("movie_id", n_tiles))
+    dragged = map_tiles(partial(_peel_within_tile, min_pairs=min_pairs), "side STRING, id BIGINT", n_tiles, pairs=tiles)
+    return scratch_table(degrees.where(F.col("n_core") < min_pairs).select("side", "id").union(dragged))
+
+
+def dense_core(ratings: DataFrame, min_pairs: int = MIN_HISTORY, tile_links: int = TILE_LINKS) -> Core:
     """The largest part of the matrix in which every user and every movie keeps ``min_pairs`` rated pairs.
 
-    Users and movies below the mark are removed until none is left, however many passes that takes. A pass only
-    takes the pairs of those just removed off the others' counts; the pairs themselves are written once.
+    Users and movies below the mark are removed until none is left, however many passes that takes, and each pass
+    works on the remaining pairs only. A long run of removals must lead through movies near the mark. Their pairs are
+    few, so a pass follows such runs to their end within tiles of about ``tile_links`` pairs.
     """
-    edges = checkpoint(rated_pairs(ratings))
-    degrees = untrimmed = checkpoint(id_counts(edges, "n_core"))
-    is_weak = F.col("n_core") < min_pairs
-    while n_weak := degrees.where(is_weak).count():
-        weak = {side: broadcast_if_small(one_side(degrees.where(is_weak), side), n_weak, 16) for side in SIDES}
-        lost = both_sides(
-            users=edges.join(weak["movie"], "movie_id", "left_semi").select("user_id"),
-            movies=edges.join(weak["user"], "user_id", "left_semi").select("movie_id"),
-        )
-        remaining = degrees.where(~is_weak).join(lost.groupBy("side", "id").count(), ["side", "id"], "left")
-        degrees = checkpoint(remaining.select("side", "id", (F.col("n_core") - F.zeroifnull("count")).alias("n_core")))
+    edges = scratch_table(rated_pairs(ratings))
+    degrees = untrimmed = scratch_table(id_counts(edges, "n_core"))
+    while degrees.where(F.col("n_core") < min_pairs).count():
+        fallen = _fallen(edges, degrees, min_pairs, tile_links)
+        for side in SIDES:
+            edges = edges.join(one_side(fallen, side), f"{side}_id", "left_anti")
+        edges = scratch_table(edges)
+        degrees = scratch_table(id_counts(edges, "n_core"))
 
     inside = valid_ratings(ratings)
     for side in SIDES:

@@ -3,7 +3,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from tastegrid.jobs import profiling
+from tastegrid.operators import graph
 from tastegrid.operators.graph import connected_components, dense_core
 from tastegrid.sources.views import local_table
 from tests.support import rows, stored, valid_rows
@@ -43,6 +46,17 @@ def test_trimming_goes_on_until_a_whole_tail_has_unravelled(spark):
     assert sorted(rows(core.members)) == [("movie", 0, 2, 2), ("movie", 1, 2, 3), ("user", 0, 2, 2), ("user", 1, 2, 2)]
 
 
+@pytest.mark.parametrize(("length", "tile_links", "most_passes"), [(2_000, 10_000, 1), (6, 4, 12)])
+def test_a_long_tail_unravels_within_a_tile_or_across_several(spark, monkeypatch, length, tile_links, most_passes):
+    passes, fallen = [], graph._fallen
+    monkeypatch.setattr(graph, "_fallen", lambda *arguments: passes.append(1) or fallen(*arguments))
+    square = [(user, movie) for user in (0, 1) for movie in (0, 1)]
+    tail = [(user, movie) for user in range(2, length) for movie in (user - 1, user)]
+    core = dense_core(as_ratings(spark, square + tail), 2, tile_links)
+    assert sorted(row[:2] for row in rows(core.ratings)) == square
+    assert len(passes) <= most_passes
+
+
 def test_the_written_ratings_are_those_inside_the_core(spark, odd_dir, tmp_path):
     members = {row[:2] for row in rows(profiling.rating_core(spark, odd_dir, str(tmp_path)))}
     expected = [row for row in valid_rows(odd_dir) if {("user", row[0]), ("movie", row[1])} <= members]
