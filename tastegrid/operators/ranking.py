@@ -24,13 +24,28 @@ SCORED = [*PAIR, "rating", "prediction"]
 # What to do with a rated row that has no prediction: leave it out, or rank it above all others.
 UNSCORED_POLICIES = ("drop", "first")
 
+# Equal rows are counted, numbered by running sums within narrow bands of the prediction, and expanded again in
+# pieces. So not even a shared account's list has to pass through one task.
 _USER_MOVIES = """
-    SELECT scored.user_id, scored.movie_id, scored.rating, scored.prediction, movies.title, movies.genres
-    FROM IDENTIFIER(:scored_view) AS scored
-    JOIN IDENTIFIER(:movies_view) AS movies USING (movie_id)
-    WHERE scored.user_id = :user_id
-      AND nanvl(scored.rating, NULL) IS NOT NULL
-      AND nanvl(scored.prediction, NULL) IS NOT NULL
+    WITH equal_rows AS (
+        SELECT user_id, movie_id, rating, prediction, width_bucket(prediction, 0, 6, 4096) AS band, count(*) AS n
+        FROM IDENTIFIER(:scored_view) AS scored LEFT SEMI JOIN IDENTIFIER(:movies_view) AS movies USING (movie_id)
+        WHERE user_id = :user_id AND nanvl(rating, NULL) IS NOT NULL AND nanvl(prediction, NULL) IS NOT NULL
+        GROUP BY user_id, movie_id, rating, prediction
+    ),
+    bands AS (
+        SELECT user_id, band, sum(sum(n)) OVER (PARTITION BY user_id ORDER BY band DESC) - sum(n) AS n_above
+        FROM equal_rows GROUP BY user_id, band
+    ),
+    placed AS (
+        SELECT *, n_above + sum(n) OVER (PARTITION BY band ORDER BY prediction DESC, movie_id, rating DESC) AS last
+        FROM equal_rows JOIN bands USING (user_id, band)
+    )
+    SELECT position, placed.user_id, movie_id, placed.rating, placed.prediction, movies.title, movies.genres
+    FROM placed JOIN IDENTIFIER(:movies_view) AS movies USING (movie_id)
+    LATERAL VIEW explode(sequence(placed.last - placed.n + 1, placed.last, 65536)) AS piece
+    LATERAL VIEW explode(sequence(piece, least(piece + 65535, placed.last))) AS position
+    ORDER BY position
 """
 
 
@@ -66,7 +81,7 @@ def user_ranked_movies(
     movies_view: str = "movies",
 ) -> DataFrame:
     """One user's scored, catalogued movies with titles, best first. Both tables stay named as views."""
-    rows = run_sql(
+    return run_sql(
         scored.sparkSession,
         _USER_MOVIES,
         {scored_view: scored, movies_view: movies},
@@ -74,7 +89,6 @@ def user_ranked_movies(
         movies_view=movies_view,
         user_id=user_id,
     )
-    return sort_by_prediction(rows)
 
 
 def rank_within_user(scored: DataFrame) -> DataFrame:
