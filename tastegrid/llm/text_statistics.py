@@ -7,7 +7,8 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.llm.words import NON_SPACE, Words, count_pairs, extend, scramble, word_pairs
+from tastegrid.llm.words import NON_SPACE, Words, count_pairs, extend, word_pairs
+from tastegrid.operators.batches import scramble
 
 _BYTE_KINDS = {
     "lower": string.ascii_lowercase.encode(),

@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastegrid.operators.batches import concatenated_ranges, matching_ranges
+from tastegrid.operators.batches import concatenated_ranges, matching_ranges, scramble
 
 # Translation tables that mark the bytes of which words consist. All bytes of characters beyond ASCII count.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+# 2^64 over the golden ratio, an odd number with well-mixed bits.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def folded(text: Column | str) -> Column:
@@ -24,13 +24,6 @@ def folded(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit values, mapped one to one so that every bit depends on all others."""
-    values = (values ^ (values >> np.uint64(30))) * _FIRST_MIX
-    values = (values ^ (values >> np.uint64(27))) * _SECOND_MIX
-    return values ^ (values >> np.uint64(31))
-
-
 def extend(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences after one more word each."""
     return scramble(sequences * _GOLDEN + words)
