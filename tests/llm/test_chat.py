@@ -24,7 +24,8 @@ VALIDATIONS = [
     (WEATHER, {"city": None}, ["$.city: type"]),
     (WEATHER, {}, ["$.city: required"]),
     (WEATHER, [1], ["$: type"]),
-    (NESTED, {"a": [{"b": 1.0}, {"b": 1.5}, {}, {"b": "1"}]}, ["$.a[1].b: type", "$.a[2].b: required", "$.a[3].b: type"]),
+    (NESTED, {"a": [{"b": 1.0}, {"b": 1.5}, {}]}, ["$.a[1].b: type", "$.a[2].b: required"]),
+    (NESTED, {"a": [{"b": "1"}]}, ["$.a[0].b: type"]),
     ({"properties": {"a": {}}, "additionalProperties": False}, {"a": 1, "b": 2}, ["$.b: not allowed"]),
     ({"additionalProperties": {"type": ["number", "null"]}}, {"a": 1, "b": None, "c": True}, ["$.c: type"]),
     ({"items": {"enum": [1, "a", None, {"x": 1}]}}, [1, "1", None, {"x": 1}], ["$[1]: enum"]),

@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
     assert ids(harmless) == ids(jobs.toxicity_scores(spark, folder).where("predicted = 0")) < ids(raw)
     assert ids(distinct) == ids(near_duplicate_groups(harmless).where("doc_id = component_id")) < ids(harmless)
-    assert ids(clean) == ids(distinct) - ids(jobs.benchmark_overlap(spark, folder).where("contaminated")) < ids(distinct)
+    contaminated = ids(jobs.benchmark_overlap(spark, folder).where("contaminated"))
+    assert ids(clean) == ids(distinct) - contaminated < ids(distinct)
     assert ids(mixed) < ids(clean)
     assert len(ids(mixed)) == pytest.approx(len(ids(clean)) / 2, rel=0.15)
     assert by_id(sharded.drop("shard", "slot")) == by_id(raw.join(mixed, "doc_id", "left_semi"))

@@ -55,7 +55,7 @@ def test_a_chain_of_small_edits_is_one_component(spark):
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     expected = plain_components(prints)
     assert any((prints[doc] ^ prints[first]).bit_count() > 3 for doc, first in expected.items())
-    assert {row.doc_id: row.component_id for row in near_duplicate_groups(documents(spark, texts)).collect()} == expected
+    assert dict(rows(near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id"))) == expected
 
 
 def test_the_job_equals_comparing_all_pairs(spark):

@@ -54,7 +54,8 @@ def test_random_borders_match_attributing_token_by_token(spark, tokenizer, offse
     given = [(n, text[:a] or None, text[a:b] or None, text[b:]) for n, (a, b) in enumerate(cuts)]
     table = local_table(spark, given, "doc_id BIGINT, a STRING, b STRING, c STRING")
     choose = {"first": min, "last": max, "majority": lambda owners: Counter(owners).most_common(1)[0][0]}[rule]
-    for row, (a, b) in zip(by_id(count_tokens(table, tokenizer, fields(*"abc", separator=""), rule)), cuts, strict=True):
+    counted = by_id(count_tokens(table, tokenizer, fields(*"abc", separator=""), rule))
+    for row, (a, b) in zip(counted, cuts, strict=True):
         owners = [[(place >= a) + (place >= b) for place in range(*span)] for span in offsets(text)]
         counts = Counter(map(choose, owners))
         assert [section.n_tokens for section in row.sections] == [counts[field] for field in range(3)]
