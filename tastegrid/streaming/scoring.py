@@ -11,7 +11,6 @@ from tastegrid.models.factors import FactorModel, with_cold_flag
 from tastegrid.models.storage import SavedModel
 from tastegrid.operators.changes import first_arrivals
 from tastegrid.operators.errors import daily_errors
-from tastegrid.operators.matrix import PAIR
 from tastegrid.sources import filesystem
 from tastegrid.sources.by_user import BatchUsers, bucketed
 from tastegrid.sources.store import KeyedTable, StoredTable
