@@ -66,13 +66,18 @@ def number_rows(
 
 
 def number_within_groups(
-    df: DataFrame, keys: Sequence[str], orders: Mapping[str, Order], hot_rows: int = HOT_GROUP_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    orders: Mapping[str, Order],
+    hot_rows: int = HOT_GROUP_ROWS,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add one numbering of each group per entry of ``orders``. An order may use the numberings before it.
 
-    Ordinary groups share one shuffle for all numberings. Hot groups are spread over many tasks.
+    Ordinary groups share one shuffle for all numberings. Hot groups are spread over many tasks. They are found
+    in ``same_keys``, if a table with the same groups is cheaper to read than ``df``.
     """
-    is_hot = hot_group_filter(df, keys, hot_rows)
+    is_hot = hot_group_filter(df if same_keys is None else same_keys, keys, hot_rows)
     ordinary = df if is_hot is None else df.where(~is_hot)
     for name, order in orders.items():
         window = Window.partitionBy(*keys).orderBy(*order)
