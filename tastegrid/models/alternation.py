@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.hashing import hash_bucket
 from tastegrid.models.least_squares import solve_sums, sum_layout, weight_and_target
 from tastegrid.models.settings import AlsSettings
-from tastegrid.operators.batches import as_vectors, columns, runs, scramble
+from tastegrid.operators.batches import as_vectors, columns, runs, scramble, span, spare_imports_from_collection
 from tastegrid.operators.matrix import PAIR
 from tastegrid.operators.sizing import blocks_for, tasks_for
 from tastegrid.sources.views import cached
@@ -43,41 +43,52 @@ class _Side(NamedTuple):
     """The ratings of a block, member by member: its users or its movies, those with the fewest entries first.
 
     Member ``m`` has the entries from ``bounds[m]`` to ``bounds[m + 1]``. ``partners`` are members of the other side.
+    An entry's rating is ``levels[goal]``, and its weight is its scale squared, or 1 unless it is among the ``scaled``.
+    Spark copies a block several times on its way to Python, so the entries use the smallest types that hold them.
     """
 
     ids: np.ndarray
     n_ratings: np.ndarray
     bounds: np.ndarray
     partners: np.ndarray
-    weights: np.ndarray
-    targets: np.ndarray
-
-    def sums(self, vectors: np.ndarray, members: slice) -> np.ndarray:
-        """The sums of some members, given the partners' vectors. Equally long histories share a matrix product."""
-        rank, bounds = vectors.shape[1], self.bounds[members.start : members.stop + 1]
-        systems = np.empty((len(bounds) - 1, rank + 1, rank))
-        for length, run in runs(np.diff(bounds)):
-            entries = slice(bounds[run.start], bounds[run.stop])
-            plain = vectors.take(self.partners[entries], axis=0)
-            scaled = np.vstack([plain.T * self.weights[entries], self.targets[entries]])
-            left, right = scaled.reshape(rank + 1, -1, length).transpose(1, 0, 2), plain.reshape(-1, length, rank)
-            np.matmul(left, right, out=systems[run])
-        rows, places = sum_layout(rank)
-        return systems.reshape(len(systems), -1).take(rows * rank + places, axis=1)
+    levels: np.ndarray
+    goals: np.ndarray
+    scaled: np.ndarray
+    scales: np.ndarray
+
+    def sums(self, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some members at a time with their sums, given the partners' vectors. Equal lengths share a matrix product."""
+        width, padded = vectors.shape[1] + 1, np.pad(vectors, [(0, 0), (0, 1)])
+        cells = np.ravel_multi_index(sum_layout(width - 1), (width, width))
+        for members in _chunks(len(self.ids)):
+            bounds = self.bounds[members.start : members.stop + 1]
+            systems = np.empty((len(bounds) - 1, width, width))
+            for length, run in runs(np.diff(bounds)):
+                first, end = bounds[run.start], bounds[run.stop]
+                rows, own = padded.take(self.partners[first:end], axis=0), span(self.scaled, first, end)
+                rows[:, -1] = self.levels.take(self.goals[first:end])
+                rows[self.scaled[own] - first] *= self.scales[own, None]
+                histories = rows.reshape(-1, length, width)
+                np.matmul(histories.transpose(0, 2, 1), histories[..., :-1], out=systems[run, :, :-1])
+            yield members, systems.reshape(len(systems), -1).take(cells, axis=1)
 
 
 def _pack(ratings: pa.Table) -> pa.Table:
     """One row that holds both sides of a block."""
     n, weights, targets = columns(ratings, "n", "weight", "target")
-    sides = []
+    levels, goals = np.unique(targets / weights, return_inverse=True)
+    goals, sides = goals.astype(np.min_scalar_type(len(levels))), []
     for ids in columns(ratings, *PAIR):
         distinct, members, lengths = np.unique(ids, return_inverse=True, return_counts=True)
         order = np.argsort(lengths, kind="stable")
-        sides.append((distinct[order], np.argsort(order).astype(np.int32)[members], lengths[order]))
+        places = np.argsort(order).astype(np.min_scalar_type(len(order)))
+        sides.append((distinct[order], places[members], lengths[order]))
     packed = []
     for (ids, members, lengths), (_, partners, _) in zip(sides, reversed(sides), strict=True):
         order, n_ratings = np.argsort(members), np.bincount(members, n).astype(np.int64)
-        packed.append((ids, n_ratings, np.append(0, lengths.cumsum()), partners[order], weights[order], targets[order]))
+        scaled = np.flatnonzero(weights[order] != 1)
+        entries = partners[order], levels, goals[order], scaled, np.sqrt(weights[order[scaled]])
+        packed.append((ids, n_ratings, np.append(0, lengths.cumsum()), *entries))
     return pa.table({"tile": ratings["tile"][:1], "block": [pickle.dumps(packed)]})
 
 
@@ -118,6 +129,7 @@ class _Exchange:
 
     def solve_users(self, block: pa.Table, replies: pa.Table | None, is_last: bool = False) -> pa.Table:
         """Solve a block's users, or start them if there are no replies. Return their movies' sums, or at last them."""
+        spare_imports_from_collection()
         tile = block["tile"][0].as_py()
         model = tile // self.n_user_blocks
         users, movies = (_Side(*side) for side in pickle.loads(block["block"][0].as_buffer()))
@@ -127,12 +139,13 @@ class _Exchange:
             vectors, known, gram = *(np.empty((len(side.ids), self.settings.rank)) for side in (users, movies)), 0
             for _, (places, some_vectors, some_gram) in _read(replies):
                 known[places], gram = some_vectors, gram + some_gram
-            for part in _chunks(len(users.ids)):
-                vectors[part] = self._solve(model, users.sums(known, part), users.n_ratings[part], gram)
+            for part, sums in users.sums(known):
+                vectors[part] = self._solve(model, sums, users.n_ratings[part], gram)
         if is_last:
             return pa.table(_vector_rows("user", model, users.ids, users.n_ratings, vectors))
 
-        sums, gram = np.vstack([movies.sums(vectors, part) for part in _chunks(len(movies.ids))]), vectors.T @ vectors
+        # Sums travel in single precision, like the stored vectors, and are formed and added up in double.
+        sums, gram = np.vstack([some.astype(np.float32) for _, some in movies.sums(vectors)]), vectors.T @ vectors
         homes = (scramble(movies.ids.view(np.uint64)) % self.n_movie_blocks).astype(np.int64)
         order = np.lexsort([movies.ids, homes])
         shares = np.split(order, np.searchsorted(homes[order], np.arange(1, self.n_movie_blocks)))
@@ -205,12 +218,13 @@ def factorise(
     packed = by_tile(totals.select(tile, *PAIR, "n", *factors)).applyInArrow(_pack, "tile INT, block BINARY")
     first = F.floor(F.col("tile") / n_blocks).cast("int") * len(penalties) * n_blocks + F.col("tile") % n_blocks
     each_penalty = F.explode(F.array(*(first + place * n_blocks for place in range(len(penalties)))))
-    copies = packed.withColumn("tile", each_penalty).repartitionById(n_tasks, "tile")
+    copies = checkpoint(packed).withColumn("tile", each_penalty).repartitionById(n_tasks, "tile")
 
     trial = F.floor(F.col("model") / len(penalties)).cast("int").alias("trial")
     penalty = F.lit([float(value) for value in penalties])[F.col("model") % len(penalties)].alias("penalty")
     snapshots = {}
-    with cached(copies, getattr(StorageLevel, settings.storage_level)):
+    level = getattr(StorageLevel, settings.storage_level)
+    with cached(copies, StorageLevel(level.useDisk, level.useMemory, False, True, level.replication)):
         blocks = copies.groupBy("tile")
         sums = blocks.applyInArrow(lambda block: exchange.solve_users(block, None), _MESSAGES)
         for iteration in range(1, max(stops) + 1):

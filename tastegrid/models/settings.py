@@ -45,6 +45,8 @@ class AlsSettings:
             raise ValueError(f"rank and iterations must be at least 1, got {self.rank} and {self.iterations}")
         if self.checkpoint_interval < 1:
             raise ValueError(f"checkpoint_interval must be at least 1, got {self.checkpoint_interval}")
+        if not self.alpha > 0:
+            raise ValueError(f"alpha must be positive, got {self.alpha}")
         if not self.reg_param > 0:
             raise ValueError(f"reg_param must be positive, or short histories have no solution; got {self.reg_param}")
 

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tastegrid.functions.hashing import hash_bucket
+from tastegrid.operators.batches import spare_imports_from_collection
 from tastegrid.operators.sizing import blocks_for
 
 Kernel = Callable[..., Iterator[Sequence[np.ndarray]]]
@@ -101,6 +102,7 @@ def map_tiles(kernel: Kernel, schema: str, n_tasks: int, **inputs: DataFrame) ->
         return pa.record_batch([np.concatenate(column) for column in zip(*pieces, strict=True)], schema=output)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spare_imports_from_collection()
         tile = pa.Table.from_batches(batches)
         tables = {role: tile.select(names[role]).filter(pc.equal(tile["role"], n)) for n, role in enumerate(names)}
         pieces, n_rows = [], 0

@@ -41,6 +41,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
             "spark.sql.shuffle.partitions": str(cores),
             # Spread files of a few megabytes over the cores too.
             "spark.sql.files.openCostInBytes": "512k",
+            # Short tasks spend much of their time clearing pages of the default 64 MB.
+            "spark.buffer.pageSize": "4m",
             # Hadoop's local file system keeps checksums itself, and starts a process for every default-style rename.
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.streaming.checkpointFileManagerClass": (
