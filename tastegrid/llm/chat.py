@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.llm.json_schema import schema_errors
+from tastegrid.llm.json_schema import parse_schema, schema_errors
 from tastegrid.operators.numbering import number_within_groups
 from tastegrid.operators.sizing import broadcast_if_small, union_all
 from tastegrid.workspace import scratch_table
@@ -63,12 +63,13 @@ def _parse(turns: DataFrame) -> DataFrame:
 
 def _link(messages: DataFrame) -> DataFrame:
     """One row per call id, hash-joined with its result. Of several calls or results with one id, the first counts."""
-    named = messages.where(F.col("call_id").isNotNull())
     first = F.min(F.struct(F.col("logged").alias("place"), _field("name").alias("tool"), _dependencies()))
-    calls = named.where(F.col("role") == CALL).groupBy(_LINK).agg(first.alias("first"), F.count("*").alias("n_calls"))
-    answers = [F.min("logged").alias("answered"), F.count("*").alias("n_results")]
-    results = named.where(F.col("role") == RESULT).groupBy(_LINK).agg(*answers)
-    return calls.select(*_LINK, "first.*", "n_calls").join(results.hint("shuffle_hash"), _LINK, "left")
+    by_role = messages.where(F.isnotnull("call_id")).groupBy(*_LINK, "role")
+    firsts = scratch_table(by_role.agg(first.alias("first"), F.count("*").alias("n")))
+    calls, results = (firsts.where(F.col("role") == role) for role in (CALL, RESULT))
+    calls = calls.select(*_LINK, "first.*", F.col("n").alias("n_calls"))
+    results = results.select(*_LINK, F.col("first.place").alias("answered"), F.col("n").alias("n_results"))
+    return calls.join(results.hint("shuffle_hash"), _LINK, "left")
 
 
 def _order(links: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _schemas(tools: DataFrame) -> DataFrame:
     schemas = tools.groupBy(F.col("name").alias("called")).agg(F.min("parameters").alias("parameters"))
     size = F.octet_length(F.concat_ws("", "called", "parameters"))
     n_tools, mean_bytes = schemas.agg(F.count("*"), F.avg(size)).first()
-    parsed = schemas.select("called", F.try_parse_json("parameters").alias("schema"))
+    parsed = schemas.select("called", parse_schema("parameters").alias("schema"))
     return broadcast_if_small(parsed, n_tools, row_bytes=64 + 2 * int(mean_bytes or 0))
 
 
@@ -179,7 +180,8 @@ def format_messages(turns: DataFrame, tools: DataFrame, hot_rows: int = HOT_CONV
     links = scratch_table(_order(scratch_table(_link(messages))))
     plain = _plain_messages(messages.where(F.isnull("call_id")))
     linked = _tool_messages(messages.where(F.isnotnull("call_id")), links, _schemas(tools))
-    numbered = number_within_groups(plain.union(linked), ["conv_id"], {"position": ["place", "logged"]}, hot_rows)
+    order = {"position": ["place", "logged"]}
+    numbered = number_within_groups(plain.union(linked), ["conv_id"], order, hot_rows, same_keys=turns)
     return numbered.select("conv_id", "position", "turn", "role", "call_id", "message", "problems")
 
 

@@ -15,11 +15,16 @@ _OBJECT, _LIST = "map<string,variant>", "array<variant>"
 
 
 def _type_name(value: Column) -> Column:
-    text = F.to_json(value)
-    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first_character = F.create_map(*(F.lit(part) for pair in kinds.items() for part in pair))
-    number = F.when(text.try_cast("double") % 1 == 0, "integer").otherwise("number")
-    return F.coalesce(F.try_element_at(by_first_character, F.substring(text, 1, 1)), number)
+    scalar = F.schema_of_variant(value)
+    return (
+        F.when(F.try_variant_get(value, "$", _OBJECT).isNotNull(), "object")
+        .when(F.try_variant_get(value, "$", _LIST).isNotNull(), "array")
+        .when(scalar == "STRING", "string")
+        .when(scalar == "BOOLEAN", "boolean")
+        .when(scalar == "VOID", "null")
+        .when(F.try_variant_get(value, "$", "double") % 1 == 0, "integer")
+        .otherwise("number")
+    )
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
@@ -43,7 +48,7 @@ def _violations(node: Column) -> Column:
     number, string = value("double", "integer", "number"), value("string", "string")
     items, members = value(_LIST, "array"), F.map_keys(value(_OBJECT, "object"))
     broken = {
-        "not allowed": F.to_json(node.schema) == "false",
+        "not allowed": ~F.try_variant_get(node.schema, "$", "boolean"),
         "type": ~F.arrays_overlap(allowed, F.array(node.type, is_also)),
         "enum": ~F.array_contains(as_json(rule("enum", _LIST)), F.to_json(node.value)),
         "const": F.to_json(rule("const", "variant")) != F.to_json(node.value),
@@ -86,8 +91,15 @@ def _children(node: Column) -> Column:
     return F.filter(F.coalesce(members, items, F.array()), lambda child: child.schema.isNotNull())
 
 
+def parse_schema(text: Column | str) -> Column:
+    """A JSON Schema in the form that :func:`schema_errors` takes; null if the text is not JSON."""
+    parsed = F.try_parse_json(text)
+    # A schema is nested no deeper than it has objects.
+    return F.when(parsed.isNotNull(), F.struct(parsed.alias("root"), F.regexp_count(text, F.lit(r"\{")).alias("depth")))
+
+
 def schema_errors(value: Column, schema: Column) -> Column:
-    """The sorted violations of a variant ``value`` against a variant ``schema``, such as ``$.tags[2]: type``.
+    """The sorted violations of a variant ``value`` against a parsed ``schema``, such as ``$.tags[2]: type``.
 
     Checked, to any depth, are ``type``, ``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``,
     ``items``, ``uniqueItems``, and the limits on numbers, lengths and item counts. A null schema allows anything.
@@ -100,7 +112,6 @@ def schema_errors(value: Column, schema: Column) -> Column:
         found = F.flatten(F.transform(level.nodes, _violations))
         return state(F.flatten(F.transform(level.nodes, _children)), F.concat(level.errors, found))
 
-    # A schema is nested no deeper than it has objects.
-    levels = F.sequence(F.lit(0), F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{"))))
-    root = state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
+    levels = F.sequence(F.lit(0), F.zeroifnull(schema.depth))
+    root = state(F.array(_node(F.lit("$"), value, schema.root)), F.array().cast("array<string>"))
     return F.aggregate(levels, root, descend, lambda last: F.sort_array(last.errors))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm import jobs
 from tastegrid.llm.chat import format_messages, pack_conversations
-from tastegrid.llm.json_schema import schema_errors
+from tastegrid.llm.json_schema import parse_schema, schema_errors
 from tastegrid.sources.views import local_table
 from tests.support import plan_of, rows
 
@@ -56,7 +56,7 @@ def tools(spark):
 
 def test_schemas_are_checked_to_any_depth(spark):
     cases = local_table(spark, [map(json.dumps, case[:2]) for case in VALIDATIONS], "schema STRING, value STRING")
-    found = cases.repartition(1).select("*", schema_errors(F.parse_json("value"), F.parse_json("schema")))
+    found = cases.repartition(1).select("*", schema_errors(F.parse_json("value"), parse_schema("schema")))
     assert sorted(rows(found)) == sorted((json.dumps(s), json.dumps(v), errors) for s, v, errors in VALIDATIONS)
 
 
