@@ -20,7 +20,7 @@ from tastegrid.functions.ratings import verdict
 from tastegrid.models.alternation import factorise
 from tastegrid.models.factors import FactorModel
 from tastegrid.models.settings import AlsSettings
-from tastegrid.models.trials import Trials, for_each_penalty
+from tastegrid.models.trials import Trials
 from tastegrid.operators.indexing import encode_ids, id_dictionary
 from tastegrid.operators.matrix import (
     PAIR,
@@ -43,7 +43,7 @@ _MLLIB_BLOCKS = 10
 class Als(AlsSettings):
     """The factor model's predictor. See :class:`AlsSettings` for its parameters."""
 
-    penalty_name: ClassVar[str] = "reg_param"
+    may_vary: ClassVar[tuple[str, ...]] = ("rank", "reg_param")
 
     def fit(self, ratings: DataFrame, columns: RatingColumns = STANDARD_COLUMNS, mllib: bool = False) -> FactorModel:
         """Fit a model to the valid ratings and log how many rows are left out. Ids may be any 64-bit integers.
@@ -58,8 +58,8 @@ class Als(AlsSettings):
         if mllib:
             vectors = self._fit_by_mllib(valid_ratings(rows), n_ratings)
         else:
-            totals = rating_totals(valid_ratings(rows), *PAIR).withColumn("trial", F.lit(0))
-            (vectors,) = factorise(totals, [n_ratings], self, [self.reg_param], [self.iterations]).values()
+            totals = rating_totals(valid_ratings(rows), *PAIR).withColumn("trains", F.lit([True]))
+            (vectors,) = factorise(totals, n_ratings, 1, [self], [self.iterations]).values()
         users, movies = (one_side(vectors, side, "n_ratings", "features") for side in SIDES)
         return FactorModel(users, movies, self, n_ratings, movies.count(), total / n_ratings, left_out)
 
@@ -89,30 +89,31 @@ class Als(AlsSettings):
         """Read the newest model saved at ``path``."""
         return FactorModel.load(spark, path)
 
-    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
-        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``.
+    def predict_trials(self, trials: Trials, variants: Sequence[Als] = ()) -> DataFrame:
+        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``variant``.
 
         Each row also has the ``squared_lengths`` of its two vectors together, from which the loss follows.
         """
-        return self.predict_on_the_way(trials, [self.iterations], penalties)[self.iterations]
+        return self.predict_on_the_way(trials, [self.iterations], variants)[self.iterations]
 
     def predict_on_the_way(
-        self, trials: Trials, stops: Sequence[int], penalties: Sequence[float] = ()
+        self, trials: Trials, stops: Sequence[int], variants: Sequence[Als] = ()
     ) -> dict[int, DataFrame]:
         """What :meth:`predict_trials` gives after each number of iterations in ``stops``, all from one run."""
         if not any(trials.n_train):
             raise ValueError("there are no valid ratings to train on in any trial")
         if not stops or min(stops) < 1:
             raise ValueError(f"every stop must be at least 1, got {list(stops)}")
-        penalties = list(penalties) or [self.reg_param]
-        tests = for_each_penalty(trials.test(), penalties)
-        snapshots = factorise(trials.training_totals(), trials.n_train, self, penalties, stops)
-        return {stop: self._predict(tests, vectors) for stop, vectors in snapshots.items()}
+        variants = variants or [self]
+        widest = max(variants, key=lambda variant: variant.rank)
+        snapshots = factorise(trials.training_totals(), trials.n_rows, len(trials), variants, stops)
+        return {stop: widest._predict(trials.test(), vectors) for stop, vectors in snapshots.items()}
 
     def _predict(self, tests: DataFrame, vectors: DataFrame) -> DataFrame:
-        sides = [one_side(vectors, side, "trial", "penalty", F.col("features").alias(side[0])) for side in SIDES]
+        sides = [one_side(vectors, side, "trial", "variant", F.col("features").alias(side[0])) for side in SIDES]
         for own, n_vectors in zip(sides, row_counts(*sides), strict=True):
-            tests = tests.join(broadcast_if_small(own, n_vectors, self.vector_bytes), own.columns[:3])
+            keys = [name for name in own.columns if name in tests.columns]
+            tests = tests.join(broadcast_if_small(own, n_vectors, self.vector_bytes), keys)
         squared_lengths = dot("u", "u", self.rank) + dot("m", "m", self.rank)
         scored = tests.withColumns({"prediction": dot("u", "m", self.rank), "squared_lengths": squared_lengths})
         return scored.drop("u", "m")

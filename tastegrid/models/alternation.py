@@ -11,10 +11,12 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, permutations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ _RESULT = -1
 _MEMBERS_AT_ONCE = 4_096
 _MOST_MOVIE_BLOCKS = 4_096
 # Below this many ratings per block, another block costs more in messages than it saves in time.
-_FEWEST_BLOCK_ROWS = 60_000
+_FEWEST_BLOCK_ROWS = 125_000
 
 
 class _Side(NamedTuple):
@@ -73,23 +75,32 @@ class _Side(NamedTuple):
             yield members, systems.reshape(len(systems), -1).take(cells, axis=1)
 
 
-def _pack(ratings: pa.Table) -> pa.Table:
-    """One row that holds both sides of a block."""
-    n, weights, targets = columns(ratings, "n", "weight", "target")
-    levels, goals = np.unique(targets / weights, return_inverse=True)
-    goals, sides = goals.astype(np.min_scalar_type(len(levels))), []
-    for ids in columns(ratings, *PAIR):
-        distinct, members, lengths = np.unique(ids, return_inverse=True, return_counts=True)
-        order = np.argsort(lengths, kind="stable")
-        places = np.argsort(order).astype(np.min_scalar_type(len(order)))
-        sides.append((distinct[order], places[members], lengths[order]))
-    packed = []
-    for (ids, members, lengths), (_, partners, _) in zip(sides, reversed(sides), strict=True):
-        order, n_ratings = np.argsort(members), np.bincount(members, n).astype(np.int64)
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values, rarest first, how often each occurs, and the place of every value among them."""
+    encoded = pa.array(values).dictionary_encode()
+    counts = np.bincount(encoded.indices)
+    order = np.argsort(counts, kind="stable")
+    places = np.argsort(order).astype(np.min_scalar_type(len(order)))
+    return encoded.dictionary.to_numpy()[order], counts[order], places[encoded.indices]
+
+
+def _both_sides(ratings: pa.Table) -> list[tuple]:
+    user_ids, movie_ids, n, weights, targets = columns(ratings, *PAIR, "n", "weight", "target")
+    (levels, _, goals), sides = _coded(targets / weights), []
+    for (ids, lengths, members), (*_, partners) in permutations([_coded(user_ids), _coded(movie_ids)]):
+        order, n_ratings = np.argsort(members, kind="stable"), np.bincount(members, n).astype(np.int64)
         scaled = np.flatnonzero(weights[order] != 1)
         entries = partners[order], levels, goals[order], scaled, np.sqrt(weights[order[scaled]])
-        packed.append((ids, n_ratings, np.append(0, lengths.cumsum()), *entries))
-    return pa.table({"tile": ratings["tile"][:1], "block": [pickle.dumps(packed)]})
+        sides.append((ids, n_ratings, np.append(0, lengths.cumsum()), *entries))
+    return sides
+
+
+def _pack(ratings: pa.Table) -> pa.Table:
+    """One row per trial that has ratings in a block, with both sides of those ratings."""
+    trains = pc.list_flatten(ratings["trains"]).to_numpy().reshape(ratings.num_rows, -1)
+    trials, rows = np.flatnonzero(trains.any(axis=0)).astype(np.int32), ratings.drop_columns("trains")
+    blocks = [pickle.dumps(_both_sides(rows.filter(trains[:, trial]))) for trial in trials]
+    return pa.table({"trial": trials, "tile": pa.repeat(ratings["tile"][0], len(trials)), "block": blocks})
 
 
 def _chunks(n_members: int) -> list[slice]:
@@ -106,43 +117,44 @@ def _read(messages: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
         yield sender, pickle.loads(payload.as_buffer())
 
 
-def _vector_rows(side: str, model: int, ids: np.ndarray, n_ratings: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    constants = {"side": pa.repeat(side, len(ids)), "model": np.full(len(ids), model, np.int32)}
-    return pa.record_batch({**constants, "id": ids, "n_ratings": n_ratings, "features": as_vectors(vectors)})
+def _start_vectors(ids: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    own = scramble(scramble(ids.view(np.uint64)) + np.uint64(settings.seed % 2**64))
+    return scramble(own[:, None] + np.arange(settings.rank, dtype=np.uint64)) / 2.0**64
 
 
 @dataclass(frozen=True)
 class _Exchange:
-    """The work of the blocks. Model ``m`` has the tiles from ``m * n_blocks`` on, and the penalties go round."""
+    """The work of the blocks. Model ``m`` has the tiles from ``m * n_blocks`` on, and the trials go round."""
 
-    settings: AlsSettings
-    penalties: Sequence[float]
+    variants: Sequence[AlsSettings]
+    n_trials: int
     n_user_blocks: int
     n_movie_blocks: int
 
-    def _solve(self, model: int, sums: np.ndarray, n_ratings: np.ndarray, gram: np.ndarray) -> np.ndarray:
-        return solve_sums(sums, self.penalties[model % len(self.penalties)] * n_ratings, gram, self.settings)
-
-    def _start(self, ids: np.ndarray) -> np.ndarray:
-        own = scramble(scramble(ids.view(np.uint64)) + np.uint64(self.settings.seed % 2**64))
-        return scramble(own[:, None] + np.arange(self.settings.rank, dtype=np.uint64)) / 2.0**64
+    def vector_rows(self, side: str, model: int, ids: np.ndarray, n: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        """Rows of the result. Zeros fill each vector up to the highest rank of any variant."""
+        missing = max(variant.rank for variant in self.variants) - vectors.shape[1]
+        constants = {"side": pa.repeat(side, len(ids)), "model": np.full(len(ids), model, np.int32)}
+        features = as_vectors(np.pad(vectors, [(0, 0), (0, missing)]))
+        return pa.record_batch({**constants, "id": ids, "n_ratings": n, "features": features})
 
     def solve_users(self, block: pa.Table, replies: pa.Table | None, is_last: bool = False) -> pa.Table:
         """Solve a block's users, or start them if there are no replies. Return their movies' sums, or at last them."""
         spare_imports_from_collection()
         tile = block["tile"][0].as_py()
         model = tile // self.n_user_blocks
+        settings = self.variants[model // self.n_trials]
         users, movies = (_Side(*side) for side in pickle.loads(block["block"][0].as_buffer()))
         if replies is None:
-            vectors = self._start(users.ids)
+            vectors = _start_vectors(users.ids, settings)
         else:
-            vectors, known, gram = *(np.empty((len(side.ids), self.settings.rank)) for side in (users, movies)), 0
+            vectors, known, gram = *(np.empty((len(side.ids), settings.rank)) for side in (users, movies)), 0
             for _, (places, some_vectors, some_gram) in _read(replies):
                 known[places], gram = some_vectors, gram + some_gram
             for part, sums in users.sums(known):
-                vectors[part] = self._solve(model, sums, users.n_ratings[part], gram)
+                vectors[part] = solve_sums(sums, users.n_ratings[part], gram, settings)
         if is_last:
-            return pa.table(_vector_rows("user", model, users.ids, users.n_ratings, vectors))
+            return pa.table(self.vector_rows("user", model, users.ids, users.n_ratings, vectors))
 
         # Sums travel in single precision, like the stored vectors, and are formed and added up in double.
         sums, gram = np.vstack([some.astype(np.float32) for _, some in movies.sums(vectors)]), vectors.T @ vectors
@@ -152,24 +164,23 @@ class _Exchange:
         payloads = [(own, movies.ids[own], movies.n_ratings[own], sums[own], gram) for own in shares]
         return pa.table(_send(tile, dict(enumerate(payloads, model * self.n_movie_blocks))))
 
-    def solve_movies(self, batches: Iterable[pa.RecordBatch], hands_in: bool) -> Iterator[pa.RecordBatch]:
+    def solve_movies(self, tile: int, batches: Iterable[pa.RecordBatch], hands_in: bool) -> Iterator[pa.RecordBatch]:
         """Add up a movie block's messages as they arrive, solve its movies, and return to each sender its own."""
+        model = tile // self.n_movie_blocks
+        settings = self.variants[model // self.n_trials]
         ids, n_ratings = np.zeros((2, 0), np.int64)
-        sums, gram, requests = np.zeros((0, len(sum_layout(self.settings.rank)[0]))), 0, {}
-        for batch in batches:
-            tile = batch["tile"][0].as_py()
-            for sender, (places, some_ids, some_ratings, some_sums, some_gram) in _read(batch):
-                if len(new := np.setdiff1d(some_ids, ids, assume_unique=True)):
-                    at = np.searchsorted(ids, new)
-                    ids = np.insert(ids, at, new)
-                    n_ratings, sums = np.insert(n_ratings, at, 0), np.insert(sums, at, 0, axis=0)
-                own = np.searchsorted(ids, some_ids)
-                n_ratings[own] += some_ratings
-                sums[own] += some_sums
-                gram, requests[sender] = gram + some_gram, (places, some_ids)
-        model, vectors = tile // self.n_movie_blocks, np.empty((len(ids), self.settings.rank))
+        sums, gram, requests = np.zeros((0, len(sum_layout(settings.rank)[0]))), 0, {}
+        for sender, (places, some_ids, some_ratings, some_sums, some_gram) in chain.from_iterable(map(_read, batches)):
+            if len(new := np.setdiff1d(some_ids, ids, assume_unique=True)):
+                at = np.searchsorted(ids, new)
+                ids, n_ratings, sums = np.insert(ids, at, new), np.insert(n_ratings, at, 0), np.insert(sums, at, 0, 0)
+            own = np.searchsorted(ids, some_ids)
+            n_ratings[own] += some_ratings
+            sums[own] += some_sums
+            gram, requests[sender] = gram + some_gram, (places, some_ids)
+        vectors = np.empty((len(ids), settings.rank))
         for part in _chunks(len(ids)):
-            vectors[part] = self._solve(model, sums[part], n_ratings[part], gram)
+            vectors[part] = solve_sums(sums[part], n_ratings[part], gram, settings)
         gram = vectors.T @ vectors
         for sender, (places, some_ids) in requests.items():
             yield _send(tile, {sender: (places, vectors[np.searchsorted(ids, some_ids)], gram)})
@@ -179,7 +190,8 @@ class _Exchange:
 
 def _movie_step(exchange: _Exchange, sums: GroupedData, hands_in: bool) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return exchange.solve_movies(batches, hands_in)
+        first = next(batches)
+        return exchange.solve_movies(first["tile"][0].as_py(), chain([first], batches), hands_in)
 
     return sums.applyInArrow(solve, _MESSAGES)
 
@@ -191,37 +203,40 @@ def _user_step(exchange: _Exchange, blocks: GroupedData, replies: GroupedData, i
     return blocks.cogroup(replies).applyInArrow(solve, _VECTORS if is_last else _MESSAGES)
 
 
-def _movie_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_vector_rows("movie", *result) for batch in batches for _, result in _read(batch))
+def _movie_vectors(exchange: _Exchange, replies: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (exchange.vector_rows("movie", *result) for batch in batches for _, result in _read(batch))
+
+    return replies.where(F.col("tile") == _RESULT).mapInArrow(unpack, _VECTORS)
 
 
 def factorise(
-    totals: DataFrame, sizes: Sequence[int], settings: AlsSettings, penalties: Sequence[float], stops: Sequence[int]
+    totals: DataFrame, n_ratings: int, n_trials: int, variants: Sequence[AlsSettings], stops: Sequence[int]
 ) -> dict[int, DataFrame]:
-    """``(trial, penalty, side, id, n_ratings, features)`` after each number of iterations in ``stops``.
+    """``(trial, variant, side, id, n_ratings, features)`` after each number of iterations in ``stops``.
 
-    One model is fitted per trial and penalty, all in the same Spark stages. A row of ``totals (trial, user_id,
-    movie_id, n, total)`` stands for ``n`` ratings that add up to ``total``, and trial ``t`` has ``sizes[t]`` ratings.
+    One model is fitted per trial and variant, all in the same Spark stages. Variants may differ in rank and penalty.
+    A row of ``totals (user_id, movie_id, trains, n, total)`` stands for ``n`` of the ``n_ratings``, which add up to
+    ``total``, and ``trains`` says for each trial whether it trains on them.
     """
-    spark, n_models = totals.sparkSession, len(sizes) * len(penalties)
-    busy = min(blocks_for(spark.sparkContext.defaultParallelism, n_models), blocks_for(max(sizes), _FEWEST_BLOCK_ROWS))
-    n_blocks = settings.user_blocks or max(busy, blocks_for(max(sizes), settings.block_rows))
+    spark, settings, n_models = totals.sparkSession, variants[0], n_trials * len(variants)
+    busy = min(blocks_for(spark.sparkContext.defaultParallelism, n_models), blocks_for(n_ratings, _FEWEST_BLOCK_ROWS))
+    n_blocks = settings.user_blocks or max(busy, blocks_for(n_ratings, settings.block_rows))
     n_movie_blocks = settings.movie_blocks or min(n_blocks, _MOST_MOVIE_BLOCKS)
-    exchange = _Exchange(settings.bare(), penalties, n_blocks, n_movie_blocks)
-    n_tasks = min(n_models * n_blocks, tasks_for(spark, sum(sizes) * len(penalties), settings.block_rows))
+    exchange = _Exchange([variant.bare() for variant in variants], n_trials, n_blocks, n_movie_blocks)
+    n_tasks = min(n_models * n_blocks, tasks_for(spark, n_ratings * n_models, settings.block_rows))
 
     def by_tile(df: DataFrame) -> GroupedData:
         return df.repartitionById(n_tasks, "tile").groupBy("tile")
 
-    tile = (F.col("trial") * n_blocks + hash_bucket("user_id", n_blocks)).alias("tile")
     factors = [factor.cast("float") for factor in weight_and_target(settings)]
-    packed = by_tile(totals.select(tile, *PAIR, "n", *factors)).applyInArrow(_pack, "tile INT, block BINARY")
-    first = F.floor(F.col("tile") / n_blocks).cast("int") * len(penalties) * n_blocks + F.col("tile") % n_blocks
-    each_penalty = F.explode(F.array(*(first + place * n_blocks for place in range(len(penalties)))))
-    copies = checkpoint(packed).withColumn("tile", each_penalty).repartitionById(n_tasks, "tile")
+    entries = totals.select(hash_bucket("user_id", n_blocks).alias("tile"), *PAIR, "trains", "n", *factors)
+    packed = checkpoint(by_tile(entries).applyInArrow(_pack, "trial INT, tile INT, block BINARY"))
+    tiles = [(variant * n_trials + F.col("trial")) * n_blocks + F.col("tile") for variant in range(len(variants))]
+    copies = packed.select(F.explode(F.array(*tiles)).alias("tile"), "block").repartitionById(n_tasks, "tile")
 
-    trial = F.floor(F.col("model") / len(penalties)).cast("int").alias("trial")
-    penalty = F.lit([float(value) for value in penalties])[F.col("model") % len(penalties)].alias("penalty")
+    trial = (F.col("model") % n_trials).alias("trial")
+    variant = F.floor(F.col("model") / n_trials).cast("int").alias("variant")
     snapshots = {}
     level = getattr(StorageLevel, settings.storage_level)
     with cached(copies, StorageLevel(level.useDisk, level.useMemory, False, True, level.replication)):
@@ -234,7 +249,6 @@ def factorise(
             to_users = by_tile(replies.where(F.col("tile") != _RESULT))
             sums = _user_step(exchange, blocks, to_users, is_last=False)
             if iteration in stops:
-                movies = replies.where(F.col("tile") == _RESULT).mapInArrow(_movie_vectors, _VECTORS)
-                vectors = _user_step(exchange, blocks, to_users, is_last=True).union(movies)
-                snapshots[iteration] = scratch_table(vectors.select(trial, penalty, "*").drop("model"))
+                vectors = _user_step(exchange, blocks, to_users, is_last=True).union(_movie_vectors(exchange, replies))
+                snapshots[iteration] = scratch_table(vectors.select(trial, variant, "*").drop("model"))
     return snapshots

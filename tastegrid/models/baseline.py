@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.models.storage import SavedModel, save_model
-from tastegrid.models.trials import Trials, for_each_penalty
+from tastegrid.models.trials import Trials, for_each_variant
 from tastegrid.operators.matrix import PAIR, SIDES, both_sides, by_side, one_side, rating_totals, valid_ratings
 from tastegrid.operators.quality import require_rating_columns
 from tastegrid.operators.sizing import broadcast_if_small, tasks_for
@@ -54,7 +54,7 @@ class BaselineModel:
 class Baseline:
     """An offset is the summed deviation from the mean over ``n + damping``, so few ratings move it little."""
 
-    penalty_name: ClassVar[str] = "damping"
+    may_vary: ClassVar[tuple[str, ...]] = ("damping",)
 
     damping: float = DAMPING
 
@@ -78,17 +78,19 @@ class Baseline:
         description = saved.description(_KIND)
         return BaselineModel(saved.table("offsets").read(), **description)
 
-    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
-        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``."""
-        training = by_side(trials.training_totals(), "trial", "n", "total").groupBy("trial", "side", "id")
+    def predict_trials(self, trials: Trials, variants: Sequence[Baseline] = ()) -> DataFrame:
+        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``variant``."""
+        stacked = trials.training_totals().select("*", F.posexplode("trains").alias("trial", "used")).where("used")
+        training = by_side(stacked, "trial", "n", "total").groupBy("trial", "side", "id")
         totals = checkpoint(training.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
         tests = trials.test()
         for side in SIDES:
             own_totals = one_side(totals, side, "trial", F.struct("n", "total").alias(side))
             tests = tests.join(own_totals, [f"{side}_id", "trial"])
-        mean, damping = trials.train_mean(), F.col("penalty")
+        variants = variants or [self]
+        mean, damping = trials.train_mean(), F.lit([float(variant.damping) for variant in variants])[F.col("variant")]
         prediction = mean + _offset(F.col("user"), mean, damping) + _offset(F.col("movie"), mean, damping)
-        return for_each_penalty(tests, penalties or [self.damping]).withColumn("prediction", prediction)
+        return for_each_variant(tests, variants).withColumn("prediction", prediction)
 
 
 def alternating_offsets(ratings: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:

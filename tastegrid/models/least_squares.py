@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tastegrid.models.settings import AlsSettings
 from tastegrid.operators.batches import as_matrix, as_vectors
 
+# As a share of the trace, this outweighs the rounding of single-precision sums, however small the penalty.
+_LEAST_RIDGE = 2e-7
 _SIGN_TOLERANCE = 1e-10
 _BOLD_EXCHANGES = 5
 
@@ -62,15 +64,15 @@ def _solve_nonnegative(systems: np.ndarray) -> np.ndarray:
     return solutions
 
 
-def solve_sums(sums: np.ndarray, ridges: np.ndarray, gram: np.ndarray, settings: AlsSettings) -> np.ndarray:
-    """One vector per row of ``sums``, with ``ridges`` as the penalties on their squared lengths.
+def solve_sums(sums: np.ndarray, n_ratings: np.ndarray, gram: np.ndarray, settings: AlsSettings) -> np.ndarray:
+    """One vector per row of ``sums``, each of which covers so many ``n_ratings``.
 
     ``gram`` is the sum of the outer products of all the other side's vectors, which the implicit loss needs.
     """
     rank, diagonal = settings.rank, np.arange(settings.rank)
     systems = np.zeros((rank + 1, rank, len(sums)))
     systems[sum_layout(rank)] = sums.T
-    systems[diagonal, diagonal] += ridges
+    systems[diagonal, diagonal] += np.maximum(settings.reg_param * n_ratings, _LEAST_RIDGE * systems.trace())
     if settings.implicit:
         systems[:rank] += np.tril(gram)[..., None]
     return (_solve_nonnegative if settings.nonnegative else _cholesky_solve)(systems).T
@@ -97,7 +99,7 @@ def solve_vectors(ratings: DataFrame, fixed: DataFrame, key: str, settings: AlsS
 
     @F.arrow_udf("array<float>")
     def solve(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        return as_vectors(solve_sums(as_matrix(sums), settings.reg_param * n_ratings.to_numpy(), gram, settings))
+        return as_vectors(solve_sums(as_matrix(sums), n_ratings.to_numpy(), gram, settings))
 
     weight, target = weight_and_target(settings)
     rows = [*(weight * component for component in vector), target]

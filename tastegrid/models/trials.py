@@ -32,6 +32,7 @@ class Trials:
 
     Attributes:
         rows: The ratings, with any further columns that the trials' conditions use.
+        n_rows: Their number.
         n_train: The number of training rows of each trial.
         train_means: The mean training rating of each trial; None without training rows.
     """
@@ -39,33 +40,30 @@ class Trials:
     def __init__(self, rows: DataFrame, trials: Sequence[Trial]) -> None:
         self.rows, self.trials = checkpoint(rows), list(trials)
         trained = [F.when(trial.trains, F.col("rating")) for trial in trials]
-        totals = self.rows.agg(F.array(*map(F.count, trained)), F.array(*map(F.avg, trained)))
-        self.n_train, self.train_means = totals.first()
+        totals = self.rows.agg(F.count("*"), F.array(*map(F.count, trained)), F.array(*map(F.avg, trained)))
+        self.n_rows, self.n_train, self.train_means = totals.first()
 
     def __len__(self) -> int:
         return len(self.trials)
 
     def training_totals(self) -> DataFrame:
-        """``(trial, user_id, movie_id, n, total)``: the number and sum of each pair's ratings in each training set."""
-        marked = self.rows.withColumn("trials", self._members([trial.trains for trial in self.trials]))
-        return rating_totals(marked, *PAIR, "trials").select(F.explode("trials").alias("trial"), *PAIR, "n", "total")
+        """``(user_id, movie_id, trains, n, total)``: ratings counted and summed, and for each trial if it uses them."""
+        trains = F.array(*(trial.trains.eqNullSafe(True) for trial in self.trials))
+        return rating_totals(self.rows.withColumn("trains", trains), *PAIR, "trains").where("array_max(trains)")
 
     def test(self) -> DataFrame:
         """Each row once per ``trial`` that tests on it."""
-        return self.rows.withColumn("trial", F.explode(self._members([trial.tests for trial in self.trials])))
+        testing = F.array(*(F.when(trial.tests, number) for number, trial in enumerate(self.trials)))
+        return self.rows.withColumn("trial", F.explode(testing)).where(F.col("trial").isNotNull())
 
     def train_mean(self) -> Column:
         """The mean training rating of the row's ``trial``."""
         return F.array(*(F.lit(mean).cast("double") for mean in self.train_means))[F.col("trial")]
 
-    @staticmethod
-    def _members(conditions: Sequence[Column]) -> Column:
-        return F.array_compact(F.array(*(F.when(condition, number) for number, condition in enumerate(conditions))))
 
-
-def for_each_penalty(df: DataFrame, penalties: Sequence[float]) -> DataFrame:
-    """Each row once per ``penalty``."""
-    return df.withColumn("penalty", F.explode(F.lit([float(penalty) for penalty in penalties])))
+def for_each_variant(df: DataFrame, variants: Sequence[Predictor]) -> DataFrame:
+    """Each row once per ``variant``, which is numbered from 0."""
+    return df.withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
 
 
 class Model(Protocol):
@@ -84,10 +82,10 @@ class Model(Protocol):
 class Predictor(Protocol):
     """A way to predict ratings, given as a frozen dataclass of its parameters.
 
-    ``penalty_name`` names the parameter that holds overfitting in check. Several values of it can share one fit.
+    Variants that differ only in the parameters that ``may_vary`` can share one fit.
     """
 
-    penalty_name: ClassVar[str]
+    may_vary: ClassVar[tuple[str, ...]]
 
     def fit(self, ratings: DataFrame) -> Model:
         """Learn from the valid rows of ``ratings``."""
@@ -95,8 +93,8 @@ class Predictor(Protocol):
     def load(self, spark: SparkSession, path: str) -> Model:
         """Read the newest model saved at ``path``."""
 
-    def predict_trials(self, trials: Trials, penalties: Sequence[float] = ()) -> DataFrame:
-        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``penalty``.
+    def predict_trials(self, trials: Trials, variants: Sequence[Self] = ()) -> DataFrame:
+        """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``variant``.
 
-        Without ``penalties``, the predictor's own is used.
+        Without ``variants``, the predictor itself is the only one.
         """

@@ -110,12 +110,12 @@ def holdout_evaluation(
     )
 
 
-def trial_errors(trials: Trials, predictor: Predictor, metric: str, penalties: Sequence[float] = ()) -> DataFrame:
-    """Per ``trial`` and ``penalty`` that scored any test row: ``n_scored``, and the metric of mean and model."""
+def trial_errors(trials: Trials, predictor: Predictor, metric: str, variants: Sequence[Predictor] = ()) -> DataFrame:
+    """Per ``trial`` and ``variant`` that scored any test row: ``n_scored``, and the metric of mean and model."""
     measure = metric_named(metric)
     return (
-        predictor.predict_trials(trials, penalties)
-        .groupBy("trial", "penalty")
+        predictor.predict_trials(trials, variants)
+        .groupBy("trial", "variant")
         .agg(
             F.count("*").alias("n_scored"),
             measure.of(trials.train_mean()).alias(f"baseline_{measure.name}"),
@@ -136,7 +136,7 @@ def evaluate_trials(trials: Trials, predictor: Predictor, metric: str = "rmse")
         ", ".join(["trial INT", *(f"{name} BIGINT" for name in [*names, "n_train"])]),
     )
     errors = described.join(trial_errors(trials, predictor, metric), "trial", "left")
-    return errors.fillna(0, ["n_scored"]).drop("trial", "penalty")
+    return errors.fillna(0, ["n_scored"]).drop("trial", "variant")
 
 
 def _with_mean(errors: DataFrame, metric: str) -> DataFrame:

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the join partition of a blockbuster or a shared account even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without two sorts, where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative jobs repeat more distinct pieces of generated code than the default of 100 can remember.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

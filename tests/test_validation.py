@@ -97,9 +97,10 @@ def test_the_loss_never_rises(spark, odd_dir):
 
 def test_a_fold_scores_the_same_alone_and_among_others(ratings):
     together = validation.fold_trials(valid_ratings(ratings), [3], seed=1)
-    stacked = validation.trial_errors(together, Als(user_blocks=2), "rmse", penalties=[0.05, 0.1, 0.5])
+    variants = [Als(rank=1, user_blocks=2), Als(reg_param=0.05, user_blocks=2), Als(rank=12, user_blocks=2)]
+    stacked = validation.trial_errors(together, variants[0], "rmse", variants)
     alone = validation.trial_errors(Trials(together.rows, together.trials[2:]), Als(reg_param=0.05), "rmse")
-    assert stacked.where("trial = 2 AND penalty = 0.05").first().rmse == pytest.approx(alone.first().rmse, abs=1e-6)
+    assert stacked.where("trial = 2 AND variant = 1").first().rmse == pytest.approx(alone.first().rmse, abs=1e-6)
 
 
 def test_models_fitted_side_by_side_reach_their_own_optimum(spark):
@@ -107,10 +108,10 @@ def test_models_fitted_side_by_side_reach_their_own_optimum(spark):
     cells = [(user, movie, rating) for user in range(5) for movie in range(4) for rating in (2.0, 3.0)]
     ratings = local_table(spark, cells, "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
     trials = Trials(ratings, [Trial({}, F.col("rating") == rating, F.lit(True)) for rating in (2, 4, 3)])
-    predicted = Als(rank=2).predict_trials(trials, penalties=[1, 1.5]).collect()
+    predicted = Als().predict_trials(trials, [Als(rank=2, reg_param=1), Als(rank=3, reg_param=1.5)]).collect()
     assert len(predicted) == 4 * len(cells)
     for row in predicted:
-        assert row.prediction == pytest.approx((2, 4, 3)[row.trial] - row.penalty, abs=1e-3)
+        assert row.prediction == pytest.approx((2, 4, 3)[row.trial] - (1, 1.5)[row.variant], abs=1e-3)
         assert row.squared_lengths == pytest.approx(2 * row.prediction, abs=1e-2)
 
 
