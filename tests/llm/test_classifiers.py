@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm import jobs
 from tastegrid.llm.examples import labelled_texts
+from tastegrid.llm.model_files import load_classifier, save_classifier
 from tastegrid.llm.quality_classifier import Booster, fit_quality
 from tastegrid.llm.text_statistics import document_statistics
 from tastegrid.llm.toxicity import Ftrl, drop_toxic, fit_toxicity
@@ -81,6 +82,16 @@ def test_without_usable_labels_no_text_is_rejected(spark, fit, label, score):
     assert scores(spark, model, [None, "a"]) == pytest.approx([score, score])
 
 
+@pytest.mark.parametrize("n_labels", [0, 200])
+@pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, fit, n_labels):
+    texts = [prose(20, number) + " BLORG!!" * (number % 2) for number in range(200)]
+    model = fit(documents(spark, texts), labels_of(spark, [0, 1] * (n_labels // 2), "mark"), "mark")
+    save_classifier(spark, model, f"{tmp_path}/model.json")
+    loaded = load_classifier(spark, f"{tmp_path}/model.json")
+    assert list(scores(spark, loaded, texts)) == list(scores(spark, model, texts))
+
+
 def test_the_training_sample_is_bounded_and_counts_copies_once(spark):
     docs, labels = documents(spark, ["copy", "copy", *map(str, range(998))]), labels_of(spark, [0, 1] * 500)
     assert ("copy", 0.5) in rows(labelled_texts(docs, labels.union(labels), "toxic", 1000))
