@@ -84,8 +84,8 @@ def catalogue_hit_rates(
     established = test.where(is_liked()).join(eligible_users(training), "user_id", "left_semi")
     liked = checkpoint(established.join(movies, "movie_id", "left_semi"))
 
-    def judge(name: str, als: Als) -> DataFrame:
+    def hits_of(name: str, als: Als) -> DataFrame:
         lists = recommend_unseen(als.fit(training), training, movies, n, users=liked.select("user_id").distinct())
         return list_hits(lists, liked).select(F.lit(name).alias("model"), "*")
 
-    return union_all(judge(name, als) for name, als in contenders.items())
+    return union_all(hits_of(name, als) for name, als in contenders.items())
