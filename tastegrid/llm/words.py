@@ -30,9 +30,10 @@ def extend(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ``(owner, value)`` pairs in ascending order, and how often each occurs. Values have 40 bits."""
-    pairs, counts = np.unique(owners.astype(np.int64) << 40 | values.astype(np.int64), return_counts=True)
-    return pairs >> 40, pairs & (2**40 - 1), counts
+    """The distinct ``(owner, value)`` pairs in ascending order, and how often each occurs. A pair has 63 bits."""
+    bits = int(values.max(initial=0)).bit_length()
+    pairs, counts = np.unique(owners.astype(np.int64) << bits | values.astype(np.int64), return_counts=True)
+    return pairs >> bits, pairs & (2**bits - 1), counts
 
 
 class Words:
