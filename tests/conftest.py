@@ -11,15 +11,10 @@ from tests import odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[4]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, to catch results that depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Thousands of tiny jobs run fastest with few threads, the quick compiler and small memory pages.
-        "spark.driver.extraJavaOptions": (
-            "-XX:ActiveProcessorCount=3 -XX:+UseSerialGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
-        "spark.buffer.pageSize": "1m",
     }
     session = local_session(memory="4g", settings=settings)
     session.sparkContext.setLogLevel("ERROR")
