@@ -1,7 +1,8 @@
 """Toxicity by logistic regression on hashed word n-grams and skip-grams, trained with FTRL-Proximal.
 
 The update is that of McMahan et al., "Ad click prediction: a view from the trenches", 2013. Tasks run it side by
-side on shards of bounded size, and their sparse weights are averaged.
+side on shards of bounded size, and their sparse weights are averaged. Features are first scaled by how unevenly they
+occur in the two classes (Wang and Manning, "Baselines and bigrams", 2012), so that few labels teach a rare insult.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tastegrid.functions.hashing import hash_bucket
 from tastegrid.llm.examples import labelled_texts
 from tastegrid.llm.logistic import log_odds, sigmoid
 from tastegrid.llm.texts import map_texts, slices
-from tastegrid.llm.words import Words, count_pairs, folded, word_pairs
+from tastegrid.llm.words import HashSet, Words, count_pairs, folded, word_pairs
 from tastegrid.operators.batches import columns
 from tastegrid.operators.sizing import blocks_for
 from tastegrid.operators.tiles import map_tiles
@@ -28,55 +29,100 @@ from tastegrid.workspace import scratch_table
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 100_000
+MAX_WEIGHTS = 2**21
 SHARD_BYTES = 48 * 2**20
+# A longer text is scored by its worst passage, so that no amount of harmless text can hide abuse.
+PASSAGE_WORDS = 2_000
 
-# Bigrams, and pairs that skip one or two words. Each kind has hash buckets of its own, so that the many rare pairs
-# do not blur the weights of single words.
+# Words count whole and by their stem, which carries what is learnt over to other forms of a word.
+STEM_CHARACTERS = 5
+# Bigrams, and pairs that skip one or two words.
 PAIR_DISTANCES = (1, 2, 3)
-HASH_BITS = 20
-N_FEATURES = (1 + len(PAIR_DISTANCES)) << HASH_BITS
-
-_BIAS = N_FEATURES
-_PAIR_VALUE = 0.5
-# A word's value falls with the root of the text's length: it is 1 at the first length, and the second is added to all.
-_UNIT_WORDS, _SMOOTHING_WORDS = 100, 60
+# The values of words, stems and pairs.
+_KIND_VALUES = np.array([1, 1, *(0.5 for _ in PAIR_DISTANCES)])
+
+# A feature is its kind and this many bits of its hash: enough that harmless words do not pass for insults.
+HASH_BITS = 40
+_BIAS = len(_KIND_VALUES) << HASH_BITS
+# The rates in the two classes are counted in a table of fixed size, without this many low bits.
+_UNCOUNTED_BITS = 20
+# A value grows with the root of the feature's count per so many words, after the second number is added to all lengths.
+_UNIT_WORDS, _SMOOTHING_WORDS = 160, 60
 # The share of toxic texts that is assumed before any label is seen.
 _PRIOR = 0.1
 
+# A label, and the features of its text with their values.
+_Example = tuple[float, np.ndarray, np.ndarray]
+
+
+def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a feature, and the word at which it ends."""
+    hashes, everywhere = words.hashes(), np.arange(len(words.owners))
+    kinds = [(hashes, everywhere), words.stems(STEM_CHARACTERS)]
+    n_before = everywhere - words.firsts[words.owners]
+    for distance in PAIR_DISTANCES:
+        kinds.append((word_pairs(hashes, words.owners, distance)[0], np.flatnonzero(n_before >= distance)))
+    features = [(grams >> np.uint64(64 - HASH_BITS)) + (kind << HASH_BITS) for kind, (grams, _) in enumerate(kinds)]
+    return np.concatenate(features).view(np.int64), np.concatenate([ends for _, ends in kinds])
+
+
+def _matrix(row_of_word: np.ndarray, features: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Occurrences as a sparse matrix ``(row, feature, value)``, in order. A row is a text or a passage."""
+    rows, features, counts = count_pairs(row_of_word[ends], features)
+    per_count = _UNIT_WORDS / (np.bincount(row_of_word) + _SMOOTHING_WORDS)
+    return rows, features, (np.sqrt(counts * per_count[rows]) * _KIND_VALUES[features >> HASH_BITS]).astype(np.float32)
+
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of texts by features as ``(text, feature, value)``, in order. Repeats count once."""
-    words = Words(texts)
-    hashes = words.hashes()
-    kinds = [(hashes, words.owners), *(word_pairs(hashes, words.owners, distance) for distance in PAIR_DISTANCES)]
-    buckets = [(grams >> np.uint64(64 - HASH_BITS)) + (kind << HASH_BITS) for kind, (grams, _) in enumerate(kinds)]
-    owners, features, _ = count_pairs(np.concatenate([owners for _, owners in kinds]), np.concatenate(buckets))
-    scale = np.sqrt((_UNIT_WORDS + _SMOOTHING_WORDS) / (words.counts + _SMOOTHING_WORDS))
-    return owners, features, (scale[owners] * np.where(features >> HASH_BITS, _PAIR_VALUE, 1)).astype(np.float32)
+def _examples(shard: pa.Table) -> Iterator[_Example]:
+    """The rows of ``shard (text, label, size, draw)`` in the order of their draws."""
+    labels, sizes, draws = columns(shard, "label", "size", "draw")
+    texts, order = shard["text"], np.argsort(draws)
+    for chosen in (order[part] for part in slices(sizes[order])):
+        words = Words(pa.array([texts[row].as_py() for row in chosen]))
+        rows, features, values = _matrix(words.owners, *_grams(words))
+        bounds = np.searchsorted(rows, np.arange(len(chosen) + 1))
+        for label, (start, end) in zip(labels[chosen], pairwise(bounds), strict=True):
+            yield label, features[start:end], values[start:end]
+
+
+def _scaled(examples: Iterator[_Example], scales: np.ndarray) -> tuple[np.ndarray, list[_Example]]:
+    """The features whose scale is not zero, and the examples with places in that list and scaled values."""
+    scaled = []
+    for label, features, values in examples:
+        inputs = values * scales[features >> _UNCOUNTED_BITS]
+        scaled.append((label, features[inputs > 0], inputs[inputs > 0]))
+    candidates = np.unique(np.concatenate([features for _, features, _ in scaled]))
+    return candidates, [(label, np.searchsorted(candidates, features), inputs) for label, features, inputs in scaled]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-zero ``weights`` by feature. They number a few hundred as a rule and never more than ``N_FEATURES``."""
+    """The non-zero ``weights`` of ascending ``features``: a few hundred as a rule, and at most ``MAX_WEIGHTS``."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
     @cached_property
-    def _dense(self) -> np.ndarray:
-        dense = np.zeros(N_FEATURES, np.float32)
-        dense[self.features] = self.weights
-        return dense
+    def _known(self) -> HashSet:
+        return HashSet.of(self.features)
 
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
-        owners, features, values = _features(texts)
-        return sigmoid(self.bias + np.bincount(owners, self._dense[features] * values, len(texts)))
+        words = Words(texts)
+        n_passages = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
+        firsts, owners = np.cumsum(n_passages) - n_passages, words.owners
+        within = (np.arange(len(owners)) - words.firsts[owners]) * n_passages[owners] // words.counts[owners]
+        grams, ends = _grams(words)
+        weighted, _ = self._known.find(grams)
+        passages, features, values = _matrix(firsts[owners] + within, grams[weighted], ends[weighted])
+        terms = self.weights[np.searchsorted(self.features, features)] * values
+        evidence = np.bincount(passages, terms, n_passages.sum())
+        return sigmoid(self.bias + np.maximum.reduceat(evidence, firsts))
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. One without words gets that of the bias alone.
+        """The probability that a text's worst passage is toxic. A text without words gets that of the bias alone.
 
-        Spark broadcasts the sparse weights with the task, and each task spreads them into a lookup table.
+        Spark broadcasts the sparse weights with the task, which counts only the features that have one.
         """
         return map_texts(self._probabilities, "DOUBLE", folded(text))
 
@@ -85,39 +131,55 @@ class ToxicityModel:
 class Ftrl:
     """A feature learns at the rate ``alpha / (beta + root of its summed squared gradients)``.
 
-    Its weight stays at exactly zero until its summed gradients exceed ``l1``.
+    Its weight stays at exactly zero until its summed gradients exceed ``l1``. Its scale is estimated as if it had
+    occurred ``smoothing`` more times without favouring either class.
     """
 
     alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 3.0
     l2: float = 0.0
     epochs: int = 6
+    smoothing: float = 8.0
 
     def _weights(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return np.sign(-pull) * np.maximum(np.abs(pull) - self.l1, 0) / ((self.beta + norm) / self.alpha + self.l2)
 
+    def _scales(self, examples: Iterator[_Example]) -> np.ndarray:
+        """Half the absolute log-ratio of the rates in the two classes, by a feature's leading bits.
+
+        It is zero where all gradients together could not exceed ``l1``. That holds for most features, and leaving
+        them out changes no weight.
+        """
+        toxic, clean, mass = np.zeros((3, _BIAS >> _UNCOUNTED_BITS), np.float32)
+        for label, features, values in examples:
+            counters = features >> _UNCOUNTED_BITS
+            toxic[counters] += label
+            clean[counters] += 1 - label
+            np.add.at(mass, counters, values)
+        n_toxic, n_clean = (float(counts.sum()) + 1 for counts in (toxic, clean))
+        share = n_toxic / (n_toxic + n_clean)
+        scales = np.abs(np.log((toxic / share + self.smoothing) / (clean / (1 - share) + self.smoothing))) / 2
+        return scales * (self.epochs * scales * mass > self.l1)
+
     def train_shard(self, examples: pa.Table) -> Iterator[list[np.ndarray]]:
         """The features and non-zero weights that ``examples (text, label, size, draw)`` teach, then the bias."""
-        labels, sizes, draws = columns(examples, "label", "size", "draw")
-        texts, order = examples["text"], np.argsort(draws)
-        pull, norm = np.zeros((2, N_FEATURES), np.float32)
+        scales = self._scales(_examples(examples))
+        candidates, scaled = _scaled(_examples(examples), scales)
+        pull, norm = np.zeros((2, len(candidates)), np.float32)
         bias, bias_squares = log_odds(_PRIOR), 0.0
-        for chosen in self.epochs * [order[part] for part in slices(sizes[order])]:
-            owners, features, values = _features(pa.array([texts[row].as_py() for row in chosen]))
-            bounds = np.searchsorted(owners, np.arange(len(chosen) + 1))
-            for label, (start, end) in zip(labels[chosen], pairwise(bounds), strict=True):
-                active, inputs = features[start:end], values[start:end]
-                old_pull, old_norm = pull[active], norm[active]
-                weights = self._weights(old_pull, old_norm)
-                error = float(sigmoid(bias + weights @ inputs) - label)
-                gradient = error * inputs
-                norm[active] = new_norm = np.sqrt(old_norm**2 + gradient**2)
-                pull[active] = old_pull + gradient - (new_norm - old_norm) / self.alpha * weights
-                bias_squares += error**2
-                bias -= self.alpha * error / (self.beta + bias_squares**0.5)
+        for label, active, inputs in self.epochs * scaled:
+            old_pull, old_norm = pull[active], norm[active]
+            weights = self._weights(old_pull, old_norm)
+            error = float(sigmoid(bias + weights @ inputs) - label)
+            gradient = error * inputs
+            norm[active] = new_norm = np.sqrt(old_norm**2 + gradient**2)
+            pull[active] = old_pull + gradient - (new_norm - old_norm) / self.alpha * weights
+            bias_squares += error**2
+            bias -= self.alpha * error / (self.beta + bias_squares**0.5)
         kept = np.flatnonzero(np.abs(pull) > self.l1)
-        yield [np.append(kept, _BIAS), np.append(self._weights(pull[kept], norm[kept]), np.float64(bias))]
+        weights = self._weights(pull[kept], norm[kept]) * scales[candidates[kept] >> _UNCOUNTED_BITS]
+        yield [np.append(candidates[kept], _BIAS), np.append(weights, np.float64(bias))]
 
 
 def fit_toxicity(
@@ -137,8 +199,10 @@ def fit_toxicity(
     n_shards = blocks_for(examples.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     shards = examples.withColumn("tile", hash_bucket("draw", n_shards))
     learnt = map_tiles((learner or Ftrl()).train_shard, "feature BIGINT, weight DOUBLE", n_shards, examples=shards)
-    totals = learnt.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).toArrow()
-    features, weights, counts = columns(totals.sort_by("feature"), "feature", "weight", "n")
+    totals = learnt.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    features, weights, counts = columns(totals.limit(MAX_WEIGHTS + 1).toArrow().sort_by("feature"), *totals.columns)
+    if len(features) > MAX_WEIGHTS:
+        raise ValueError(f"the model has more than {MAX_WEIGHTS} weights, too many to broadcast; raise l1")
     if not len(features):
         return ToxicityModel(features, weights, log_odds(_PRIOR))
     means = weights / counts[-1]

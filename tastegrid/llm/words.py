@@ -14,6 +14,8 @@ from tastegrid.operators.batches import concatenated_ranges, matching_ranges, sc
 # Translation tables that mark the bytes of which words consist. All bytes of characters beyond ASCII count.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
+# The length of a UTF-8 character, by its first byte.
+_CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 # 2^64 over the golden ratio, an odd number with well-mixed bits.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -36,6 +38,14 @@ def count_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
     return pairs >> bits, pairs & (2**bits - 1), counts
 
 
+def _hash_runs(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each run of so many bytes of ``letters``: a polynomial in them, scrambled."""
+    heads = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(initial=0), _GOLDEN))
+    places = np.arange(len(letters)) - np.repeat(heads, lengths)
+    return scramble(np.add.reduceat(powers[places] * letters, heads))
+
+
 class Words:
     """The words of binary ``texts``, in order. A word is a run of the bytes that ``word_bytes`` marks.
 
@@ -57,13 +67,17 @@ class Words:
         self.owners = np.repeat(np.arange(len(parts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word: a polynomial in its bytes, scrambled."""
-        lengths = self.ends - self.starts
-        heads = np.cumsum(lengths) - lengths
-        letters = self.data[self._inside]
-        powers = np.cumprod(np.full(lengths.max(initial=0), _GOLDEN))
-        places = np.arange(len(letters)) - np.repeat(heads, lengths)
-        return scramble(np.add.reduceat(powers[places] * letters, heads))
+        """A hash of each word."""
+        return _hash_runs(self.data[self._inside], self.ends - self.starts)
+
+    def stems(self, n_characters: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of the first ``n_characters`` of each word that has as many, and which words those are."""
+        ends = self.starts
+        for _ in range(n_characters):
+            ends = ends + _CHARACTER_BYTES[self.data.take(ends, mode="clip")]
+        long = np.flatnonzero(ends <= self.ends)
+        lengths = ends[long] - self.starts[long]
+        return _hash_runs(self.data[concatenated_ranges(self.starts[long], lengths)], lengths), long
 
     def spellings(self) -> pa.Array:
         """The bytes of each word."""

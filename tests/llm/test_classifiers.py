@@ -18,6 +18,7 @@ from tastegrid.llm.model_files import load_classifier, save_classifier
 from tastegrid.llm.quality_classifier import Booster, fit_quality
 from tastegrid.llm.text_statistics import document_statistics
 from tastegrid.llm.toxicity import Ftrl, drop_toxic, fit_toxicity
+from tastegrid.llm.words import Words
 from tastegrid.sources.views import local_table
 from tests.llm.corpus import by_id, documents, prose, sample_table
 from tests.support import data_dir, rows
@@ -33,7 +34,7 @@ def scores(spark, model, texts):
 
 @pytest.mark.parametrize(
     ("job", "label", "threshold", "least_accuracy"),
-    [(jobs.toxicity_scores, "toxic", 0.5, 0.97), (jobs.quality_scores, "quality", 0.3, 0.99)],
+    [(jobs.toxicity_scores, "toxic", 0.5, 0.99), (jobs.quality_scores, "quality", 0.3, 0.99)],
 )
 def test_held_out_labels_are_predicted(spark, job, label, threshold, least_accuracy):
     folder = data_dir("sf0.1")
@@ -76,6 +77,43 @@ def test_toxic_words_count_at_the_very_end_and_in_any_case(spark):
     assert [row.doc_id for row in by_id(drop_toxic(documents(spark, unseen), model))] == [1, 2]
 
 
+@pytest.fixture(scope="module")
+def insult_model(spark):
+    forms = ["", "", "", " ärgblorg", "", "", "", " ärgblorgen"]
+    texts = [prose(80, number) + forms[number % 8] for number in range(400)]
+    return fit_toxicity(documents(spark, texts), labels_of(spark, [0, 0, 0, 1] * 100))
+
+
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark, insult_model):
+    found = scores(spark, insult_model, [prose(80, 999) + ending * 3 for ending in (" ärgblorgisch", " ärgb")])
+    assert list(found > 0.5) == [True, False]
+
+
+def test_no_amount_of_harmless_text_hides_an_abusive_paragraph(spark, insult_model):
+    padding, abuse = prose(100_000, 999), " ärgblorg" * 40 + " "
+    texts = [padding, abuse + padding, padding + abuse + padding, padding + abuse, ""]
+    assert list(scores(spark, insult_model, texts) > 0.5) == [False, True, True, True, False]
+
+
+def test_a_score_does_not_depend_on_the_neighbouring_texts(spark, insult_model):
+    texts = ["ärgblorg", None, prose(4_001, 1) + " ärgblorgen", "ärg", "", "blorg " + prose(30, 2)]
+    together = documents(spark, texts).coalesce(1).select("doc_id", insult_model.score())
+    assert [row[1] for row in by_id(together)] == [scores(spark, insult_model, [text])[0] for text in texts]
+
+
+@pytest.mark.parametrize("mark", [0, 1])
+def test_labels_of_a_single_class_predict_that_class(spark, mark):
+    model = fit_toxicity(documents(spark, [None, *(prose(20, n) for n in range(9))]), labels_of(spark, [mark] * 10))
+    assert list(scores(spark, model, [None, prose(20, 99)]).round()) == [mark, mark]
+
+
+def test_stems_are_cut_between_characters_and_hashed_like_words():
+    words = Words(pa.array([text.encode() for text in ("abc äöüßé ab 日本語🎬の", "", "abcd", "xy")]))
+    hashes, places = words.stems(4)
+    assert list(places) == [1, 3, 4]
+    assert list(hashes) == list(Words(pa.array(["äöüß 日本語🎬 abcd".encode()])).hashes())
+
+
 @pytest.mark.parametrize(("fit", "label", "score"), [(fit_toxicity, "toxic", 0.1), (fit_quality, "quality", 0.5)])
 def test_without_usable_labels_no_text_is_rejected(spark, fit, label, score):
     model = fit(documents(spark, ["a", "b"]), labels_of(spark, [None, 7, 1], label))
