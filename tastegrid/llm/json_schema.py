@@ -1,117 +1,270 @@
-"""JSON Schema validation as one Spark expression, with both the value and the schema taken from columns."""
+"""JSON Schema validation as one Spark expression, with both the value and the schema taken from columns.
+
+Spark expressions cannot recurse, so the value is walked level by level. A node pairs a part of the value with a part
+of the schema. Nodes below ``anyOf``, ``oneOf``, ``not`` or ``contains`` lie in a branch of their own: a violation
+there only fails that branch, and the branches are counted afterwards, from the innermost outwards.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Keywords that restrict values but are not checked here. They are reported, so that no value passes by oversight.
 UNSUPPORTED = (
-    "$ref allOf anyOf contains dependentRequired if maxProperties minProperties multipleOf not oneOf pattern "
-    "patternProperties prefixItems propertyNames"
+    "$dynamicRef additionalItems dependencies dependentSchemas if maxContains minContains patternProperties "
+    "unevaluatedItems unevaluatedProperties"
 ).split()
 
 _OBJECT, _LIST = "map<string,variant>", "array<variant>"
+# A finding is a violation unless between ``least`` and ``most`` of its ``branches`` pass.
+_FINDINGS = "array<struct<branch:bigint,message:string,branches:array<bigint>,least:int,most:int>>"
+# ``refs`` are the references that were followed since the last step into the value.
+_NODES = "array<struct<path:string,value:variant,schema:variant,branch:bigint,refs:array<string>>>"
+_TRUNK = 0
+
+
+def _as(variant: Column, kind: str) -> Column:
+    return F.try_variant_get(variant, "$", kind)
+
+
+def _by_keyword(keyword: Column, cases: Mapping[str, Column]) -> Column:
+    """The case of this keyword, or null. No other case is evaluated."""
+    (name, outcome), *others = cases.items()
+    return reduce(lambda chain, case: chain.when(keyword == case[0], case[1]), others, F.when(keyword == name, outcome))
+
+
+def _joined(lists: Column) -> Column:
+    return F.flatten(F.array_compact(lists))
 
 
 def _type_name(value: Column) -> Column:
     scalar = F.schema_of_variant(value)
     return (
-        F.when(F.try_variant_get(value, "$", _OBJECT).isNotNull(), "object")
-        .when(F.try_variant_get(value, "$", _LIST).isNotNull(), "array")
+        F.when(_as(value, _OBJECT).isNotNull(), "object")
+        .when(_as(value, _LIST).isNotNull(), "array")
         .when(scalar == "STRING", "string")
         .when(scalar == "BOOLEAN", "boolean")
         .when(scalar == "VOID", "null")
-        .when(F.try_variant_get(value, "$", "double") % 1 == 0, "integer")
+        .when(_as(value, "double") % 1 == 0, "integer")
         .otherwise("number")
     )
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), _type_name(value).alias("type"), schema.alias("schema"))
+def _opened(node: Column) -> Column:
+    """A node with the ``type`` of its value and the ``rules`` of its schema by keyword."""
+    refusal = F.when(~_as(node.schema, "boolean"), F.create_map(F.lit("not allowed"), node.schema))
+    rules = F.coalesce(_as(node.schema, _OBJECT), refusal)
+    return node.withField("type", _type_name(node.value)).withField("rules", rules)
 
 
-def _violations(node: Column) -> Column:
-    """The keywords of a node's own schema that its value breaks, each after the node's path."""
+def _value(node: Column, kind: str, *types: str) -> Column:
+    """A node's value if it has one of the ``types``; keywords for other types do not apply to it."""
+    return F.when(node.type.isin(*types), _as(node.value, kind))
 
-    def rule(keyword: str, kind: str = "double") -> Column:
-        return F.try_variant_get(node.schema, f"$.{keyword}", kind)
 
-    def value(kind: str, *types: str) -> Column:
-        return F.when(node.type.isin(*types), F.try_variant_get(node.value, "$", kind))
+def _is_broken(node: Column, rule: Column, schema: Column) -> Column:
+    """Whether a node's value breaks a rule that has no schemas inside."""
 
     def as_json(values: Column) -> Column:
         return F.transform(values, lambda one: F.to_json(one))
 
-    allowed = F.coalesce(rule("type", "array<string>"), F.array(rule("type", "string")))
+    limit, text = _as(rule.value, "double"), _as(rule.value, "string")
+    allowed = F.coalesce(_as(rule.value, "array<string>"), F.array(text))
     is_also = F.when(node.type == "integer", "number").otherwise(node.type)
-    number, string = value("double", "integer", "number"), value("string", "string")
-    items, members = value(_LIST, "array"), F.map_keys(value(_OBJECT, "object"))
+    number, string = _value(node, "double", "integer", "number"), _value(node, "string", "string")
+    items, members = _value(node, _LIST, "array"), F.map_keys(_value(node, _OBJECT, "object"))
+    exact = "decimal(38,18)"
     broken = {
-        "not allowed": ~F.try_variant_get(node.schema, "$", "boolean"),
         "type": ~F.arrays_overlap(allowed, F.array(node.type, is_also)),
-        "enum": ~F.array_contains(as_json(rule("enum", _LIST)), F.to_json(node.value)),
-        "const": F.to_json(rule("const", "variant")) != F.to_json(node.value),
-        "minimum": number < rule("minimum"),
-        "maximum": number > rule("maximum"),
-        "exclusiveMinimum": number <= rule("exclusiveMinimum"),
-        "exclusiveMaximum": number >= rule("exclusiveMaximum"),
-        "minLength": F.length(string) < rule("minLength"),
-        "maxLength": F.length(string) > rule("maxLength"),
-        "minItems": F.array_size(items) < rule("minItems"),
-        "maxItems": F.array_size(items) > rule("maxItems"),
-        "uniqueItems": rule("uniqueItems", "boolean") & (F.array_distinct(as_json(items)) != as_json(items)),
+        "not allowed": F.lit(True),
+        "enum": ~F.array_contains(as_json(_as(rule.value, _LIST)), F.to_json(node.value)),
+        "const": F.to_json(rule.value) != F.to_json(node.value),
+        "minimum": number < limit,
+        "maximum": number > limit,
+        "exclusiveMinimum": number <= limit,
+        "exclusiveMaximum": number >= limit,
+        "multipleOf": F.coalesce(
+            F.try_mod(_value(node, exact, "integer", "number"), _as(rule.value, exact)) != 0,
+            F.try_mod(number, limit) != 0,
+        ),
+        "minLength": F.length(string) < limit,
+        "maxLength": F.length(string) > limit,
+        "pattern": F.when(F.array_contains(schema.patterns, text), ~F.regexp_like(string, text)),
+        "minItems": F.array_size(items) < limit,
+        "maxItems": F.array_size(items) > limit,
+        "uniqueItems": _as(rule.value, "boolean") & (F.array_distinct(as_json(items)) != as_json(items)),
+        "minProperties": F.array_size(members) < limit,
+        "maxProperties": F.array_size(members) > limit,
+    }
+    return _by_keyword(rule.key, broken)
+
+
+def _target(node: Column, reference: Column, schema: Column) -> Column:
+    """The part of a schema that a reference such as ``#/$defs/name`` means; null if there is none or it loops."""
+
+    def descend(part: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.coalesce(F.try_element_at(_as(part, _OBJECT), name), F.get(_as(part, _LIST), step.try_cast("int")))
+
+    steps = F.split(reference, "/")
+    found = F.aggregate(F.slice(steps, 2, F.size(steps)), schema.root, descend)
+    return F.when((steps[0] == "#") & ~F.array_contains(node.refs, reference), found)
+
+
+def _branch(node: Column, rule: Column, place: Column) -> Column:
+    return F.xxhash64(node.branch, node.path, rule.key, F.to_json(rule.value), place)
+
+
+def _findings(node: Column, rule: Column, schema: Column) -> Column:
+    """What one rule holds against a node's value, or null."""
+
+    def finding(
+        message: Column, branch: Column, tried: Column | None = None, least: int = 1, most: int = 2**31 - 1
+    ) -> Column:
+        branches = F.array() if tried is None else F.transform(tried, lambda _, place: _branch(node, rule, place))
+        return F.array(F.struct(branch, message, branches, F.lit(least), F.lit(most))).cast(_FINDINGS)
+
+    def lacking(name: Column) -> Column:
+        return finding(F.format_string("%s.%s: %s", node.path, name, rule.key), node.branch)
+
+    message, text = F.format_string("%s: %s", node.path, rule.key), _as(rule.value, "string")
+    members = F.map_keys(_value(node, _OBJECT, "object"))
+    implied = F.map_filter(_as(rule.value, "map<string,array<string>>"), lambda by, _: F.array_contains(members, by))
+    needed = F.coalesce(_as(rule.value, "array<string>"), _joined(F.map_values(implied)))
+    unreadable = {
+        "$ref": _target(node, text, schema).isNull(),
+        "pattern": ~F.array_contains(schema.patterns, text),
+        "items": _as(rule.value, _LIST).isNotNull(),
+    }
+    choices = {
+        "anyOf": finding(message, node.branch, _as(rule.value, _LIST)),
+        "oneOf": finding(message, node.branch, _as(rule.value, _LIST), most=1),
+        "not": finding(message, node.branch, F.array(rule.value), least=0, most=0),
+        "contains": F.when(node.type == "array", finding(message, node.branch, _as(node.value, _LIST))),
     }
-    keywords = F.map_keys(F.try_variant_get(node.schema, "$", _OBJECT))
-    missing = F.array_except(rule("required", "array<string>"), members)
-    unsupported = F.array_intersect(keywords, F.lit(UNSUPPORTED))
-    lists = (
-        F.array(*(F.when(fails, F.concat(node.path, F.lit(f": {name}"))) for name, fails in broken.items())),
-        F.transform(missing, lambda name: F.format_string("%s.%s: required", node.path, name)),
-        F.transform(unsupported, lambda name: F.format_string("%s: unsupported %s", node.path, name)),
+    is_unchecked = _by_keyword(rule.key, unreadable).otherwise(rule.key.isin(UNSUPPORTED))
+    return (
+        _by_keyword(rule.key, choices)
+        .when(is_unchecked, finding(F.format_string("%s: unsupported %s", node.path, rule.key), F.lit(_TRUNK)))
+        .when(
+            rule.key.isin("required", "dependentRequired"),
+            F.flatten(F.transform(F.array_except(needed, members), lacking)),
+        )
+        .when(_is_broken(node, rule, schema), finding(message, node.branch))
     )
-    return F.array_compact(F.flatten(F.array_compact(F.array(*lists))))
 
 
-def _children(node: Column) -> Column:
-    """The members or items of a node's value for which its schema has a schema."""
-    properties = F.try_variant_get(node.schema, "$.properties", _OBJECT)
+def _children(node: Column, rule: Column, schema: Column) -> Column:
+    """The nodes that the schemas inside one rule make, or null."""
+    inner, reference = _as(rule.value, _LIST), _as(rule.value, "string")
+    members, items = _value(node, _OBJECT, "object"), _value(node, _LIST, "array")
+    no_refs = F.array().cast("array<string>")
+
+    def child(path: Column, value: Column, part: Column, branch: Column, refs: Column) -> Column:
+        fields = {"path": path, "value": value, "schema": part, "branch": branch, "refs": refs}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    def again(part: Column, branch: Column = node.branch, refs: Column = node.refs) -> Column:
+        return child(node.path, node.value, part, branch, refs)
 
-    def member(entry: Column) -> Column:
-        otherwise = F.try_variant_get(node.schema, "$.additionalProperties", "variant")
-        schema = F.coalesce(F.try_element_at(properties, entry.key), otherwise)
-        return _node(F.concat_ws(".", node.path, entry.key), entry.value, schema)
+    def member(name: Column, value: Column, part: Column) -> Column:
+        return child(F.concat_ws(".", node.path, name), value, part, node.branch, no_refs)
+
+    def item(place: Column, value: Column, part: Column, branch: Column = node.branch) -> Column:
+        return child(F.concat(node.path, F.lit("["), place.cast("string"), F.lit("]")), value, part, branch, no_refs)
+
+    def other_member(entry: Column) -> Column:
+        is_named = F.map_contains_key(_as(node.rules["properties"], _OBJECT), entry.key).eqNullSafe(True)
+        return F.when(~is_named, member(entry.key, entry.value, rule.value))
+
+    def later_item(value: Column, place: Column) -> Column:
+        n_leading = F.zeroifnull(F.array_size(_as(node.rules["prefixItems"], _LIST)))
+        return F.when(place >= n_leading, item(place, value, rule.value))
+
+    alternatives = F.transform(inner, lambda part, place: again(part, _branch(node, rule, place)))
+    children = {
+        "properties": F.map_values(F.map_zip_with(members, _as(rule.value, _OBJECT), member)),
+        "additionalProperties": F.transform(F.map_entries(members), other_member),
+        "propertyNames": F.transform(F.map_keys(members), lambda name: member(name, name.cast("variant"), rule.value)),
+        "prefixItems": F.transform(inner, lambda part, place: item(place, F.get(items, place), part)),
+        "items": F.transform(items, later_item),
+        "contains": F.transform(items, lambda one, place: item(place, one, rule.value, _branch(node, rule, place))),
+        "$ref": F.array(again(_target(node, reference, schema), refs=F.array_append(node.refs, reference))),
+        "allOf": F.transform(inner, lambda part: again(part)),
+        "anyOf": alternatives,
+        "oneOf": alternatives,
+        "not": F.array(again(rule.value, _branch(node, rule, F.lit(0)))),
+    }
+    return F.filter(_by_keyword(rule.key, children), lambda one: one.value.isNotNull() & one.schema.isNotNull())
 
-    def item(value: Column, place: Column) -> Column:
-        schema = F.try_variant_get(node.schema, "$.items", "variant")
-        return _node(F.format_string("%s[%d]", node.path, place), value, schema)
 
-    members = F.transform(F.map_entries(F.try_variant_get(node.value, "$", _OBJECT)), member)
-    items = F.transform(F.try_variant_get(node.value, "$", _LIST), item)
-    return F.filter(F.coalesce(members, items, F.array()), lambda child: child.schema.isNotNull())
+def _violations(findings: Column) -> Column:
+    """The messages of the findings that hold outside any branch. Inner findings must come before outer ones."""
+
+    def holds(finding: Column, failed: Column) -> Column:
+        n_passed = F.size(F.filter(finding.branches, lambda branch: ~F.array_contains(failed, branch)))
+        return ~n_passed.between(finding.least, finding.most)
+
+    def judge(failed: Column, finding: Column) -> Column:
+        return F.when(holds(finding, failed), F.array_append(failed, finding.branch)).otherwise(failed)
+
+    def messages(failed: Column) -> Column:
+        return F.filter(findings, lambda one: (one.branch == _TRUNK) & holds(one, failed))["message"]
+
+    in_branches = F.filter(findings, lambda one: one.branch != _TRUNK)
+    return F.sort_array(F.array_distinct(F.aggregate(in_branches, F.array().cast("array<bigint>"), judge, messages)))
+
+
+def _usable_patterns(parsed: Column) -> Column:
+    """The patterns of a schema that compile. Matching against any other would fail the whole job."""
+    quoted = F.regexp_extract_all(F.to_json(parsed), F.lit(r'"pattern":("(?:[^"\\]++|\\.)*+")'))
+    patterns = F.transform(quoted, lambda one: _as(F.try_parse_json(one), "string"))
+    compiler = F.lit("java.util.regex.Pattern"), F.lit("compile")
+    return F.filter(patterns, lambda pattern: F.try_reflect(*compiler, pattern).isNotNull())
 
 
 def parse_schema(text: Column | str) -> Column:
     """A JSON Schema in the form that :func:`schema_errors` takes; null if the text is not JSON."""
     parsed = F.try_parse_json(text)
-    # A schema is nested no deeper than it has objects.
-    return F.when(parsed.isNotNull(), F.struct(parsed.alias("root"), F.regexp_count(text, F.lit(r"\{")).alias("depth")))
+    described = F.struct(
+        parsed.alias("root"),
+        # A schema is nested no deeper than it has objects.
+        F.regexp_count(text, F.lit(r"\{")).alias("depth"),
+        F.to_json(parsed).contains('"$ref"').alias("has_refs"),
+        _usable_patterns(parsed).alias("patterns"),
+    )
+    return F.when(parsed.isNotNull(), described)
 
 
 def schema_errors(value: Column, schema: Column) -> Column:
     """The sorted violations of a variant ``value`` against a parsed ``schema``, such as ``$.tags[2]: type``.
 
-    Checked, to any depth, are ``type``, ``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``,
-    ``items``, ``uniqueItems``, and the limits on numbers, lengths and item counts. A null schema allows anything.
+    The keywords of draft 2020-12 are checked to any depth, and a null schema allows anything. Reported as
+    ``unsupported`` are those of ``UNSUPPORTED``, a ``pattern`` that is no Java regular expression, and a ``$ref``
+    that leaves the schema or loops without entering the value. ``format`` is only an annotation. Time is linear in
+    the value, except that it grows with the square of the number of its failed branches.
     """
 
-    def state(nodes: Column, errors: Column) -> Column:
-        return F.struct(nodes.alias("nodes"), errors.alias("errors"))
+    def state(nodes: Column, findings: Column) -> Column:
+        return F.struct(F.transform(nodes.cast(_NODES), _opened).alias("nodes"), findings.alias("findings"))
 
     def descend(level: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(level.nodes, _violations))
-        return state(F.flatten(F.transform(level.nodes, _children)), F.concat(level.errors, found))
+        def of_all_rules(make: Callable[..., Column]) -> Column:
+            def of_node(node: Column) -> Column:
+                return _joined(F.transform(F.map_entries(node.rules), lambda rule: make(node, rule, schema)))
+
+            return _joined(F.transform(level.nodes, of_node))
+
+        deeper = state(of_all_rules(_children), F.concat(of_all_rules(_findings), level.findings))
+        return F.when(F.size(level.nodes) > 0, deeper).otherwise(level)
 
-    levels = F.sequence(F.lit(0), F.zeroifnull(schema.depth))
-    root = state(F.array(_node(F.lit("$"), value, schema.root)), F.array().cast("array<string>"))
-    return F.aggregate(levels, root, descend, lambda last: F.sort_array(last.errors))
+    # Through references, each level of the value can lead through the whole schema again.
+    n_visits = F.when(schema.has_refs, F.regexp_count(F.to_json(value), F.lit(r"[{\[]")) + 1).otherwise(1)
+    levels = F.sequence(F.lit(0), F.zeroifnull((schema.depth + 1) * n_visits))
+    root = F.struct(F.lit("$"), value, schema.root, F.lit(_TRUNK), F.array())
+    start = state(F.array(root), F.array().cast(_FINDINGS))
+    return F.aggregate(levels, start, descend, lambda last: _violations(last.findings))

@@ -17,6 +17,12 @@ from tests.support import plan_of, rows
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 WEATHER = {"type": "object", "properties": {"city": {"type": "string"}}, "required": ["city"]}
 NESTED = {"properties": {"a": {"items": {"properties": {"b": {"type": "integer"}}, "required": ["b"]}}}}
+OPTIONAL = {"anyOf": [{"type": "string", "minLength": 2}, {"type": "null"}]}
+TREE = {
+    "$defs": {"a/b": {"properties": {"n": {"type": "integer"}, "kids": {"items": {"$ref": "#/$defs/a~1b"}}}}},
+    "$ref": "#/$defs/a~1b",
+}
+LISTS = {"anyOf": [{"type": "integer"}, {"type": "array", "items": {"$ref": "#"}}]}
 
 VALIDATIONS = [
     (WEATHER, {"city": "Ulm", "more": None}, []),
@@ -31,7 +37,27 @@ VALIDATIONS = [
     ({"items": {"enum": [1, "a", None, {"x": 1}]}}, [1, "1", None, {"x": 1}], ["$[1]: enum"]),
     ({"items": {"minimum": 1, "exclusiveMaximum": 3}}, [0, 1, 3, "0"], ["$[0]: minimum", "$[2]: exclusiveMaximum"]),
     ({"maxItems": 1, "uniqueItems": True, "items": {"maxLength": 1}}, ["é", "é"], ["$: maxItems", "$: uniqueItems"]),
-    ({"const": "a", "anyOf": []}, "b", ["$: const", "$: unsupported anyOf"]),
+    ({"const": "a", "anyOf": [], "if": {}}, "b", ["$: anyOf", "$: const", "$: unsupported if"]),
+    ({"items": OPTIONAL}, ["ab", None, "a", 1], ["$[2]: anyOf", "$[3]: anyOf"]),
+    ({"items": {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}}, [2, 3, 6, 7], ["$[2]: oneOf", "$[3]: oneOf"]),
+    ({"items": {"not": OPTIONAL}}, ["ab", "a", None], ["$[0]: not", "$[2]: not"]),
+    ({"allOf": [OPTIONAL, {"anyOf": [{"const": 1}, {"maxLength": 2}]}]}, "ab", []),
+    ({"allOf": [{"minimum": 5}, {"type": "string"}, True]}, 1, ["$: minimum", "$: type"]),
+    ({"items": {"contains": {"const": 1}}}, [[0, 1], [0], [], "1"], ["$[1]: contains", "$[2]: contains"]),
+    ({"prefixItems": [{"type": "string"}, {}], "items": False}, [1, 2, 3], ["$[0]: type", "$[2]: not allowed"]),
+    ({"prefixItems": [{}, False]}, [1], []),
+    ({"items": {"multipleOf": 0.1}}, [0.3, 0.35, "x"], ["$[1]: multipleOf"]),
+    ({"items": {"pattern": '^\\d+"$'}}, ['12"', "x", 5], ["$[1]: pattern"]),
+    ({"anyOf": [{"pattern": "("}, {}]}, "x", ["$: unsupported pattern"]),
+    ({"propertyNames": {"maxLength": 1}, "minProperties": 3}, {"bc": 2}, ["$.bc: maxLength", "$: minProperties"]),
+    ({"dependentRequired": {"a": ["b"], "c": ["d"]}, "maxProperties": 1}, {"a": 1}, ["$.b: dependentRequired"]),
+    (TREE, {"kids": [{"kids": [{"kids": [{"n": 1}, {"n": "1"}]}]}]}, ["$.kids[0].kids[0].kids[1].n: type"]),
+    (LISTS, [1, [[[[[2]]]]]], []),
+    (LISTS, [1, [[[[["2"]]]]]], ["$: anyOf"]),
+    ({"allOf": [{"type": "array"}], "items": {"$ref": "#/allOf/0"}}, [[], 1], ["$[1]: type"]),
+    ({"$ref": "#"}, 1, ["$: unsupported $ref"]),
+    ({"$ref": "other.json#/a", "items": [{}]}, [1], ["$: unsupported $ref", "$: unsupported items"]),
+    ({"properties": 5, "required": 5, "anyOf": 5, "multipleOf": 0, "minimum": "x"}, {"a": 1}, []),
 ]
 
 
@@ -56,7 +82,8 @@ def tools(spark):
 
 def test_schemas_are_checked_to_any_depth(spark):
     cases = local_table(spark, [map(json.dumps, case[:2]) for case in VALIDATIONS], "schema STRING, value STRING")
-    found = cases.repartition(1).select("*", schema_errors(F.parse_json("value"), parse_schema("schema")))
+    parsed = cases.repartition(1).withColumn("parsed", parse_schema("schema"))
+    found = parsed.select("schema", "value", schema_errors(F.parse_json("value"), F.col("parsed")))
     assert sorted(rows(found)) == sorted((json.dumps(s), json.dumps(v), errors) for s, v, errors in VALIDATIONS)
 
 
