@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,15 +45,26 @@ _KIND_VALUES = np.array([1, 1, *(0.5 for _ in PAIR_DISTANCES)])
 # A feature is its kind and this many bits of its hash: enough that harmless words do not pass for insults.
 HASH_BITS = 40
 _BIAS = len(_KIND_VALUES) << HASH_BITS
-# The rates in the two classes are counted in a table of fixed size, without this many low bits.
-_UNCOUNTED_BITS = 20
+# Training works in tables of fixed size, where features that differ only in this many low bits share a bucket.
+_CHECK_BITS = 20
+_N_BUCKETS = _BIAS >> _CHECK_BITS
 # A value grows with the root of the feature's count per so many words, after the second number is added to all lengths.
 _UNIT_WORDS, _SMOOTHING_WORDS = 160, 60
 # The share of toxic texts that is assumed before any label is seen.
 _PRIOR = 0.1
 
-# A label, and the features of its text with their values.
-_Example = tuple[float, np.ndarray, np.ndarray]
+
+class _Batch(NamedTuple):
+    """The ``labels`` of some texts, and their sparse matrix."""
+
+    labels: np.ndarray
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    @property
+    def buckets(self) -> np.ndarray:
+        return self.features >> _CHECK_BITS
 
 
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -73,26 +85,24 @@ def _matrix(row_of_word: np.ndarray, features: np.ndarray, ends: np.ndarray) ->
     return rows, features, (np.sqrt(counts * per_count[rows]) * _KIND_VALUES[features >> HASH_BITS]).astype(np.float32)
 
 
-def _examples(shard: pa.Table) -> Iterator[_Example]:
+def _batches(shard: pa.Table) -> Iterator[_Batch]:
     """The rows of ``shard (text, label, size, draw)`` in the order of their draws."""
     labels, sizes, draws = columns(shard, "label", "size", "draw")
     texts, order = shard["text"], np.argsort(draws)
     for chosen in (order[part] for part in slices(sizes[order])):
         words = Words(pa.array([texts[row].as_py() for row in chosen]))
-        rows, features, values = _matrix(words.owners, *_grams(words))
-        bounds = np.searchsorted(rows, np.arange(len(chosen) + 1))
-        for label, (start, end) in zip(labels[chosen], pairwise(bounds), strict=True):
-            yield label, features[start:end], values[start:end]
+        yield _Batch(labels[chosen].astype(np.float32), *_matrix(words.owners, *_grams(words)))
 
 
-def _scaled(examples: Iterator[_Example], scales: np.ndarray) -> tuple[np.ndarray, list[_Example]]:
-    """The features whose scale is not zero, and the examples with places in that list and scaled values."""
-    scaled = []
-    for label, features, values in examples:
-        inputs = values * scales[features >> _UNCOUNTED_BITS]
-        scaled.append((label, features[inputs > 0], inputs[inputs > 0]))
-    candidates = np.unique(np.concatenate([features for _, features, _ in scaled]))
-    return candidates, [(label, np.searchsorted(candidates, features), inputs) for label, features, inputs in scaled]
+def _value_sums(batches: Iterator[_Batch], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur in the ``wanted`` buckets, and the sum of the values of each."""
+    found = []
+    for batch in batches:
+        chosen = wanted[batch.buckets]
+        found.append((batch.features[chosen], batch.values[chosen]))
+    features, values = map(np.concatenate, zip(*found, strict=True))
+    distinct, which = np.unique(features, return_inverse=True)
+    return distinct, np.bincount(which, values)
 
 
 @dataclass(frozen=True)
@@ -145,41 +155,48 @@ class Ftrl:
     def _weights(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return np.sign(-pull) * np.maximum(np.abs(pull) - self.l1, 0) / ((self.beta + norm) / self.alpha + self.l2)
 
-    def _scales(self, examples: Iterator[_Example]) -> np.ndarray:
-        """Half the absolute log-ratio of the rates in the two classes, by a feature's leading bits.
-
-        It is zero where all gradients together could not exceed ``l1``. That holds for most features, and leaving
-        them out changes no weight.
-        """
-        toxic, clean, mass = np.zeros((3, _BIAS >> _UNCOUNTED_BITS), np.float32)
-        for label, features, values in examples:
-            counters = features >> _UNCOUNTED_BITS
-            toxic[counters] += label
-            clean[counters] += 1 - label
-            np.add.at(mass, counters, values)
+    def _scales(self, batches: Iterator[_Batch]) -> np.ndarray:
+        """Half the absolute log-ratio of each bucket's rates in the two classes."""
+        toxic, clean = np.zeros((2, _N_BUCKETS), np.float32)
+        for batch in batches:
+            np.add.at(toxic, batch.buckets, batch.labels[batch.rows])
+            np.add.at(clean, batch.buckets, 1 - batch.labels[batch.rows])
         n_toxic, n_clean = (float(counts.sum()) + 1 for counts in (toxic, clean))
         share = n_toxic / (n_toxic + n_clean)
-        scales = np.abs(np.log((toxic / share + self.smoothing) / (clean / (1 - share) + self.smoothing))) / 2
-        return scales * (self.epochs * scales * mass > self.l1)
+        return np.abs(np.log((toxic / share + self.smoothing) / (clean / (1 - share) + self.smoothing))) / 2
 
-    def train_shard(self, examples: pa.Table) -> Iterator[list[np.ndarray]]:
-        """The features and non-zero weights that ``examples (text, label, size, draw)`` teach, then the bias."""
-        scales = self._scales(_examples(examples))
-        candidates, scaled = _scaled(_examples(examples), scales)
-        pull, norm = np.zeros((2, len(candidates)), np.float32)
+    def _descend(self, examples: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The ``pull`` and ``norm`` of every bucket after all epochs, and the bias."""
+        pull, norm = np.zeros((2, _N_BUCKETS), np.float32)
         bias, bias_squares = log_odds(_PRIOR), 0.0
-        for label, active, inputs in self.epochs * scaled:
-            old_pull, old_norm = pull[active], norm[active]
-            weights = self._weights(old_pull, old_norm)
-            error = float(sigmoid(bias + weights @ inputs) - label)
-            gradient = error * inputs
-            norm[active] = new_norm = np.sqrt(old_norm**2 + gradient**2)
-            pull[active] = old_pull + gradient - (new_norm - old_norm) / self.alpha * weights
-            bias_squares += error**2
-            bias -= self.alpha * error / (self.beta + bias_squares**0.5)
-        kept = np.flatnonzero(np.abs(pull) > self.l1)
-        weights = self._weights(pull[kept], norm[kept]) * scales[candidates[kept] >> _UNCOUNTED_BITS]
-        yield [np.append(candidates[kept], _BIAS), np.append(weights, np.float64(bias))]
+        for batch in chain.from_iterable(_batches(examples) for _ in range(self.epochs)):
+            buckets, bounds = batch.buckets, np.searchsorted(batch.rows, np.arange(len(batch.labels) + 1))
+            scaled = batch.values * scales[buckets]
+            for label, (start, end) in zip(batch.labels, pairwise(bounds), strict=True):
+                active, inputs = buckets[start:end], scaled[start:end]
+                old_pull, old_norm = pull[active], norm[active]
+                weights = self._weights(old_pull, old_norm)
+                error = float(sigmoid(bias + weights @ inputs) - label)
+                gradient = error * inputs
+                norm[active] = new_norm = np.sqrt(old_norm**2 + gradient**2)
+                pull[active] = old_pull + gradient - (new_norm - old_norm) / self.alpha * weights
+                bias_squares += error**2
+                bias -= self.alpha * error / (self.beta + bias_squares**0.5)
+        return pull, norm, bias
+
+    def train_shard(self, examples: pa.Table) -> Iterator[list[np.ndarray]]:
+        """The features and non-zero weights that ``examples (text, label, size, draw)`` teach, then the bias.
+
+        A bucket's weight goes only to those of its features that occur enough to have exceeded ``l1`` alone. Each
+        pass hashes the texts anew, since their features would take many times their memory.
+        """
+        scales = self._scales(_batches(examples))
+        pull, norm, bias = self._descend(examples, scales)
+        features, sums = _value_sums(_batches(examples), np.abs(pull) > self.l1)
+        buckets = features >> _CHECK_BITS
+        weights = self._weights(pull[buckets], norm[buckets]) * scales[buckets]
+        earned = self.epochs * scales[buckets] * sums > self.l1
+        yield [np.append(features[earned], _BIAS), np.append(weights[earned], np.float64(bias))]
 
 
 def fit_toxicity(
