@@ -2,7 +2,8 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) rakes the tokens of each combination of levels to the
 target margins. That gives every combination a probability, by which its documents are then drawn, each at most once.
-Both passes over the corpus are map-side: a source with a third of all rows is one more cell.
+Both passes over the corpus are map-side, so a source with a third of all rows is one more cell. Only if there are too
+many cells to broadcast does the draw shuffle the documents.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +23,24 @@ from tastegrid.functions.hashing import DEFAULT_SEED
 from tastegrid.llm.examples import uniform
 from tastegrid.llm.texts import map_texts, unwrap
 from tastegrid.llm.words import Words, count_pairs
-from tastegrid.operators.batches import first_per_group
-from tastegrid.sources.views import local_table
+from tastegrid.operators.batches import columns, first_per_group
+from tastegrid.operators.sizing import broadcast_if_small
 from tastegrid.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
 UNKNOWN = "unknown"
 TOKEN_SHARE = 0.5
-MAX_CELLS = 1_000_000
+# Up to this many cells are raked in memory. More get the same sweeps as Spark jobs.
+LOCAL_CELLS = 250_000
 
 _KEYWORD_BYTES = 5
 _MAX_SWEEPS = 2_000
 _CONVERGED, _CLOSE_ENOUGH = 1e-9, 1e-3
+# Margins that contradict each other would drive some products beyond all numbers.
+_MAX_PRODUCT = 1e100
+# What a cell takes in a broadcast table, beside the names of its levels.
+_CELL_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -42,14 +49,13 @@ class Margin:
 
     ``weights`` gives them by level, in any unit, and all other levels share the weight ``rest`` in proportion to their
     size. Without ``weights``, each level weighs its tokens to the power ``exponent``: 1 keeps the corpus as it is, 0
-    makes all levels equal. The ``max_levels`` largest then get a target each, and the others their sum as ``rest``.
+    makes all levels equal. Every level then has a target of its own, however many there are.
     """
 
     level: Column | str
     weights: Mapping[str, float] | None = None
     rest: float = 0.0
     exponent: float = 1.0
-    max_levels: int = 1_000
 
     def __post_init__(self) -> None:
         if not all(0 <= weight < math.inf for weight in (self.rest, *(self.weights or {}).values())):
@@ -81,50 +87,123 @@ def _levels(margins: Mapping[str, Margin]) -> Column:
 
 def _cell(margins: Mapping[str, Margin]) -> Column:
     """The ``levels`` of a row as an array, with null for each that belongs to its margin's rest."""
-    levels = F.col("levels")
-    return F.array(*(F.when(levels[name].isin(list(m.weights)), levels[name]) for name, m in margins.items()))
+    levels = ((F.col("levels")[name], margin.weights) for name, margin in margins.items())
+    return F.array(*(level if named is None else F.when(level.isin(list(named)), level) for level, named in levels))
 
 
-def _with_weights(margin: Margin, sizes: DataFrame) -> Margin:
-    """Make the weights of a margin explicit, given ``sizes (level, n_tokens)``."""
-    if margin.weights is not None:
-        return margin
-    weighted = sizes.where("n_tokens > 0").withColumn("weight", F.pow("n_tokens", margin.exponent))
-    largest = weighted.orderBy(F.desc("n_tokens"), "level").limit(margin.max_levels)
-    weights = dict(largest.select("level", "weight").collect())
-    rest = weighted.where(~F.col("level").isin(list(weights))).agg(F.sum("weight")).first()[0]
-    return replace(margin, weights=weights, rest=rest or 0.0)
+def _weight(margin: Margin, level: Column, tokens: Column) -> Column:
+    """The weight of a ``level`` that holds so many ``tokens``."""
+    if margin.weights is None:
+        return F.when(tokens > 0, F.pow(tokens, margin.exponent)).otherwise(0.0)
+    named = F.create_map(*(F.lit(part) for name, weight in margin.weights.items() for part in (name, float(weight))))
+    return F.coalesce(named.cast("MAP<STRING, DOUBLE>")[level], F.lit(float(margin.rest)))
 
 
-def _quotas(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share out ``budget`` by ``weights``. What a level cannot supply goes to the others, again by their weights."""
-    exhausted_at = np.sort(np.append(0, available[weights > 0] / weights[weights > 0]))
-    supplied = [np.minimum(available, scale * weights).sum() for scale in exhausted_at]
-    return np.minimum(available, np.interp(budget, supplied, exhausted_at) * weights)
+def _level_sums(cells: DataFrame, **amounts: Column) -> DataFrame:
+    """``(axis, level)`` for the levels of all margins, with the sum of each amount over their cells."""
+    by_level = cells.select("*", F.posexplode("cell").alias("axis", "level")).groupBy("axis", "level")
+    return by_level.agg(*(F.sum(amount).cast("double").alias(name) for name, amount in amounts.items()))
 
 
-def rake(tokens: np.ndarray, levels: list[np.ndarray], quotas: list[np.ndarray]) -> np.ndarray:
+def _targets(cells: DataFrame, margins: list[Margin], token_share: float) -> DataFrame:
+    """Share out the sample's tokens by weight, as ``(axis, level, target, whole)``.
+
+    A level that cannot supply its share is taken ``whole``, and what it lacks goes to the others by their weights.
+    """
+    axis, held, usable, weight = map(F.col, ("axis", "n_tokens", "usable", "weight"))
+    wanted = F.array_min(F.array(*(_weight(m, F.col("cell")[n], held) for n, m in enumerate(margins)))) > 0
+    sizes = _level_sums(cells, available=held, usable=F.when(wanted, held).otherwise(0))
+    weights = F.array(*(_weight(margin, F.col("level"), F.col("available")) for margin in margins))
+    levels = scratch_table(sizes.withColumn("weight", weights[axis]))
+
+    budget = F.least(token_share * F.sum("available"), F.sum(usable))
+    scales, before = [0.0] * len(margins), None
+    # Tokens per unit of weight rise with every level that runs out, until no further one does.
+    while scales != before:
+        share = F.lit(scales)[axis] * weight
+        scale = (budget - F.sum(F.when(usable <= share, usable).otherwise(0))) / F.sum(F.when(usable > share, weight))
+        raised = dict(levels.groupBy(axis).agg(scale).collect())
+        scales, before = [max(old, raised.get(n) or 0.0) for n, old in enumerate(scales)], scales
+    whole = (usable > 0) & (share >= usable * (1 - _CONVERGED))
+    return levels.select(axis, "level", F.least(usable, share).alias("target"), whole.alias("whole"))
+
+
+def rake(
+    tokens: np.ndarray, levels: list[np.ndarray], quotas: list[np.ndarray], whole: np.ndarray | bool = False
+) -> np.ndarray:
     """A probability per cell, with which cells of ``tokens`` supply the ``quotas`` of each margin's ``levels``.
 
-    It is a product of one factor per margin, cut off at 1. Each sweep rescales the factors margin by margin.
+    It is a product of one factor per margin, cut off at 1. Each sweep rescales the factors margin by margin. Cells
+    known to be taken ``whole`` start above the cut, which they would otherwise take thousands of sweeps to approach.
     """
-    product = np.ones(len(tokens))
+    product = np.where(whole, _MAX_PRODUCT, np.ones(len(tokens)))
     for _ in range(_MAX_SWEEPS):
         converged = True
         for level, quota in zip(levels, quotas, strict=True):
             supplied = np.bincount(level, tokens * np.minimum(product, 1), len(quota))
             converged &= np.allclose(supplied, quota, rtol=_CONVERGED)
             factors = np.divide(quota, supplied, out=np.zeros(len(quota)), where=supplied > 0)
-            # Margins that contradict each other would drive some products beyond all numbers.
-            product = np.minimum(product * factors[level], 1e100)
+            product = np.minimum(product * factors[level], _MAX_PRODUCT)
         if converged:
             break
     return np.minimum(product, 1)
 
 
+def _rake_in_memory(cells: DataFrame, targets: DataFrame, n_margins: int) -> DataFrame:
+    """``(cell, probability)`` by :func:`rake`."""
+    table, all_targets = cells.orderBy("cell").toArrow(), targets.toArrow()
+    levels, quotas, whole = [], [], False
+    for axis in range(n_margins):
+        own = all_targets.filter(pc.field("axis") == axis)
+        level = pc.index_in(pc.list_element(table["cell"], axis), own["level"].combine_chunks()).to_numpy()
+        quota, taken_whole = columns(own, "target", "whole")
+        levels.append(level)
+        quotas.append(quota)
+        whole |= taken_whole[level]
+    chances = rake(table["n_tokens"].to_numpy(), levels, quotas, whole)
+    return cells.sparkSession.createDataFrame(pa.table({"cell": table["cell"], "probability": chances}))
+
+
+def _rake_by_joins(cells: DataFrame, targets: DataFrame, n_margins: int) -> DataFrame:
+    """``(cell, probability)`` by the sweeps of :func:`rake`, without collecting either cells or levels."""
+    quotas = [targets.where(F.col("axis") == axis).drop("axis") for axis in range(n_margins)]
+    # As arrays of one element, null levels are equal in a join.
+    keys = [F.slice("cell", axis + 1, 1) for axis in range(n_margins)]
+    state = cells.withColumn("product", F.lit(1.0))
+    for axis, (key, quota) in enumerate(zip(keys, quotas, strict=True)):
+        own = quota.select(F.array("level").alias("key"), F.col("target").alias(f"target_{axis}"), "whole")
+        start = F.when(F.col("whole"), _MAX_PRODUCT).otherwise(F.col("product"))
+        state = state.withColumn("key", key).join(own, "key").withColumn("product", start).drop("key", "whole")
+    state = scratch_table(state)
+
+    probability, supplied = F.least("product", F.lit(1.0)), F.col("supplied")
+    for _ in range(_MAX_SWEEPS):
+        state = state.withColumn("converged", F.lit(True))
+        for axis, key in enumerate(keys):
+            keyed, target = state.withColumn("key", key), F.col(f"target_{axis}")
+            sums = keyed.groupBy("key").agg(F.sum(F.col("n_tokens") * probability).alias("supplied"))
+            factor = F.zeroifnull(F.try_divide(target, supplied))
+            rescaled = {
+                "product": F.least(F.col("product") * factor, F.lit(_MAX_PRODUCT)),
+                "converged": F.col("converged") & (F.abs(supplied - target) <= _CONVERGED * target),
+            }
+            state = scratch_table(keyed.join(sums, "key").withColumns(rescaled).drop("key", "supplied"))
+        if state.where("NOT converged").isEmpty():
+            break
+    return state.select("cell", probability.alias("probability"))
+
+
+def _report(cells: DataFrame, targets: DataFrame, names: list[str]) -> DataFrame:
+    """What ``cells (cell, n_tokens, probability)`` supply of each level, beside its target."""
+    sums = _level_sums(cells, available=F.col("n_tokens"), expected=F.col("n_tokens") * F.col("probability"))
+    key = F.struct("axis", "level").alias("key")
+    lines = sums.where("available > 0").select("*", key).join(targets.select(key, "target"), "key")
+    return lines.select(F.lit(names)[F.col("axis")].alias("margin"), "level", "available", "target", "expected")
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated ``probabilities (cell, probability)``, at most ``MAX_CELLS``, and how well they meet the targets.
+    """Calibrated ``probabilities (cell, probability)``, broadcast if small, and how well they meet the targets.
 
     ``report`` has ``(margin, level, available, target, expected)`` in tokens, with a null level for the rest.
     """
@@ -139,7 +218,7 @@ class Mixture:
         rows = docs.select(F.struct("*").alias("document"), *own).withColumn("cell", _cell(self.margins))
         probability = F.zeroifnull("probability").alias("probability")
         results = F.struct("levels.*", "n_tokens", probability, (F.col("draw") < probability).alias("sampled"))
-        return rows.join(F.broadcast(self.probabilities), "cell", "left").select("document", results.alias("results"))
+        return rows.join(self.probabilities, "cell", "left").select("document", results.alias("results"))
 
     def draw(self, docs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         """Add each margin's level, ``n_tokens``, ``probability`` and ``sampled`` to every row.
@@ -166,36 +245,20 @@ def fit_mixture(
     if not margins or not 0 < token_share <= 1:
         raise ValueError(f"give at least one margin and a token share in (0, 1], got {token_share}")
     tokens, total = F.greatest(tokens, F.lit(0)).cast("long").alias("n_tokens"), F.sum("n_tokens").alias("n_tokens")
-    counted = scratch_table(docs.select(_levels(margins).alias("levels"), tokens).groupBy("levels").agg(total))
-    sizes = {name: counted.groupBy(F.col("levels")[name].alias("level")).agg(total) for name in margins}
-    margins = {name: _with_weights(margin, sizes[name]) for name, margin in margins.items()}
-    cells = counted.groupBy(_cell(margins).alias("cell")).agg(total).orderBy("cell").limit(MAX_CELLS + 1).collect()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the named levels occur in more than {MAX_CELLS} combinations; leave more to the rest")
-
-    names = [[*margin.weights, None] for margin in margins.values()]
-    weights = [np.array([*margin.weights.values(), margin.rest], float) for margin in margins.values()]
-    places = [{level: place for place, level in enumerate(own)} for own in names]
-    levels = [np.array([own[row.cell[axis]] for row in cells], int) for axis, own in enumerate(places)]
-    held = np.array([row.n_tokens for row in cells], float)
-    wanted = held * np.all([weight[level] > 0 for weight, level in zip(weights, levels, strict=True)], axis=0)
-    budget = min(token_share * held.sum(), wanted.sum())
-    quotas = [_quotas(w, np.bincount(level, wanted, len(w)), budget) for w, level in zip(weights, levels, strict=True)]
-    chances = rake(held, levels, quotas)
-
-    report = []
-    for margin, own, level, quota in zip(margins, names, levels, quotas, strict=True):
-        available, expected = (np.bincount(level, amounts, len(own)) for amounts in (held, held * chances))
-        report += [(margin, *line) for line in zip(own, available, quota, expected, strict=True) if line[1]]
-        if (gap := np.abs(expected - quota).max()) > _CLOSE_ENOUGH * budget:
-            log.warning("a level of %s misses its target by %.0f of %.0f tokens", margin, gap, budget)
-    spark, by_cell = docs.sparkSession, zip((row.cell for row in cells), chances, strict=True)
-    return Mixture(
-        margins,
-        tokens,
-        local_table(spark, by_cell, "cell ARRAY<STRING>, probability DOUBLE"),
-        local_table(spark, report, "margin STRING, level STRING, available DOUBLE, target DOUBLE, expected DOUBLE"),
-    )
+    counted = docs.select(_levels(margins).alias("levels"), tokens)
+    cells = scratch_table(counted.groupBy(_cell(margins).alias("cell")).agg(total))
+    n_cells, name_bytes = cells.agg(F.count("*"), F.avg(F.octet_length(F.array_join("cell", "")))).first()
+    targets = _targets(cells, list(margins.values()), token_share)
+    calibrate = _rake_in_memory if n_cells <= LOCAL_CELLS else _rake_by_joins
+    probabilities = scratch_table(calibrate(cells, targets, len(margins)))
+    probabilities = broadcast_if_small(probabilities, n_cells, _CELL_BYTES + math.ceil(name_bytes or 0))
+
+    report = _report(cells.join(probabilities, "cell"), targets, list(margins))
+    gap = F.abs(F.col("expected") - F.col("target"))
+    missed = report.where(gap > _CLOSE_ENOUGH * F.col("target")).groupBy("margin").agg(F.max(F.struct(gap, "target")))
+    for margin, worst in sorted(missed.collect()):
+        log.warning("a level of %s misses its target by %.0f of %.0f tokens", margin, *worst)
+    return Mixture(margins, tokens, probabilities, report)
 
 
 def fit_balanced_mixture(docs: DataFrame, token_share: float = TOKEN_SHARE) -> Mixture:

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.llm import jobs
+from tastegrid.llm import jobs, mixing
 from tastegrid.llm.mixing import Margin, fit_mixture, rake, words_and_topic
+from tastegrid.operators import sizing
 from tests.llm.corpus import by_id, documents
 from tests.support import data_dir, plan_of, rows
 
@@ -62,9 +63,25 @@ def test_a_scarce_level_is_taken_whole_and_an_unnamed_one_left_out(docs):
     assert expected_tokens(mixture) == pytest.approx({"code": 4_000, "web": 6_000, None: 0})
 
 
-def test_levels_beyond_the_largest_keep_their_summed_weight(docs):
-    mixture = fit_mixture(docs, {"source": Margin("source", exponent=0, max_levels=1)}, F.lit(1), 0.3)
-    assert expected_tokens(mixture) == pytest.approx({"web": 4_000, None: 8_000})
+def test_each_of_thousands_of_sources_has_its_own_target(spark):
+    sizes = "CASE WHEN id < 1000 THEN 40000 WHEN id < 2000 THEN 10000 ELSE 100 END AS tokens"
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "'' AS text", "id AS source", sizes)
+    mixture = fit_mixture(docs, {"source": Margin("source", exponent=0.5)}, "tokens", 0.01)
+    chances = np.array([row.probability for row in by_id(mixture.draw(docs))])
+    assert chances / chances[1_000] == pytest.approx(np.repeat([0.5, 1, 10], 1_000))
+    assert set(expected_tokens(mixture)) == set(map(str, range(3_000)))
+
+
+def test_cells_too_many_to_collect_or_broadcast_get_the_same_probabilities(docs, monkeypatch, configure):
+    margins = {"source": Margin("source", exponent=0), "lang": Margin("lang", {"en": 2}, rest=1)}
+    in_memory = by_id(fit_mixture(docs, margins, "tokens", 0.4).draw(docs))
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drawn = fit_mixture(docs, margins, "tokens", 0.4).draw(docs)
+    assert "Broadcast" not in plan_of(drawn)
+    assert [row.probability for row in by_id(drawn)] == pytest.approx([row.probability for row in in_memory])
+    assert {row.probability for row in in_memory if row.source == "code"} == {1}
 
 
 def test_contradicting_margins_are_reported(docs, caplog):
