@@ -9,11 +9,13 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import cached_property
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,6 +101,50 @@ class LicenseModel:
     templates: Sequence[_Template]
     template_shares: np.ndarray
 
+    @cached_property
+    def _families(self) -> np.ndarray:
+        return np.array([template.family for template in self.templates])
+
+    @cached_property
+    def _wordings(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each template, the hashes of its words, and of its n-grams that no other family uses."""
+        words = _lines([template.text for template in self.templates])
+        grams, owners = _ngrams(words)
+        return [
+            (grams[start:end], np.setdiff1d(grams[owners == n], grams[self._families[owners] != self._families[n]]))
+            for n, (start, end) in enumerate(pairwise(words.firsts))
+        ]
+
+    def _own_wording(self, paragraph: Words, close: np.ndarray) -> Iterator[tuple[int, bool]]:
+        """Those of the ``close`` templates that do not just borrow the words of another, and whether that is sure.
+
+        Families share much wording, and CC BY is even part of CC BY-SA. So exact quotations claim their words, the
+        longest first, and any other template needs an unclaimed n-gram that only its family uses. A bigram of a notice
+        or header is sure; a name apart from its grant may be a mere mention.
+        """
+        hashes = paragraph.hashes()
+        free = np.ones(len(hashes), bool)
+        for number in sorted(close, key=lambda n: -len(self._wordings[n][0])):
+            if len(quoted := self._wordings[number][0]) <= len(hashes):
+                for start in np.flatnonzero((sliding_window_view(hashes, len(quoted)) == quoted).all(axis=1)):
+                    if free[start : start + len(quoted)].all():
+                        free[start : start + len(quoted)] = False
+                        yield number, True
+        # Version numbers tell no family from another.
+        free &= ~np.isin(paragraph.data[paragraph.starts], list(b"0123456789"))
+        pairs = word_pairs(hashes, paragraph.owners)[0][free[:-1] & free[1:]]
+        for number in close:
+            own = self._wordings[number][1]
+            if (has_pair := np.isin(own, pairs).any()) or np.isin(own, hashes[free]).any():
+                yield number, bool(has_pair) and not self.templates[number].is_grant
+
+    def _further(self, paragraph: bytes, shares: np.ndarray, proposed: int, least: float) -> list[tuple[int, bool]]:
+        """The best template of each family beside the ``proposed`` one, and whether it confirms that family."""
+        matches = set(self._own_wording(Words(pa.array([paragraph])), np.flatnonzero(shares >= least)))
+        ranked = sorted(matches, key=lambda match: (match[1], shares[match[0]], -match[0]))
+        best = {self.templates[number].family: (number, sure) for number, sure in ranked}
+        return [match for family, match in sorted(best.items()) if family != proposed]
+
     def _find(self, texts: pa.Array, min_similarity: float) -> pa.Array:
         words = Words(texts)
         lines, features = _present(self.vocabulary, words)
@@ -109,16 +155,25 @@ class LicenseModel:
 
         in_proposed = np.isin(lines, candidates[proposed])
         found, shares = _sum_by_line(self.template_shares, lines[in_proposed], features[in_proposed])
-        shares = np.where(families[:, None] == [template.family for template in self.templates], shares.round(9), -1)
-        first_lines = np.searchsorted(words.line_ends(), words.text_starts)
-        owners = np.searchsorted(first_lines, found, side="right") - 1
+        shares, line_ends = shares.round(9), words.line_ends()
+        same_family, close = families[:, None] == self._families, shares >= min_similarity
+        rows, closest = np.arange(len(found)), np.where(same_family, shares, -1).argmax(axis=1)
+        entries = [np.column_stack([rows, closest, close[rows, closest]])]
+        for row in np.flatnonzero((close & ~same_family).any(axis=1)):
+            paragraph = words.data[line_ends[found[row] - 1] if found[row] else 0 : line_ends[found[row]]].tobytes()
+            entries += [(row, *match) for match in self._further(paragraph, shares[row], families[row], min_similarity)]
+        entries = np.vstack(entries)
+        rows, templates, confirmed = entries[np.argsort(entries[:, 0], kind="stable")].T
+
+        first_lines = np.searchsorted(line_ends, words.text_starts)
+        owners = np.searchsorted(first_lines, found[rows], side="right") - 1
         findings = as_structs(
-            paragraph=found - first_lines[owners],
-            family=pa.array(self.classes).take(families),
-            probability=chances.max(axis=1).astype(float),
-            template=pa.array([template.text for template in self.templates]).take(shares.argmax(axis=1)),
-            similarity=shares.max(axis=1),
-            confirmed=shares.max(axis=1) >= min_similarity,
+            paragraph=found[rows] - first_lines[owners],
+            family=pa.array(self.classes).take(self._families[templates]),
+            probability=chances[rows, self._families[templates]].astype(float),
+            template=pa.array([template.text for template in self.templates]).take(templates),
+            similarity=shares[rows, templates],
+            confirmed=confirmed.astype(bool),
         )
         return as_lists(owners, findings, len(texts))
 
@@ -128,6 +183,9 @@ class LicenseModel:
         An entry has the ``paragraph`` number from 0, the ``family``, its ``probability``, its closest ``template``,
         the share of that template's n-grams that the paragraph holds as ``similarity``, and whether that ``confirmed``
         it. A paragraph ends at an empty line or at a line that ends a sentence, so wrapped notices stay whole.
+
+        Each further family with a similar template and wording of its own in the paragraph gets an entry too. It is
+        not confirmed if its name only stands near the words of a grant.
         """
         return map_texts(lambda texts: self._find(texts, min_similarity), _FINDINGS, _one_line_per_paragraph(text))
 
@@ -221,7 +279,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
     ``licenses`` are the confirmed families in alphabetical order. ``license`` is the likeliest of them, the first in
     a tie, or ``unknown`` if there is none, as for an empty text. ``needs_review`` marks a text for which a family was
-    proposed but never confirmed. See :meth:`LicenseModel.findings` for the evidence.
+    found but never confirmed. See :meth:`LicenseModel.findings` for the evidence.
     """
     findings = model.findings("text", min_similarity)
     confirmed = F.filter(findings, lambda finding: finding.confirmed)
