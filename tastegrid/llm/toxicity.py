@@ -1,21 +1,23 @@
 """Toxicity by logistic regression on hashed word n-grams and skip-grams, trained with FTRL-Proximal.
 
 The update is that of McMahan et al., "Ad click prediction: a view from the trenches", 2013. Tasks run it side by
-side on shards of bounded size, and their sparse weights are averaged. Features are first scaled by how unevenly they
-occur in the two classes (Wang and Manning, "Baselines and bigrams", 2012), so that few labels teach a rare insult.
+side on shards of bounded size, and their states are added up after every epoch. Features are first scaled by how
+unevenly they occur in the two classes over all shards (Wang and Manning, "Baselines and bigrams", 2012), so that few
+labels teach a rare insult.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastegrid.functions.hashing import hash_bucket
@@ -23,9 +25,7 @@ from tastegrid.llm.examples import labelled_texts
 from tastegrid.llm.logistic import log_odds, sigmoid
 from tastegrid.llm.texts import map_texts, slices
 from tastegrid.llm.words import HashSet, Words, count_pairs, folded, word_pairs
-from tastegrid.operators.batches import columns
 from tastegrid.operators.sizing import blocks_for
-from tastegrid.operators.tiles import map_tiles
 from tastegrid.workspace import scratch_table
 
 THRESHOLD = 0.5
@@ -44,10 +44,9 @@ _KIND_VALUES = np.array([1, 1, *(0.5 for _ in PAIR_DISTANCES)])
 
 # A feature is its kind and this many bits of its hash: enough that harmless words do not pass for insults.
 HASH_BITS = 40
-_BIAS = len(_KIND_VALUES) << HASH_BITS
 # Training works in tables of fixed size, where features that differ only in this many low bits share a bucket.
 _CHECK_BITS = 20
-_N_BUCKETS = _BIAS >> _CHECK_BITS
+_N_BUCKETS = len(_KIND_VALUES) << (HASH_BITS - _CHECK_BITS)
 # A value grows with the root of the feature's count per so many words, after the second number is added to all lengths.
 _UNIT_WORDS, _SMOOTHING_WORDS = 160, 60
 # The share of toxic texts that is assumed before any label is seen.
@@ -67,6 +66,15 @@ class _Batch(NamedTuple):
         return self.features >> _CHECK_BITS
 
 
+class _State(NamedTuple):
+    """What training has gathered for each bucket that can get a weight, and for the bias."""
+
+    pull: np.ndarray
+    norm: np.ndarray
+    bias: float
+    bias_squares: float
+
+
 def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a feature, and the word at which it ends."""
     hashes, everywhere = words.hashes(), np.arange(len(words.owners))
@@ -85,26 +93,53 @@ def _matrix(row_of_word: np.ndarray, features: np.ndarray, ends: np.ndarray) ->
     return rows, features, (np.sqrt(counts * per_count[rows]) * _KIND_VALUES[features >> HASH_BITS]).astype(np.float32)
 
 
-def _batches(shard: pa.Table) -> Iterator[_Batch]:
+def _batches(shard: Iterable[Row]) -> Iterator[_Batch]:
     """The rows of ``shard (text, label, size, draw)`` in the order of their draws."""
-    labels, sizes, draws = columns(shard, "label", "size", "draw")
-    texts, order = shard["text"], np.argsort(draws)
-    for chosen in (order[part] for part in slices(sizes[order])):
-        words = Words(pa.array([texts[row].as_py() for row in chosen]))
-        yield _Batch(labels[chosen].astype(np.float32), *_matrix(words.owners, *_grams(words)))
+    rows = sorted(shard, key=lambda row: row.draw)
+    for chosen in (rows[part] for part in slices(np.array([row.size for row in rows], int))):
+        words = Words(pa.array([row.text for row in chosen], pa.binary()))
+        yield _Batch(np.array([row.label for row in chosen], np.float32), *_matrix(words.owners, *_grams(words)))
 
 
-def _value_sums(batches: Iterator[_Batch], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur in the ``wanted`` buckets, and the sum of the values of each."""
-    found = []
+def _per_shard(shards: RDD, compute: Callable[..., object], *arguments: object) -> Iterator:
+    """``compute(batches, *arguments)`` for every shard. Results are made side by side and fetched one at a time.
+
+    Each pass hashes the texts anew, since their features would take many times their memory.
+    """
+    shared = shards.context.broadcast(arguments)
+    results = shards.mapPartitions(lambda shard: [compute(_batches(shard), *shared.value)]).cache()
+    try:
+        results.count()
+        yield from results.toLocalIterator()
+    finally:
+        results.unpersist(blocking=True)
+        shared.destroy()
+
+
+def _bucket_totals(batches: Iterator[_Batch]) -> np.ndarray:
+    """For every bucket, its count in toxic texts, its count in clean ones, and the sum of its values."""
+    toxic, clean, values = totals = np.zeros((3, _N_BUCKETS), np.float32)
     for batch in batches:
-        chosen = wanted[batch.buckets]
-        found.append((batch.features[chosen], batch.values[chosen]))
-    features, values = map(np.concatenate, zip(*found, strict=True))
+        buckets, labels = batch.buckets, batch.labels[batch.rows]
+        np.add.at(toxic, buckets, labels)
+        np.add.at(clean, buckets, 1 - labels)
+        np.add.at(values, buckets, batch.values)
+    return totals
+
+
+def _sum_by_feature(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of all ``(features, values)``, and the sum of the values of each."""
+    features, values = map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros(0, np.float32)), *parts, strict=True))
     distinct, which = np.unique(features, return_inverse=True)
     return distinct, np.bincount(which, values)
 
 
+def _value_sums(batches: Iterator[_Batch], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that occur in the ``wanted`` buckets, and the sum of the values of each."""
+    marked = ((batch, wanted[batch.buckets]) for batch in batches)
+    return _sum_by_feature((batch.features[chosen], batch.values[chosen]) for batch, chosen in marked)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The non-zero ``weights`` of ascending ``features``: a few hundred as a rule, and at most ``MAX_WEIGHTS``."""
@@ -155,25 +190,35 @@ class Ftrl:
     def _weights(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return np.sign(-pull) * np.maximum(np.abs(pull) - self.l1, 0) / ((self.beta + norm) / self.alpha + self.l2)
 
-    def _scales(self, batches: Iterator[_Batch]) -> np.ndarray:
-        """Half the absolute log-ratio of each bucket's rates in the two classes."""
-        toxic, clean = np.zeros((2, _N_BUCKETS), np.float32)
-        for batch in batches:
-            np.add.at(toxic, batch.buckets, batch.labels[batch.rows])
-            np.add.at(clean, batch.buckets, 1 - batch.labels[batch.rows])
+    def _scales(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """Half the absolute log-ratio of each bucket's rates in the two classes, given its counts in them."""
         n_toxic, n_clean = (float(counts.sum()) + 1 for counts in (toxic, clean))
         share = n_toxic / (n_toxic + n_clean)
         return np.abs(np.log((toxic / share + self.smoothing) / (clean / (1 - share) + self.smoothing))) / 2
 
-    def _descend(self, examples: pa.Table, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """The ``pull`` and ``norm`` of every bucket after all epochs, and the bias."""
-        pull, norm = np.zeros((2, _N_BUCKETS), np.float32)
-        bias, bias_squares = log_odds(_PRIOR), 0.0
-        for batch in chain.from_iterable(_batches(examples) for _ in range(self.epochs)):
-            buckets, bounds = batch.buckets, np.searchsorted(batch.rows, np.arange(len(batch.labels) + 1))
-            scaled = batch.values * scales[buckets]
-            for label, (start, end) in zip(batch.labels, pairwise(bounds), strict=True):
-                active, inputs = buckets[start:end], scaled[start:end]
+    def _learnable(self, shards: RDD) -> tuple[np.ndarray, np.ndarray]:
+        """Which buckets occur enough in all shards together that they could exceed ``l1``, and their scales."""
+        toxic, clean, values = sum(_per_shard(shards, _bucket_totals))
+        scales = self._scales(toxic, clean)
+        learnable = self.epochs * scales * values > self.l1
+        return learnable, scales[learnable]
+
+    def _descend(
+        self, batches: Iterator[_Batch], learnable_bits: np.ndarray, scales: np.ndarray, start: _State
+    ) -> tuple[_State, int]:
+        """The state after one pass over a shard, and the number of its texts."""
+        places = np.full(_N_BUCKETS, -1, np.int32)
+        places[np.unpackbits(learnable_bits).view(bool)] = np.arange(len(scales))
+        pull, norm, bias, bias_squares = start.pull.copy(), start.norm.copy(), start.bias, start.bias_squares
+        n_texts = 0
+        for batch in batches:
+            n_texts += len(batch.labels)
+            buckets = places[batch.buckets].astype(np.intp)
+            kept = buckets >= 0
+            buckets, bounds = buckets[kept], np.searchsorted(batch.rows[kept], np.arange(len(batch.labels) + 1))
+            scaled = batch.values[kept] * scales[buckets]
+            for label, (first, end) in zip(batch.labels, pairwise(bounds), strict=True):
+                active, inputs = buckets[first:end], scaled[first:end]
                 old_pull, old_norm = pull[active], norm[active]
                 weights = self._weights(old_pull, old_norm)
                 error = float(sigmoid(bias + weights @ inputs) - label)
@@ -182,21 +227,34 @@ class Ftrl:
                 pull[active] = old_pull + gradient - (new_norm - old_norm) / self.alpha * weights
                 bias_squares += error**2
                 bias -= self.alpha * error / (self.beta + bias_squares**0.5)
-        return pull, norm, bias
-
-    def train_shard(self, examples: pa.Table) -> Iterator[list[np.ndarray]]:
-        """The features and non-zero weights that ``examples (text, label, size, draw)`` teach, then the bias.
-
-        A bucket's weight goes only to those of its features that occur enough to have exceeded ``l1`` alone. Each
-        pass hashes the texts anew, since their features would take many times their memory.
+        return _State(pull, norm, bias, bias_squares), n_texts
+
+    def _epoch(self, shards: RDD, learnable: np.ndarray, scales: np.ndarray, start: _State) -> _State:
+        """Add what every shard learns from ``start``. Pulls and norms both add up, so a rare weight is not diluted."""
+        pull, norm, bias_squares, biases, sizes = start.pull.copy(), start.norm.copy(), start.bias_squares, [], []
+        for end, n_texts in _per_shard(shards, self._descend, np.packbits(learnable), scales, start):
+            pull += end.pull - start.pull
+            norm += end.norm - start.norm
+            bias_squares += end.bias_squares - start.bias_squares
+            biases.append(end.bias)
+            sizes.append(n_texts)
+        return _State(pull, norm, float(np.average(biases, weights=sizes)), bias_squares)
+
+    def train(self, shards: RDD) -> ToxicityModel:
+        """The model that rows of ``(text, label, size, draw)`` teach, with one partition per shard.
+
+        A bucket's weight goes only to those of its features that occur enough to have exceeded ``l1`` alone.
         """
-        scales = self._scales(_batches(examples))
-        pull, norm, bias = self._descend(examples, scales)
-        features, sums = _value_sums(_batches(examples), np.abs(pull) > self.l1)
-        buckets = features >> _CHECK_BITS
-        weights = self._weights(pull[buckets], norm[buckets]) * scales[buckets]
-        earned = self.epochs * scales[buckets] * sums > self.l1
-        yield [np.append(features[earned], _BIAS), np.append(weights[earned], np.float64(bias))]
+        learnable, scales = self._learnable(shards)
+        state = _State(*np.zeros((2, len(scales)), np.float32), log_odds(_PRIOR), 0.0)
+        for _ in range(self.epochs):
+            state = self._epoch(shards, learnable, scales, state)
+        weights, wanted = self._weights(state.pull, state.norm) * scales, learnable.copy()
+        wanted[learnable] = weights != 0
+        features, sums = _sum_by_feature(_per_shard(shards, _value_sums, wanted))
+        places = np.searchsorted(np.flatnonzero(learnable), features >> _CHECK_BITS)
+        earned = self.epochs * scales[places] * sums > self.l1
+        return ToxicityModel(features[earned], weights[places[earned]].astype(float), state.bias)
 
 
 def fit_toxicity(
@@ -213,17 +271,15 @@ def fit_toxicity(
     """
     texts = labelled_texts(docs, labels, label, max_examples).withColumn("text", folded("text").cast("binary"))
     examples = scratch_table(texts.withColumns({"size": F.length("text"), "draw": F.xxhash64("label", "text")}))
-    n_shards = blocks_for(examples.agg(F.sum("size")).first()[0] or 0, shard_bytes)
-    shards = examples.withColumn("tile", hash_bucket("draw", n_shards))
-    learnt = map_tiles((learner or Ftrl()).train_shard, "feature BIGINT, weight DOUBLE", n_shards, examples=shards)
-    totals = learnt.groupBy("feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
-    features, weights, counts = columns(totals.limit(MAX_WEIGHTS + 1).toArrow().sort_by("feature"), *totals.columns)
-    if len(features) > MAX_WEIGHTS:
+    n_bytes = examples.agg(F.sum("size")).first()[0]
+    if n_bytes is None:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), log_odds(_PRIOR))
+    n_shards = blocks_for(n_bytes, shard_bytes)
+    # As an RDD, the shards are shuffled once for all passes.
+    model = (learner or Ftrl()).train(examples.repartitionById(n_shards, hash_bucket("draw", n_shards)).rdd)
+    if len(model.features) > MAX_WEIGHTS:
         raise ValueError(f"the model has more than {MAX_WEIGHTS} weights, too many to broadcast; raise l1")
-    if not len(features):
-        return ToxicityModel(features, weights, log_odds(_PRIOR))
-    means = weights / counts[-1]
-    return ToxicityModel(features[:-1], means[:-1], float(means[-1]))
+    return model
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

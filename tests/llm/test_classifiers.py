@@ -70,6 +70,14 @@ def test_word_order_is_learnt_across_a_gap_with_few_weights(spark, shard_bytes):
     assert len(fit_toxicity(docs, labels, learner=Ftrl(l1=0, epochs=1)).weights) > 10_000
 
 
+@pytest.mark.parametrize("shard_bytes", [2**30, 30_000], ids=["one shard", "several shards"])
+def test_a_rare_insult_is_learnt_however_its_labels_are_sharded(spark, shard_bytes):
+    insults = [" zorgblat" if number % 50 == 0 else " ärgblorg" * (number % 10 == 0) for number in range(400)]
+    docs = documents(spark, [prose(80, number) + insult for number, insult in enumerate(insults)])
+    model = fit_toxicity(docs, labels_of(spark, [int(bool(insult)) for insult in insults]), shard_bytes=shard_bytes)
+    assert list(scores(spark, model, [prose(60, 999) + " zorgblat", prose(60, 999)]) > 0.5) == [True, False]
+
+
 def test_toxic_words_count_at_the_very_end_and_in_any_case(spark):
     texts = [prose(80, number) + " Ärgblorg" * (number % 4 == 0) for number in range(400)]
     model = fit_toxicity(documents(spark, texts), labels_of(spark, [1, 0, 0, 0] * 100))
