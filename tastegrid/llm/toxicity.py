@@ -32,8 +32,10 @@ THRESHOLD = 0.5
 MAX_EXAMPLES = 100_000
 MAX_WEIGHTS = 2**21
 SHARD_BYTES = 48 * 2**20
-# A longer text is scored by its worst passage, so that no amount of harmless text can hide abuse.
+# A longer text is scored by its worst passage.
 PASSAGE_WORDS = 2_000
+# Every run of so many words is a passage too, so harmless text dilutes abuse no more than the shortest of them does.
+WINDOW_WORDS = (125, 250, 500, 1_000)
 
 # Words count whole and by their stem, which carries what is learnt over to other forms of a word.
 STEM_CHARACTERS = 5
@@ -51,6 +53,8 @@ _N_BUCKETS = len(_KIND_VALUES) << (HASH_BITS - _CHECK_BITS)
 _UNIT_WORDS, _SMOOTHING_WORDS = 160, 60
 # The share of toxic texts that is assumed before any label is seen.
 _PRIOR = 0.1
+# Running sums in whole multiples of this are exact, so one text leaves no rounding error to the next.
+_QUANTUM = 2.0**-24
 
 
 class _Batch(NamedTuple):
@@ -152,17 +156,40 @@ class ToxicityModel:
     def _known(self) -> HashSet:
         return HashSet.of(self.features)
 
+    def _worst_windows(self, words: Words, known: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+        """The most evidence in any ``width`` successive words of each text, or minus infinity if it has fewer.
+
+        ``known`` are places in ``features``, which occur at the words ``ends``. The evidence is a running sum of
+        what each occurrence adds when the window reaches it, and takes away when the window has passed it.
+        """
+        n_words = len(words.owners)
+        keys = np.sort(known * (n_words + width) + ends)
+        (known, ends), order = np.divmod(keys, n_words + width), np.arange(len(keys))
+
+        def steps(at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            last_term = self.weights[known] * _KIND_VALUES[self.features[known] >> HASH_BITS]
+            last_term *= np.sqrt(counts) - np.sqrt(counts - 1)
+            return np.bincount(at, np.rint(last_term / _QUANTUM), n_words)[:n_words]
+
+        entering = steps(ends, order + 1 - np.searchsorted(keys, keys - width, side="right"))
+        leaving = steps(ends + width, np.searchsorted(keys, keys + width) - order)
+        inside = np.arange(n_words) - words.firsts[words.owners] >= width - 1
+        worst = np.full(len(words.counts), -np.inf)
+        np.maximum.at(worst, words.owners[inside], np.cumsum(entering - leaving)[inside])
+        return worst * _QUANTUM * np.sqrt(_UNIT_WORDS / (width + _SMOOTHING_WORDS))
+
     def _probabilities(self, texts: pa.Array) -> np.ndarray:
         words = Words(texts)
         n_passages = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
         firsts, owners = np.cumsum(n_passages) - n_passages, words.owners
         within = (np.arange(len(owners)) - words.firsts[owners]) * n_passages[owners] // words.counts[owners]
         grams, ends = _grams(words)
-        weighted, _ = self._known.find(grams)
+        weighted, known = self._known.find(grams)
         passages, features, values = _matrix(firsts[owners] + within, grams[weighted], ends[weighted])
         terms = self.weights[np.searchsorted(self.features, features)] * values
         evidence = np.bincount(passages, terms, n_passages.sum())
-        return sigmoid(self.bias + np.maximum.reduceat(evidence, firsts))
+        windows = [self._worst_windows(words, known, ends[weighted], width) for width in WINDOW_WORDS]
+        return sigmoid(self.bias + np.max([np.maximum.reduceat(evidence, firsts), *windows], axis=0))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text's worst passage is toxic. A text without words gets that of the bias alone.

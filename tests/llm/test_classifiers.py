@@ -103,6 +103,12 @@ def test_no_amount_of_harmless_text_hides_an_abusive_paragraph(spark, insult_mod
     assert list(scores(spark, insult_model, texts) > 0.5) == [False, True, True, True, False]
 
 
+def test_an_ordinary_toxic_text_is_found_anywhere_in_a_long_clean_one(spark, insult_model):
+    toxic, clean = prose(80, 3) + " ärgblorg", prose(3_919, 999).split()
+    texts = [" ".join([*clean[:at], toxic, *clean[at:]]) for at in (0, 700, 1_960, 3_919)]
+    assert list(scores(spark, insult_model, [" ".join(clean), toxic, *texts]) > 0.5) == [False] + [True] * 5
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_texts(spark, insult_model):
     texts = ["ärgblorg", None, prose(4_001, 1) + " ärgblorgen", "ärg", "", "blorg " + prose(30, 2)]
     together = documents(spark, texts).coalesce(1).select("doc_id", insult_model.score())
