@@ -94,8 +94,9 @@ def _deal(entries: DataFrame, blocks: list[Column], max_distance: int) -> DataFr
 def _verified_pairs(entries: DataFrame, max_distance: int) -> DataFrame:
     left, right = (entries.withColumnRenamed("fingerprint", name) for name in "ab")
     differing = F.col("a").bitwiseXOR(F.col("b"))
+    # Spark takes the entries for as few as the fingerprints they were dealt from, and would broadcast them.
     return (
-        left.join(right, ["bucket", "passed_over"])
+        left.join(right.hint("merge"), ["bucket", "passed_over"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= max_distance))
         .where(F.forall("passed_over", lambda block: block.bitwiseAND(differing) != 0))
         .select("a", "b")

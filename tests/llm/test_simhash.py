@@ -73,3 +73,7 @@ def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, confi
     kept = drop_near_duplicates(local_table(spark, given, "doc_id BIGINT, text STRING"))
     assert plan_of(kept).count("Exchange hashpartitioning(identity") == 2 == plan_of(kept).count("Exchange") - 1
     assert sorted(rows(kept), key=str) == sorted([(5, a), (None, b), (7, c), (8, " ")], key=str)
+
+
+def test_the_many_keys_of_a_few_fingerprints_are_never_broadcast(spark):
+    assert "Broadcast" not in plan_of(close_pairs(spark.range(1_000).selectExpr("xxhash64(id) AS fingerprint")))
