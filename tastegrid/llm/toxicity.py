@@ -9,9 +9,11 @@ labels teach a rare insult.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +51,8 @@ HASH_BITS = 40
 # Training works in tables of fixed size, where features that differ only in this many low bits share a bucket.
 _CHECK_BITS = 20
 _N_BUCKETS = len(_KIND_VALUES) << (HASH_BITS - _CHECK_BITS)
+# The tables of the shards are added up in ranges of this many buckets, one per task.
+_RANGE_BUCKETS = 2**18
 # A value grows with the root of the feature's count per so many words, after the second number is added to all lengths.
 _UNIT_WORDS, _SMOOTHING_WORDS = 160, 60
 # The share of toxic texts that is assumed before any label is seen.
@@ -105,21 +109,36 @@ def _batches(shard: Iterable[Row]) -> Iterator[_Batch]:
         yield _Batch(np.array([row.label for row in chosen], np.float32), *_matrix(words.owners, *_grams(words)))
 
 
-def _per_shard(shards: RDD, compute: Callable[..., object], *arguments: object) -> Iterator:
-    """``compute(batches, *arguments)`` for every shard. Results are made side by side and fetched one at a time.
+@contextmanager
+def _per_shard(shards: RDD, compute: Callable[..., object], *arguments: object) -> Iterator[RDD]:
+    """``compute(batches, *arguments)`` for every shard, for use inside the block.
 
     Each pass hashes the texts anew, since their features would take many times their memory.
     """
     shared = shards.context.broadcast(arguments)
-    results = shards.mapPartitions(lambda shard: [compute(_batches(shard), *shared.value)]).cache()
+    results = shards.mapPartitions(lambda shard: [compute(_batches(shard), *shared.value)])
     try:
-        results.count()
-        yield from results.toLocalIterator()
+        yield results
     finally:
         results.unpersist(blocking=True)
         shared.destroy()
 
 
+def _added_by_range(tables: RDD, n_buckets: int) -> RDD:
+    """``(first bucket, sums)`` for each range of the buckets, which are the columns of one table per shard.
+
+    Shards are added in their own order, so that the rounding does not depend on which task ends first.
+    """
+
+    def cut(shard: int, own: Iterable[np.ndarray]) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
+        firsts = range(0, n_buckets, _RANGE_BUCKETS)
+        return ((first, (shard, table[:, first : first + _RANGE_BUCKETS])) for table in own for first in firsts)
+
+    parts = tables.mapPartitionsWithIndex(cut)
+    ranges = parts.groupByKey(blocks_for(n_buckets, _RANGE_BUCKETS), lambda first: first // _RANGE_BUCKETS)
+    return ranges.mapValues(lambda own: sum(part for _, part in sorted(own, key=itemgetter(0))))
+
+
 def _bucket_totals(batches: Iterator[_Batch]) -> np.ndarray:
     """For every bucket, its count in toxic texts, its count in clean ones, and the sum of its values."""
     toxic, clean, values = totals = np.zeros((3, _N_BUCKETS), np.float32)
@@ -217,18 +236,24 @@ class Ftrl:
     def _weights(self, pull: np.ndarray, norm: np.ndarray) -> np.ndarray:
         return np.sign(-pull) * np.maximum(np.abs(pull) - self.l1, 0) / ((self.beta + norm) / self.alpha + self.l2)
 
-    def _scales(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        """Half the absolute log-ratio of each bucket's rates in the two classes, given its counts in them."""
-        n_toxic, n_clean = (float(counts.sum()) + 1 for counts in (toxic, clean))
-        share = n_toxic / (n_toxic + n_clean)
+    def _scales(self, toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+        """Half the absolute log-ratio of each bucket's rates in the two classes. ``share`` of all counts are toxic."""
         return np.abs(np.log((toxic / share + self.smoothing) / (clean / (1 - share) + self.smoothing))) / 2
 
     def _learnable(self, shards: RDD) -> tuple[np.ndarray, np.ndarray]:
         """Which buckets occur enough in all shards together that they could exceed ``l1``, and their scales."""
-        toxic, clean, values = sum(_per_shard(shards, _bucket_totals))
-        scales = self._scales(toxic, clean)
-        learnable = self.epochs * scales * values > self.l1
-        return learnable, scales[learnable]
+
+        def choose(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            toxic, clean, values = totals
+            scales = self._scales(toxic, clean, n_toxic / (n_toxic + n_clean))
+            learnable = self.epochs * scales * values > self.l1
+            return np.packbits(learnable), scales[learnable]
+
+        with _per_shard(shards, _bucket_totals) as tables:
+            ranges = _added_by_range(tables, _N_BUCKETS).values()
+            n_toxic, n_clean = (ranges.map(lambda totals: totals[:2].sum(axis=1, dtype=float)).sum() + 1).tolist()
+            bits, scales = map(np.concatenate, zip(*ranges.map(choose).collect(), strict=True))
+        return np.unpackbits(bits).view(bool), scales
 
     def _descend(
         self, batches: Iterator[_Batch], learnable_bits: np.ndarray, scales: np.ndarray, start: _State
@@ -258,14 +283,18 @@ class Ftrl:
 
     def _epoch(self, shards: RDD, learnable: np.ndarray, scales: np.ndarray, start: _State) -> _State:
         """Add what every shard learns from ``start``. Pulls and norms both add up, so a rare weight is not diluted."""
-        pull, norm, bias_squares, biases, sizes = start.pull.copy(), start.norm.copy(), start.bias_squares, [], []
-        for end, n_texts in _per_shard(shards, self._descend, np.packbits(learnable), scales, start):
-            pull += end.pull - start.pull
-            norm += end.norm - start.norm
-            bias_squares += end.bias_squares - start.bias_squares
-            biases.append(end.bias)
-            sizes.append(n_texts)
-        return _State(pull, norm, float(np.average(biases, weights=sizes)), bias_squares)
+
+        def learn(batches: Iterator[_Batch], bits: np.ndarray, scales: np.ndarray, start: _State) -> tuple:
+            end, n_texts = self._descend(batches, bits, scales, start)
+            gains = np.stack([end.pull - start.pull, end.norm - start.norm])
+            return gains, (end.bias, end.bias_squares - start.bias_squares, n_texts)
+
+        sums = np.stack([start.pull, start.norm])
+        with _per_shard(shards, learn, np.packbits(learnable), scales, start) as learnt:
+            biases, squares, sizes = zip(*learnt.cache().values().collect(), strict=True)
+            for first, gains in _added_by_range(learnt.keys(), len(scales)).toLocalIterator(prefetchPartitions=True):
+                sums[:, first : first + _RANGE_BUCKETS] += gains
+        return _State(*sums, float(np.average(biases, weights=sizes)), sum(squares, start.bias_squares))
 
     def train(self, shards: RDD) -> ToxicityModel:
         """The model that rows of ``(text, label, size, draw)`` teach, with one partition per shard.
@@ -278,7 +307,8 @@ class Ftrl:
             state = self._epoch(shards, learnable, scales, state)
         weights, wanted = self._weights(state.pull, state.norm) * scales, learnable.copy()
         wanted[learnable] = weights != 0
-        features, sums = _sum_by_feature(_per_shard(shards, _value_sums, wanted))
+        with _per_shard(shards, _value_sums, wanted) as parts:
+            features, sums = _sum_by_feature(parts.collect())
         places = np.searchsorted(np.flatnonzero(learnable), features >> _CHECK_BITS)
         earned = self.epochs * scales[places] * sums > self.l1
         return ToxicityModel(features[earned], weights[places[earned]].astype(float), state.bias)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -184,3 +185,16 @@ def test_statistics_of_a_hand_counted_text_ignore_its_neighbours():
     }
     assert {name: found[name][1] for name in expected} == pytest.approx(expected)
     assert {found[name][2] for name in expected} == {0}
+
+
+def test_the_bucket_tables_of_the_shards_are_added_up_by_tasks(spark):
+    docs = documents(spark, [prose(80, number) + " zorgblat" * (number % 2) for number in range(100)])
+    labels = labels_of(spark, [0, 1] * 50)
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, labels, learner=Ftrl(epochs=1), shard_bytes=30_000)
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(model.weights) > 0
+    assert most_bytes < 40 * 2**20
