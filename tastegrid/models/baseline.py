@@ -13,7 +13,8 @@ from tastegrid.models.storage import SavedModel, save_model
 from tastegrid.models.trials import Trials, for_each_variant
 from tastegrid.operators.matrix import PAIR, SIDES, both_sides, by_side, one_side, rating_totals, valid_ratings
 from tastegrid.operators.quality import require_rating_columns
-from tastegrid.operators.sizing import broadcast_if_small, tasks_for
+from tastegrid.operators.sizing import GROUPING_ROWS, broadcast_if_small, tasks_for
+from tastegrid.operators.skew import with_aggregate
 from tastegrid.sources.views import cached
 from tastegrid.workspace import checkpoint
 
@@ -80,13 +81,16 @@ class Baseline:
 
     def predict_trials(self, trials: Trials, variants: Sequence[Baseline] = ()) -> DataFrame:
         """The test rows that their own ``trial`` can score, with a ``prediction`` for each ``variant``."""
-        stacked = trials.training_totals().select("*", F.posexplode("trains").alias("trial", "used")).where("used")
-        training = by_side(stacked, "trial", "n", "total").groupBy("trial", "side", "id")
-        totals = checkpoint(training.agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-        tests = trials.test()
-        for side in SIDES:
-            own_totals = one_side(totals, side, "trial", F.struct("n", "total").alias(side))
-            tests = tests.join(own_totals, [f"{side}_id", "trial"])
+
+        def of_own_trial(tests: DataFrame, side: str) -> DataFrame:
+            own = F.struct(*(F.col(side)[name][F.col("trial")].alias(name) for name in ("n", "total")))
+            return tests.withColumn(side, own).where(F.col(side)["n"] > 0)
+
+        totals, n_tasks = trials.training_totals(), tasks_for(trials.rows.sparkSession, trials.n_rows, GROUPING_ROWS)
+        tests = of_own_trial(trials.test(with_aggregate(trials.rows, "user_id", totals.alias("user"), n_tasks)), "user")
+        movies = checkpoint(trials.rows.groupBy("movie_id").agg(totals.alias("movie")))
+        movies = broadcast_if_small(movies, movies.count(), row_bytes=96 + 16 * len(trials))
+        tests = of_own_trial(tests.join(movies, "movie_id"), "movie")
         variants = variants or [self]
         mean, damping = trials.train_mean(), F.lit([float(variant.damping) for variant in variants])[F.col("variant")]
         prediction = mean + _offset(F.col("user"), mean, damping) + _offset(F.col("movie"), mean, damping)
