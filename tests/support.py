@@ -115,3 +115,9 @@ def stop_before_writing(table: str) -> Iterator[None]:
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+def shuffles_on_disk(spark) -> set[int]:
+    """The numbers of the shuffles that have files in a local session."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {int(file.name.split("_")[1]) for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
