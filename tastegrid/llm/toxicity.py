@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from tastegrid.llm.logistic import log_odds, sigmoid
 from tastegrid.llm.texts import map_texts, slices
 from tastegrid.llm.words import HashSet, Words, count_pairs, folded, word_pairs
 from tastegrid.operators.sizing import blocks_for
-from tastegrid.workspace import scratch_table
+from tastegrid.sources.views import cached
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 100_000
@@ -124,10 +124,22 @@ def _per_shard(shards: RDD, compute: Callable[..., object], *arguments: object)
         shared.destroy()
 
 
-def _added_by_range(tables: RDD, n_buckets: int) -> RDD:
+def _free_shuffles(sums: RDD, shards: RDD) -> None:
+    """Free the shuffle files between ``shards`` and ``sums``. Spark goes back as far as an RDD marked as cached."""
+    is_unmarked = not shards.is_cached
+    if is_unmarked:
+        shards.cache()
+    sums.cleanShuffleDependencies(blocking=True)
+    if is_unmarked:
+        shards.unpersist(blocking=True)
+
+
+@contextmanager
+def _added_by_range(shards: RDD, tables: RDD, n_buckets: int) -> Iterator[RDD]:
     """``(first bucket, sums)`` for each range of the buckets, which are the columns of one table per shard.
 
-    Shards are added in their own order, so that the rounding does not depend on which task ends first.
+    Shards are added in their own order, so that the rounding does not depend on which task ends first. The shuffled
+    tables are about as large as the texts, so they leave the disk when the block ends.
     """
 
     def cut(shard: int, own: Iterable[np.ndarray]) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
@@ -136,7 +148,8 @@ def _added_by_range(tables: RDD, n_buckets: int) -> RDD:
 
     parts = tables.mapPartitionsWithIndex(cut)
     ranges = parts.groupByKey(blocks_for(n_buckets, _RANGE_BUCKETS), lambda first: first // _RANGE_BUCKETS)
-    return ranges.mapValues(lambda own: sum(part for _, part in sorted(own, key=itemgetter(0))))
+    yield ranges.mapValues(lambda own: sum(part for _, part in sorted(own, key=itemgetter(0))))
+    _free_shuffles(ranges, shards)
 
 
 def _bucket_totals(batches: Iterator[_Batch]) -> np.ndarray:
@@ -249,8 +262,8 @@ class Ftrl:
             learnable = self.epochs * scales * values > self.l1
             return np.packbits(learnable), scales[learnable]
 
-        with _per_shard(shards, _bucket_totals) as tables:
-            ranges = _added_by_range(tables, _N_BUCKETS).values()
+        with _per_shard(shards, _bucket_totals) as tables, _added_by_range(shards, tables, _N_BUCKETS) as added:
+            ranges = added.values()
             n_toxic, n_clean = (ranges.map(lambda totals: totals[:2].sum(axis=1, dtype=float)).sum() + 1).tolist()
             bits, scales = map(np.concatenate, zip(*ranges.map(choose).collect(), strict=True))
         return np.unpackbits(bits).view(bool), scales
@@ -292,8 +305,9 @@ class Ftrl:
         sums = np.stack([start.pull, start.norm])
         with _per_shard(shards, learn, np.packbits(learnable), scales, start) as learnt:
             biases, squares, sizes = zip(*learnt.cache().values().collect(), strict=True)
-            for first, gains in _added_by_range(learnt.keys(), len(scales)).toLocalIterator(prefetchPartitions=True):
-                sums[:, first : first + _RANGE_BUCKETS] += gains
+            with _added_by_range(shards, learnt.keys(), len(scales)) as added:
+                for first, gains in added.toLocalIterator(prefetchPartitions=True):
+                    sums[:, first : first + _RANGE_BUCKETS] += gains
         return _State(*sums, float(np.average(biases, weights=sizes)), sum(squares, start.bias_squares))
 
     def train(self, shards: RDD) -> ToxicityModel:
@@ -327,13 +341,15 @@ def fit_toxicity(
     Nothing but the text is an input. Without any usable label, every text scores 0.1 and so none is rejected.
     """
     texts = labelled_texts(docs, labels, label, max_examples).withColumn("text", folded("text").cast("binary"))
-    examples = scratch_table(texts.withColumns({"size": F.length("text"), "draw": F.xxhash64("label", "text")}))
-    n_bytes = examples.agg(F.sum("size")).first()[0]
-    if n_bytes is None:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), log_odds(_PRIOR))
-    n_shards = blocks_for(n_bytes, shard_bytes)
-    # As an RDD, the shards are shuffled once for all passes.
-    model = (learner or Ftrl()).train(examples.repartitionById(n_shards, hash_bucket("draw", n_shards)).rdd)
+    examples = texts.withColumns({"size": F.length("text"), "draw": F.xxhash64("label", "text")})
+    with cached(examples, StorageLevel.DISK_ONLY):
+        n_bytes = examples.agg(F.sum("size")).first()[0]
+        if n_bytes is None:
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), log_odds(_PRIOR))
+        n_shards = blocks_for(n_bytes, shard_bytes)
+        # As an RDD, the shards are shuffled once for all passes.
+        shards = examples.repartitionById(n_shards, hash_bucket("draw", n_shards)).rdd
+    model = (learner or Ftrl()).train(shards)
     if len(model.features) > MAX_WEIGHTS:
         raise ValueError(f"the model has more than {MAX_WEIGHTS} weights, too many to broadcast; raise l1")
     return model
