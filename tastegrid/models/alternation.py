@@ -29,7 +29,7 @@ from tastegrid.models.least_squares import solve_sums, sum_layout, weight_and_ta
 from tastegrid.models.settings import AlsSettings
 from tastegrid.operators.batches import as_vectors, columns, runs, scramble, span, spare_imports_from_collection
 from tastegrid.operators.matrix import PAIR, rating_totals
-from tastegrid.operators.sizing import blocks_for, tasks_for
+from tastegrid.operators.sizing import blocks_for, tasks_for, union_all
 from tastegrid.sources.views import cached
 from tastegrid.workspace import checkpoint, scratch_table
 
@@ -45,6 +45,8 @@ _MOST_MOVIE_BLOCKS = 4_096
 _FEWEST_BLOCK_ROWS = 125_000
 _PACK_ROWS = 500_000
 _PACKS_PER_BLOCK = 48
+# The vectors of a pack's users outweigh its ratings, so a task hands in those of only so many packs.
+_PACKS_PER_RESULT = 6
 
 
 class _Side(NamedTuple):
@@ -162,7 +164,10 @@ class _Exchange:
         return pa.record_batch({**constants, "id": ids, "n_ratings": n, "features": features})
 
     def solve_users(self, block: pa.Table, replies: pa.Table | None, is_last: bool = False) -> pa.Table:
-        """Solve a block's users, or start them if there are no replies. Return their movies' sums, or at last them."""
+        """Solve a block's users, or start them if there are no replies. Return their movies' sums, or at last them.
+
+        A pack without ``entries`` is left to another task, and only counts towards the block's movies.
+        """
         spare_imports_from_collection()
         tile = block["tile"][0].as_py()
         model = tile // self.n_user_blocks
@@ -177,6 +182,8 @@ class _Exchange:
         sums, n_ratings = np.zeros((len(ids), len(sum_layout(settings.rank)[0]))), np.zeros(len(ids), np.int64)
         gram, solved = 0, []
         for movie_ids, entries in zip(pack_movies, block["entries"], strict=True):
+            if not entries.is_valid:
+                continue
             (users, movies), places = _both_sides(movie_ids, entries), np.searchsorted(ids, movie_ids)
             if replies is None:
                 vectors = _start_vectors(users.ids, settings)
@@ -192,7 +199,7 @@ class _Exchange:
             n_ratings[places] += movies.n_ratings
             gram = gram + vectors.T @ vectors
         if is_last:
-            return pa.Table.from_batches(solved)
+            return pa.Table.from_batches(solved) if solved else pa.table({})
 
         homes = (scramble(ids.view(np.uint64)) % self.n_movie_blocks).astype(np.int64)
         order = _narrow(np.argsort(homes, kind="stable"))
@@ -240,6 +247,15 @@ def _user_step(exchange: _Exchange, blocks: GroupedData, replies: GroupedData, i
     return blocks.cogroup(replies).applyInArrow(solve, _VECTORS if is_last else _MESSAGES)
 
 
+def _user_vectors(exchange: _Exchange, packs: DataFrame, replies: GroupedData, n_packs: int) -> DataFrame:
+    def part(first: int) -> DataFrame:
+        own = packs.withColumn("entries", F.when(F.col("pack").between(first, first + step - 1), F.col("entries")))
+        return _user_step(exchange, own.groupBy("tile"), replies, is_last=True)
+
+    step = _PACKS_PER_RESULT * exchange.n_user_blocks
+    return union_all(map(part, range(0, n_packs, step)))
+
+
 def _movie_vectors(exchange: _Exchange, replies: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (exchange.vector_rows("movie", *result) for batch in batches for _, result in _read(batch))
@@ -298,6 +314,6 @@ def factorise(
             to_users = by_tile(replies.where(F.col("tile") != _RESULT))
             sums = _user_step(exchange, blocks, to_users, is_last=False)
             if iteration in stops:
-                vectors = _user_step(exchange, blocks, to_users, is_last=True).union(_movie_vectors(exchange, replies))
+                vectors = _user_vectors(exchange, copies, to_users, n_packs).union(_movie_vectors(exchange, replies))
                 snapshots[iteration] = scratch_table(vectors.select(trial, variant, "*").drop("model"))
     return snapshots

@@ -49,3 +49,24 @@ def test_a_task_unpacks_a_bounded_part_of_a_large_block(dense, monkeypatch):
 def test_confidences_take_no_room_of_their_own(dense, stored):
     Als(rank=2, iterations=1, implicit=True).fit(dense)
     assert stored[0].toArrow().nbytes < 5 * N_RATINGS
+
+
+def test_a_task_hands_in_the_users_of_a_few_packs_only(dense, monkeypatch):
+    solve_users = alternation._Exchange.solve_users
+
+    def checked(exchange, *arguments):
+        result = solve_users(exchange, *arguments)
+        assert result.num_rows < 300
+        return result
+
+    expected = vectors(Als(rank=2, iterations=1).fit(dense).users)
+    monkeypatch.setattr(alternation, "_Exchange", type("Checked", (alternation._Exchange,), {"solve_users": checked}))
+    users = Als(rank=2, iterations=1, block_rows=600).fit(dense).users
+    assert users.count() == len(vectors(users)) == len(expected) == 600
+    for user, vector in vectors(users).items():
+        np.testing.assert_allclose(vector, expected[user], atol=1e-4)
+
+
+def test_a_lone_user_is_handed_in_once_although_most_packs_are_empty(dense):
+    model = Als(rank=2, iterations=1, block_rows=600).fit(dense.withColumn("user_id", F.lit(7)))
+    assert [(row.user_id, row.n_ratings) for row in model.users.collect()] == [(7, N_RATINGS)]
