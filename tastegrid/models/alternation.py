@@ -205,8 +205,11 @@ class _Exchange:
         order = _narrow(np.argsort(homes, kind="stable"))
         shares = np.split(order, np.searchsorted(homes[order], np.arange(1, self.n_movie_blocks)))
         # Sums travel in single precision, like the stored vectors, and are formed and added up in double.
-        payloads = [(own, ids[own], n_ratings[own], sums[own].astype(np.float32), gram) for own in shares]
-        return pa.table(_send(tile, dict(enumerate(payloads, model * self.n_movie_blocks))))
+        sums = sums.astype(np.float32)
+        return pa.Table.from_batches(
+            _send(tile, {home: (own, ids[own], n_ratings[own], sums[own], gram)})
+            for home, own in enumerate(shares, model * self.n_movie_blocks)
+        )
 
     def solve_movies(self, tile: int, batches: Iterable[pa.RecordBatch], hands_in: bool) -> Iterator[pa.RecordBatch]:
         """Add up a movie block's messages as they arrive, solve its movies, and return to each sender its own."""
