@@ -288,7 +288,9 @@ def factorise(
     n_blocks = settings.user_blocks or busy * blocks_for(n_ratings / busy, _PACKS_PER_BLOCK * pack_rows)
     n_packs = n_blocks * blocks_for(n_ratings / n_blocks, pack_rows)
     n_movie_blocks = settings.movie_blocks or min(n_blocks, _MOST_MOVIE_BLOCKS)
-    exchange = _Exchange([variant.bare() for variant in variants], n_trials, n_blocks, n_movie_blocks)
+    # Tasks start in the order of their tiles. With the high ranks first, the short ones fill the end of each stage.
+    by_rank = sorted(range(len(variants)), key=lambda number: -variants[number].rank)
+    exchange = _Exchange([variants[number].bare() for number in by_rank], n_trials, n_blocks, n_movie_blocks)
     n_tasks = min(n_models * n_blocks, tasks_for(spark, n_ratings * n_models, settings.block_rows))
 
     def by_tile(df: DataFrame) -> GroupedData:
@@ -304,7 +306,7 @@ def factorise(
     copies = packed.select(F.explode(tiles).alias("tile"), "pack", "movies", "entries").repartitionById(n_tasks, "tile")
 
     trial = (F.col("model") % n_trials).alias("trial")
-    variant = F.floor(F.col("model") / n_trials).cast("int").alias("variant")
+    variant = F.lit(by_rank)[F.floor(F.col("model") / n_trials).cast("int")].alias("variant")
     snapshots = {}
     level = getattr(StorageLevel, settings.storage_level)
     with cached(copies, StorageLevel(level.useDisk, level.useMemory, False, True, level.replication)):

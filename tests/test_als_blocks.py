@@ -46,6 +46,14 @@ def test_a_task_unpacks_a_bounded_part_of_a_large_block(dense, monkeypatch):
     assert model.movies.agg(F.sum("n_ratings")).first()[0] == N_RATINGS
 
 
+def test_the_highest_rank_gets_the_first_tile_and_keeps_its_variant_number(dense, stored):
+    variants = [Als(rank=2), Als(rank=1), Als(rank=3)]
+    fitted = alternation.factorise(dense.withColumn("trains", F.lit([True])), N_RATINGS, 1, variants, [1])[1]
+    replies = stored[-1].where("tile >= 0").orderBy("tile").toArrow()
+    assert [some.shape[1] for _, (_, some, _) in alternation._read(replies)] == [3, 2, 1]
+    assert {(row.variant, np.count_nonzero(row.features)) for row in fitted.collect()} == {(0, 2), (1, 1), (2, 3)}
+
+
 def test_confidences_take_no_room_of_their_own(dense, stored):
     Als(rank=2, iterations=1, implicit=True).fit(dense)
     assert stored[0].toArrow().nbytes < 5 * N_RATINGS
