@@ -194,9 +194,11 @@ def learning_curve(
     """Error and coverage for nested training sets. What the largest one leaves over is the test set of all."""
     if not train_percents or not all(0 < percent < 100 for percent in train_percents):
         raise ValueError(f"training shares must lie strictly between 0 and 100 percent, got {train_percents}")
-    rows = checked_ratings(ratings).withColumn("draw", pair_draw(seed))
-    tests = F.col("draw") >= max(train_percents) / 100
-    steps = [Trial({"train_pct": percent}, F.col("draw") < percent / 100, tests) for percent in train_percents]
+    # A row is stored and shuffled with the smallest share that trains on it. Unlike its draw, that compresses well.
+    smallest = F.coalesce(*(F.when(F.col("draw") < percent / 100, percent) for percent in sorted(train_percents)))
+    rows = checked_ratings(ratings).withColumn("draw", pair_draw(seed)).withColumn("from_pct", smallest).drop("draw")
+    tests = F.col("from_pct").isNull()
+    steps = [Trial({"train_pct": percent}, F.col("from_pct") <= percent, tests) for percent in train_percents]
     return evaluate_trials(Trials(rows, steps), predictor, metric)
 
 
