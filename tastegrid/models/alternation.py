@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from tastegrid.functions.hashing import hash_bucket
 from tastegrid.models.least_squares import solve_sums, sum_layout, weight_and_target
 from tastegrid.models.settings import AlsSettings
-from tastegrid.operators.batches import as_vectors, columns, runs, scramble, span, spare_imports_from_collection
+from tastegrid.operators.batches import (
+    as_vectors,
+    columns,
+    release_spare_memory,
+    runs,
+    scramble,
+    span,
+    spare_imports_from_collection,
+)
 from tastegrid.operators.matrix import PAIR, rating_totals
 from tastegrid.operators.sizing import blocks_for, tasks_for, union_all
 from tastegrid.sources.views import cached
@@ -132,9 +140,11 @@ def _chunks(n_members: int) -> list[slice]:
     return [slice(start, start + _MEMBERS_AT_ONCE) for start in range(0, n_members, _MEMBERS_AT_ONCE)]
 
 
-def _send(sender: int, payloads: dict[int, tuple]) -> pa.RecordBatch:
-    tiles, senders = np.array(list(payloads), np.int32), np.full(len(payloads), sender, np.int32)
-    return pa.record_batch({"tile": tiles, "sender": senders, "payload": list(map(pickle.dumps, payloads.values()))})
+def _send(sender: int, tile: int, content: tuple) -> pa.RecordBatch:
+    """One message. Arrow borrows its bytes, so a task holds them once."""
+    data = pickle.dumps(content, protocol=5)
+    payload = pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.int32([0, len(data)])), pa.py_buffer(data)])
+    return pa.record_batch({"tile": np.int32([tile]), "sender": np.int32([sender]), "payload": payload})
 
 
 def _read(messages: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
@@ -147,6 +157,32 @@ def _start_vectors(ids: np.ndarray, settings: AlsSettings) -> np.ndarray:
     return scramble(own[:, None] + np.arange(settings.rank, dtype=np.uint64)) / 2.0**64
 
 
+class _MovieTotals:
+    """A user block's sums per movie, kept in the order of the movie blocks so that sending them frees them."""
+
+    def __init__(self, ids: np.ndarray, rank: int, n_movie_blocks: int) -> None:
+        homes = (scramble(ids.view(np.uint64)) % n_movie_blocks).astype(np.int64)
+        order = _narrow(np.argsort(homes, kind="stable"))
+        self._shares = np.split(order, np.searchsorted(homes[order], np.arange(1, n_movie_blocks)))
+        self._ids, self._rows = ids, _narrow(np.argsort(order))
+        self._n_ratings, self._sums = np.zeros(len(ids), np.int64), np.zeros((len(ids), len(sum_layout(rank)[0])))
+
+    def add(self, places: np.ndarray, n_ratings: np.ndarray, sums: np.ndarray) -> None:
+        """Add to the movies at these distinct places among the ids."""
+        self._n_ratings[places] += n_ratings
+        self._sums[self._rows[places]] += sums
+
+    def pop(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Take out the places, ids, numbers of ratings and sums for the last movie block that is left."""
+        own = self._shares.pop()
+        n_left = len(self._sums) - len(own)
+        # Sums travel in single precision, like the stored vectors, and are formed and added up in double.
+        sums = self._sums[n_left:].astype(np.float32)
+        # No view of the sums outlives a call, so they can shrink in place.
+        self._sums.resize((n_left, sums.shape[1]), refcheck=False)
+        return own, self._ids[own], self._n_ratings[own], sums
+
+
 @dataclass(frozen=True)
 class _Exchange:
     """The work of the blocks. Model ``m`` has the tiles from ``m * n_blocks`` on, and the trials go round."""
@@ -169,17 +205,18 @@ class _Exchange:
         A pack without ``entries`` is left to another task, and only counts towards the block's movies.
         """
         spare_imports_from_collection()
+        release_spare_memory()
         tile = block["tile"][0].as_py()
         model = tile // self.n_user_blocks
         settings = self.variants[model // self.n_trials]
         block = pa.concat_tables(block.slice(row, 1) for row in np.argsort(block["pack"].to_numpy()))
-        pack_movies = [np.frombuffer(movies, np.int64) for movies in block["movies"].to_pylist()]
+        pack_movies = [np.frombuffer(movies.as_buffer(), np.int64) for movies in block["movies"]]
         ids = np.unique(np.concatenate(pack_movies))
         known, known_gram = np.empty((len(ids), settings.rank)), 0
         for _, (places, some_vectors, some_gram) in () if replies is None else _read(replies):
             known[places], known_gram = some_vectors, known_gram + some_gram
 
-        sums, n_ratings = np.zeros((len(ids), len(sum_layout(settings.rank)[0]))), np.zeros(len(ids), np.int64)
+        totals = None if is_last else _MovieTotals(ids, settings.rank, self.n_movie_blocks)
         gram, solved = 0, []
         for movie_ids, entries in zip(pack_movies, block["entries"], strict=True):
             if not entries.is_valid:
@@ -195,21 +232,14 @@ class _Exchange:
                 solved.append(self.vector_rows("user", model, users.ids, users.n_ratings, vectors))
                 continue
             for part, some in movies.sums(vectors):
-                sums[places[part]] += some
-            n_ratings[places] += movies.n_ratings
+                totals.add(places[part], movies.n_ratings[part], some)
             gram = gram + vectors.T @ vectors
         if is_last:
             return pa.Table.from_batches(solved) if solved else pa.table({})
 
-        homes = (scramble(ids.view(np.uint64)) % self.n_movie_blocks).astype(np.int64)
-        order = _narrow(np.argsort(homes, kind="stable"))
-        shares = np.split(order, np.searchsorted(homes[order], np.arange(1, self.n_movie_blocks)))
-        # Sums travel in single precision, like the stored vectors, and are formed and added up in double.
-        sums = sums.astype(np.float32)
-        return pa.Table.from_batches(
-            _send(tile, {home: (own, ids[own], n_ratings[own], sums[own], gram)})
-            for home, own in enumerate(shares, model * self.n_movie_blocks)
-        )
+        first = model * self.n_movie_blocks
+        messages = [_send(tile, first + home, (*totals.pop(), gram)) for home in reversed(range(self.n_movie_blocks))]
+        return pa.Table.from_batches(reversed(messages))
 
     def solve_movies(self, tile: int, batches: Iterable[pa.RecordBatch], hands_in: bool) -> Iterator[pa.RecordBatch]:
         """Add up a movie block's messages as they arrive, solve its movies, and return to each sender its own."""
@@ -230,9 +260,9 @@ class _Exchange:
             vectors[part] = solve_sums(sums[part], n_ratings[part], gram, settings)
         gram = vectors.T @ vectors
         for sender, (places, some_ids) in requests.items():
-            yield _send(tile, {sender: (places, vectors[np.searchsorted(ids, some_ids)], gram)})
+            yield _send(tile, sender, (places, vectors[np.searchsorted(ids, some_ids)], gram))
         if hands_in:
-            yield _send(tile, {_RESULT: (model, ids, n_ratings, vectors)})
+            yield _send(tile, _RESULT, (model, ids, n_ratings, vectors))
 
 
 def _movie_step(exchange: _Exchange, sums: GroupedData, hands_in: bool) -> DataFrame:

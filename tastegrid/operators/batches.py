@@ -19,6 +19,11 @@ def spare_imports_from_collection() -> None:
         gc.freeze()
 
 
+def release_spare_memory() -> None:
+    """Give back what Arrow kept from this worker's earlier tasks. NumPy cannot reuse it, so the two would add up."""
+    pa.default_memory_pool().release_unused()
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, as a matrix of doubles with one row each."""
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.models.alternation import _encode, _Exchange
+from tastegrid.models.alternation import _encode, _Exchange, _read, _start_vectors
 from tastegrid.models.settings import AlsSettings
 
 
@@ -24,3 +25,38 @@ def test_messages_are_written_one_at_a_time():
         tracemalloc.stop()
     assert messages["tile"].to_pylist() == [0, 1, 2, 3]
     assert most_bytes < 3.7 * messages.nbytes
+
+
+def _block_of_rare_movies(n_packs):
+    """Packs of 10,000 movies, where movie ``m`` has one rating of 1, by user ``m // 10``."""
+    ones = np.ones(10_000, np.float32)
+    common = {"n": ones.astype(int), "weight": ones, "target": ones}
+    movies = np.arange(n_packs * len(ones)).reshape(n_packs, -1)
+    packs = [_encode(pa.table({"user_id": ids // 10, "movie_id": ids, **common})) for ids in movies]
+    return pa.Table.from_pylist([{"tile": 0, "pack": number, **pack} for number, pack in enumerate(packs)])
+
+
+def test_sums_are_freed_as_they_are_sent():
+    block, in_arrow = _block_of_rare_movies(20), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        messages = _Exchange([AlsSettings()], 1, 1, 12).solve_users(block, None)
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert most_bytes < 2.7 * messages.nbytes
+    assert pa.total_allocated_bytes() - in_arrow < messages.nbytes / 100
+
+    sent = (content[:-1] for _, content in _read(messages))
+    places, ids, n_ratings, sums = map(np.concatenate, zip(*sent, strict=True))
+    np.testing.assert_array_equal(np.sort(ids), np.arange(200_000))
+    np.testing.assert_array_equal(places, ids)
+    np.testing.assert_array_equal(n_ratings, 1)
+    np.testing.assert_array_equal(sums[:, -10:], _start_vectors(ids // 10, AlsSettings()).astype(np.float32))
+
+
+def test_a_block_gives_back_what_earlier_tasks_left_in_arrow(monkeypatch):
+    block, pool = _block_of_rare_movies(1), Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    _Exchange([AlsSettings()], 1, 1, 1).solve_users(block, None)
+    pool.release_unused.assert_called_once_with()
