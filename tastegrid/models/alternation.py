@@ -33,7 +33,6 @@ from tastegrid.operators.batches import (
     release_spare_memory,
     runs,
     scramble,
-    span,
     spare_imports_from_collection,
 )
 from tastegrid.operators.matrix import PAIR, rating_totals
@@ -61,7 +60,7 @@ class _Side(NamedTuple):
     """The ratings of a pack, member by member: its users or its movies, those with the fewest entries first.
 
     Member ``m`` has the entries from ``bounds[m]`` to ``bounds[m + 1]``. ``partners`` are members of the other side.
-    An entry's rating is ``levels[goal]``, and its weight is its scale squared, or 1 unless it is among the ``scaled``.
+    An entry's rating is ``levels[goal]``, and its weight is ``scales[goal]`` squared.
     """
 
     ids: np.ndarray
@@ -70,7 +69,6 @@ class _Side(NamedTuple):
     partners: np.ndarray
     levels: np.ndarray
     goals: np.ndarray
-    scaled: np.ndarray
     scales: np.ndarray
 
     def sums(self, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -82,14 +80,21 @@ class _Side(NamedTuple):
             systems = np.empty((len(bounds) - 1, width, width))
             for length, run in runs(np.diff(bounds)):
                 first, end = bounds[run.start], bounds[run.stop]
-                rows, own = padded.take(self.partners[first:end], axis=0), span(self.scaled, first, end)
-                rows[:, -1] = self.levels.take(self.goals[first:end])
-                rows[self.scaled[own] - first] *= self.scales[own, None]
+                rows, goals = padded.take(self.partners[first:end], axis=0), self.goals[first:end]
+                rows[:, -1] = self.levels.take(goals)
+                _scale(rows, self.scales.take(goals))
                 histories = rows.reshape(-1, length, width)
                 np.matmul(histories.transpose(0, 2, 1), histories[..., :-1], out=systems[run, :, :-1])
             yield members, systems.reshape(len(systems), -1).take(cells, axis=1)
 
 
+def _scale(rows: np.ndarray, scales: np.ndarray) -> None:
+    """Multiply each row in place. Picking out those whose scale is not 1 copies them, which pays only for a few."""
+    scaled = np.flatnonzero(scales != 1)
+    own = scaled if 8 * len(scaled) < len(rows) else slice(None)
+    rows[own] *= scales[own, None]
+
+
 def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values, rarest first, how often each occurs, and the place of every value among them."""
     encoded = pa.array(values).dictionary_encode()
@@ -119,9 +124,8 @@ def _both_sides(movie_ids: np.ndarray, entries: pa.BinaryScalar) -> tuple[_Side,
     user_ids, lengths, of_users, of_movies, movies, goals, (weights, targets) = pickle.loads(entries.as_buffer())
 
     def side(ids: np.ndarray, n: np.ndarray, lengths: np.ndarray, partners: np.ndarray, goals: np.ndarray) -> _Side:
-        bounds, scaled = np.append(0, lengths.cumsum(dtype=np.int64)), np.flatnonzero((weights != 1).take(goals))
-        scales = np.sqrt(weights).take(goals[scaled])
-        return _Side(ids, n.astype(np.int64), bounds, partners, targets / weights, goals, scaled, scales)
+        bounds = np.append(0, lengths.cumsum(dtype=np.int64))
+        return _Side(ids, n.astype(np.int64), bounds, partners, targets / weights, goals, np.sqrt(weights))
 
     order, users = np.argsort(movies, kind="stable"), np.repeat(_narrow(np.arange(len(user_ids))), lengths)
     by_movie = side(movie_ids, of_movies, np.bincount(movies), users.take(order), goals.take(order))

@@ -60,3 +60,29 @@ def test_a_block_gives_back_what_earlier_tasks_left_in_arrow(monkeypatch):
     monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
     _Exchange([AlsSettings()], 1, 1, 1).solve_users(block, None)
     pool.release_unused.assert_called_once_with()
+
+
+def _traced(work):
+    """The result of a call, and the most bytes that it held."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_unpacked_confidences_take_no_more_memory_than_plain_ratings():
+    pairs, exchange = np.arange(200_000), _Exchange([AlsSettings(implicit=True)], 1, 1, 1)
+
+    def sums_and_bytes(weight):
+        weights = np.full(len(pairs), weight, np.float32)
+        ratings = {"user_id": pairs // 20, "movie_id": pairs % 997, "n": np.ones_like(pairs)}
+        pack = _encode(pa.table({**ratings, "weight": weights, "target": weights}))
+        block = pa.Table.from_pylist([{"tile": 0, "pack": 0, **pack}])
+        messages, most_bytes = _traced(lambda: exchange.solve_users(block, None))
+        ((_, (*_, sums, _)),) = _read(messages)
+        return sums, most_bytes
+
+    (plain, plain_bytes), (confident, confident_bytes) = sums_and_bytes(1), sums_and_bytes(4)
+    np.testing.assert_array_equal(confident, 4 * plain)
+    assert confident_bytes < 1.2 * plain_bytes
