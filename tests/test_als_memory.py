@@ -86,3 +86,20 @@ def test_unpacked_confidences_take_no_more_memory_than_plain_ratings():
     (plain, plain_bytes), (confident, confident_bytes) = sums_and_bytes(1), sums_and_bytes(4)
     np.testing.assert_array_equal(confident, 4 * plain)
     assert confident_bytes < 1.2 * plain_bytes
+
+
+def test_rare_movies_take_little_more_memory_than_their_messages():
+    block = _block_of_rare_movies(30)
+    messages, most_bytes = _traced(lambda: _Exchange([AlsSettings()], 1, 1, 12).solve_users(block, None))
+    assert most_bytes < 1.8 * messages.nbytes
+
+
+def test_a_movie_in_many_packs_is_added_up_in_double_precision():
+    users, ones = np.arange(1, 49), np.ones(2, np.float32)
+    common = {"n": [1, 1], "weight": ones, "target": ones}
+    packs = [_encode(pa.table({"user_id": [user, user], "movie_id": [0, user], **common})) for user in users]
+    block = pa.Table.from_pylist([{"tile": 0, "pack": number, **pack} for number, pack in enumerate(packs)])
+    sent = (content[:-1] for _, content in _read(_Exchange([AlsSettings()], 1, 1, 3).solve_users(block, None)))
+    _, ids, _, sums = map(np.concatenate, zip(*sent, strict=True))
+    vectors = _start_vectors(users, AlsSettings())
+    np.testing.assert_array_equal(sums[np.argsort(ids), -10:], np.float32([vectors.sum(axis=0), *vectors]))
