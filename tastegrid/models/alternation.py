@@ -6,7 +6,7 @@ vectors. Nothing is broadcast or collected, and a movie of any popularity is one
 hashes of the seed and the user's id, so the blocks, and which models share a fit, change only the rounding.
 
 What a block sends is as large as the catalogue, however few ratings it holds. Blocks are therefore few and large. Each
-consists of small packs of users, at about five bytes a rating, of which a task unpacks one at a time.
+consists of small packs of users, compressed to about three bytes a rating, of which a task unpacks one at a time.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ _MESSAGES = "tile INT, sender INT, payload BINARY"
 _VECTORS = "side STRING, model INT, id BIGINT, n_ratings BIGINT, features ARRAY<FLOAT>"
 # The address under which a movie block hands in all its vectors.
 _RESULT = -1
+_PACK_CODEC = "zstd"
 
 _MEMBERS_AT_ONCE = 4_096
 _MOST_MOVIE_BLOCKS = 4_096
@@ -109,19 +110,20 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
 
 
 def _encode(ratings: pa.Table) -> dict[str, bytes]:
-    """The ids of a pack's ``movies``, and its ``entries`` user by user, in the smallest types that hold them."""
+    """The ids of a pack's ``movies``, and its ``entries`` user by user, in the smallest types and compressed."""
     user_ids, movie_ids, n, *factors = columns(ratings, *PAIR, "n", "weight", "target")
     (user_ids, lengths, users), (movie_ids, _, movies) = _coded(user_ids), _coded(movie_ids)
     kinds, _, goals = _coded(np.column_stack(factors).view(np.int64).ravel())
     counts = map(_narrow, (lengths, np.bincount(users, n), np.bincount(movies, n)))
     order = np.argsort(users, kind="stable")
     entries = user_ids, *counts, movies[order], goals[order], kinds.view(np.float32).reshape(-1, 2).T
-    return {"movies": movie_ids.tobytes(), "entries": pickle.dumps(entries)}
+    return {"movies": movie_ids.tobytes(), "entries": pa.compress(pickle.dumps(entries), _PACK_CODEC, asbytes=True)}
 
 
 def _both_sides(movie_ids: np.ndarray, entries: pa.BinaryScalar) -> tuple[_Side, _Side]:
     """The users and the movies of a pack."""
-    user_ids, lengths, of_users, of_movies, movies, goals, (weights, targets) = pickle.loads(entries.as_buffer())
+    with pa.input_stream(entries.as_buffer(), compression=_PACK_CODEC) as stream:
+        user_ids, lengths, of_users, of_movies, movies, goals, (weights, targets) = pickle.loads(stream.read())
 
     def side(ids: np.ndarray, n: np.ndarray, lengths: np.ndarray, partners: np.ndarray, goals: np.ndarray) -> _Side:
         bounds = np.append(0, lengths.cumsum(dtype=np.int64))

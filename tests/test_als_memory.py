@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.models.alternation import _encode, _Exchange, _read, _start_vectors
+from tastegrid.models.alternation import _both_sides, _encode, _Exchange, _read, _start_vectors
 from tastegrid.models.settings import AlsSettings
 
 
@@ -103,3 +103,18 @@ def test_a_movie_in_many_packs_is_added_up_in_double_precision():
     _, ids, _, sums = map(np.concatenate, zip(*sent, strict=True))
     vectors = _start_vectors(users, AlsSettings())
     np.testing.assert_array_equal(sums[np.argsort(ids), -10:], np.float32([vectors.sum(axis=0), *vectors]))
+
+
+def test_a_waiting_pack_takes_under_three_bytes_a_rating_and_loses_none():
+    random = np.random.default_rng(0)
+    users, movies = np.divmod(np.unique(random.integers(0, 20_000 * 2_000, 200_000)), 2_000)
+    users, stars, ones = users + 2**40, random.integers(1, 11, len(users)) / 2, np.ones(len(users), np.float32)
+    common = {"n": ones.astype(int), "weight": ones, "target": np.float32(stars)}
+    pack = _encode(pa.table({"user_id": users, "movie_id": movies, **common}))
+    assert sum(map(len, pack.values())) < 3 * len(users)
+
+    by_user, by_movie = _both_sides(np.frombuffer(pack["movies"], np.int64), pa.scalar(pack["entries"]))
+    unpacked = by_user.ids.repeat(by_user.n_ratings), by_movie.ids[by_user.partners], by_user.levels[by_user.goals]
+    order = np.lexsort(unpacked[::-1])
+    for column, expected in zip(unpacked, (users, movies, stars), strict=True):
+        np.testing.assert_array_equal(column[order], expected)
