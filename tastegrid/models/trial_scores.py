@@ -22,7 +22,9 @@ from tastegrid.operators.tiles import DEFAULT_TILE, Grid, TileSize, stream_tiles
 
 def _by_variant(vectors: pa.Table, key: str, n_variants: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending ids, and their vectors as one matrix per variant."""
-    ids = np.sort(vectors[key].unique())
+    # A hash table of the ids would be larger than their vectors.
+    ids = np.sort(vectors[key])
+    ids = ids[np.append(True, ids[1:] != ids[:-1])]
     matrices = np.empty((n_variants, len(ids), len(vectors["features"][0])), np.float32)
     for batch in filter(len, vectors.to_batches()):
         variants, own = columns(batch, "variant", key)

@@ -20,8 +20,9 @@ def spare_imports_from_collection() -> None:
 
 
 def release_spare_memory() -> None:
-    """Give back what Arrow kept from this worker's earlier tasks. NumPy cannot reuse it, so the two would add up."""
+    """Give back what Arrow and NumPy kept from earlier work. Neither can reuse the other's, so the two would add up."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from tastegrid.functions.hashing import hash_bucket
-from tastegrid.operators.batches import spare_imports_from_collection
+from tastegrid.operators.batches import release_spare_memory, spare_imports_from_collection
 from tastegrid.operators.sizing import blocks_for
 
 Kernel = Callable[..., Iterator[Sequence[np.ndarray | pa.Array]]]
@@ -142,6 +142,7 @@ def stream_tiles(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spare_imports_from_collection()
+        release_spare_memory()
         held = []
         for batch in batches:
             *parts, first = _by_role(batch, names)

@@ -118,3 +118,10 @@ def test_a_waiting_pack_takes_under_three_bytes_a_rating_and_loses_none():
     order = np.lexsort(unpacked[::-1])
     for column, expected in zip(unpacked, (users, movies, stars), strict=True):
         np.testing.assert_array_equal(column[order], expected)
+
+
+def test_a_block_gives_back_what_earlier_tasks_left_on_the_heap(monkeypatch):
+    block, heap = _block_of_rare_movies(1), Mock()
+    monkeypatch.setattr(pa, "system_memory_pool", lambda: heap)
+    _Exchange([AlsSettings()], 1, 1, 1).solve_users(block, None)
+    heap.release_unused.assert_called_once_with()
