content_based_recommendations: gather each user's history once

Symptom: content_based_recommendations shuffles several times the size of its input.
Evidence: On 5 million ratings it wrote and read 142 MB: 46 MB to drop repeats, 67 MB to send 5.8 million single rows to the tiles, and most of the rest to join and count genres.
Fix: One shuffle by user drops repeats and gathers seen movies and liked genres, which go to the tiles per user. Very busy accounts lose their repeats first, at the price of an extra scan. The catalogue is broadcast only after its size is measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 971 -> 794 s, shuffle 1.47 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.31 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 372 -> 101 MB; at 6 GB of input CPU 4058 -> 3088 s, shuffle 9.22 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.83 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 372 MB; with hot keys, at 1 GB of input CPU 965 -> 783 s, shuffle 1.10 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.51 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 305 -> 101 MB.

@@ -16,16 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arithmetic import TIE_DECIMALS, best_first
+from tastegrid.functions.hashing import hash_bucket
 from tastegrid.functions.ratings import genre_list, is_liked
 from tastegrid.operators.batches import columns, concatenated_ranges, first_per_group, places_in, span
 from tastegrid.operators.matrix import PAIR, highest_ratings
 from tastegrid.operators.numbering import require_list_length, top_per_group
-from tastegrid.operators.sizing import row_counts
+from tastegrid.operators.sizing import GROUPING_ROWS, blocks_for, broadcast_if_small, row_counts, tasks_for
 from tastegrid.operators.tiles import DEFAULT_TILE, Grid, TileSize, map_tiles
+from tastegrid.operators.users import without_hot_repeats
 from tastegrid.workspace import checkpoint
 
 # Users are scored in steps of about this many user-shelf cells.
 _STEP_CELLS = 500_000
+# A task that gathers histories holds its rows in two hash tables and a sort.
+_GATHERED_ROWS = GROUPING_ROWS // 2
 
 
 class _Shelves:
@@ -77,25 +81,56 @@ class _Shelves:
         return scores[user, best[user, last_needed]]
 
 
+def _tastes(owners: np.ndarray, liked: pa.ChunkedArray, n_users: int, genres: pa.Array) -> np.ndarray:
+    """One unit vector per user, from the genres of their ``liked`` movies. Its spare last place takes other genres."""
+    labels = pc.split_pattern(liked.combine_chunks(), "|")
+    encoded = pc.list_flatten(labels).dictionary_encode()
+    cells = owners[pc.list_parent_indices(labels)] * len(encoded.dictionary) + encoded.indices.to_numpy()
+    cells, n_liked = np.unique(cells, return_counts=True)
+    owner, label = np.divmod(cells, len(encoded.dictionary))
+    genre, tastes = places_in(encoded.dictionary, genres)[label], np.zeros((n_users, len(genres) + 1))
+    tastes[owner, genre] = n_liked / np.sqrt(np.bincount(owner, n_liked**2))[owner]
+    return tastes
+
+
 def _content_tile(profiles: pa.Table, movies: pa.Table, seen: pa.Table, n: int) -> Iterator[list[np.ndarray]]:
     if not profiles.num_rows or not movies.num_rows:
         return
     shelves, profiles = _Shelves(movies), profiles.sort_by("user_id")
     user_ids, owner = np.unique(profiles["user_id"].to_numpy(), return_inverse=True)
-    genre, n_liked = places_in(profiles["genre"], shelves.genres), profiles["n_liked"].to_numpy().astype(float)
-    weight = n_liked / np.sqrt(np.bincount(owner, n_liked**2))[owner]
     seen = seen.filter(places_in(seen["user_id"], user_ids) >= 0).sort_by("user_id")
-    seen_by, seen_movie = places_in(seen["user_id"], user_ids), places_in(seen["movie_id"], shelves.movie_ids)
+    seen_by = np.repeat(places_in(seen["user_id"], user_ids), pc.list_value_length(seen["seen"]))
+    seen_movie = places_in(pc.list_flatten(seen["seen"]), shelves.movie_ids)
 
     step = max(1, _STEP_CELLS // max(shelves.vectors.shape))
     for first in range(0, len(user_ids), step):
         liked, rated = span(owner, first, first + step), span(seen_by, first, first + step)
-        tastes = np.zeros((min(step, len(user_ids) - first), len(shelves.vectors)))
-        tastes[owner[liked] - first, genre[liked]] = weight[liked]
+        n_users = min(step, len(user_ids) - first)
+        tastes = _tastes(owner[liked] - first, profiles["genres"][liked], n_users, shelves.genres)
         user, position, movie, score = shelves.best_unseen(tastes, seen_by[rated] - first, seen_movie[rated], n)
         yield [user_ids[first + user], position, shelves.movie_ids[movie], score, shelves.n_raters[movie]]
 
 
+def _histories(ratings: DataFrame, labelled: DataFrame, n_movies: int, n_columns: int) -> DataFrame:
+    """``(user_id, seen, genres)`` per user and column of the grid: rated movies, and the genres of each liked one.
+
+    One shuffle by user serves both to drop repeats and to gather, unless the catalogue is too large to broadcast.
+    """
+    genre_bytes = labelled.agg(F.ceil(F.avg(F.octet_length("genres")))).first()[0] or 0
+    valid, n_ratings = without_hot_repeats(ratings)
+    catalogued = broadcast_if_small(labelled.select("movie_id"), n_movies, row_bytes=16)
+    n_tasks = tasks_for(ratings.sparkSession, n_ratings, _GATHERED_ROWS)
+    by_user = valid.join(catalogued, "movie_id", "left_semi").repartition(n_tasks, "user_id")
+    liked_genres = F.sort_array(F.collect_list(F.when(is_liked(), F.col("genres"))))
+    return (
+        highest_ratings(by_user)
+        .join(broadcast_if_small(labelled, n_movies, row_bytes=40 + genre_bytes), "movie_id")
+        .groupBy("user_id", hash_bucket("movie_id", n_columns))
+        .agg(F.sort_array(F.collect_set("movie_id")).alias("seen"), F.array_join(liked_genres, "|").alias("genres"))
+        .select("user_id", "seen", "genres")
+    )
+
+
 def genre_recommendations(
     ratings: DataFrame, movies: DataFrame, n: int = 10, tile: TileSize = DEFAULT_TILE
 ) -> DataFrame:
@@ -105,26 +140,28 @@ def genre_recommendations(
     Equal scores go to the movie with more raters, then to the lower id.
     """
     require_list_length(n)
-    labelled = movies.select("movie_id", genre_list().alias("labels")).where(F.size("labels") > 0)
-    pairs = checkpoint(highest_ratings(ratings).join(labelled, "movie_id", "left_semi"))
-    profiles = checkpoint(
-        pairs.where(is_liked())
-        .join(labelled, "movie_id")
-        .select("user_id", F.explode("labels").alias("genre"))
-        .groupBy("user_id", "genre")
-        .agg(F.count("*").alias("n_liked"))
-    )
-    shelved = labelled.join(pairs.groupBy("movie_id").count(), "movie_id", "left").select(
-        "movie_id", F.array_join(F.sort_array("labels"), "|").alias("genres"), F.zeroifnull("count").alias("n_raters")
+    genres = F.array_join(F.sort_array(genre_list()), "|").alias("genres")
+    labelled = movies.select("movie_id", genres).where(F.col("genres") != "")
+    (n_movies,) = row_counts(movies)
+    histories = checkpoint(_histories(ratings, labelled, n_movies, blocks_for(n_movies, tile.vectors)))
+    raters = histories.select(F.explode("seen").alias("movie_id")).groupBy("movie_id").count()
+    shelved = labelled.join(raters, "movie_id", "left").select(
+        "movie_id", "genres", F.zeroifnull("count").alias("n_raters")
     )
-    grid = Grid.covering(ratings.sparkSession, *row_counts(profiles, movies, pairs), tile)
+    n_tastes, n_pairs = histories.agg(F.sum(F.size(genre_list())), F.sum(F.size("seen"))).fillna(0).first()
+    grid = Grid.covering(ratings.sparkSession, n_tastes, n_movies, n_pairs, tile)
+    profiles = histories.where(F.col("genres") != "")
+    # With one column a row is a whole history, so users who liked nothing need not travel.
+    needed = profiles if grid.columns == 1 else histories
+    # The movies of a row share a column, so any of them places it.
+    seen = needed.select("user_id", "seen", F.col("seen")[0].alias("movie_id"))
     found = map_tiles(
         partial(_content_tile, n=n),
         "user_id BIGINT, position BIGINT, movie_id BIGINT, score DOUBLE, n_raters BIGINT",
         grid.n_tiles,
-        profiles=grid.by_row(profiles, "user_id"),
+        profiles=grid.by_row(profiles.select("user_id", "genres"), "user_id"),
         movies=grid.by_column(shelved, "movie_id"),
-        seen=grid.by_cell(pairs.select(PAIR), *PAIR),
+        seen=grid.by_cell(seen, *PAIR).drop("movie_id"),
     )
     if grid.columns == 1:
         return found
