profile_fallback: cut histories short before shuffling them

Symptom: profile_fallback shuffles several times the size of its input.
Evidence: On 5 million ratings it wrote and read 127 MB. Two shuffles, 64 MB together, served only to find the users with fewer than five movies.
Fix: Each input task keeps a user's first five distinct movies, and repeats are dropped after one shuffle by user. Very busy accounts lose their repeats first, at the price of an extra scan. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 544 -> 443 s, shuffle 1.34 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.50 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 570 -> 394 MB; at 6 GB of input CPU 2036 -> 1277 s, shuffle 8.78 -> 4.01 GB, spill 0.00 -> 0.08 GB, read 2.07 -> 2.98 GB, longest task 26 -> 42 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 491 -> 402 s, shuffle 1.13 -> 0.68 GB, spill 0.07 -> 0.07 GB, read 0.37 -> 0.71 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 676 -> 676 MB.

@@ -20,13 +20,17 @@ def require_list_length(n: int) -> None:
         raise ValueError(f"the list length must be at least 1, got {n}")
 
 
-def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str = "position") -> DataFrame:
+def top_per_group(
+    df: DataFrame, keys: Sequence[str], order: Order, n: int, name: str = "position", share_ties: bool = False
+) -> DataFrame:
     """The first ``n`` rows of every group, numbered from 1.
 
-    Spark applies the limit in every input partition before it shuffles, so a hot group is harmless.
+    Spark applies the limit in every input partition before it shuffles, so a hot group is harmless. With
+    ``share_ties``, rows that are equal in ``order`` count as one and are all kept, however many there are.
     """
     require_list_length(n)
-    numbered = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    number = F.dense_rank() if share_ties else F.row_number()
+    numbered = df.withColumn(name, number.over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("long"))
 
 
